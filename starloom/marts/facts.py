@@ -15,6 +15,11 @@ from starloom.schema import F_ACTIVITY, F_DAILY_SALES, ZERO_QUANTITY_LINES
 _SALES_KEY = ("fact_date", "item_id", "customer_id", "status")
 
 
+def fact_columns(staged: DataFrame) -> DataFrame:
+    """A staged log without the columns that no fact reads."""
+    return staged.drop("uniq_id", "city_id", "city_name", "first_name", "last_name", "item_name")
+
+
 def booked_rows(staged: DataFrame, report_dates: Sequence[date], *, whole_day: bool = False) -> DataFrame:
     """The staged rows that the daily runs of these dates book, with `report_date` set to that run's.
 

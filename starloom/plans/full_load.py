@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from starloom.errors import IntegrityError
 from starloom.marts.calendar import calendar_of
 from starloom.marts.customers import customer_names
-from starloom.marts.facts import activity_fact, as_shipped, sales_fact, zero_quantity_lines
+from starloom.marts.facts import activity_fact, as_shipped, fact_columns, sales_fact, zero_quantity_lines
 from starloom.marts.items import latest_item_names
 from starloom.plans.matching import Matching
 from starloom.plans.staging import stage_full_report
@@ -24,10 +24,12 @@ from starloom.schema import (
     FULL_EXTRACT,
     ORDERS,
     ZERO_QUANTITY_LINES,
+    Feed,
 )
 from starloom.session import run_together
 from starloom.sources.extracts import StagedFeeds
 from starloom.storage.layer import Draft
+from starloom.storage.scratch import materialize
 from starloom.storage.table import Table
 
 
@@ -53,6 +55,16 @@ def load_in_full(
         check_calendar_keys(mart)
 
 
+def fact_inputs(report: StagedFeeds, *logs: Feed) -> StagedFeeds:
+    """Prepare a full report for building the facts of `logs` without a stage.
+
+    The calendar and the fact both read such a log, so what they need of it is computed only once.
+    """
+    spark = report[logs[0]].sparkSession
+    narrowed = run_together(spark, *(partial(materialize, fact_columns(report[log])) for log in logs))
+    return {**report, **dict(zip(logs, narrowed, strict=True))}
+
+
 def load_calendar_and_facts(mart: Draft, staged: StagedFeeds, matching: Matching = Matching.EXACT) -> None:
     """Write the calendar and then both facts, which need its keys."""
     load_calendar(mart, staged, matching)

@@ -10,14 +10,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.marts.facts import with_fact_date
+from starloom.marts.facts import fact_columns, with_fact_date
 from starloom.plans import daily_load, full_load
 from starloom.plans.matching import Matching
 from starloom.plans.staging import stage_full_report, stage_increments
 from starloom.plans.warehouse import Warehouse
 from starloom.schema import ACTIVITY, D_CALENDAR, D_CUSTOMER, D_ITEM, F_ACTIVITY, F_DAILY_SALES, FEEDS, ORDERS, Feed
 from starloom.session import run_together
-from starloom.sources.extracts import Deliveries, StagedFeeds
+from starloom.sources.extracts import Deliveries
 from starloom.storage.scratch import materialize
 from starloom.storage.table import Table
 
@@ -69,7 +69,7 @@ def build_item_dimension(spark: SparkSession, data_dir: str, target: str | None
 
 def build_activity_fact(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the calendar and `f_activity` from the full report."""
-    report = fact_inputs(Deliveries(spark, data_dir), ACTIVITY)
+    report = full_load.fact_inputs(Deliveries(spark, data_dir).full_report(), ACTIVITY)
     with Warehouse(spark, target).mart.draft() as mart:
         full_load.load_calendar(mart, report)
         full_load.load_activity_fact(mart, report[ACTIVITY])
@@ -78,7 +78,7 @@ def build_activity_fact(spark: SparkSession, data_dir: str, target: str | None =
 
 def build_daily_sales_fact(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the calendar and `f_daily_sales` from the full report, listing its zero-quantity lines."""
-    report = fact_inputs(Deliveries(spark, data_dir), ORDERS)
+    report = full_load.fact_inputs(Deliveries(spark, data_dir).full_report(), ORDERS)
     with Warehouse(spark, target).mart.draft() as mart:
         full_load.load_calendar(mart, report)
         full_load.load_sales_fact(mart, report[ORDERS])
@@ -120,20 +120,6 @@ def append_daily_sales_fact(spark: SparkSession, data_dir: str, target: str | No
     return _book(Deliveries(spark, data_dir), target, ORDERS, F_DAILY_SALES, daily_load.book_sales)
 
 
-def fact_inputs(deliveries: Deliveries, *logs: Feed) -> StagedFeeds:
-    """The staged full report, for building facts without a stage.
-
-    The calendar and the fact both read each of `logs`, so what they need of it is computed only once.
-    """
-    report = deliveries.full_report()
-    narrowed = run_together(deliveries.spark, *(partial(materialize, _fact_columns(report[log])) for log in logs))
-    return {**report, **dict(zip(logs, narrowed, strict=True))}
-
-
-def _fact_columns(staged: DataFrame) -> DataFrame:
-    return staged.drop("uniq_id", "city_id", "city_name", "first_name", "last_name", "item_name")
-
-
 def _extend(deliveries: Deliveries, target: str | None, dimension: Table, load: Callable, add: Callable) -> DataFrame:
     with Warehouse(deliveries.spark, target).mart.draft() as mart:
         load(mart, deliveries.staged_full(ORDERS))
@@ -143,7 +129,7 @@ def _extend(deliveries: Deliveries, target: str | None, dimension: Table, load:
 
 def _book(deliveries: Deliveries, target: str | None, log: Feed, fact: Table, book: Callable) -> DataFrame:
     report_dates = deliveries.report_dates((log,))
-    on_those_days = materialize(_fact_columns(deliveries.staged(log)).where(F.col("day").isin(report_dates)))
+    on_those_days = materialize(fact_columns(deliveries.staged(log)).where(F.col("day").isin(report_dates)))
     with Warehouse(deliveries.spark, target).mart.draft() as mart:
         daily_load.add_days(mart, {log: on_those_days}, Matching.MIDNIGHT)
         book(mart, on_those_days, report_dates, Matching.MIDNIGHT)

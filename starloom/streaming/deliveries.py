@@ -22,7 +22,7 @@ FIRST_DELIVERIES = Table(
     "first_order_deliveries",
     {"uniq_id": "string", "report_date": "date", **{name: ORDERS.columns[name] for name in _LINE_COLUMNS}},
 )
-KEYLESS_LINES = Table("keyless_order_lines", ORDERS.stage_table.columns)
+KEYLESS_LINES = Table("keyless_order_lines", {**ORDERS.columns, "report_date": "date"})
 BAD_LANDED_RECORDS = Table("bad_landed_records", BAD_RECORD_COLUMNS)
 
 
