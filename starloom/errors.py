@@ -18,4 +18,4 @@ class IntegrityError(WarehouseError):
 
 
 class ConcurrentWriteError(WarehouseError):
-    """Another job published to the layer first; run again on top of its result."""
+    """Another job changed the same tables first; run again on top of its result."""

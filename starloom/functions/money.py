@@ -9,7 +9,15 @@ REFUNDED = "refunded"
 
 AMOUNT = "decimal(14,2)"
 TOTAL = "decimal(38,2)"
-UNIT_PRICE_SUM = "decimal(38,21)"
+
+# The columns that `unit_price_sums` gives.
+UNIT_PRICE_SUMS = {"priced_lines": "bigint", "price_cents": "bigint", "price_fractions": "double"}
+
+_CENTS = "bigint(payment_amount * 100)"
+
+# Half a cent, with a margin for the error of recurring fractions such as 1/3 + 2/3. The margin is smaller than
+# the closest that a line's price can come to half a cent without reaching it.
+_HALF = "0.5000000001D"
 
 
 def is_refund() -> Column:
@@ -32,18 +40,35 @@ def has_zero_divisor() -> Column:
     return F.expr("quantity = 0 AND payment_amount IS NOT NULL")
 
 
-def unit_price() -> Column:
-    """An order line's payment per unit, to 21 decimals; null if the quantity is zero or a value is missing."""
-    return F.expr("try_divide(cast(payment_amount AS decimal(22,10)), cast(quantity AS int))")
+def unit_price_sums() -> list[Column]:
+    """Aggregates over order lines from which `mean_price` follows; they can be summed again.
 
+    Each unit price is split into whole cents and a fraction of a cent. That keeps even the largest amounts
+    exact, at half the cost of decimal division. A line with a zero quantity has no unit price.
+    """
+    units = "nullif(quantity, 0)"
+    return [
+        F.expr("count_if(quantity != 0 AND payment_amount IS NOT NULL) AS priced_lines"),
+        F.expr(f"sum({_CENTS} div {units}) AS price_cents"),
+        F.expr(f"sum({_CENTS} % {units} / {units}) AS price_fractions"),
+    ]
 
-def mean_price(unit_price_sum: Column | str, priced_lines: Column | str) -> Column:
-    """The mean of unit prices in cents, with halves going away from zero.
 
-    The last three of the 21 decimals are dropped first. They hold the error of recurring fractions,
-    which would otherwise move a mean of exactly half a cent to the wrong side.
-    """
-    return F.round(F.try_divide(unit_price_sum, priced_lines), 18).cast(AMOUNT)
+def mean_price() -> Column:
+    """The unweighted mean unit price from `unit_price_sums`, in cents with halves going away from zero."""
+    lines = "nullif(priced_lines, 0)"
+    whole, rest = f"price_cents div {lines}", f"(price_cents % {lines} + price_fractions) / {lines}"
+    return from_cents(f"{whole} + if({whole} + {rest} < 0, ceil({rest} - {_HALF}), floor({rest} + {_HALF}))")
+
+
+def unit_price_cents() -> Column:
+    """The unit price of a line with a positive payment and quantity, rounded to whole cents, halves up."""
+    return F.expr(f"(2 * {_CENTS} + quantity) div (2L * quantity)")
+
+
+def from_cents(cents: str) -> Column:
+    """The amount for a SQL expression in whole cents."""
+    return F.expr(f"cast(({cents}) * 0.01 AS {AMOUNT})")
 
 
 def sum_or_zero(values: Column | str) -> Column:

@@ -19,17 +19,13 @@ _FORMATS = {
 _NULL_LIST = ", ".join(f"'{token}'" for token in NULL_TOKENS)
 
 
-def _parse(column: str, sql_type: str) -> str:
-    if sql_type == "string":
-        return f"CASE WHEN `{column}` NOT IN ({_NULL_LIST}) THEN `{column}` END"
-    return rf"CASE WHEN `{column}` RLIKE r'\A{_FORMATS[sql_type]}\z' THEN try_cast(`{column}` AS {sql_type}) END"
-
-
 def parse_value(column: str, sql_type: str) -> Column:
     """The typed value of a text column; null if the text means null or is mistyped."""
-    return F.expr(_parse(column, sql_type))
+    if sql_type == "string":
+        return F.expr(f"if(`{column}` IN ({_NULL_LIST}), NULL, `{column}`)")
+    return F.expr(rf"if(`{column}` RLIKE r'\A{_FORMATS[sql_type]}\z', try_cast(`{column}` AS {sql_type}), NULL)")
 
 
-def is_mistyped(column: str, sql_type: str) -> Column:
-    """Whether a text column holds something that is neither null nor a value of the type."""
-    return F.expr(f"coalesce(`{column}`, '') NOT IN ({_NULL_LIST}) AND {_parse(column, sql_type)} IS NULL")
+def is_mistyped(column: str, parsed_column: str) -> Column:
+    """Whether `parse_value` gave null for a text that doesn't mean null."""
+    return F.expr(f"`{parsed_column}` IS NULL AND `{column}` NOT IN ({_NULL_LIST})")

@@ -7,17 +7,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import midnight
-from starloom.functions.money import SHIPPED, has_zero_divisor, mean_price, net_amount, unit_price
+from starloom.functions.money import SHIPPED, UNIT_PRICE_SUMS, has_zero_divisor, mean_price, net_amount, unit_price_sums
 from starloom.marts.calendar import day_keys
 from starloom.operators.frames import having
 from starloom.schema import F_ACTIVITY, F_DAILY_SALES, ZERO_QUANTITY_LINES
 
+# The columns of an order line that no fact reads.
+DESCRIPTIVE_COLUMNS = ("city_id", "city_name", "first_name", "last_name", "item_name")
+
 _SALES_KEY = ("fact_date", "item_id", "customer_id", "status")
 
 
 def fact_columns(staged: DataFrame) -> DataFrame:
-    """A staged log without the columns that no fact reads."""
-    return staged.drop("uniq_id", "city_id", "city_name", "first_name", "last_name", "item_name")
+    """A staged log with only the columns that its fact reads."""
+    return staged.drop("uniq_id", *DESCRIPTIVE_COLUMNS)
 
 
 def booked_rows(staged: DataFrame, report_dates: Sequence[date], *, whole_day: bool = False) -> DataFrame:
@@ -41,8 +44,7 @@ def sales_measures() -> list[Column]:
     """Aggregates over order lines that can be added up again, from which `with_price` derives the price."""
     return [
         F.count("*").alias("line_count"),
-        F.expr("count_if(quantity != 0 AND payment_amount IS NOT NULL) AS priced_lines"),
-        F.sum(unit_price()).alias("unit_price_sum"),
+        *unit_price_sums(),
         F.sum("quantity").alias("quantity"),
         F.sum(net_amount()).alias("payment_amount"),
     ]
@@ -50,7 +52,7 @@ def sales_measures() -> list[Column]:
 
 def with_price(totals: DataFrame) -> DataFrame:
     """Add `price`, the unweighted mean of the lines' unit prices."""
-    return totals.withColumn("price", mean_price("unit_price_sum", "priced_lines"))
+    return totals.withColumn("price", mean_price())
 
 
 def sales_fact(lines: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -84,7 +86,7 @@ def running_sales(lines: DataFrame) -> DataFrame:
 
 def combine_running_sales(sales: DataFrame) -> DataFrame:
     """Reduce several `running_sales` to one, as if their lines had come together."""
-    sums = ("line_count", "priced_lines", "unit_price_sum", "quantity", "payment_amount")
+    sums = ("line_count", *UNIT_PRICE_SUMS, "quantity", "payment_amount")
     return with_price(
         sales.groupBy(*_SALES_KEY).agg(
             *(F.sum(name).alias(name) for name in sums),

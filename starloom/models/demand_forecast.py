@@ -24,7 +24,8 @@ _SERIES = ("category_id", "geo_id")
 
 def daily_units(research: DataFrame) -> DataFrame:
     """Each series' mean reported `units` per day. A day without rows is unknown rather than zero."""
-    return having(research, *_SERIES, "day", "sales_qty").groupBy(*_SERIES, "day").agg(F.avg("sales_qty").alias("units"))
+    complete = having(research, *_SERIES, "day", "sales_qty")
+    return complete.groupBy(*_SERIES, "day").agg(F.avg("sales_qty").alias("units"))
 
 
 def forecast_units(research: DataFrame, start: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:

@@ -70,11 +70,11 @@ def classification_quality(scored: DataFrame, probability: str, outcome: str) ->
             F.count_if(~F.col(outcome)).alias("negatives"),
             F.sum(probability).alias("expected"),
         )
-        .withColumn("negatives_so_far", F.sum("negatives").over(Window.orderBy("level")))
+        .withColumn("outranked", F.sum("negatives").over(Window.orderBy("level")) - F.col("negatives") / 2)
     )
     return points.selectExpr(
         "coalesce(sum(positives + negatives), 0) AS cases",
-        "try_divide(sum(positives * (negatives_so_far - negatives / 2)), double(sum(positives)) * sum(negatives)) AS auc",
+        "try_divide(sum(positives * outranked), double(sum(positives)) * sum(negatives)) AS auc",
         "sum(expected) / sum(positives + negatives) AS predicted_rate",
         "sum(positives) / sum(positives + negatives) AS actual_rate",
     )

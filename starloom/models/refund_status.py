@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.money import is_refund
 from starloom.models.logistic import LogisticModel
-from starloom.operators.as_of import as_of_join
-from starloom.operators.frames import having
+from starloom.operators.as_of import carry_forward
+from starloom.operators.frames import having, union_all
 from starloom.operators.joins import lookup
 from starloom.storage.scratch import materialize
 
@@ -20,13 +20,13 @@ REFUND_PERIOD_DAYS = 21
 
 _PAIR = ("customer_id", "item_id")
 _MOMENT = (*_PAIR, "date_time")
-_RECENT = f"datediff(day, date(match.date_time)) <= {REFUND_PERIOD_DAYS}"
+_RECENT = f"datediff(day, date(previous.date_time)) <= {REFUND_PERIOD_DAYS}"
 _FEATURES = {
-    "bought_before": "match IS NOT NULL",
+    "bought_before": "previous IS NOT NULL",
     "bought_recently": _RECENT,
-    "repeats_line": f"{_RECENT} AND quantity = match.quantity AND payment_amount = match.payment_amount",
-    "repeats_price": f"{_RECENT} AND payment_amount * match.quantity = match.payment_amount * quantity",
-    "returnable_quantity": f"{_RECENT} AND quantity IN (1, match.quantity)",
+    "repeats_line": f"{_RECENT} AND quantity = previous.quantity AND payment_amount = previous.payment_amount",
+    "repeats_price": f"{_RECENT} AND payment_amount * previous.quantity = previous.payment_amount * quantity",
+    "returnable_quantity": f"{_RECENT} AND quantity IN (1, previous.quantity)",
     # For a customer who buys the item all the time, a recent purchase says little.
     "habit": "log1p(pair_moments)",
     "recent_habit": f"if({_RECENT}, log1p(pair_moments), 0)",
@@ -46,16 +46,18 @@ def refund_probabilities(lines: DataFrame, learn_before: date) -> tuple[Logistic
 
 
 def _evidence(lines: DataFrame) -> DataFrame:
-    line = F.struct("quantity", "payment_amount")
-    moments = materialize(
-        having(lines, *_MOMENT)
+    """The features of every increment line. Only the history of their customers and items is looked at."""
+    columns = ("report_date", "uniq_id", "status", "day", *_MOMENT, "quantity", "payment_amount")
+    daily = materialize(having(lines, "report_date").select(*columns))
+    earlier = lookup(lines.where("report_date IS NULL"), daily.select(*_PAIR).distinct(), _PAIR, "left_semi")
+    moments = (
+        having(union_all([earlier, daily]), *_MOMENT)
         .groupBy(*_MOMENT)
-        .agg(F.max(line).alias("largest"), F.max("report_date").alias("report_date"))
+        .agg(F.expr("max(struct(quantity, payment_amount)) AS largest"), F.expr("count(report_date) > 0 AS scored"))
     )
-    probes = having(moments, "report_date").select(*_MOMENT)
-    previous = as_of_join(probes, moments.select(*_MOMENT, "largest.*"), _PAIR, "date_time", inclusive=False)
-    history = lookup(previous, moments.groupBy(*_PAIR).agg(F.count("*").alias("pair_moments")), _PAIR)
+    line = F.struct("date_time", "largest.quantity", "largest.payment_amount")
+    timeline = carry_forward(moments, _PAIR, "date_time", line, inclusive=False)
+    habits = timeline.groupBy(*_PAIR).agg(F.count("*").alias("pair_moments"))
+    history = lookup(timeline.where("scored").withColumnRenamed("latest", "previous"), habits, _PAIR)
     features = (f"coalesce(double({formula}), 0) AS {name}" for name, formula in _FEATURES.items())
-    return lookup(having(lines, "report_date"), history, _MOMENT, "left").selectExpr(
-        "report_date", "uniq_id", "status", *features
-    )
+    return lookup(daily, history, _MOMENT, "left").selectExpr("report_date", "uniq_id", "status", *features)

@@ -1,45 +1,53 @@
-"""An as-of join that stays parallel when one key holds a large share of the rows."""
+"""As-of matching on a timeline, which stays parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import hour_number
-from starloom.operators.frames import having, union_all
-from starloom.storage.scratch import materialize
-
-
-def as_of_join(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, *, inclusive: bool = True
+from starloom.operators.frames import having
+from starloom.operators.joins import lookup
+from starloom.storage.scratch import materialize, materialize_counted
+
+# The most rows of one key that a single task scans.
+TASK_ROWS = 200_000
+
+
+def carry_forward(
+    timeline: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    event: Column,
+    *,
+    inclusive: bool = True,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
-    """Add to each probe the struct `match`: the latest event of its key at or before its time, else null.
+    """Add to each row `latest`: the last non-null `event` of its key at or before its time, else null.
 
-    `match` holds the event's time and its other columns. Without `inclusive`, the event must be strictly
-    earlier. Null keys and times match nothing. Aggregate both sides to one row per key and time first.
+    `timeline` has one row per key and non-null time. Without `inclusive`, a row's own event doesn't count.
 
-    Each key's timeline is cut into hours, which are scanned independently. Every hour starts from the
-    last event of the hours before it, found by a window over just one row per key and hour.
+    A key with more than `task_rows` rows is cut into hours, which are scanned independently. Each hour
+    opens with the last event of the hours before it, found by a window over just one row per hour.
     """
-    details = [name for name in events.columns if name not in (*keys, time)]
-    packed = having(events, *keys, time).select(*keys, time, F.struct(time, *details).alias("match"))
-    timeline = materialize(union_all([probes, packed])).withColumn("_hour", hour_number(time))
 
-    earlier_hours = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = (
-        timeline.groupBy(*keys, "_hour")
-        .agg(F.max("match").alias("closing"), F.bool_or(F.isnull("match")).alias("probed"))
-        .withColumn("match", F.last("closing", ignorenulls=True).over(earlier_hours))
-        .where("probed AND match IS NOT NULL")
-        .select(*keys, "_hour", f"match.{time}", "match")
-    )
+    def latest_within(*parts: str) -> Column:
+        so_far = Window.partitionBy(*parts).orderBy(time).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        return F.last(event, ignorenulls=True).over(so_far)
+
+    timeline, row_count = materialize_counted(timeline)
+    long_keys = timeline.groupBy(*keys).agg(F.expr(f"count(*) > {task_rows} AS _is_long")).where("_is_long")
+    if row_count <= task_rows or not long_keys.count():
+        return timeline.withColumn("latest", latest_within(*keys))
 
-    on_a_tie = F.asc("_is_probe") if inclusive else F.desc("_is_probe")
-    so_far = Window.partitionBy(*keys, "_hour").orderBy(time, on_a_tie).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        union_all([timeline, carried_in])
-        .withColumn("_is_probe", F.isnull("match"))
-        .withColumn("match", F.last("match", ignorenulls=True).over(so_far))
-        .where("_is_probe")
-        .drop("_hour", "_is_probe")
+    marked = lookup(timeline, materialize(long_keys), keys, "left")
+    sliced = marked.withColumn("_hour", F.when(F.col("_is_long"), hour_number(time)))
+    earlier_hours = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    openings = (
+        having(sliced, "_hour")
+        .groupBy(*keys, "_hour")
+        .agg(F.max_by(event, F.when(event.isNotNull(), F.col(time))).alias("_closing"))
+        .select(*keys, "_hour", F.last("_closing", ignorenulls=True).over(earlier_hours).alias("_opening"))
     )
+    latest = F.coalesce(latest_within(*keys, "_hour"), "_opening")
+    return lookup(sliced, openings, [*keys, "_hour"], "left").select(*timeline.columns, latest.alias("latest"))

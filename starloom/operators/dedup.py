@@ -1,11 +1,16 @@
-"""Separating the rows whose key is unique from those whose key repeats. Null keys equal each other."""
+"""Separating the rows whose key is unique from those whose key repeats. Null keys equal each other.
+
+`drop_repeated_keys` suits one pass over a few columns. The other two ways give the same rows, and are
+cheaper when rows are wanted whole or more than once, or when only a few of them are wanted.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import BROADCAST_ROWS, broadcast_if_small, lookup
+from starloom.storage.scratch import materialize_counted
 
 
 def drop_repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -20,7 +25,32 @@ def drop_repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return grouped.where("_copies = 1").select(*rows.columns)
 
 
+def screen_repeated_keys(rows: DataFrame, keys: Sequence[str], broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Drop repeated keys by listing them first, which shuffles the keys alone.
+
+    The result is a filter on `rows`, so it keeps their order and is cheap to read again. If more than
+    `broadcast_rows` keys repeat, the list is of no use and `drop_repeated_keys` does the work.
+    """
+    repeated, count = materialize_counted(_repeated_keys(rows, keys))
+    if count > broadcast_rows:
+        return drop_repeated_keys(rows, keys)
+    return lookup(rows, F.broadcast(repeated), keys, "left_anti")
+
+
+def drop_repeated_among(rows: DataFrame, keys: Sequence[str], wanted: Column) -> DataFrame:
+    """The `wanted` rows whose key occurs once in all of `rows`. Only those rows' keys are counted."""
+    chosen, count = materialize_counted(rows.where(wanted))
+    if not count:
+        return chosen
+    sharing_a_key = lookup(rows, broadcast_if_small(chosen.select(*keys).distinct(), count), keys, "left_semi")
+    return lookup(chosen, broadcast_if_small(_repeated_keys(sharing_a_key, keys), count), keys, "left_anti")
+
+
 def rows_with_repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep exactly the rows that `drop_repeated_keys` drops."""
-    repeated = rows.groupBy(*keys).agg(F.expr("count(*) AS _copies")).where("_copies > 1")
-    return lookup(rows, repeated, keys, "left_semi")
+    repeated, count = materialize_counted(_repeated_keys(rows, keys))
+    return lookup(rows, broadcast_if_small(repeated, count), keys, "left_semi")
+
+
+def _repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.expr("count(*) AS _copies")).where("_copies > 1").drop("_copies")

@@ -5,6 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most rows of a narrow table that are sent to every executor.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
+    """Mark a narrow table of at most `row_count` rows for broadcast, if that is few enough."""
+    return F.broadcast(table) if row_count <= BROADCAST_ROWS else table
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, where a key may be hot, to a `table` with few rows per key. Null keys match each other.

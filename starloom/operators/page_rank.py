@@ -1,93 +1,62 @@
-"""PageRank on a graph of successive groups, where each node links to every other node of the next group.
-
-The links are never listed, since two groups have the product of their sizes. Instead, score flows from
-a group's nodes into one *hop*, and from the hop to the next group's nodes, so a step costs two rows per
-membership. Two more kinds of hop complete the picture: a node's own hop takes back what it sent to
-itself, and one hop spreads the score of nodes without links over all nodes.
-"""
+"""PageRank by power iteration, with a proven bound on every node's relative error."""
 
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.money import sum_or_zero
 from starloom.operators.frames import union_all
-from starloom.operators.joins import lookup
-from starloom.storage.scratch import materialize
+from starloom.operators.joins import broadcast_if_small, lookup
+from starloom.operators.transitions import Graph, Hubs
+from starloom.storage.scratch import materialize, materialize_counted
 
-_EVERYWHERE = -1
-_STEPS_PER_PASS = 4
+# Steps between two writes of the scores. A step through hubs reads the scores twice, which doubles the plan.
+_STEPS_PER_PASS = 3
+_STEPS_PER_PASS_WITH_HUBS = 2
 
 
-def page_rank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Give each `node` its `score`, within `tolerance` relative to the exact one, and its `in_weight`.
 
-    `members` has distinct rows of `node`, `group_id` and `next_group_id`. Group ids are non-negative
-    numbers, and a group follows one group at most.
+    Besides its inflow, every node gets the same base score, which includes its part of what the nodes
+    without links hold. Scores are counted in units of that base, and scaled to a sum of 1 at the end.
     """
-    roles = materialize(_roles(members))
-    nodes = materialize(_weights(roles))
-    size = nodes.count() or 1
-    inlets = union_all(
-        [
-            roles.where("is_source").selectExpr("node", "hop", "1D AS weight"),
-            nodes.where("loops > 0").selectExpr("node", "own_hop AS hop", "double(-loops) AS weight"),
-            nodes.where("out_weight = 0").selectExpr("node", f"{_EVERYWHERE}L AS hop", f"1D / {size} AS weight"),
-        ]
-    )
-    outlets = union_all(
-        [
-            roles.where("is_target").select("node", "hop"),
-            nodes.where("loops > 0").selectExpr("node", "own_hop AS hop"),
-            nodes.selectExpr("node", f"{_EVERYWHERE}L AS hop", "out_weight", "in_weight"),
-        ]
-    )
-
-    def step(scores: DataFrame) -> DataFrame:
-        """Advance `score` and the `previous` one together, which keeps their difference at hand."""
-        both = ("score", "previous")
-        sent = (F.expr(f"sum({name} * weight / greatest(out_weight, 1)) AS {name}") for name in both)
-        received = (((1 - damping) / size + damping * sum_or_zero(name)).alias(name) for name in both)
-        flows = lookup(inlets, scores, ["node"]).groupBy("hop").agg(*sent)
-        weights = (F.max(name).alias(name) for name in ("out_weight", "in_weight"))
-        return lookup(outlets, flows, ["hop"], "left").groupBy("node").agg(*received, *weights)
-
-    # After `horizon` steps, what is left of any change is below the smallest possible score. So a relative
-    # change of tolerance / horizon in one step proves the tolerance; `enough` steps reach it in any case.
-    horizon = math.log((1 - damping) ** 2 / size, damping) + 2
-    enough = math.log(tolerance * (1 - damping) / (2 * size), damping)
-    uniform = F.lit(1 / size)
-    scores = step(nodes.withColumns({"score": uniform, "previous": uniform})).withColumn("previous", uniform)
-    for number in range(2, math.ceil(enough) + 1):
-        scores = step(scores)
-        if number % _STEPS_PER_PASS == 0:
-            scores = materialize(scores)
-            if scores.where(f"abs(score - previous) > {tolerance / horizon:e} * score").isEmpty():
-                break
-    return scores.select("node", "score", "in_weight")
-
-
-def _roles(members: DataFrame) -> DataFrame:
-    """Whether a node sends to a hop, receives from it, or both. A hop is named after the group it leads to."""
-    ends = members.selectExpr("node", "stack(2, next_group_id, true, group_id, false) AS (hop, sends)")
-    return (
-        ends.where("hop IS NOT NULL")
-        .groupBy("hop", "node")
-        .agg(F.expr("any(sends) AS is_source"), F.expr("any(NOT sends) AS is_target"))
-    )
-
-
-def _weights(roles: DataFrame) -> DataFrame:
-    """Each node's outgoing and incoming link weight, and the `loops`: hops that lead from it to itself."""
-    sizes = roles.groupBy("hop").agg(F.count_if("is_source").alias("sources"), F.count_if("is_target").alias("targets"))
-    return (
-        lookup(roles, sizes, ["hop"])
-        .groupBy("node")
-        .agg(
-            F.expr("sum(if(is_source, targets - int(is_target), 0)) AS out_weight"),
-            F.expr("sum(if(is_target, sources - int(is_source), 0)) AS in_weight"),
-            F.expr("count_if(is_source AND is_target) AS loops"),
-        )
-        .withColumn("own_hop", _EVERYWHERE - 1 - F.monotonically_increasing_id())
+    nodes, node_count = materialize_counted(graph.node_weights())
+    if not node_count:
+        return nodes.selectExpr("node", "0D AS score", "in_weight")
+    # A weightless link to itself keeps each node in every step, and brings its weights and previous score.
+    own_links = nodes.selectExpr("node AS source", "node AS target", "0L AS weight", "out_weight", "in_weight")
+    links = union_all([graph.links, own_links])
+
+    # After `horizon` steps, what is left of any change is below the smallest possible score. So a step that
+    # changes no score by more than `settled` of itself proves the tolerance.
+    horizon = math.log((1 - damping) ** 2 / node_count, damping) + 2
+    settled = tolerance / (horizon + 1 / (1 - damping))
+
+    scores = nodes.withColumn("score", F.lit(1 / (1 - damping)))
+    while True:
+        for _ in range(_STEPS_PER_PASS_WITH_HUBS if graph.hubs else _STEPS_PER_PASS):
+            scores = _step(broadcast_if_small(scores, node_count), links, graph.hubs, damping)
+        scores = materialize(scores)
+        total, mean_loss, change = scores.selectExpr(
+            "sum(score)", "avg(previous - score)", "max(abs(score - previous) / score)"
+        ).first()
+        if change <= settled:
+            return scores.select("node", (F.col("score") / total).alias("score"), "in_weight")
+        # Raising the base by what a step lost saves the many steps that the total would need to settle.
+        scores = scores.withColumn("score", F.col("score") / (1 + mean_loss))
+
+
+def _step(scores: DataFrame, links: DataFrame, hubs: Hubs | None, damping: float) -> DataFrame:
+    shares = scores.selectExpr("node AS source", "score", "if(out_weight > 0, score / out_weight, 0) AS share")
+    flows = lookup(links, shares, ["source"])
+    if hubs:
+        gathered = lookup(hubs.inlets, shares, ["source"]).groupBy("hub").agg(F.sum("share").alias("share"))
+        handed_out = lookup(hubs.outlets, gathered, ["hub"]).selectExpr("target", "1L AS weight", "share")
+        flows = union_all([flows, handed_out])
+    return flows.groupBy(F.expr("target AS node")).agg(
+        F.expr(f"1 + {damping}D * sum(weight * share) AS score"),
+        F.expr("max(if(source = target, score, NULL)) AS previous"),
+        F.expr("max(out_weight) AS out_weight"),
+        F.expr("max(in_weight) AS in_weight"),
     )

@@ -10,6 +10,8 @@ two blocks of items at a time, and a few huge baskets are not paired up at all:
 * What remains of a large basket is cut into blocks, and its pairs of blocks are spread over tasks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,58 +22,65 @@ from starloom.storage.scratch import materialize
 BLOCK_SIZE = 256
 
 
-def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Count the `baskets` of each pair `item_a < item_b` that has at least `min_baskets`.
+def frequent_pairs(
+    members: DataFrame, basket: Sequence[str], min_baskets: int, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Count the `baskets` of each pair `item_a < item_b` that has at least `min_baskets`, out of `all_baskets`.
 
-    `members` has distinct rows of `basket` and `item`; it is read several times, so store it first.
+    `members` has distinct rows of the `basket` columns and `item`. It is read several times, so store it first.
     """
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    large = sizes.where(F.col("size") > block_size)
-    if large.isEmpty():
-        counts = _count(_pairs_within(_item_lists(members, "basket")))
+    sizes = members.groupBy(*basket).agg(F.count("*").alias("size"))
+    all_baskets, large_baskets = sizes.selectExpr("count(*)", f"count_if(size > {block_size})").first()
+    if large_baskets:
+        large = materialize(sizes.where(F.col("size") > block_size))
+        counts = _count_with_large_baskets(members, list(basket), large, min_baskets, block_size)
     else:
-        counts = _count_with_large_baskets(members, materialize(large), min_baskets, block_size)
-    return counts.where(F.col("baskets") >= min_baskets)
+        counts = _count(_pairs_within(members, basket))
+    return counts.where(F.col("baskets") >= min_baskets).withColumn("all_baskets", F.lit(all_baskets))
 
 
-def _count_with_large_baskets(members: DataFrame, large: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
+def _count_with_large_baskets(
+    members: DataFrame, basket: list[str], large: DataFrame, min_baskets: int, block_size: int
+) -> DataFrame:
+    membership = [*basket, "item"]
     common_items = members.groupBy("item").count().where(F.col("count") >= min_baskets)
-    in_large = materialize(lookup(lookup(members, large, ["basket"]), common_items, ["item"], "left_semi"))
-    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
-    deferred = materialize(in_large.withColumn("rank", rank).where(F.col("rank") < min_baskets).select("basket", "item"))
+    in_large = materialize(lookup(lookup(members, large, basket), common_items, ["item"], "left_semi"))
+    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), *basket))
+    deferred = materialize(in_large.withColumn("rank", rank).where(F.col("rank") < min_baskets).select(*membership))
 
-    paired = in_large.join(deferred, ["basket", "item"], "left_anti")
     block = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / block_size))
-    blocks = materialize(_item_lists(paired.withColumn("block", block), "basket", "block"))
-    small_baskets = _item_lists(lookup(members, large, ["basket"], "left_anti"), "basket")
-    found = materialize(_count(union_all([_pairs_within(small_baskets), _pairs_within(blocks), _pairs_across(blocks)])))
+    blocked = materialize(in_large.join(deferred, membership, "left_anti").select(*membership, block.alias("block")))
+    pairs = [
+        _pairs_within(lookup(members, large, basket, "left_anti"), basket),
+        _pairs_within(blocked, [*basket, "block"]),
+        _pairs_across_blocks(blocked, basket),
+    ]
+    found = materialize(_count(union_all(pairs)))
 
     to_look_up = union_all(
         lookup(found.drop("baskets"), deferred.withColumnRenamed("item", own), [own]).withColumn("item", F.col(other))
         for own, other in (("item_a", "item_b"), ("item_b", "item_a"))
     )
-    confirmed = lookup(to_look_up, in_large, ["basket", "item"], "left_semi").drop("item").distinct()
+    confirmed = lookup(to_look_up, in_large, membership, "left_semi").select("item_a", "item_b", *basket).distinct()
     return found.union(_count(confirmed)).groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
 
 
-def _item_lists(members: DataFrame, *group: str) -> DataFrame:
-    """The sorted items of groups that are known to hold about one block at most."""
-    return members.groupBy(*group).agg(F.sort_array(F.collect_list("item")).alias("items"))
-
-
-def _pairs_within(lists: DataFrame) -> DataFrame:
-    each_item = lists.selectExpr("items", "posexplode(items) AS (index, item_a)")
-    return each_item.selectExpr("item_a", "explode(slice(items, index + 2, size(items))) AS item_b")
+def _pairs_within(members: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The pairs inside groups that are known to hold about one block at most. Both sides share one shuffle."""
+    first, second = (members.withColumnRenamed("item", name) for name in ("item_a", "item_b"))
+    return first.hint("merge").join(second, list(group)).where("item_a < item_b").select("item_a", "item_b")
 
 
-def _pairs_across(blocks: DataFrame) -> DataFrame:
-    others = blocks.selectExpr("basket", "block AS other_block", "items AS other_items")
+def _pairs_across_blocks(blocked: DataFrame, basket: list[str]) -> DataFrame:
+    blocks = blocked.groupBy(*basket, "block").agg(F.collect_list("item").alias("items"))
+    others = blocks.selectExpr(*basket, "block AS other_block", "items AS other_items")
     # A fixed number of tasks: adaptive execution would merge them, judging the work by its few bytes.
     tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        blocks.join(others, "basket")
-        .where("block < other_block")
-        .repartition(tasks, "basket", "block", "other_block")
+        blocks.withColumn("other_block", F.expr("explode(sequence(0L, block))"))
+        .where("other_block < block")
+        .repartition(tasks, *basket, "other_block")
+        .join(others, [*basket, "other_block"])
         .selectExpr("explode(items) AS item", "other_items")
         .selectExpr("item", "explode(other_items) AS other_item")
         .selectExpr("least(item, other_item) AS item_a", "greatest(item, other_item) AS item_b")

@@ -17,13 +17,13 @@ from starloom.plans.daily_load import DailyLoad
 from starloom.plans.full_load import load_in_full
 from starloom.plans.matching import Matching
 from starloom.plans.warehouse import Warehouse
-from starloom.schema import BY_EXTRACT, FEEDS, INCREMENT_SUFFIX, Feed, extract_label
+from starloom.schema import BY_EXTRACT, FEEDS, INCREMENT_SUFFIX, Feed, extract_labels
 from starloom.session import run_together
 from starloom.sources.csv_files import BAD_RECORD_COLUMNS, bad_records, parse_files, parse_large_file, staged_records
 from starloom.sources.extracts import RESPONSE_COLUMNS, StagedFeeds, report_dates_of
 from starloom.sources.manifests import complete_manifests, decisive_answers, files_to_load, locate_files
 from starloom.storage.location import Location
-from starloom.storage.scratch import materialize
+from starloom.storage.scratch import materialize, materialize_all
 from starloom.storage.table import Table, as_ddl
 
 BAD_RECORDS = Table("bad_records", BAD_RECORD_COLUMNS, BY_EXTRACT)
@@ -111,12 +111,12 @@ def _sort_out(
 ) -> StagedFeeds:
     """Parse every feed once, quarantine what cannot be loaded, and return the staged rest."""
     spark = warehouse.spark
-    parsed = run_together(spark, *(partial(materialize, parse(feed)) for feed in FEEDS))
-    labels = [extract_label(report_date) for report_date in report_dates]
+    parsed = materialize_all({feed: parse(feed) for feed in FEEDS})
+    labels = extract_labels(report_dates)
     with warehouse.quarantine.draft() as quarantine:
         run_together(
             spark,
-            partial(quarantine.replace_partitions, BAD_RECORDS, union_all(map(bad_records, parsed)), labels),
+            partial(quarantine.replace_partitions, BAD_RECORDS, union_all(map(bad_records, parsed.values())), labels),
             partial(quarantine.replace_partitions, REJECTED_MANIFESTS, rejected, labels),
         )
-    return {feed: staged_records(records, feed) for feed, records in zip(FEEDS, parsed, strict=True)}
+    return {feed: staged_records(records, feed) for feed, records in parsed.items()}

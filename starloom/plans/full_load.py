@@ -12,7 +12,7 @@ from starloom.marts.items import latest_item_names
 from starloom.plans.matching import Matching
 from starloom.plans.staging import stage_full_report
 from starloom.plans.warehouse import Warehouse, check_calendar_keys
-from starloom.quality.constraints import NULL_KEY, lines_with_violations, list_violations
+from starloom.quality.constraints import NULL_KEY, list_violations
 from starloom.schema import (
     ACTIVITY,
     D_CALENDAR,
@@ -29,7 +29,7 @@ from starloom.schema import (
 from starloom.session import run_together
 from starloom.sources.extracts import StagedFeeds
 from starloom.storage.layer import Draft
-from starloom.storage.scratch import materialize
+from starloom.storage.scratch import materialize_all
 from starloom.storage.table import Table
 
 
@@ -58,18 +58,19 @@ def load_in_full(
 def fact_inputs(report: StagedFeeds, *logs: Feed) -> StagedFeeds:
     """Prepare a full report for building the facts of `logs` without a stage.
 
-    The calendar and the fact both read such a log, so what they need of it is computed only once.
+    The calendar and the fact both read such a log, so what they need of it is computed only once. Of
+    the other feeds, only the days matter.
     """
-    spark = report[logs[0]].sparkSession
-    narrowed = run_together(spark, *(partial(materialize, fact_columns(report[log])) for log in logs))
-    return {**report, **dict(zip(logs, narrowed, strict=True))}
+    return materialize_all(
+        {feed: fact_columns(rows) if feed in logs else rows.select("day").distinct() for feed, rows in report.items()}
+    )
 
 
 def load_calendar_and_facts(mart: Draft, staged: StagedFeeds, matching: Matching = Matching.EXACT) -> None:
     """Write the calendar and then both facts, which need its keys."""
     load_calendar(mart, staged, matching)
     run_together(
-        mart.location.spark,
+        mart.spark,
         partial(load_sales_fact, mart, staged[ORDERS]),
         partial(load_activity_fact, mart, staged[ACTIVITY]),
     )
@@ -98,7 +99,7 @@ def load_activity_fact(mart: Draft, activity: DataFrame) -> None:
 def load_sales_fact(mart: Draft, lines: DataFrame) -> None:
     """Replace `f_daily_sales`, keyed by the draft's calendar, and its list of zero-quantity lines."""
     run_together(
-        mart.location.spark,
+        mart.spark,
         partial(_start_over, mart, F_DAILY_SALES, sales_fact(as_shipped(lines), mart.read(D_CALENDAR))),
         partial(_start_over, mart, ZERO_QUANTITY_LINES, zero_quantity_lines(lines)),
     )
@@ -110,6 +111,6 @@ def _start_over(mart: Draft, table: Table, rows: DataFrame) -> None:
 
 
 def _reject_violations(lines: DataFrame) -> None:
-    violations = list_violations(lines_with_violations(lines)).where(f"rule != '{NULL_KEY}'")
+    violations = list_violations(lines).where(f"rule != '{NULL_KEY}'")
     if found := sorted(violations.groupBy("rule", "column_name").count().collect()):
         raise IntegrityError("; ".join(f"{rule}: {column} on {count} order lines" for rule, column, count in found))

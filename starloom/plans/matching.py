@@ -1,9 +1,9 @@
 """How a load matches timestamps and keys."""
 
-from enum import Enum
+from enum import StrEnum
 
 
-class Matching(Enum):
+class Matching(StrEnum):
     """The rule set of a warehouse. Use the same one for its full load and its daily loads.
 
     EXACT

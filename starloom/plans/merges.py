@@ -11,11 +11,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.money import AMOUNT, UNIT_PRICE_SUM
+from starloom.functions.money import AMOUNT, UNIT_PRICE_SUMS
 from starloom.marts import customers, facts, research
-from starloom.schema import ACTIVITY, ORDERS, RESEARCH, Feed, extract_label
+from starloom.schema import ACTIVITY, FULL_EXTRACT, ORDERS, RESEARCH, Feed, extract_label
 from starloom.session import run_together
-from starloom.sources.extracts import in_extracts
+from starloom.sources.extracts import Deliveries, in_extracts
 from starloom.storage.layer import Draft, Snapshot
 from starloom.storage.table import Table, by_period
 
@@ -36,7 +36,12 @@ class MergedTable:
 
     def merged_extracts(self, mart: Snapshot) -> list[str]:
         """The labels of the extracts that the table has absorbed."""
-        return mart.notes.setdefault("merged", {}).setdefault(self.table.name, [])
+        return mart.notes.setdefault(f"merged into {self.table.name}", [])
+
+    def merge_full_report(self, mart: Draft, deliveries: Deliveries, feed: Feed) -> None:
+        """Merge a feed's full report, unless that was done before."""
+        if FULL_EXTRACT not in self.merged_extracts(mart):
+            self.merge(mart, deliveries.staged_full(feed, screened=self.quarantine is not None), [None])
 
     def merge(self, mart: Draft, staged: DataFrame, report_dates: Iterable[date | None]) -> None:
         """Merge these extracts of `staged` (None is the full report), skipping those merged before."""
@@ -75,8 +80,7 @@ RUNNING_SALES = MergedTable(
         {
             **_SIGNED_SALES_COLUMNS,
             "line_count": "bigint",
-            "priced_lines": "bigint",
-            "unit_price_sum": UNIT_PRICE_SUM,
+            **UNIT_PRICE_SUMS,
             "in_full_report": "boolean",
             "last_report_date": "date",
         },

@@ -2,7 +2,8 @@ WITH lines AS (SELECT * FROM staged_orders WHERE report_date IS NULL OR report_d
 activity AS (SELECT * FROM staged_activity WHERE report_date IS NULL OR report_date = DATE '2024-02-05'),
 new_days AS (
     SELECT DISTINCT day FROM staged_stamps
-    WHERE (report_date IS NULL OR report_date = DATE '2024-02-05') AND stamp NOT IN (SELECT fact_date FROM loaded_calendar)
+    WHERE (report_date IS NULL OR report_date = DATE '2024-02-05')
+      AND stamp NOT IN (SELECT fact_date FROM loaded_calendar)
 ), days AS (SELECT day FROM loaded_calendar UNION ALL SELECT day FROM new_days)
 SELECT 'user_order_log' AS table_name, count(report_date) AS rows_added FROM lines
 UNION ALL SELECT 'user_activity_log', count(report_date) FROM activity

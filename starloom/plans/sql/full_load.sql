@@ -2,7 +2,8 @@ WITH lines AS (SELECT * FROM staged_orders WHERE report_date IS NULL),
 totals (table_name, row_count, quantity_total, amount_total) AS (
     SELECT 'user_order_log', count(*), sum(quantity), sum(payment_amount) FROM lines
     UNION ALL SELECT 'user_activity_log', count(*), sum(quantity), NULL FROM staged_activity WHERE report_date IS NULL
-    UNION ALL SELECT 'customer_research', count(*), sum(sales_qty), sum(sales_amt)::decimal(38, 2) FROM customer_research
+    UNION ALL SELECT 'customer_research', count(*), sum(sales_qty), sum(sales_amt)::decimal(38, 2)
+        FROM customer_research
     UNION ALL SELECT 'd_calendar', count(*), NULL, NULL FROM loaded_calendar
     UNION ALL SELECT 'd_customer', count(*), NULL, NULL
         FROM (SELECT DISTINCT customer_id, first_name, last_name FROM lines)

@@ -12,19 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.errors import DeliveryError
-from starloom.schema import FULL_EXTRACT, Feed, extract_label
+from starloom.schema import FULL_EXTRACT, Feed, extract_label, extract_labels
 from starloom.session import run_together
 from starloom.sources.extracts import StagedFeeds, in_extracts
 from starloom.storage.layer import Draft, Snapshot
 
 logger = logging.getLogger(__name__)
 
-_EXTRACTS = "extracts"
-
 
 def extract_log(stage: Snapshot, feed: Feed) -> dict[str, dict]:
-    """For each staged extract of a feed: the `rows` inserted, and the stage `version` that did it."""
-    return stage.notes.setdefault(_EXTRACTS, {}).setdefault(feed.name, {})
+    """For each staged extract of a feed: its inserted `rows`, their `last_day`, and the `times` it was staged."""
+    return stage.notes.setdefault(f"extracts of {feed.name}", {})
+
+
+def staged_on(stage: Snapshot, feed: Feed, days: Sequence[date]) -> DataFrame:
+    """A feed's staged rows of these days. Extracts that end earlier, which is nearly all, are not even listed."""
+    earliest = min(days, default=date.max).isoformat()
+    labels = [label for label, entry in extract_log(stage, feed).items() if entry["last_day"] >= earliest]
+    return stage.read(feed.stage_table, labels).where(F.col("day").isin(list(days)))
 
 
 def stage_full_report(stage: Draft, staged: StagedFeeds) -> None:
@@ -38,12 +43,11 @@ def stage_full_report(stage: Draft, staged: StagedFeeds) -> None:
 def stage_increments(stage: Draft, staged: StagedFeeds, report_dates: Sequence[date]) -> None:
     """Write the extracts of these report dates, leaving all others as they are."""
     wanted = in_extracts(report_dates)
-    labels = [extract_label(report_date) for report_date in report_dates]
-    _write_all(stage, {feed: rows.where(wanted) for feed, rows in staged.items()}, labels)
+    _write_all(stage, {feed: rows.where(wanted) for feed, rows in staged.items()}, extract_labels(report_dates))
 
 
 def _write_all(stage: Draft, staged: StagedFeeds, labels: list[str]) -> None:
-    run_together(stage.location.spark, *(partial(_write, stage, feed, rows, labels) for feed, rows in staged.items()))
+    run_together(stage.spark, *(partial(_write, stage, feed, rows, labels) for feed, rows in staged.items()))
 
 
 def _write(stage: Draft, feed: Feed, rows: DataFrame, labels: list[str]) -> None:
@@ -52,7 +56,11 @@ def _write(stage: Draft, feed: Feed, rows: DataFrame, labels: list[str]) -> None
         raise DeliveryError(f"{feed.name}: extract {closed[0]} was compacted and cannot be replaced on its own")
     table = feed.stage_table
     stage.replace_partitions(table, rows.drop("uniq_id", "file_path"), labels)
-    counts = dict(stage.read(table, labels).groupBy(F.expr(table.partitioning.label)).count().collect())
+    per_extract = stage.last_written(table).groupBy("report_date")
+    # Days are compared as text, which holds for years of four digits.
+    written = per_extract.agg(F.count("*"), F.expr(f"string(max(if(day <= DATE '{date.max}', day, NULL)))"))
+    found = {extract_label(report_date): (count, last_day) for report_date, count, last_day in written.collect()}
     for label in labels:
-        log[label] = {"rows": counts.get(label, 0), "version": stage.version}
-        logger.info("%s: extract %s inserted %d rows", feed.name, label, log[label]["rows"])
+        count, last_day = found.get(label, (0, None))
+        log[label] = {"rows": count, "last_day": last_day or "", "times": log.get(label, {}).get("times", 0) + 1}
+        logger.info("%s: extract %s inserted %d rows", feed.name, label, count)

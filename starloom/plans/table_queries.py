@@ -5,27 +5,26 @@ it reads back. It reads only the columns and writes only the tables that its own
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.marts.facts import fact_columns, with_fact_date
+from starloom.marts.facts import DESCRIPTIVE_COLUMNS, fact_columns, with_fact_date
+from starloom.operators.frames import union_all
 from starloom.plans import daily_load, full_load
 from starloom.plans.matching import Matching
 from starloom.plans.staging import stage_full_report, stage_increments
 from starloom.plans.warehouse import Warehouse
 from starloom.schema import ACTIVITY, D_CALENDAR, D_CUSTOMER, D_ITEM, F_ACTIVITY, F_DAILY_SALES, FEEDS, ORDERS, Feed
-from starloom.session import run_together
-from starloom.sources.extracts import Deliveries
-from starloom.storage.scratch import materialize
+from starloom.sources.extracts import Deliveries, clean_where
+from starloom.storage.scratch import materialize, materialize_all
 from starloom.storage.table import Table
 
 
 def stage_orders_replace(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the order stage with the full report."""
     with Warehouse(spark, target).stage.draft() as stage:
-        stage_full_report(stage, {ORDERS: Deliveries(spark, data_dir).staged_full(ORDERS)})
+        stage_full_report(stage, Deliveries(spark, data_dir).report_to_load((ORDERS,)))
     return stage.read(ORDERS.stage_table).select(*ORDERS.columns)
 
 
@@ -91,9 +90,9 @@ def extend_calendar(spark: SparkSession, data_dir: str, target: str | None = Non
 
     def latest_per_day(feed: Feed) -> DataFrame:
         per_day = deliveries.staged(feed).groupBy("report_date", "day")
-        return materialize(per_day.agg(F.max(feed.time_column).alias(feed.time_column)))
+        return per_day.agg(F.max(feed.time_column).alias(feed.time_column))
 
-    staged = dict(zip(FEEDS, run_together(spark, *(partial(latest_per_day, feed) for feed in FEEDS)), strict=True))
+    staged = materialize_all({feed: latest_per_day(feed) for feed in FEEDS})
     with Warehouse(spark, target).mart.draft() as mart:
         full_load.load_calendar(mart, {feed: rows.where("report_date IS NULL") for feed, rows in staged.items()})
         daily_load.add_days(mart, staged, Matching.EXACT)
@@ -129,7 +128,10 @@ def _extend(deliveries: Deliveries, target: str | None, dimension: Table, load:
 
 def _book(deliveries: Deliveries, target: str | None, log: Feed, fact: Table, book: Callable) -> DataFrame:
     report_dates = deliveries.report_dates((log,))
-    on_those_days = materialize(fact_columns(deliveries.staged(log)).where(F.col("day").isin(report_dates)))
+    is_due = F.col("day").isin(report_dates)
+    delivered_early = clean_where(deliveries.full(log).drop(*DESCRIPTIVE_COLUMNS), log, is_due)
+    daily = deliveries.staged_increments(log).where(is_due)
+    on_those_days = materialize(fact_columns(union_all([daily, delivered_early])))
     with Warehouse(deliveries.spark, target).mart.draft() as mart:
         daily_load.add_days(mart, {log: on_those_days}, Matching.MIDNIGHT)
         book(mart, on_those_days, report_dates, Matching.MIDNIGHT)

@@ -1,6 +1,6 @@
 """A warehouse: its layers, their control totals, and access to them from SQL."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from starloom.errors import IntegrityError
 from starloom.functions.money import TOTAL
-from starloom.operators.frames import union_all
+from starloom.operators.frames import literal_rows, union_all
 from starloom.operators.keys import foreign_key_breaches, primary_key_breaches
 from starloom.schema import D_CALENDAR, FACTS, FEEDS, STAR_TABLES
 from starloom.storage.layer import Layer, Snapshot
 from starloom.storage.scratch import scratch_folder
+from starloom.storage.table import Table
+from starloom.storage.views import register_views
 
 _QUANTITY_COLUMNS = ("quantity", "click_number", "sales_qty")
 _AMOUNT_COLUMNS = ("payment_amount", "sales_amt")
@@ -29,27 +31,54 @@ class Warehouse:
     ):
         self.spark = spark
         self.path = str(path or scratch_folder(spark))
-        self.stage = Layer(spark, f"{self.path}/{stage}")
-        self.mart = Layer(spark, f"{self.path}/{mart}")
-        self.quarantine = Layer(spark, f"{self.path}/quarantine")
+        self._layers = {name: Layer(spark, f"{self.path}/{name}") for name in (stage, mart, "quarantine")}
+        self.stage, self.mart, self.quarantine = self._layers.values()
 
-    def tables(self, extracts: Collection[str] | None = None) -> dict[str, DataFrame]:
-        """The three stage tables and the star schema by name; `extracts` narrows those stored by extract."""
+    def snapshots(self) -> dict[Table, Snapshot]:
+        """The three stage tables and the star schema, each with its layer as published now."""
         stage, mart = self.stage.snapshot(), self.mart.snapshot()
-        stored = [(stage, feed.stage_table) for feed in FEEDS] + [(mart, table) for table in STAR_TABLES]
-        return {table.name: layer.read(table, extracts if table.partitioning else None) for layer, table in stored}
+        return {feed.stage_table: stage for feed in FEEDS} | dict.fromkeys(STAR_TABLES, mart)
 
-    def control_totals(self) -> DataFrame:
-        """Rows, units and money of each table. After a full load, a fact's equal its stage table's."""
-        return union_all(
+    def tables(self, extracts: Collection[str] | None = None) -> dict[str, DataFrame]:
+        """The eight tables' rows by name; `extracts` narrows those that are stored by extract."""
+        return {
+            table.name: layer.read(table, extracts if table.partitioning else None)
+            for table, layer in self.snapshots().items()
+        }
+
+    def control_totals(self, since: Mapping[Table, Snapshot] | None = None) -> DataFrame:
+        """Rows, units and money of each table, or of what was written `since` earlier `snapshots`.
+
+        After a full load, a fact's units and money equal its stage table's.
+        """
+        tables = {
+            table.name: layer.written_since(since[table], table) if since else layer.read(table)
+            for table, layer in self.snapshots().items()
+        }
+        measures = (
             rows.selectExpr(
                 f"'{name}' AS table_name",
-                "count(*) AS row_count",
-                f"cast({_sum_of(rows, _QUANTITY_COLUMNS)} AS bigint) AS quantity_total",
-                f"cast({_sum_of(rows, _AMOUNT_COLUMNS)} AS {TOTAL}) AS amount_total",
+                "true AS is_row",
+                f"cast({_column_among(rows, _QUANTITY_COLUMNS)} AS bigint) AS quantity",
+                f"cast({_column_among(rows, _AMOUNT_COLUMNS)} AS {TOTAL}) AS amount",
             )
-            for name, rows in self.tables().items()
+            for name, rows in tables.items()
         )
+        every_name = literal_rows(self.spark, ({"table_name": name} for name in tables), "table_name string")
+        return (
+            union_all([every_name, *measures])
+            .groupBy("table_name")
+            .agg(
+                F.count("is_row").alias("row_count"),
+                F.sum("quantity").alias("quantity_total"),
+                F.sum("amount").alias("amount_total"),
+            )
+        )
+
+    def register_views(self) -> None:
+        """Let Spark SQL read every table as published now, under names such as `mart.f_daily_sales`."""
+        for name, layer in self._layers.items():
+            register_views(layer.snapshot(), name)
 
 
 def check_calendar_keys(mart: Snapshot, extracts: Collection[str] | None = None) -> None:
@@ -71,11 +100,11 @@ def fact_totals_by_day(mart: Snapshot) -> DataFrame:
     facts = {fact.name: mart.read(fact) for fact in FACTS}
     return union_all(
         rows.groupBy(F.lit(name).alias("table_name"), "date_id").agg(
-            F.count("*").alias("fact_rows"), F.expr(_sum_of(rows, _QUANTITY_COLUMNS)).alias("quantity_total")
+            F.count("*").alias("fact_rows"), F.sum(_column_among(rows, _QUANTITY_COLUMNS)).alias("quantity_total")
         )
         for name, rows in facts.items()
     )
 
 
-def _sum_of(rows: DataFrame, candidates: tuple[str, ...]) -> str:
-    return next((f"sum({name})" for name in candidates if name in rows.columns), "NULL")
+def _column_among(rows: DataFrame, candidates: tuple[str, ...]) -> str:
+    return next((name for name in candidates if name in rows.columns), "NULL")

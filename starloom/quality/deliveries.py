@@ -57,17 +57,29 @@ def redeliveries(lines: DataFrame) -> DataFrame:
 
 
 def column_profile(rows: DataFrame, per: Sequence[str]) -> DataFrame:
-    """Nulls, exact distinct values, the heaviest value's rows and the longest text, for every other column."""
+    """Nulls, exact distinct values, the heaviest value's rows and the longest text, for every other column.
+
+    All columns are counted in one scan. Their values keep their types, in one slot per type.
+    """
     types = {name: sql_type for name, sql_type in rows.dtypes if name not in per}
-    as_text = F.array(*(F.expr(f"cast(`{name}` AS string)") for name in types))
-    frequencies = rows.select(*per, F.posexplode(as_text).alias("index", "value")).groupBy(*per, "index", "value").count()
-    is_text = F.col("index").isin([index for index, sql_type in enumerate(types.values()) if sql_type == "string"])
-    return frequencies.groupBy(*per, F.get(F.lit(list(types)), "index").alias("column_name")).agg(
-        F.sum("count").alias("row_count"),
-        F.expr("sum(if(value IS NULL, count, 0)) AS null_count"),
-        F.count("value").alias("distinct_count"),
-        F.expr("max(if(value IS NULL, 0, count)) AS top_count"),
-        F.max(F.when(is_text, F.char_length("value"))).alias("max_length"),
+    slots = {sql_type: f"slot_{at}" for at, sql_type in enumerate(dict.fromkeys(["string", *types.values()]))}
+    cells = (
+        ", ".join([str(index), *(f"`{name}`" if slot == sql_type else f"cast(NULL AS {slot})" for slot in slots)])
+        for index, (name, sql_type) in enumerate(types.items())
+    )
+    stacked = rows.selectExpr(*per, f"stack({len(types)}, {', '.join(cells)}) AS (index, {', '.join(slots.values())})")
+    return (
+        stacked.groupBy(*stacked.columns)
+        .count()
+        .withColumn("is_null", F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots.values())))
+        .groupBy(*per, F.get(F.lit(list(types)), "index").alias("column_name"))
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.expr("sum(if(is_null, count, 0)) AS null_count"),
+            F.expr("count_if(NOT is_null) AS distinct_count"),
+            F.expr("max(if(is_null, 0, count)) AS top_count"),
+            F.max(F.char_length(slots["string"])).alias("max_length"),
+        )
     )
 
 

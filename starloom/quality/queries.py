@@ -6,12 +6,12 @@ from starloom.operators.dedup import rows_with_repeated_keys
 from starloom.operators.frames import union_all
 from starloom.plans.warehouse import Warehouse
 from starloom.quality.bookings import booking_differences, unbooked_lines
-from starloom.quality.constraints import lines_with_violations, list_violations
+from starloom.quality.constraints import breaks_a_rule, list_violations
 from starloom.quality.deliveries import column_profile, redeliveries, repeated_key_summary, staging_balance
 from starloom.quality.dimension_keys import ambiguous_keys, missing_keys, new_key_verdicts
 from starloom.quality.volumes import volume_verdicts
 from starloom.schema import ACTIVITY, FEEDS, ORDERS
-from starloom.sources.extracts import Deliveries
+from starloom.sources.extracts import DELIVERY_KEY, Deliveries, clean_where
 
 
 def stage_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def stage_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_key_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep the order lines that staging drops in the quarantine's `repeated_order_lines`, and sum them up."""
-    dropped = rows_with_repeated_keys(Deliveries(spark, data_dir).delivered(ORDERS), ["report_date", "uniq_id"])
+    dropped = rows_with_repeated_keys(Deliveries(spark, data_dir).delivered(ORDERS), DELIVERY_KEY)
     return repeated_key_summary(Warehouse(spark, target).quarantine.publish("repeated_order_lines", dropped))
 
 
@@ -46,14 +46,14 @@ def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_constraint_violations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep the lines that break a rule in the quarantine's `invalid_order_lines`, and list the rules."""
-    offending = lines_with_violations(Deliveries(spark, data_dir).staged(ORDERS))
+    offending = clean_where(Deliveries(spark, data_dir).delivered(ORDERS), ORDERS, breaks_a_rule())
     kept = Warehouse(spark, target).quarantine.publish("invalid_order_lines", offending)
     return list_violations(kept).select("report_date", "uniq_id", "column_name", "rule")
 
 
 def dimension_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated keys of the customer and item dimensions."""
-    return ambiguous_keys(Deliveries(spark, data_dir).staged(ORDERS))
+    return ambiguous_keys(Deliveries(spark, data_dir).staged(ORDERS, screened=True))
 
 
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:

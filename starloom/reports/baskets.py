@@ -1,25 +1,26 @@
 """Items bought together or one after the other. A basket is what one customer purchased on one day."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from starloom.functions.money import is_purchase
 from starloom.operators.frames import having
 from starloom.operators.joins import lookup
 from starloom.operators.page_rank import page_rank
 from starloom.operators.pairs import frequent_pairs
+from starloom.operators.transitions import transition_graph
 from starloom.storage.scratch import materialize
 
+_BASKET = ("customer_id", "day")
+
 
 def pair_rules(lines: DataFrame, min_baskets: int = 3) -> DataFrame:
     """The pairs of items found together in at least `min_baskets` baskets, with confidence and lift."""
-    members = _basket_items(lines).select(F.struct("customer_id", "day").alias("basket"), F.col("item_id").alias("item"))
-    all_baskets = members.agg(F.count_distinct("basket.customer_id", "basket.day")).scalar()
+    members = _basket_items(lines).withColumnRenamed("item_id", "item")
     holding = members.groupBy("item").count()
-    pairs = frequent_pairs(members, min_baskets)
+    pairs = frequent_pairs(members, _BASKET, min_baskets)
     for side in ("a", "b"):
         pairs = lookup(pairs, holding.toDF(f"item_{side}", f"holding_{side}"), [f"item_{side}"])
-    return pairs.withColumn("all_baskets", all_baskets).selectExpr(
+    return pairs.selectExpr(
         "item_a",
         "item_b",
         "baskets",
@@ -31,19 +32,10 @@ def pair_rules(lines: DataFrame, min_baskets: int = 3) -> DataFrame:
 
 def next_purchase_rank(lines: DataFrame) -> DataFrame:
     """PageRank of the items, where each item of a basket links to the others in the customer's next basket."""
-    items = _basket_items(lines)
-    baskets = materialize(
-        items.select("customer_id", "day")
-        .distinct()
-        # Numbering and the window share a stage, so a retried task redoes both consistently.
-        .repartition("customer_id")
-        .withColumn("group_id", F.monotonically_increasing_id())
-        .withColumn("next_group_id", F.lead("group_id").over(Window.partitionBy("customer_id").orderBy("day")))
-    )
-    members = lookup(items, baskets, ["customer_id", "day"]).withColumnRenamed("item_id", "node")
-    return page_rank(members).withColumnRenamed("node", "item_id")
+    graph = transition_graph(_basket_items(lines).toDF("chain", "step", "node"))
+    return page_rank(graph).withColumnRenamed("node", "item_id")
 
 
 def _basket_items(lines: DataFrame) -> DataFrame:
-    columns = ("customer_id", "day", "item_id")
+    columns = (*_BASKET, "item_id")
     return materialize(having(lines, *columns).where(is_purchase()).select(*columns).distinct())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.money import AMOUNT, is_purchase, net_amount, ratio, total_amount, unit_price
+from starloom.functions.money import from_cents, is_purchase, net_amount, ratio, total_amount, unit_price_cents
 from starloom.operators.frames import having
 from starloom.operators.running_totals import running_totals
 
@@ -36,12 +36,12 @@ def daily_prices(lines: DataFrame) -> DataFrame:
     priced = having(lines, "day", "item_id").where(is_purchase()).where("quantity > 0 AND payment_amount > 0")
     item_day = Window.partitionBy("item_id", "day")
     return (
-        priced.groupBy("item_id", "day", unit_price().cast(AMOUNT).alias("price"))
+        priced.groupBy("item_id", "day", unit_price_cents().alias("cents"))
         .agg(F.count("*").alias("lines"))
-        .withColumn("up_to_here", F.sum("lines").over(item_day.orderBy("price")))
+        .withColumn("up_to_here", F.sum("lines").over(item_day.orderBy("cents")))
         .withColumn("line_count", F.sum("lines").over(item_day))
         .where("(line_count + 1) div 2 BETWEEN up_to_here - lines + 1 AND up_to_here")
-        .select("item_id", "day", "price", "line_count")
+        .select("item_id", "day", from_cents("cents").alias("price"), "line_count")
     )
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_start, week_start
 from starloom.functions.money import is_purchase, total_amount
-from starloom.operators.as_of import as_of_join
-from starloom.operators.frames import having
+from starloom.operators.as_of import carry_forward
+from starloom.operators.frames import having, union_all
 
 
 def conversion_rates(activity: DataFrame, lines: DataFrame, within_days: int = 3) -> DataFrame:
@@ -37,16 +37,17 @@ def conversion_rates(activity: DataFrame, lines: DataFrame, within_days: int = 3
 def last_touch_revenue(activity: DataFrame, lines: DataFrame, within_hours: int = 168) -> DataFrame:
     """Per month, the purchases credited to the customer's last action in the hours before; null for none."""
     moment = ("customer_id", "date_time")
-    touches = having(activity, "action_id").groupBy(*moment).agg(F.max("action_id").alias("action_id"))
-    purchases = (
-        having(lines, "date_time")
-        .where(is_purchase())
-        .groupBy(*moment)
-        .agg(F.count("*").alias("lines"), F.sum("payment_amount").alias("amount"))
+    touches = having(activity, *moment, "action_id").select(*moment, "action_id")
+    purchases = having(lines, "date_time").where(is_purchase()).selectExpr(*moment, "payment_amount", "1 AS line")
+    both = union_all([touches, purchases])
+    timeline = both.groupBy(*moment).agg(
+        F.max("action_id").alias("action_id"), F.count("line").alias("lines"), F.sum("payment_amount").alias("amount")
     )
-    credited = F.expr(f"if(match.date_time >= date_time - INTERVAL {within_hours} HOURS, match.action_id, NULL)")
+    touch = F.expr("if(action_id IS NULL, NULL, struct(date_time, action_id))")
+    credited = F.expr(f"if(latest.date_time >= date_time - INTERVAL {within_hours} HOURS, latest.action_id, NULL)")
     return (
-        as_of_join(purchases, touches, ["customer_id"], "date_time")
+        carry_forward(timeline, ["customer_id"], "date_time", touch)
+        .where("lines > 0")
         .groupBy(month_start(F.to_date("date_time")).alias("month"), credited.alias("action_id"))
         .agg(F.sum("lines").alias("purchase_lines"), total_amount("amount").alias("revenue"))
     )

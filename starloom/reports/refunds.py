@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.money import TOTAL, is_purchase, is_refund, ratio, sum_or_zero, total_amount
-from starloom.operators.as_of import as_of_join
+from starloom.operators.as_of import carry_forward
 from starloom.operators.frames import having
 from starloom.operators.joins import lookup
 from starloom.storage.scratch import materialize
@@ -33,19 +33,24 @@ def matched_refunds(lines: DataFrame) -> DataFrame:
     """Each refund with the customer's latest purchase of that item up to then; nulls if there is none."""
     moment = [*_PAIR, "date_time"]
     refunds = materialize(lines.where(is_refund()).select("report_date", "uniq_id", *moment, "payment_amount"))
-    purchases = (
-        lookup(having(lines, *moment).where(is_purchase()), refunds.select(*_PAIR).distinct(), _PAIR, "left_semi")
+    timeline = (
+        lookup(having(lines, *moment), refunds.select(*_PAIR).distinct(), _PAIR, "left_semi")
         .groupBy(*moment)
-        .agg(F.sum("payment_amount").cast(TOTAL).alias("amount"))
+        .agg(
+            F.bool_or(is_refund()).alias("refunded"),
+            F.bool_or(is_purchase()).alias("purchased"),
+            F.sum(F.when(is_purchase(), F.col("payment_amount"))).cast(TOTAL).alias("amount"),
+        )
     )
-    matches = as_of_join(refunds.select(*moment).distinct(), purchases, _PAIR, "date_time")
-    return lookup(refunds, matches, moment).selectExpr(
+    purchase = F.expr("if(purchased, struct(date_time, amount), NULL)")
+    matches = carry_forward(timeline, _PAIR, "date_time", purchase).where("refunded")
+    return lookup(refunds, matches, moment, "left").selectExpr(
         "report_date",
         "uniq_id",
         *_PAIR,
         "payment_amount",
         "date_time AS refund_time",
-        "match.date_time AS purchase_time",
-        "match.amount AS purchased_amount",
-        "datediff(date(date_time), date(match.date_time)) AS days_between",
+        "latest.date_time AS purchase_time",
+        "latest.amount AS purchased_amount",
+        "datediff(date(date_time), date(latest.date_time)) AS days_between",
     )

@@ -62,10 +62,12 @@ def best_sellers(lines: DataFrame, top: int = 5) -> DataFrame:
 
 def moving_totals(lines: DataFrame) -> DataFrame:
     """Each city's net sales on every trading day, with 7-day, 28-day and month-to-date totals."""
-    daily = materialize(having(lines, "day", "city_id").groupBy("city_id", "day").agg(F.sum(net_amount()).alias("amount")))
+    placed = having(lines, "day", "city_id")
+    daily = materialize(placed.groupBy("city_id", "day").agg(F.sum(net_amount()).alias("amount")))
     # One array of the trading days: it grows with the calendar, not with the number of lines.
     trading_days = daily.agg(F.collect_set("day")).scalar()
-    blanks = daily.select("city_id").distinct().withColumn("days", trading_days).selectExpr("city_id", "explode(days) AS day")
+    cities = daily.select("city_id").distinct()
+    blanks = cities.withColumn("days", trading_days).selectExpr("city_id", "explode(days) AS day")
 
     by_day = Window.partitionBy("city_id").orderBy(F.unix_date("day"))
     in_month = Window.partitionBy("city_id", month_start("day")).orderBy("day")

@@ -1,6 +1,6 @@
 """The warehouse's data model: three feeds with their stage tables, three dimensions and two facts."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
@@ -26,6 +26,11 @@ def extract_label(report_date: date | None) -> str:
     return report_date.isoformat() if report_date else FULL_EXTRACT
 
 
+def extract_labels(report_dates: Iterable[date | None]) -> list[str]:
+    """The partition labels of several extracts."""
+    return [extract_label(report_date) for report_date in report_dates]
+
+
 @dataclass(frozen=True, eq=False)
 class Feed:
     """One kind of extract. `defaults` fills the columns that an extract lacks altogether."""

@@ -8,7 +8,11 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# By default, Spark starts one task per landed file just to look up its size.
+MANY_FILES_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
+
 RECOMMENDED_SETTINGS = {
+    **MANY_FILES_SETTINGS,
     # Overflowing amounts must stop a load instead of turning into nulls.
     "spark.sql.ansi.enabled": "true",
     # Hot join keys and oversized output folders are split at run time.

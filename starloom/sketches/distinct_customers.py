@@ -34,7 +34,7 @@ def fold_visitors(mart: Draft, activity: DataFrame) -> None:
     """Add activity to the stored sketch of each row's own day. Folding rows in again changes nothing."""
     dated = having(activity, "day", "customer_id")
     sketches = dated.groupBy("day").agg(F.hll_sketch_agg("customer_id", REGISTER_BITS).alias("sketch"))
-    mart.upsert(DAILY_VISITORS, sketches, lambda both: both.groupBy("day").agg(F.hll_union_agg("sketch").alias("sketch")))
+    mart.upsert(DAILY_VISITORS, sketches, _united)
 
 
 def rolling_visitors(sketches: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
@@ -50,3 +50,7 @@ def rolling_visitors(sketches: DataFrame, spans: Sequence[int] = (1, 7, 28)) ->
         .where("youngest = 0")
         .drop("youngest")
     )
+
+
+def _united(sketches: DataFrame) -> DataFrame:
+    return sketches.groupBy("day").agg(F.hll_union_agg("sketch").alias("sketch"))

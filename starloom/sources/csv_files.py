@@ -10,8 +10,6 @@ Both give *parsed records*: the typed fields, and for a bad record the `reason`,
 `column_name` and `value`, and the original `record`.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -32,7 +30,7 @@ BAD_RECORD_COLUMNS = {
     "report_date": "date",
 }
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 # All repeats are possessive, so matching takes linear time and no stack, whatever the text.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -43,9 +41,9 @@ _FILE_NAME = rf"({'|'.join(feed.name for feed in FEEDS)})(?:{INCREMENT_SUFFIX})?
 
 def whole_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The CSV files under a folder as `file_path` and `file_text`; pass `spark.read` or `spark.readStream`."""
-    files = reader.text(folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    # Spark reports a URI, where a plus is a plus; url_decode would turn it into a blank.
-    return files.selectExpr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path", "value AS file_text")
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = reader.load(folder, format="binaryFile", schema=schema, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    return files.selectExpr("path AS file_path", "string(content) AS file_text")
 
 
 def feed_name() -> Column:
@@ -86,7 +84,7 @@ def parse_files(files: DataFrame, feed: Feed) -> DataFrame:
         "record",
         "positions",
         "size(fields) = width AS complete",
-        *(f"get(fields, positions[{index}] - 1) AS {name}" for index, name in enumerate(names)),
+        *(f"get(fields, positions[{index}] - 1) AS {name}_text" for index, name in enumerate(names)),
     )
     return _typed_records(texts, feed)
 
@@ -109,7 +107,7 @@ def parse_large_file(spark: SparkSession, path: str, feed: Feed, *, multi_line:
         F.coalesce("corrupt", F.to_csv(F.struct(*fields.columns[:-1]), as_written)).alias("record"),
         F.lit(list(positions.values())).alias("positions"),
         F.isnull("corrupt").alias("complete"),
-        *(F.expr(f"field_{at}" if at else "cast(NULL AS string)").alias(name) for name, at in positions.items()),
+        *(F.expr(f"field_{at}" if at else "string(NULL)").alias(f"{name}_text") for name, at in positions.items()),
     )
     return _typed_records(texts, feed)
 
@@ -171,33 +169,33 @@ def _fields(record: Column) -> Column:
 
 
 def _typed_records(texts: DataFrame, feed: Feed) -> DataFrame:
-    """Type and judge records given as one text per column; `positions` is 0 for a column the file lacks."""
+    """Type and judge records given as one `<column>_text` each; `positions` is 0 for a column the file lacks."""
     types = _readable_columns(feed)
-    position = {name: F.expr(f"positions[{index}]") for index, name in enumerate(types)}
-    values = {name: parse_value(name, types[name]) for name in ("uniq_id", *feed.columns)}
+    position = {name: f"positions[{index}]" for index, name in enumerate(types)}
+    values = {name: parse_value(f"{name}_text", sql_type) for name, sql_type in types.items()}
     for name, default in feed.defaults.items():
-        values[name] = F.when(position[name] == 0, default).otherwise(values[name])
-    typed = [(name, sql_type, position[name]) for name, sql_type in types.items() if sql_type != "string"]
-    return texts.withColumn("fault", F.when(F.col("complete"), _first_fault(typed))).select(
+        values[name] = F.when(F.expr(f"{position[name]} = 0"), default).otherwise(values[name])
+
+    def fault(place: str, reason: str, column_name: str = "string(NULL)", value: str = "string(NULL)") -> Column:
+        return F.expr(f"struct({place} AS place, '{reason}' AS reason, {column_name} AS column_name, {value} AS value)")
+
+    mistyped = (
+        F.when(is_mistyped(f"{name}_text", name), fault(position[name], "mistyped", f"'{name}'", f"{name}_text"))
+        for name, sql_type in types.items()
+        if sql_type != "string"
+    )
+    first_fault = F.when(F.col("complete"), F.least(*mistyped)).otherwise(fault("0", "field_count"))
+    # Filters don't move below a generator. Without one, a filter on `reason` would parse each record many times.
+    judged = texts.withColumns(values).withColumn("fault", F.explode(F.array(first_fault)))
+    return judged.selectExpr(
         "file_path",
         "report_date",
         "record_number",
-        F.expr("CASE WHEN NOT complete THEN 'field_count' WHEN fault IS NOT NULL THEN 'mistyped' END AS reason"),
+        "fault.reason",
         "fault.column_name",
         "fault.value",
-        F.expr("if(complete AND fault IS NULL, NULL, record) AS record"),
-        (position["uniq_id"] > 0).alias("has_uniq_id"),
-        *(value.alias(name) for name, value in values.items()),
-    )
-
-
-def _first_fault(columns: Sequence[tuple[str, str, Column]]) -> Column:
-    """The mistyped field that comes first in the header, or null."""
-    faults = (
-        F.when(
-            is_mistyped(name, sql_type),
-            F.struct(position.alias("position"), F.lit(name).alias("column_name"), F.col(name).alias("value")),
-        )
-        for name, sql_type, position in columns
+        "if(fault IS NULL, NULL, record) AS record",
+        f"{position['uniq_id']} > 0 AS has_uniq_id",
+        "uniq_id",
+        *feed.columns,
     )
-    return F.least(*faults)

@@ -11,13 +11,17 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.dedup import drop_repeated_keys
+from starloom.operators.dedup import drop_repeated_among, drop_repeated_keys, screen_repeated_keys
 from starloom.operators.frames import union_all
-from starloom.schema import FEEDS, INCREMENT_SUFFIX, Feed
+from starloom.schema import FEEDS, INCREMENT_SUFFIX, ORDERS, Feed
+from starloom.storage.location import Location
 from starloom.storage.table import as_ddl
 
 StagedFeeds = Mapping[Feed, DataFrame]
 
+# What should identify a delivered row of a log: its key within its extract.
+DELIVERY_KEY = ("uniq_id", "report_date")
+
 RESPONSE_COLUMNS = {
     "request_id": "bigint",
     "attempt": "int",
@@ -34,18 +38,26 @@ def with_dates(rows: DataFrame, feed: Feed) -> DataFrame:
     return rows.drop("day").selectExpr("*", *report_date, f"cast({feed.time_column} AS date) AS day")
 
 
-def clean_extracts(rows: DataFrame, feed: Feed) -> DataFrame:
+def clean_extracts(rows: DataFrame, feed: Feed, *, screened: bool = False) -> DataFrame:
     """Turn delivered rows into staged rows.
 
     If the rows have a delivery key, all rows whose key repeats within their extract are dropped, as
     nothing tells which copy is right. A default fills a column only when it is absent altogether.
     `uniq_id` stays for the audits; the stage tables don't store it.
+
+    With `screened`, the repeated keys are listed right away. That pays off if the result is read more
+    than once or with many text columns, since the rows themselves are then not shuffled.
     """
     rows = rows.drop("id", "day")
     if "uniq_id" in rows.columns:
-        rows = drop_repeated_keys(rows, [key for key in ("uniq_id", "report_date") if key in rows.columns])
-    defaults = {name: F.lit(value) for name, value in feed.defaults.items() if name not in rows.columns}
-    return with_dates(rows.withColumns(defaults), feed)
+        keys = [key for key in DELIVERY_KEY if key in rows.columns]
+        rows = screen_repeated_keys(rows, keys) if screened else drop_repeated_keys(rows, keys)
+    return with_dates(_with_defaults(rows, feed), feed)
+
+
+def clean_where(rows: DataFrame, feed: Feed, wanted: Column) -> DataFrame:
+    """The staged rows of a delivered log that meet a rare condition, without staging all the others."""
+    return drop_repeated_among(with_dates(_with_defaults(rows.drop("id"), feed), feed), DELIVERY_KEY, wanted)
 
 
 def in_extracts(report_dates: Collection[date | None]) -> Column:
@@ -65,10 +77,12 @@ class Deliveries:
     """A folder of Parquet tables: `<feed>` holds the full report and `<feed>_inc` the increments.
 
     `report_responses` and `extract_files` archive the service's answers and the CSV files they name.
+    With `streaming`, the tables are read as streams of the files that they hold and later gain.
     """
 
     spark: SparkSession
     folder: str
+    streaming: bool = False
 
     def full(self, feed: Feed) -> DataFrame:
         """The full report as delivered, without the columns that only increments have."""
@@ -81,24 +95,28 @@ class Deliveries:
 
     def delivered(self, feed: Feed) -> DataFrame:
         """Every delivered row, repeated ones too, with `report_date` and `day`."""
-        return with_dates(union_all([self.full(feed), self.increments(feed)]), feed)
+        return with_dates(union_all([_with_defaults(self.full(feed), feed), self.increments(feed)]), feed)
 
-    def staged_full(self, feed: Feed) -> DataFrame:
-        """The staged rows of the full report."""
-        return clean_extracts(self.full(feed), feed)
+    def staged_full(self, feed: Feed, *, screened: bool = False) -> DataFrame:
+        """The staged rows of the full report; see `clean_extracts` for `screened`."""
+        return clean_extracts(self.full(feed), feed, screened=screened)
 
     def staged_increments(self, feed: Feed) -> DataFrame:
         """The staged rows of the increments. A filter on `report_date` reaches the scan."""
         return clean_extracts(self.increments(feed), feed)
 
-    def staged(self, feed: Feed) -> DataFrame:
-        """The staged rows of all extracts."""
-        return self.staged_full(feed).unionByName(self.staged_increments(feed))
+    def staged(self, feed: Feed, *, screened: bool = False) -> DataFrame:
+        """The staged rows of all extracts; `screened` applies to the full report, by far the largest."""
+        return self.staged_full(feed, screened=screened).unionByName(self.staged_increments(feed))
 
     def full_report(self, feeds: tuple[Feed, ...] = FEEDS) -> StagedFeeds:
         """The staged full report of the given feeds."""
         return {feed: self.staged_full(feed) for feed in feeds}
 
+    def report_to_load(self, feeds: tuple[Feed, ...] = FEEDS) -> StagedFeeds:
+        """The `full_report` for a job that stores every column; the order lines, mostly text, are screened."""
+        return {feed: self.staged_full(feed, screened=feed is ORDERS) for feed in feeds}
+
     def daily_reports(self, feeds: tuple[Feed, ...] = FEEDS) -> StagedFeeds:
         """The staged increments of the given feeds."""
         return {feed: self.staged_increments(feed) for feed in feeds}
@@ -116,4 +134,14 @@ class Deliveries:
         return self._read("extract_files", STORED_FILE_COLUMNS)
 
     def _read(self, name: str, columns: Mapping[str, str]) -> DataFrame:
-        return self.spark.read.schema(as_ddl(columns)).parquet(f"{self.folder}/{name}.parquet")
+        path = f"{self.folder}/{name}.parquet"
+        if not self.streaming:
+            return self.spark.read.schema(as_ddl(columns)).parquet(path)
+        # A file stream watches a folder or a pattern, but not a single file.
+        watched = f"{self.folder}/{{{name}}}.parquet" if Location(self.spark, path).is_file() else path
+        return self.spark.readStream.schema(as_ddl(columns)).parquet(watched)
+
+
+def _with_defaults(rows: DataFrame, feed: Feed) -> DataFrame:
+    absent = {name: F.lit(value) for name, value in feed.defaults.items() if name not in rows.columns}
+    return rows.withColumns(absent) if absent else rows

@@ -19,11 +19,12 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def decisive_answers(responses: DataFrame) -> DataFrame:
     """Keep the answers that end a request, with a `verdict` and, on success, the map of `paths`."""
-    # Inside brackets, text after the object is a syntax error instead of being ignored.
-    objects = F.from_json(F.expr("concat('[', body, ']')"), "array<struct<status string>>", _STRICT_JSON)
+    # Spark ignores text after a JSON value. So the body is parsed in a list, followed by its own checksum.
+    listed = F.format_string('[%s, {"status": "%s"}]', "body", F.md5("body"))
+    objects = F.from_json(listed, "array<struct<status string>>", _STRICT_JSON)
     manifest = F.from_json("body", "data struct<s3_path map<string, string>>", _STRICT_JSON)
     verdict = F.expr(
-        f"""CASE WHEN get(objects, 0) IS NULL OR size(objects) > 1 THEN 'bad_response'
+        f"""CASE WHEN get(objects, 0) IS NULL OR NOT get(objects, 1).status <=> md5(body) THEN 'bad_response'
                  WHEN get(objects, 0).status = '{SUCCESS}' THEN 'success'
                  WHEN get(objects, 0).status = '{NOT_FOUND}' AND report_date IS NOT NULL THEN 'not_found' END"""
     )

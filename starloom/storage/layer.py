@@ -13,7 +13,9 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import dataclass, field
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
@@ -25,17 +27,34 @@ from starloom.storage.location import Location
 from starloom.storage.scratch import cached
 from starloom.storage.table import Table, as_ddl
 
+# A local file system renames over an existing file, so the threads of one application take turns.
+_PUBLISHING = Lock()
+
 
 @dataclass
 class Snapshot:
-    """The tables of a layer at one version. `notes` is the progress that jobs published with them."""
+    """The tables of a layer at one version.
+
+    `notes` is the progress that jobs published with them; `generation` counts the layer's recreations.
+    """
 
     location: Location
     version: int = 0
+    generation: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, dict[str, str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that reads the tables."""
+        return self.location.spark
+
+    @property
+    def content(self) -> dict[str, dict]:
+        """What a job can change."""
+        return {"folders": self.folders, "schemas": self.schemas, "notes": self.notes}
+
     def tables(self) -> list[Table]:
         """The tables that exist at this version, with their recorded column types."""
         return [Table(name, columns) for name, columns in sorted(self.schemas.items())]
@@ -55,11 +74,16 @@ class Snapshot:
             return rows
         return rows.where(F.expr(table.partitioning.label).isin(*labels))
 
+    def written_since(self, earlier: Snapshot, table: Table) -> DataFrame:
+        """Scan only the rows that were written to a table after an earlier snapshot."""
+        old = set(earlier.folders.get(table.name, []))
+        return self._scan(table, [folder for folder in self.folders.get(table.name, []) if folder not in old])
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        spark = self.location.spark
         if not folders:
-            return table.empty(spark)
-        return spark.read.schema(as_ddl(table.columns)).parquet(*((self.location / name).path for name in folders))
+            return table.empty(self.spark)
+        paths = [(self.location / folder).path for folder in folders]
+        return self.spark.read.schema(as_ddl(table.columns)).parquet(*paths)
 
 
 @dataclass
@@ -69,34 +93,41 @@ class Draft(Snapshot):
     Different tables may be written from different threads.
     """
 
+    tables_read: set[str] = field(default_factory=set)
     _last_writes: dict[str, list[str]] = field(default_factory=dict)
 
+    def read(self, table: Table, labels: Collection[str] | None = None) -> DataFrame:
+        """Scan a table, which no other job may then change before this draft is published."""
+        self.tables_read.add(table.name)
+        return super().read(table, labels)
+
     def last_written(self, table: Table) -> DataFrame:
         """Scan the rows of this draft's most recent write to a table."""
         return self._scan(table, self._last_writes.get(table.name, []))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, matched by column name; the stored files stay untouched."""
-        self._store(table, rows, kept=self.folders.get(table.name, []))
+        self._record(table, self.folders.get(table.name, []), self._write(table, rows))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
-        self._store(table, rows, kept=[])
+        self._record(table, [], self._write(table, rows))
 
     def truncate(self, table: Table) -> None:
         """Empty the table, creating it if it doesn't exist."""
-        self.folders[table.name] = []
-        self.schemas[table.name] = dict(table.columns)
+        self._record(table, [], [])
 
-    def replace_partitions(
-        self, table: Table, rows: DataFrame, labels: Collection[str], *, regroup: bool = False
-    ) -> None:
-        """Drop the partitions with these labels, even those that get no new rows, and add `rows`.
+    def drop_partitions(self, table: Table, labels: Collection[str]) -> None:
+        """Take the partitions with these labels out of the table. Scans made before still read them."""
+        folders = self.folders.get(table.name, [])
+        self._record(table, [folder for folder in folders if _label_of(folder, table) not in labels], [])
 
-        With one label, rows are written without a shuffle; set `regroup` if they also start other partitions.
-        """
-        kept = [folder for folder in self.folders.get(table.name, []) if _label_of(folder, table) not in labels]
-        self._store(table, rows, kept, regroup or len(labels) != 1)
+    def replace_partitions(self, table: Table, rows: DataFrame, labels: Collection[str]) -> None:
+        """Replace the partitions with these labels, to which all `rows` must belong. Some may end up empty."""
+        self.drop_partitions(table, labels)
+        if labels:
+            only_label = next(iter(labels)) if len(labels) == 1 else None
+            self._record(table, self.folders[table.name], self._write(table, rows, only_label))
 
     def upsert(self, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Merge `changes`, one row per key, into the table, rewriting only the partitions they touch.
@@ -113,20 +144,24 @@ class Draft(Snapshot):
                 touched = [label for (label,) in changes.selectExpr(table.partitioning.label).distinct().collect()]
                 self.replace_partitions(table, combine(self.read(table, touched).union(changes)), touched)
 
-    def _store(self, table: Table, rows: DataFrame, kept: list[str], regroup: bool = True) -> None:
+    def _write(self, table: Table, rows: DataFrame, only_label: str | None = None) -> list[str]:
+        """Write rows to new folders and list them. Rows known to share one partition need no shuffle."""
         folder = f"{table.name}/{uuid4().hex}"
-        target = self.location / folder
         rows = table.conform(rows)
-        partition_by = [table.partitioning.name] if table.partitioning else []
-        if partition_by:
-            rows = rows.withColumn(table.partitioning.name, F.expr(table.partitioning.label))
-        if partition_by and regroup:
+        split_by = []
+        if only_label:
+            folder += f"/{table.partitioning.name}={only_label}"
+        elif table.partitioning:
+            split_by = [table.partitioning.name]
             # Few files per folder, while a large folder is still written by many tasks.
-            rows = rows.hint("rebalance", *partition_by)
+            rows = rows.withColumn(*split_by, F.expr(table.partitioning.label)).hint("rebalance", *split_by)
         if table.sort_by:
-            rows = rows.sortWithinPartitions(*partition_by, *table.sort_by)
-        rows.write.parquet(target.path, partitionBy=partition_by)
-        written = [f"{folder}/{name}" for name in target.names()] if partition_by else [folder]
+            rows = rows.sortWithinPartitions(*split_by, *table.sort_by)
+        target = self.location / folder
+        rows.write.parquet(target.path, partitionBy=split_by)
+        return [f"{folder}/{name}" for name in target.names()] if split_by else [folder]
+
+    def _record(self, table: Table, kept: list[str], written: list[str]) -> None:
         self._last_writes[table.name] = written
         self.folders[table.name] = kept + written
         self.schemas[table.name] = dict(table.columns)
@@ -156,17 +191,18 @@ class Layer:
     def draft(self, *, recreate: bool = False) -> Iterator[Draft]:
         """Collect changes in a `with` block and publish them at its end, unless it raises.
 
-        With `recreate`, the new version starts without any of the earlier tables and notes.
+        With `recreate`, the new version starts without any of the earlier tables and notes. Otherwise
+        other jobs may publish meanwhile; if they touch what this draft uses, it raises `ConcurrentWriteError`.
         """
-        current = self.snapshot()
-        base = Snapshot(self.location) if recreate else current
-        draft = Draft(self.location, current.version + 1, base.folders, base.schemas, base.notes)
+        base = self.snapshot()
+        if recreate:
+            draft = Draft(self.location, generation=base.generation + 1)
+        else:
+            draft = Draft(self.location, generation=base.generation, **deepcopy(base.content))
         yield draft
-        content = {"folders": draft.folders, "schemas": draft.schemas, "notes": draft.notes}
-        try:
-            self._versions.create_file(_file_name(draft.version), json.dumps(content))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.location.path} already has a version {draft.version}") from error
+        if recreate or draft.content != base.content:
+            with _PUBLISHING:
+                self._publish_draft(draft, base)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a single table with `rows`, typed as they are, and return the written rows."""
@@ -191,6 +227,34 @@ class Layer:
                     found.append(write)
         return [(self.location / folder).path for folder in found if folder not in used]
 
+    def _publish_draft(self, draft: Draft, base: Snapshot) -> None:
+        overtaken = (self._versions / _file_name(base.version + 1)).exists()
+        latest = self.snapshot() if overtaken else base
+        if latest.generation != base.generation:
+            raise ConcurrentWriteError(f"another job recreated {self.location.path}")
+        content = _merged_content(draft, base, latest) if draft.generation == base.generation else draft.content
+        draft.version = latest.version + 1
+        text = json.dumps({"generation": draft.generation, **content})
+        try:
+            self._versions.create_file(_file_name(draft.version), text)
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"{self.location.path} already has a version {draft.version}") from error
+
+
+def _merged_content(draft: Draft, base: Snapshot, latest: Snapshot) -> dict[str, dict]:
+    """What the draft changed since `base`, on top of what other jobs have published since."""
+    merged = {}
+    for part, before in base.content.items():
+        mine, theirs = (_changes(before, snapshot.content[part]) for snapshot in (draft, latest))
+        if contested := sorted(theirs.keys() & (mine.keys() | draft.tables_read)):
+            raise ConcurrentWriteError(f"another job changed {contested[0]} in {draft.location.path}")
+        merged[part] = before | theirs | mine
+    return merged
+
+
+def _changes(before: dict, after: dict) -> dict:
+    return {key: value for key, value in after.items() if value != before.get(key)}
+
 
 def _file_name(version: int) -> str:
     return f"{version:010d}.json"

@@ -28,14 +28,22 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def uri(self) -> str:
+    def qualified(self) -> str:
         """The path with its scheme and authority spelled out."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
+    def uri(self) -> str:
+        """The qualified path with its special characters escaped."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
 
     def exists(self) -> bool:
         """Tell whether a file or folder is there."""
         return self._file_system.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        """Tell whether a file, rather than a folder, is there."""
+        return self.exists() and self._file_system.getFileStatus(self._hadoop_path).isFile()
+
     def names(self) -> list[str]:
         """List the folder's entries in order, leaving out those that Spark treats as hidden."""
         if not self.exists():

@@ -1,26 +1,20 @@
 """Scratch space in the cluster's shared checkpoint folder, where it outlives any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import ConfigurationError
-from starloom.session import is_single_process
+from starloom.session import is_single_process, run_together
 from starloom.storage.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-
-def _shared_folder(spark: SparkSession) -> str:
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    if not is_single_process(spark):
-        raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
-    return spark.sparkContext.getCheckpointDir()
+Key = TypeVar("Key")
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -40,6 +34,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_all(frames: Mapping[Key, DataFrame]) -> dict[Key, DataFrame]:
+    """`materialize` several frames side by side."""
+    spark = next(iter(frames.values())).sparkSession
+    stored = run_together(spark, *(partial(materialize, rows) for rows in frames.values()))
+    return dict(zip(frames, stored, strict=True))
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize` the rows and count them, which reads no column."""
+    stored = materialize(rows)
+    return stored, stored.count()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for the actions inside a `with` block; lost blocks are recomputed."""
@@ -48,3 +55,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if not is_single_process(spark):
+        raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
+    return spark.sparkContext.getCheckpointDir()

@@ -1,6 +1,4 @@
-"""Streams that stage deliveries: CSV files as they land, and the first copy of each order line."""
-
-from functools import partial
+"""Passing on the first copy of each order line, however often and however late it is sent again."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.operators.frames import having
 from starloom.plans.warehouse import Warehouse
-from starloom.schema import ORDERS, Feed
-from starloom.session import run_together
-from starloom.sources.csv_files import BAD_RECORD_COLUMNS, bad_records, files_of, parse_files, staged_records
+from starloom.schema import ORDERS
 from starloom.storage.layer import Draft
-from starloom.storage.scratch import cached
 from starloom.storage.table import Table
 from starloom.streaming.sink import UNTIL_CAUGHT_UP, StreamOptions, start_appending, start_stream
 
@@ -23,29 +18,6 @@ FIRST_DELIVERIES = Table(
     {"uniq_id": "string", "report_date": "date", **{name: ORDERS.columns[name] for name in _LINE_COLUMNS}},
 )
 KEYLESS_LINES = Table("keyless_order_lines", {**ORDERS.columns, "report_date": "date"})
-BAD_LANDED_RECORDS = Table("bad_landed_records", BAD_RECORD_COLUMNS)
-
-
-def landed_table(feed: Feed) -> Table:
-    """The stage table of a feed's streamed files. They have no report date, so rows name their file."""
-    return Table(f"landed_{feed.name}", {"file_path": "string", **feed.columns})
-
-
-def start_csv_staging(
-    warehouse: Warehouse, files: DataFrame, feed: Feed, options: StreamOptions = UNTIL_CAUGHT_UP
-) -> StreamingQuery:
-    """Stage a feed's files out of a stream of `whole_files`. Good and bad records are published together."""
-    table = landed_table(feed)
-
-    def apply(stage: Draft, batch: DataFrame) -> None:
-        with cached(parse_files(batch, feed)) as parsed:
-            run_together(
-                warehouse.spark,
-                partial(stage.append, table, staged_records(parsed, feed).select(*table.columns)),
-                partial(stage.append, BAD_LANDED_RECORDS, bad_records(parsed)),
-            )
-
-    return start_stream(files_of(files, feed), warehouse.stage, table.name, apply, options)
 
 
 def start_first_deliveries(

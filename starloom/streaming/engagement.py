@@ -59,7 +59,8 @@ def start_visit_spells(
         reachable = _reachable_months(mart, moments, gap)
         intervals = mart.read(VISIT_SPELLS, reachable).unionByName(moments)
         spells = merge_intervals(intervals, ["customer_id"], "spell_start", "spell_end", gap)
-        mart.replace_partitions(VISIT_SPELLS, spells, reachable, regroup=True)
+        mart.drop_partitions(VISIT_SPELLS, reachable)
+        mart.append(VISIT_SPELLS, spells)
 
     return start_stream(activity, warehouse.mart, VISIT_SPELLS.name, apply, options)
 

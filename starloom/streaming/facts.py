@@ -18,7 +18,9 @@ from starloom.storage.table import Table
 from starloom.streaming.sink import UNTIL_CAUGHT_UP, StreamOptions, start_stream
 
 
-def start_daily_sales(warehouse: Warehouse, lines: DataFrame, options: StreamOptions = UNTIL_CAUGHT_UP) -> StreamingQuery:
+def start_daily_sales(
+    warehouse: Warehouse, lines: DataFrame, options: StreamOptions = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
     """Stage each arriving order extract and merge it into `f_running_sales`."""
 
     def stage(staged: DataFrame, report_dates: list[date]) -> None:

@@ -1,125 +1,68 @@
-"""Folders in which deliveries appear whole, and replaying stored deliveries through them."""
+"""Folders in which deliveries appear whole, for the streaming jobs to read."""
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
-from itertools import zip_longest
+from collections.abc import Iterable, Iterator
+from os import PathLike
 from uuid import uuid4
 
 from pyarrow import RecordBatch
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from starloom.session import run_together
 from starloom.sources.csv_files import whole_files
 from starloom.storage.location import Location
-from starloom.storage.scratch import scratch_folder
 
 
 class Landing:
-    """A folder of Parquet deliveries, read as a stream.
+    """A folder that receives Parquet extracts or CSV files, and is read as a stream.
 
     A delivery is written out of sight by any number of tasks, and then renamed into the watched folder.
     As a trigger takes everything there, no batch ever holds part of a delivery. This needs a file system
     that renames folders atomically.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str | PathLike):
         self.spark = spark
-        self.schema = schema
         self.watched = Location(spark, path) / "landed"
         self._unseen = Location(spark, path) / "arriving"
         self.watched.make_folder()
 
-    def stream(self) -> DataFrame:
-        """The rows of all deliveries, past and future."""
-        return self.spark.readStream.schema(self.schema).parquet(self.watched.path, recursiveFileLookup=True)
-
-    def deliver(self, rows: DataFrame) -> None:
-        """Land `rows` as one delivery."""
-        for delivery in self.prepare(rows, F.lit(1)):
-            self.release(delivery)
-
-    def prepare(self, rows: DataFrame, number: Column) -> list[Location]:
-        """Write one unseen delivery per value of `number`, in a single pass; return them in that order."""
+    def deliver_rows(self, rows: DataFrame) -> None:
+        """Land `rows` as one delivery of Parquet files."""
         folder = self._unseen / uuid4().hex
-        self._write(rows.withColumn("delivery", number), folder)
-        return [folder / name for name in sorted(folder.names(), key=lambda name: int(name.partition("=")[2]))]
-
-    def release(self, delivery: Location) -> None:
-        """Move a prepared delivery into the watched folder."""
-        delivery.rename(self.watched / uuid4().hex)
-
-    def _write(self, rows: DataFrame, folder: Location) -> None:
-        rows.write.parquet(folder.path, partitionBy="delivery")
+        rows.write.parquet(folder.path)
+        folder.rename(self.watched / uuid4().hex)
 
+    def rows(self, schema: StructType | str) -> DataFrame:
+        """A stream of the rows of all Parquet deliveries, past and future."""
+        return self.spark.readStream.schema(schema).parquet(self.watched.path, recursiveFileLookup=True)
 
-class CsvLanding(Landing):
-    """A landing folder that restores rows of `file_path` and `file_text` as CSV files of their own."""
-
-    def stream(self) -> DataFrame:
-        """The landed files under their original paths."""
-        files = whole_files(self.spark.readStream, self.watched.path)
-        return files.withColumn("file_path", F.url_decode(F.regexp_extract("file_path", "/file-([^/]*)$", 1)))
+    def deliver_files(self, files: DataFrame) -> None:
+        """Restore archived rows of `file_path` and `file_text` as CSV files, except those that landed before."""
+        folder = self._unseen / uuid4().hex
+        folder.make_folder()
+        uri = folder.uri().replace("s3a://", "s3://", 1)
 
-    def _write(self, rows: DataFrame, folder: Location) -> None:
         # Spark's writers cannot name a file, so the tasks write them. A retry writes the same files again.
         def write_files(batches: Iterable[RecordBatch]) -> Iterator[RecordBatch]:
             file_system, root = FileSystem.from_uri(uri)
             for batch in batches:
                 for file in batch.to_pylist():
-                    file_system.create_dir(parent := f"{root}/delivery={file['delivery']}")
-                    with file_system.open_output_stream(f"{parent}/file-{file['name']}", compression=None) as output:
-                        output.write(file["file_text"].encode())
+                    with file_system.open_output_stream(f"{root}/file-{file['name']}", compression=None) as output:
+                        output.write(file["content"])
                 yield batch.select(["name"])
 
-        uri = folder.uri().replace("s3a://", "s3://", 1)
-        named = rows.select("delivery", F.url_encode("file_path").alias("name"), "file_text")
+        new = files.join(self._files(self.spark.read), "file_path", "left_anti") if self.watched.names() else files
+        named = new.selectExpr("url_encode(file_path) AS name", "binary(file_text) AS content")
         named.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
+        folder.rename(self.watched / uuid4().hex)
 
+    def files(self) -> DataFrame:
+        """A stream of the landed CSV files. Restored ones carry the `file_path` that they were archived under."""
+        return self._files(self.spark.readStream)
 
-def await_all(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:
-    """Wait until the queries end. If one fails, the others are stopped too."""
-    running = [queries] if isinstance(queries, StreamingQuery) else list(queries)
-    try:
-        for query in running:
-            query.awaitTermination()
-    finally:
-        for query in running:
-            query.stop()
-
-
-def replay(
-    start: Callable[..., StreamingQuery | list[StreamingQuery]],
-    *tables: DataFrame,
-    by: str = "report_date",
-    waves: int = 2,
-    landing: type[Landing] = Landing,
-) -> None:
-    """Feed stored rows through a streaming job, to fill its tables from history.
-
-    Each table lands in `waves` equally long spans of the days in column `by`, undated rows first. `start`
-    gets one stream per table; it is started for each wave and resumes from its checkpoint.
-    """
-    spark = tables[0].sparkSession
-    folders = [landing(spark, scratch_folder(spark), rows.schema) for rows in tables]
-
-    def prepare(folder: Landing, rows: DataFrame) -> list[Location]:
-        return folder.prepare(rows, _wave_number(rows, by, waves))
-
-    prepared = run_together(spark, *(partial(prepare, *pair) for pair in zip(folders, tables, strict=True)))
-    for wave in zip_longest(*prepared):
-        for folder, delivery in zip(folders, wave, strict=True):
-            if delivery:
-                folder.release(delivery)
-        await_all(start(*(folder.stream() for folder in folders)))
-
-
-def _wave_number(rows: DataFrame, by: str, waves: int) -> Column:
-    day = F.unix_date(F.to_date(by))
-    first, last = rows.agg(F.min(day), F.max(day)).first()
-    if first is None:
-        return F.lit(1)
-    return F.coalesce(F.width_bucket(day, F.lit(first), F.lit(last + 1), waves), F.lit(1))
+    def _files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        archived_path = F.try_url_decode(F.nullif(F.regexp_extract("file_path", "/file-([^/]*)$", 1), F.lit("")))
+        return whole_files(reader, self.watched.path).withColumn("file_path", F.coalesce(archived_path, "file_path"))

@@ -1,82 +1,84 @@
 """The streaming jobs as entry points over a folder of deliveries.
 
-Each function replays the stored deliveries through its job, with a stop and a restart on the way, into a
-trial warehouse in scratch space. It returns the job's table as it stands at the end.
+Each function runs its stream until it has caught up with the delivered files, and returns the job's table.
+Called again with the same `target` warehouse, it resumes and takes only the files that came since. Without
+a `target`, it fills a trial warehouse in scratch space.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.merges import F_SIGNED_SALES, RUNNING_ACTIVITY, RUNNING_SALES
 from starloom.plans.warehouse import Warehouse
 from starloom.schema import ACTIVITY, ORDERS
+from starloom.session import MANY_FILES_SETTINGS, session_settings
 from starloom.sources.csv_files import files_of
 from starloom.sources.extracts import Deliveries
-from starloom.streaming.deliveries import FIRST_DELIVERIES, landed_table, start_csv_staging, start_first_deliveries
+from starloom.streaming.csv_staging import landed_table, start_csv_staging
+from starloom.streaming.deliveries import FIRST_DELIVERIES, start_first_deliveries
 from starloom.streaming.engagement import VISIT_SPELLS, order_visits, start_order_visits, start_visit_spells
 from starloom.streaming.facts import start_activity_fact, start_daily_sales
 from starloom.streaming.items import CURRENT_ITEMS, start_item_dimension
-from starloom.streaming.landing import CsvLanding, replay
+from starloom.streaming.landing import Landing
 from starloom.streaming.revenue import SLIDING_REVENUE, start_sliding_revenue
+from starloom.streaming.sink import await_all
 
 
-def stream_csv_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the activity CSV files as they land in a folder, each exactly once."""
-    warehouse, files = Warehouse(spark), files_of(Deliveries(spark, data_dir).files(), ACTIVITY)
-    replay(partial(start_csv_staging, warehouse, feed=ACTIVITY), files, by="stored_at", landing=CsvLanding)
+def stream_csv_landing(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Restore the archived activity CSV files to the warehouse's landing folder, and stage each exactly once."""
+    warehouse = Warehouse(spark, target)
+    landing = Landing(spark, f"{warehouse.path}/landing")
+    landing.deliver_files(files_of(Deliveries(spark, data_dir).files(), ACTIVITY))
+    with session_settings(spark, MANY_FILES_SETTINGS):
+        await_all(start_csv_staging(warehouse, landing.files(), ACTIVITY))
     return warehouse.stage.read(landed_table(ACTIVITY))
 
 
-def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep the signed sales fact current from the daily order extracts, late lines included."""
-    warehouse = Warehouse(spark)
-    replay(partial(start_daily_sales, warehouse), Deliveries(spark, data_dir).increments(ORDERS))
+    warehouse, arriving = Warehouse(spark, target), Deliveries(spark, data_dir, streaming=True)
+    await_all(start_daily_sales(warehouse, arriving.increments(ORDERS)))
     return warehouse.mart.read(RUNNING_SALES.table).select(*F_SIGNED_SALES.columns)
 
 
-def stream_activity_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_activity_fact(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Start the activity totals from the full report and keep them current from the daily extracts."""
-    warehouse, deliveries = Warehouse(spark), Deliveries(spark, data_dir)
+    warehouse, arriving = Warehouse(spark, target), Deliveries(spark, data_dir, streaming=True)
     with warehouse.mart.draft() as mart:
-        RUNNING_ACTIVITY.merge(mart, deliveries.staged_full(ACTIVITY), [None])
-    replay(partial(start_activity_fact, warehouse), deliveries.increments(ACTIVITY))
+        RUNNING_ACTIVITY.merge_full_report(mart, Deliveries(spark, data_dir), ACTIVITY)
+    await_all(start_activity_fact(warehouse, arriving.increments(ACTIVITY)))
     return warehouse.mart.read(RUNNING_ACTIVITY.table)
 
 
-def stream_first_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_delivery(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Pass each order line once, catching its copies in the same extract and in later ones."""
-    warehouse = Warehouse(spark)
-    replay(partial(start_first_deliveries, warehouse), Deliveries(spark, data_dir).increments(ORDERS))
+    warehouse, arriving = Warehouse(spark, target), Deliveries(spark, data_dir, streaming=True)
+    await_all(*start_first_deliveries(warehouse, arriving.increments(ORDERS)))
     return warehouse.stage.read(FIRST_DELIVERIES)
 
 
-def stream_item_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_item_dimension(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep each item's latest name, and when it was first and last sold, current from all order lines."""
-    warehouse = Warehouse(spark)
-    lines = Deliveries(spark, data_dir).delivered(ORDERS).select("report_date", "date_time", "item_id", "item_name")
-    replay(partial(start_item_dimension, warehouse), lines)
+    warehouse, arriving = Warehouse(spark, target), Deliveries(spark, data_dir, streaming=True)
+    await_all(start_item_dimension(warehouse, arriving.delivered(ORDERS)))
     return warehouse.mart.read(CURRENT_ITEMS)
 
 
-def stream_activity_to_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_activity_to_order(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Match the order and activity streams, to show which order days followed a recent visit."""
-    warehouse, deliveries = Warehouse(spark), Deliveries(spark, data_dir)
-    logs = (deliveries.increments(log).select("report_date", "date_time", "customer_id") for log in (ORDERS, ACTIVITY))
-    replay(partial(start_order_visits, warehouse), *logs)
+    warehouse, arriving = Warehouse(spark, target), Deliveries(spark, data_dir, streaming=True)
+    await_all(start_order_visits(warehouse, arriving.increments(ORDERS), arriving.increments(ACTIVITY)))
     return order_visits(warehouse.mart)
 
 
-def stream_sliding_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_revenue(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each city's net sales over sliding seven-day windows of the order stream."""
-    warehouse = Warehouse(spark)
-    replay(partial(start_sliding_revenue, warehouse), Deliveries(spark, data_dir).increments(ORDERS))
+    warehouse, arriving = Warehouse(spark, target), Deliveries(spark, data_dir, streaming=True)
+    await_all(*start_sliding_revenue(warehouse, arriving.increments(ORDERS)))
     return warehouse.mart.read(SLIDING_REVENUE)
 
 
-def stream_visit_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_visit_spells(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Cut each customer's activity in the full report into spells of continuous engagement."""
-    warehouse = Warehouse(spark)
-    activity = Deliveries(spark, data_dir).full(ACTIVITY).select("date_time", "customer_id", "quantity")
-    replay(partial(start_visit_spells, warehouse), activity, by="date_time")
+    warehouse, arriving = Warehouse(spark, target), Deliveries(spark, data_dir, streaming=True)
+    await_all(start_visit_spells(warehouse, arriving.full(ACTIVITY)))
     return warehouse.mart.read(VISIT_SPELLS)

@@ -52,23 +52,25 @@ def start_stream(
 
     The batch's number is published together with its rows. Spark repeats a batch that was published just
     before a crash, and the number shows that it must be skipped. A `stateful` stream is an aggregate,
-    whose batches hold the rows that changed.
+    whose batches hold the rows that changed. Once the layer is recreated, the stream starts over.
     """
+    last_batch = f"last batch of {name}"
 
     def publish(batch: DataFrame, number: int) -> None:
-        if number <= layer.snapshot().notes.get("streams", {}).get(name, -1):
-            # The state store must still advance, which it does only if the batch is read.
-            batch.write.format("noop").mode("append").save()
-            return
         with layer.draft() as draft:
-            apply(draft, batch)
-            draft.notes.setdefault("streams", {})[name] = number
-
+            if number > draft.notes.get(last_batch, -1):
+                apply(draft, batch)
+                draft.notes[last_batch] = number
+            elif stateful:
+                # The state store must still advance, which it does only if the batch is read.
+                batch.write.format("noop").mode("append").save()
+
+    checkpoint = layer.location / f"_streams/{name}-{layer.snapshot().generation}"
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = (
         stream.writeStream.foreachBatch(publish)
         .outputMode("update" if stateful else "append")
-        .option("checkpointLocation", (layer.location / "_streams" / name).path)
+        .option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
     )
     with session_settings(layer.spark, options.state_settings(layer.spark) if stateful else {}):
@@ -81,3 +83,14 @@ def start_appending(
     """Start a stream that appends the table's columns of every row exactly once."""
     rows = stream.select(*table.columns)
     return start_stream(rows, layer, table.name, lambda draft, batch: draft.append(table, batch), options)
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until the queries end. If one fails, the others are stopped too."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()

@@ -10,6 +10,12 @@ from starloom.session import build_session
 from tests.support.odd_deliveries import odd_tables
 from tests.support.rows import write_deliveries
 
+# This zone's summer time skips a midnight, which no result may notice.
+TIME_ZONE = "America/Santiago"
+
+# The tests run many tiny jobs, which the JVM's optimizing compiler only slows down.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,10 +26,10 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
-            # This zone's summer time skips a midnight, which no result may notice.
-            "spark.sql.session.timeZone": "America/Santiago",
+            "spark.sql.session.timeZone": TIME_ZONE,
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Duser.timezone=America/Santiago -Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"-Duser.timezone={TIME_ZONE} -Dderby.system.home={folder} {QUICK_START}",
+            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
         },
     )

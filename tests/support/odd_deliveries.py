@@ -21,10 +21,10 @@ _VALUES = {
     "city_id": [1, 1, 2, 3, 4, 5],
     "city_name": ["Northport", "a, b", "x" * 101, "y" * 100 + "  "],
     "customer_id": [2**40] * 6 + list(range(-1, 14)),
-    "first_name": ["Ann", "ANN", "Ann ", "Zoë", "Zoë", "", "\U0001f600" * 100],
+    "first_name": ["Ann", "ANN", "Ann ", "Zoë", "Zoe\u0308", "", "\U0001f600" * 100],
     "last_name": ["Lee", 'O"Neil', "two\nlines", "Ким", *(f"Name{number}" for number in range(60))],
     "item_id": [1] * 4 + list(range(12)),
-    "item_name": ["bolt", "Bolt", "bolt M8", "￮", "\U00010000", "z" * 151],
+    "item_name": ["bolt", "Bolt", "bolt M8", "\uffee", "\U00010000", "z" * 151],
     "quantity": [1, 1, 1, 2, 3, 3, 6, 7, -2, 2**31 - 1] * 3 + [0],
     "payment_amount": ["0.01", "0.05", "10.01", "10.00", "0.00", "-0.25", "99999999.99", "7.50"],
     "status": ["shipped"] * 5 + ["refunded", "refunded", "Refunded", "refunded ", "s" * 51],
@@ -35,7 +35,7 @@ _VALUES = {
     "sales_amt": [0, 100, 250, -400, 2**40],
 }
 _MISTYPED = ["abc", " 1", "1e3", "1.234", "+1", "2024-02-30", "2024-02-05T00:00:00", "99999999999999999999"]
-_UNSUCCESSFUL = ['{"status": "RUNNING"}'] * 4 + ['{"status": "NOT FOUND"}', '{"status": "SUCC', "[]", "{}", "oops", None]
+_UNSUCCESSFUL = ['{"status": "RUNNING"}'] * 4 + ['{"status": "NOT FOUND"}', '{"status": "SUCC', "[]", "{}", "no", None]
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
@@ -93,4 +93,4 @@ def _csv_text(random: Random, feed: Feed, report_date: date | None) -> str:
             fields[random.randrange(len(fields))] = random.choice(_MISTYPED)
         writer.writerow(random.choice([fields] * 20 + [fields[1:], [*fields, ""]]))
         text.write(random.choice([""] * 10 + [ending]))
-    return random.choice(["", "﻿"]) + text.getvalue().removesuffix(random.choice(["", ending]))
+    return random.choice(["", "\ufeff"]) + text.getvalue().removesuffix(random.choice(["", ending]))
