@@ -21,7 +21,7 @@ from starloom.plans.warehouse import Warehouse
 from starloom.schema import FEEDS, STAR_TABLES
 from starloom.session import build_session
 from starloom.sources.database import URL_SETTING, Database
-from starloom.sources.extracts import Deliveries
+from starloom.sources.extracts import Deliveries, StagedFeeds
 from starloom.storage.location import Location
 
 logger = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ def _full_load(spark: SparkSession, options: Namespace) -> None:
     """Recreate the stage and the mart from a full report."""
     warehouse = _warehouse(spark, options)
     if options.manifest:
-        report = read_report(warehouse, Location(spark, options.manifest).read_text())
+        report = _read_manifest(warehouse, options)
     else:
         report = Deliveries(spark, options.deliveries).report_to_load()
     load_in_full(warehouse, report, options.matching, strict=options.strict)
@@ -59,7 +59,7 @@ def _daily_load(spark: SparkSession, options: Namespace) -> None:
     """Load one report date, replacing an earlier run of it."""
     warehouse = _warehouse(spark, options)
     if options.manifest:
-        increments = read_report(warehouse, Location(spark, options.manifest).read_text(), options.date)
+        increments = _read_manifest(warehouse, options, options.date)
     else:
         deliveries = Deliveries(spark, options.deliveries)
         if options.date not in deliveries.report_dates():
@@ -110,6 +110,13 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.stage, options.mart)
 
 
+def _read_manifest(warehouse: Warehouse, options: Namespace, report_date: date | None = None) -> StagedFeeds:
+    manifest = Location(warehouse.spark, options.manifest)
+    if not manifest.is_file():
+        raise DeliveryError(f"there is no manifest at {manifest.path}")
+    return read_report(warehouse, manifest.read_text(), report_date, multi_line=not options.split_files)
+
+
 def _raise_if_aborted(warehouse: Warehouse, report_dates: Sequence[date]) -> None:
     if aborted := [f"{day} ({reason})" for day, reason in failed_runs(warehouse).items() if day in report_dates]:
         raise IntegrityError(f"no facts were booked for {', '.join(aborted)}")
@@ -162,11 +169,14 @@ def _report_options(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--manifest", help="a JSON answer of the report service that names three CSV files")
     source.add_argument("--deliveries", help="a folder of delivered Parquet tables")
+    parser.add_argument(
+        "--split-files", action="store_true", help="read each CSV file in parallel; no field may hold a line break"
+    )
 
 
 def _load_options(parser: ArgumentParser) -> None:
     parser.add_argument("--matching", type=Matching, choices=list(Matching), default=Matching.EXACT)
-    parser.add_argument("--strict", action="store_true", help="fail on rows that a database would refuse")
+    parser.add_argument("--strict", action="store_true", help="fail on paid lines whose quantity is zero")
 
 
 def _output_options(parser: ArgumentParser) -> None:

@@ -1,4 +1,4 @@
-"""Recommendations from peers: the customers whose most ordered item is the same.
+"""Recommendations from peers: the customers with the same favourite, the item that they order most.
 
 An item's score is the share of a customer's peers who bought it, drawn towards its share among all
 customers when the peers are few. Peers thus share one ranking, and no customer is ever scored against the
@@ -23,6 +23,9 @@ LIST_LENGTH = 10
 # All customers together weigh as much as this many peers.
 PRIOR_PEERS = 5
 
+# An item that this share of all customers bought tells nothing about taste, and is a favourite only as a last resort.
+COMMON_SHARE = 0.3
+
 _PAIR = ("customer_id", "item_id")
 
 
@@ -33,15 +36,18 @@ class PurchaseHistory:
     bought: DataFrame
     items: DataFrame
     customers: DataFrame
+    customer_count: int
 
     @classmethod
     def of(cls, lines: DataFrame) -> PurchaseHistory:
         """Summarize the lines that have a customer and an item."""
         bought = materialize(having(lines, *_PAIR).groupBy(*_PAIR).agg(F.count("*").alias("lines")))
-        buyers = bought.groupBy("item_id").agg(F.count("*").alias("buyers"))
-        favourite = F.expr("min(struct(-lines, item_id)).item_id AS favourite")
-        customers = bought.groupBy("customer_id").agg(F.count("*").alias("owned"), favourite)
-        return cls(bought, materialize(_ranked(buyers, "buyers")), materialize(customers))
+        items = materialize(_ranked(bought.groupBy("item_id").agg(F.count("*").alias("buyers")), "buyers"))
+        customer_count = bought.select("customer_id").distinct().count()
+        liking = f"if(buyers < {COMMON_SHARE} * {customer_count}, lines, 0)"
+        favourite = F.expr(f"max(struct({liking}, -rank, item_id)).item_id AS favourite")
+        per_customer = lookup(bought, items, ["item_id"]).groupBy("customer_id")
+        return cls(bought, items, materialize(per_customer.agg(F.count("*").alias("owned"), favourite)), customer_count)
 
     def recommend(self, length: int = LIST_LENGTH) -> DataFrame:
         """Each customer's `length` best-scored items that they haven't bought; fewer only if fewer exist."""
@@ -52,7 +58,7 @@ class PurchaseHistory:
         candidates = union_all([by_peers, fallback]).groupBy("favourite", "item_id")
         counted = candidates.agg(F.count("customer_id").alias("peer_buyers"))
 
-        prior = f"{PRIOR_PEERS} * buyers / {self.customers.count() or 1}"
+        prior = f"{PRIOR_PEERS} * buyers / {self.customer_count or 1}"
         scored = lookup(lookup(counted, groups, ["favourite"]), self.items, ["item_id"]).selectExpr(
             "favourite", "item_id", f"(peer_buyers + {prior}) / (peers + {PRIOR_PEERS}) AS score"
         )

@@ -1,37 +1,42 @@
 """The probability that an order line is a refund, for lines that came without a status.
 
-A refund repeats all or one unit of a recent purchase. So the evidence is how a line compares with the same
-customer's previous line for that item. No feature reads any line's status.
+A refund repeats all or one unit of a recent purchase, and unlike a purchase it tends to come alone. So the
+evidence is how many similar lines there are on its day and in the weeks before. Lines are compared in
+several ways, so that a missing value costs only some of the evidence. No feature reads any line's status.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.money import is_refund
 from starloom.models.logistic import LogisticModel
-from starloom.operators.as_of import carry_forward
 from starloom.operators.frames import having, union_all
 from starloom.operators.joins import lookup
 from starloom.storage.scratch import materialize
 
 REFUND_PERIOD_DAYS = 21
 
-_PAIR = ("customer_id", "item_id")
-_MOMENT = (*_PAIR, "date_time")
-_RECENT = f"datediff(day, date(previous.date_time)) <= {REFUND_PERIOD_DAYS}"
+# The ways in which two lines can be similar: the values that must be equal.
+_LIKENESSES = {
+    "customer": ("customer_id",),
+    "item": ("customer_id", "item_id"),
+    "price": ("customer_id", "rint(try_divide(double(payment_amount) * 100, quantity))"),
+    "payment": ("customer_id", "payment_amount"),
+    "shipment": ("city_id", "item_id", "payment_amount"),
+}
+
+# For each likeness, from the other similar lines of the `same_day` and those of the refund period `before` it.
+_SIGNS = {"known": "1", "repeated": "before > 0", "habit": "log1p(before)", "accompanied": "same_day > 0"}
 _FEATURES = {
-    "bought_before": "previous IS NOT NULL",
-    "bought_recently": _RECENT,
-    "repeats_line": f"{_RECENT} AND quantity = previous.quantity AND payment_amount = previous.payment_amount",
-    "repeats_price": f"{_RECENT} AND payment_amount * previous.quantity = previous.payment_amount * quantity",
-    "returnable_quantity": f"{_RECENT} AND quantity IN (1, previous.quantity)",
-    # For a customer who buys the item all the time, a recent purchase says little.
-    "habit": "log1p(pair_moments)",
-    "recent_habit": f"if({_RECENT}, log1p(pair_moments), 0)",
+    f"{likeness}_{sign}": f"max(if(likeness = {number}, double({formula}), NULL))"
+    for number, likeness in enumerate(_LIKENESSES)
+    for sign, formula in _SIGNS.items()
 }
 
+_LINE = ("report_date", "uniq_id", "status")
+
 
 def refund_probabilities(lines: DataFrame, learn_before: date) -> tuple[LogisticModel, DataFrame]:
     """Learn from increment lines with a status, reported before a date, and score all other increment lines.
@@ -41,23 +46,37 @@ def refund_probabilities(lines: DataFrame, learn_before: date) -> tuple[Logistic
     evidence = materialize(_evidence(lines))
     is_example = F.isnotnull("status") & (F.col("report_date") < learn_before)
     model = LogisticModel.fit(evidence.where(is_example).withColumn("refund", is_refund()), list(_FEATURES), "refund")
-    probability = model.probability().alias("refund_probability")
-    return model, evidence.where(~is_example).select("report_date", "uniq_id", "status", probability)
+    return model, evidence.where(~is_example).select(*_LINE, model.probability().alias("refund_probability"))
 
 
 def _evidence(lines: DataFrame) -> DataFrame:
-    """The features of every increment line. Only the history of their customers and items is looked at."""
-    columns = ("report_date", "uniq_id", "status", "day", *_MOMENT, "quantity", "payment_amount")
-    daily = materialize(having(lines, "report_date").select(*columns))
-    earlier = lookup(lines.where("report_date IS NULL"), daily.select(*_PAIR).distinct(), _PAIR, "left_semi")
-    moments = (
-        having(union_all([earlier, daily]), *_MOMENT)
-        .groupBy(*_MOMENT)
-        .agg(F.expr("max(struct(quantity, payment_amount)) AS largest"), F.expr("count(report_date) > 0 AS scored"))
+    """The features of every increment line."""
+    daily = materialize(_with_traits(having(lines, "report_date")))
+    first_relevant_day = daily.agg(F.min("day_number") - REFUND_PERIOD_DAYS).scalar()
+    earlier = _with_traits(lines.where("report_date IS NULL")).where(F.col("day_number") >= first_relevant_day)
+
+    # The window sees one row per trait and day, however many lines share them.
+    period = Window.partitionBy("trait").orderBy("day_number").rangeBetween(-REFUND_PERIOD_DAYS, -1)
+    similar = (
+        having(union_all([earlier, daily]).selectExpr("explode(traits) AS trait", "day_number"), "trait")
+        .groupBy("trait", "day_number")
+        .count()
+        .withColumns({"same_day": F.col("count") - 1, "before": F.coalesce(F.sum("count").over(period), F.lit(0))})
+    )
+    each_trait = daily.selectExpr(*_LINE, "day_number", "posexplode(traits) AS (place, trait)")
+    return (
+        lookup(each_trait, similar, ["trait", "day_number"], "left")
+        .withColumn("likeness", F.expr("if(trait IS NULL, NULL, place)"))
+        .groupBy(*_LINE)
+        .agg(*(F.expr(f"coalesce({formula}, 0) AS {name}") for name, formula in _FEATURES.items()))
+    )
+
+
+def _with_traits(lines: DataFrame) -> DataFrame:
+    """Give lines their `traits`, one hash per likeness or null. An undated line counts on its report date."""
+    traits = (
+        f"if({' OR '.join(f'{value} IS NULL' for value in values)}, NULL, xxhash64('{likeness}', {', '.join(values)}))"
+        for likeness, values in _LIKENESSES.items()
     )
-    line = F.struct("date_time", "largest.quantity", "largest.payment_amount")
-    timeline = carry_forward(moments, _PAIR, "date_time", line, inclusive=False)
-    habits = timeline.groupBy(*_PAIR).agg(F.count("*").alias("pair_moments"))
-    history = lookup(timeline.where("scored").withColumnRenamed("latest", "previous"), habits, _PAIR)
-    features = (f"coalesce(double({formula}), 0) AS {name}" for name, formula in _FEATURES.items())
-    return lookup(daily, history, _MOMENT, "left").selectExpr("report_date", "uniq_id", "status", *features)
+    day_number = "unix_date(coalesce(day, report_date)) AS day_number"
+    return lines.selectExpr(*_LINE, day_number, f"array({', '.join(traits)}) AS traits")

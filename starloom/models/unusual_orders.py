@@ -3,18 +3,18 @@
 Each score counts robust standard deviations, so that all share one scale and one threshold:
 
 * price: the unit price against the item's median;
-* quantity: the units above what is usual for both the item and the customer, so bulk buyers pass;
-* city: how surprising the destination is among the customer's lines.
+* quantity: the units above what is usual for both the item and the customer's other lines, so bulk buyers pass;
+* city: how much more surprising the destination is than the customer's destinations usually are.
 
-Medians and quartiles are used because the outliers being sought would inflate a mean and a variance.
+An item's median and quartiles are used because the outliers being sought would inflate a mean and a variance.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import having
 from starloom.operators.joins import lookup
-from starloom.storage.scratch import materialize
+from starloom.storage.scratch import materialize, materialize_all
 
 THRESHOLD = 3.5
 
@@ -22,13 +22,20 @@ THRESHOLD = 3.5
 IMPOSSIBLE_SCORE = 10.0
 
 # The least spread assumed, in logarithms: a list price allows for discounts, and one unit for two or three.
-_LEAST_PRICE_SPREAD = 0.15
-_LEAST_QUANTITY_SPREAD = 0.6
+_LEAST_SPREADS = {"price": 0.15, "quantity": 0.6}
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_DISTANCE = 1.349
 
 _LINE = ("report_date", "uniq_id", "date_time", "customer_id", "item_id", "city_id", "quantity", "payment_amount")
+_OWN_USUAL_QUANTITY = "try_divide(own_log_quantities - log_quantity, own_quantities - 1)"
+_SCORES = {
+    "quantity": f"""if(quantity <= 0, {IMPOSSIBLE_SCORE},
+                       (log_quantity - greatest(usual_quantity, {_OWN_USUAL_QUANTITY})) / quantity_spread)""",
+    "price": f"if(payment_amount <= 0, {IMPOSSIBLE_SCORE}, abs(log_price - usual_price) / price_spread)",
+    # The distance at which a normal density has lost this much of its logarithm.
+    "city": "sqrt(2 * greatest(city_surprise, 0))",
+}
 
 
 def score_lines(lines: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -36,44 +43,52 @@ def score_lines(lines: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     measured = materialize(lines.select(*_LINE)).selectExpr(
         "*", "ln(double(payment_amount)) - ln(quantity) AS log_price", "ln(quantity) AS log_quantity"
     )
-    items = (
-        having(measured, "item_id")
-        .groupBy("item_id")
-        .agg(_quartiles("log_price").alias("item_prices"), _quartiles("log_quantity").alias("item_quantities"))
-    )
-    known = having(measured, "customer_id")
-    customers = known.groupBy("customer_id").agg(_quartiles("log_quantity").alias("own_quantities"))
-    city_share = F.col("lines") / F.sum("lines").over(Window.partitionBy("customer_id"))
-    habits = (
-        known.groupBy("customer_id", "city_id")
-        .agg(F.count("city_id").alias("lines"))
-        .withColumn("city_share", F.when(F.col("lines") > 0, city_share))
-        .join(customers, "customer_id")
-    )
-
-    price = F.abs(_deviations("log_price", "item_prices", _LEAST_PRICE_SPREAD))
-    quantity = F.least(
-        *(_deviations("log_quantity", usual, _LEAST_QUANTITY_SPREAD) for usual in ("item_quantities", "own_quantities"))
-    )
-    scores = {
-        "quantity": F.when(F.col("quantity") <= 0, IMPOSSIBLE_SCORE).otherwise(quantity),
-        "price": F.when(F.col("payment_amount") <= 0, IMPOSSIBLE_SCORE).otherwise(price),
-        # The distance at which a normal density has fallen to this share of its peak.
-        "city": F.sqrt(2 * F.log(1 / F.col("city_share"))),
-    }
-    reason = F.coalesce(*(F.expr(f"if({name}_score = score, '{name}', NULL)") for name in scores))
+    habits = materialize_all({("item_id",): _item_habits(measured), ("customer_id", "city_id"): _own_habits(measured)})
+    for keys, table in habits.items():
+        measured = lookup(measured, table, keys, "left")
+    reason = F.coalesce(*(F.expr(f"if({name}_score = score, '{name}', NULL)") for name in _SCORES))
     return (
-        lookup(lookup(measured, items, ["item_id"], "left"), habits, ["customer_id", "city_id"], "left")
-        .select(*_LINE, *(F.greatest(score, F.lit(0.0)).alias(f"{name}_score") for name, score in scores.items()))
-        .withColumn("score", F.greatest(*(f"{name}_score" for name in scores)))
+        measured.selectExpr(*_LINE, *(f"greatest({formula}, 0) AS {name}_score" for name, formula in _SCORES.items()))
+        .withColumn("score", F.greatest(*(f"{name}_score" for name in _SCORES)))
         .withColumn("reason", F.when(F.col("score") >= threshold, reason))
     )
 
 
-def _quartiles(column: str) -> Column:
-    return F.percentile_approx(column, [0.25, 0.5, 0.75], 1000)
+def _item_habits(measured: DataFrame) -> DataFrame:
+    """Each item's `usual_price` and `usual_quantity` as logarithms, and their spreads."""
+    quartiles = (F.percentile_approx(f"log_{name}", [0.25, 0.5, 0.75], 1000).alias(name) for name in _LEAST_SPREADS)
+    return (
+        having(measured, "item_id")
+        .groupBy("item_id")
+        .agg(*quartiles)
+        .selectExpr(
+            "item_id",
+            *(f"{name}[1] AS usual_{name}" for name in _LEAST_SPREADS),
+            *(
+                f"greatest(({name}[2] - {name}[0]) / {_QUARTILE_DISTANCE}, {least}) AS {name}_spread"
+                for name, least in _LEAST_SPREADS.items()
+            ),
+        )
+    )
 
 
-def _deviations(value: str, quartiles: str, least_spread: float) -> Column:
-    spread = f"greatest(({quartiles}[2] - {quartiles}[0]) / {_QUARTILE_DISTANCE}, {least_spread})"
-    return F.expr(f"({value} - {quartiles}[1]) / {spread}")
+def _own_habits(measured: DataFrame) -> DataFrame:
+    """For each customer and city: the `city_surprise`, and the number and sum of the customer's log quantities."""
+    customer = Window.partitionBy("customer_id")
+    return (
+        having(measured, "customer_id")
+        .groupBy("customer_id", "city_id")
+        .agg(
+            F.count("city_id").alias("lines"),
+            F.count("log_quantity").alias("quantities"),
+            F.sum("log_quantity").alias("log_quantities"),
+        )
+        .withColumn("share", F.try_divide("lines", F.sum("lines").over(customer)))
+        .select(
+            "customer_id",
+            "city_id",
+            (F.sum(F.expr("share * ln(share)")).over(customer) - F.log("share")).alias("city_surprise"),
+            F.sum("quantities").over(customer).alias("own_quantities"),
+            F.sum("log_quantities").over(customer).alias("own_log_quantities"),
+        )
+    )

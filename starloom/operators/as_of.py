@@ -15,24 +15,17 @@ TASK_ROWS = 200_000
 
 
 def carry_forward(
-    timeline: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    event: Column,
-    *,
-    inclusive: bool = True,
-    task_rows: int = TASK_ROWS,
+    timeline: DataFrame, keys: Sequence[str], time: str, event: Column, task_rows: int = TASK_ROWS
 ) -> DataFrame:
     """Add to each row `latest`: the last non-null `event` of its key at or before its time, else null.
 
-    `timeline` has one row per key and non-null time. Without `inclusive`, a row's own event doesn't count.
-
-    A key with more than `task_rows` rows is cut into hours, which are scanned independently. Each hour
-    opens with the last event of the hours before it, found by a window over just one row per hour.
+    `timeline` has one row per key and non-null time. A key with more than `task_rows` rows is cut into
+    hours, which are scanned independently. Each hour opens with the last event of the hours before it,
+    found by a window over just one row per hour.
     """
 
     def latest_within(*parts: str) -> Column:
-        so_far = Window.partitionBy(*parts).orderBy(time).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        so_far = Window.partitionBy(*parts).orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
         return F.last(event, ignorenulls=True).over(so_far)
 
     timeline, row_count = materialize_counted(timeline)

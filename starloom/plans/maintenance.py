@@ -41,7 +41,7 @@ def compact_stage(warehouse: Warehouse, feed: Feed) -> None:
 
     Later extracts are appended beside the months. A compacted extract can no longer be run again.
     """
-    by_month = replace(feed.stage_table, partitioning=by_period("month", "day"))
+    by_month = replace(feed.stage_table, partitioning=by_period("month", "day"), sort_by=("day",))
     with warehouse.stage.draft() as stage:
         before = stage.read(feed.stage_table)
         stage.replace(by_month, before)

@@ -13,52 +13,57 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.money import AMOUNT, UNIT_PRICE_SUMS
 from starloom.marts import customers, facts, research
-from starloom.schema import ACTIVITY, FULL_EXTRACT, ORDERS, RESEARCH, Feed, extract_label
+from starloom.schema import ACTIVITY, ORDERS, RESEARCH, Feed, extract_label, extract_labels
 from starloom.session import run_together
-from starloom.sources.extracts import Deliveries, in_extracts
+from starloom.sources.extracts import clean_extracts, in_extracts
 from starloom.storage.layer import Draft, Snapshot
 from starloom.storage.table import Table, by_period
 
 
+@dataclass(frozen=True)
+class Quarantine:
+    """The table of the staged rows that `pick` finds unfit for a merge, as they lack part of its key."""
+
+    table: Table
+    pick: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class MergedTable:
-    """A table that absorbs each extract once.
+    """A table that absorbs each extract of a feed once.
 
-    `summarize` reduces staged rows to one row per key, and `combine` does the same for such rows. Rows
-    that `set_aside` picks, because they lack part of the key, go to the table `quarantine`.
+    `summarize` reduces staged rows to one row per key, and `combine` does the same for such rows.
     """
 
+    feed: Feed
     table: Table
     summarize: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
-    set_aside: Callable[[DataFrame], DataFrame] | None = None
-    quarantine: Table | None = None
+    quarantine: Quarantine | None = None
 
-    def merged_extracts(self, mart: Snapshot) -> list[str]:
-        """The labels of the extracts that the table has absorbed."""
-        return mart.notes.setdefault(f"merged into {self.table.name}", [])
+    def pending(self, mart: Snapshot, report_dates: Iterable[date | None]) -> list[date | None]:
+        """Those of the extracts that the table hasn't absorbed; None is the full report."""
+        return [report_date for report_date in report_dates if extract_label(report_date) not in self._merged(mart)]
+
+    def merge(self, mart: Draft, delivered: DataFrame, report_dates: Iterable[date | None]) -> None:
+        """Clean and merge the pending ones of these extracts."""
+        if pending := self.pending(mart, report_dates):
+            read_twice = self.quarantine is not None
+            self.merge_staged(mart, clean_extracts(delivered, self.feed, screened=read_twice), pending)
 
-    def merge_full_report(self, mart: Draft, deliveries: Deliveries, feed: Feed) -> None:
-        """Merge a feed's full report, unless that was done before."""
-        if FULL_EXTRACT not in self.merged_extracts(mart):
-            self.merge(mart, deliveries.staged_full(feed, screened=self.quarantine is not None), [None])
-
-    def merge(self, mart: Draft, staged: DataFrame, report_dates: Iterable[date | None]) -> None:
-        """Merge these extracts of `staged` (None is the full report), skipping those merged before."""
-        merged = self.merged_extracts(mart)
-        pending = [report_date for report_date in report_dates if extract_label(report_date) not in merged]
-        if not pending:
-            return
+    def merge_staged(self, mart: Draft, staged: DataFrame, report_dates: Iterable[date | None]) -> None:
+        """Merge the pending ones of these extracts out of rows that are clean already."""
+        pending = self.pending(mart, report_dates)
         rows = staged.where(in_extracts(pending))
         writes = [partial(mart.upsert, self.table, self.summarize(rows), self.combine)]
         if self.quarantine:
-            writes.append(partial(mart.append, self.quarantine, self.set_aside(rows).select(*self.quarantine.columns)))
-        run_together(staged.sparkSession, *writes)
-        merged.extend(map(extract_label, pending))
+            unfit = self.quarantine.pick(rows).select(*self.quarantine.table.columns)
+            writes.append(partial(mart.append, self.quarantine.table, unfit))
+        run_together(mart.spark, *writes)
+        self._merged(mart).extend(extract_labels(pending))
 
-
-def _quarantine(name: str, feed: Feed) -> Table:
-    return Table(name, feed.stage_table.columns)
+    def _merged(self, mart: Snapshot) -> list[str]:
+        return mart.notes.setdefault(f"merged into {self.table.name}", [])
 
 
 _SIGNED_SALES_COLUMNS = {
@@ -75,6 +80,7 @@ _SIGNED_SALES_COLUMNS = {
 F_SIGNED_SALES = Table("f_signed_sales", _SIGNED_SALES_COLUMNS, by_period("month", "fact_date"), ("fact_date",))
 
 RUNNING_SALES = MergedTable(
+    ORDERS,
     Table(
         "f_running_sales",
         {
@@ -89,11 +95,11 @@ RUNNING_SALES = MergedTable(
     ),
     facts.running_sales,
     facts.combine_running_sales,
-    facts.undated_rows,
-    _quarantine("undated_order_lines", ORDERS),
+    Quarantine(Table("undated_order_lines", ORDERS.stage_table.columns), facts.undated_rows),
 )
 
 RUNNING_ACTIVITY = MergedTable(
+    ACTIVITY,
     Table(
         "f_running_activity",
         {"action_id": "bigint", "fact_date": "timestamp_ntz", "activity_rows": "bigint", "click_number": "bigint"},
@@ -101,8 +107,7 @@ RUNNING_ACTIVITY = MergedTable(
     ),
     facts.running_activity,
     facts.combine_running_activity,
-    facts.undated_rows,
-    _quarantine("undated_activity", ACTIVITY),
+    Quarantine(Table("undated_activity", ACTIVITY.stage_table.columns), facts.undated_rows),
 )
 
 _SIGHTING = (
@@ -110,12 +115,14 @@ _SIGHTING = (
     " first_name string, last_name string, city_id bigint>"
 )
 CURRENT_CUSTOMERS = MergedTable(
+    ORDERS,
     Table("d_customer_current", {"customer_id": "bigint", "latest": _SIGHTING, "loaded": _SIGHTING}),
     customers.latest_sightings,
     customers.combine_sightings,
 )
 
 MARKET_FIGURES = MergedTable(
+    RESEARCH,
     Table(
         "f_market",
         {
@@ -132,6 +139,5 @@ MARKET_FIGURES = MergedTable(
     ),
     research.latest_figures,
     research.combine_figures,
-    research.keyless_figures,
-    _quarantine("keyless_research", RESEARCH),
+    Quarantine(Table("keyless_research", RESEARCH.stage_table.columns), research.keyless_figures),
 )

@@ -9,6 +9,7 @@ from starloom.quality.bookings import booking_differences, unbooked_lines
 from starloom.quality.constraints import breaks_a_rule, list_violations
 from starloom.quality.deliveries import column_profile, redeliveries, repeated_key_summary, staging_balance
 from starloom.quality.dimension_keys import ambiguous_keys, missing_keys, new_key_verdicts
+from starloom.quality.service import lateness_profile, request_outcomes, unclaimed_files
 from starloom.quality.volumes import volume_verdicts
 from starloom.schema import ACTIVITY, FEEDS, ORDERS
 from starloom.sources.extracts import DELIVERY_KEY, Deliveries, clean_where
@@ -78,3 +79,19 @@ def reconcile_reload_and_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, why a full reload and the daily runs book different amounts."""
     deliveries = Deliveries(spark, data_dir)
     return booking_differences(deliveries.staged_increments(ORDERS), deliveries.report_dates((ORDERS,)))
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each feed's rows come, to choose how long a day should stay open."""
+    return lateness_profile(Deliveries(spark, data_dir).daily_reports())
+
+
+def report_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how the requests to the report service ended and how long a report took."""
+    return request_outcomes(Deliveries(spark, data_dir).responses())
+
+
+def unclaimed_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived CSV files that no successful answer names."""
+    deliveries = Deliveries(spark, data_dir)
+    return unclaimed_files(deliveries.responses(), deliveries.files())

@@ -49,7 +49,7 @@ class Feed:
     @cached_property
     def stage_table(self) -> Table:
         """The feed's columns, plus the extract that brought each row and the row's own day."""
-        return Table(self.name, {**self.columns, "report_date": "date", "day": "date"}, BY_EXTRACT, ("day",))
+        return Table(self.name, {**self.columns, "report_date": "date", "day": "date"}, BY_EXTRACT)
 
 
 ORDERS = Feed(

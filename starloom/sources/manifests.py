@@ -19,18 +19,23 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def decisive_answers(responses: DataFrame) -> DataFrame:
     """Keep the answers that end a request, with a `verdict` and, on success, the map of `paths`."""
-    # Spark ignores text after a JSON value. So the body is parsed in a list, followed by its own checksum.
-    listed = F.format_string('[%s, {"status": "%s"}]', "body", F.md5("body"))
-    objects = F.from_json(listed, "array<struct<status string>>", _STRICT_JSON)
-    manifest = F.from_json("body", "data struct<s3_path map<string, string>>", _STRICT_JSON)
-    verdict = F.expr(
-        f"""CASE WHEN get(objects, 0) IS NULL OR NOT get(objects, 1).status <=> md5(body) THEN 'bad_response'
-                 WHEN get(objects, 0).status = '{SUCCESS}' THEN 'success'
-                 WHEN get(objects, 0).status = '{NOT_FOUND}' AND report_date IS NOT NULL THEN 'not_found' END"""
+    return _with_paths(_with_verdict(responses).where("verdict IS NOT NULL"))
+
+
+def settled_requests(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Each request's first decisive answer, and when it was `first_answered_at` at all.
+
+    A request without a decisive answer in time has the verdict 'timed_out'.
+    """
+    answer = F.struct("attempt", "report_date", "received_at", "verdict", "body")
+    deciding_attempt = F.expr(f"if(verdict IS NOT NULL AND attempt <= {max_attempts}, attempt, NULL)")
+    return _with_paths(
+        _with_verdict(responses)
+        .groupBy("request_id")
+        .agg(F.min("received_at").alias("first_answered_at"), F.min_by(answer, deciding_attempt).alias("answer"))
+        .select("request_id", "first_answered_at", "answer.*")
+        .fillna({"verdict": "timed_out"})
     )
-    judged = responses.withColumn("objects", objects).withColumn("verdict", verdict).where("verdict IS NOT NULL")
-    paths = F.when(F.col("verdict") == "success", manifest["data"]["s3_path"])
-    return judged.select("request_id", "attempt", "report_date", "verdict", paths.alias("paths"))
 
 
 def locate_files(answers: DataFrame, stored_files: DataFrame) -> DataFrame:
@@ -54,15 +59,9 @@ def locate_files(answers: DataFrame, stored_files: DataFrame) -> DataFrame:
     )
 
 
-def resolve_requests(responses: DataFrame, stored_files: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Settle each request by its first decisive answer; one without any in time is 'timed_out'."""
-    in_time = decisive_answers(responses.where(F.col("attempt") <= max_attempts))
-    first = in_time.groupBy("request_id").agg(
-        F.min_by(F.struct("attempt", "report_date", "verdict", "paths"), "attempt").alias("answer")
-    )
-    settled = responses.select("request_id").distinct().join(first, "request_id", "left")
-    answers = settled.select("request_id", "answer.*").fillna({"verdict": "timed_out"})
-    return locate_files(answers, stored_files).drop("report_date")
+def resolve_requests(responses: DataFrame, stored_files: DataFrame) -> DataFrame:
+    """For each request and feed: the file to load, or the reason why there is none."""
+    return locate_files(settled_requests(responses), stored_files).drop("report_date")
 
 
 def complete_manifests(located: DataFrame) -> DataFrame:
@@ -75,3 +74,21 @@ def complete_manifests(located: DataFrame) -> DataFrame:
 def files_to_load(complete: DataFrame) -> DataFrame:
     """List each file of the complete manifests once, under the earliest report date that names it."""
     return complete.groupBy("table_name", "file_path").agg(F.min("report_date").alias("report_date"))
+
+
+def _with_verdict(responses: DataFrame) -> DataFrame:
+    """Add the `verdict` of the answers that end a request; it is null while the service is still working."""
+    # Spark ignores text after a JSON value. So the body is parsed in a list, followed by its own checksum.
+    listed = F.format_string('[%s, {"status": "%s"}]', "body", F.md5("body"))
+    objects = F.from_json(listed, "array<struct<status string>>", _STRICT_JSON)
+    verdict = F.expr(
+        f"""CASE WHEN get(objects, 0) IS NULL OR NOT get(objects, 1).status <=> md5(body) THEN 'bad_response'
+                 WHEN get(objects, 0).status = '{SUCCESS}' THEN 'success'
+                 WHEN get(objects, 0).status = '{NOT_FOUND}' AND report_date IS NOT NULL THEN 'not_found' END"""
+    )
+    return responses.withColumn("objects", objects).withColumn("verdict", verdict).drop("objects")
+
+
+def _with_paths(answers: DataFrame) -> DataFrame:
+    manifest = F.from_json("body", "data struct<s3_path map<string, string>>", _STRICT_JSON)
+    return answers.withColumn("paths", F.when(F.col("verdict") == "success", manifest["data"]["s3_path"])).drop("body")

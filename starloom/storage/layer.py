@@ -174,11 +174,12 @@ class Layer:
         self.spark = spark
         self.location = Location(spark, path)
         self._versions = self.location / "_versions"
+        self._last_seen = 0
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """A consistent view of all tables: the latest version, or an earlier one."""
         if version is None:
-            version = max((int(name.removesuffix(".json")) for name in self._versions.names()), default=0)
+            version = self._latest_version()
         if version == 0:
             return Snapshot(self.location)
         return Snapshot(self.location, version, **json.loads((self._versions / _file_name(version)).read_text()))
@@ -227,9 +228,16 @@ class Layer:
                     found.append(write)
         return [(self.location / folder).path for folder in found if folder not in used]
 
+    def _latest_version(self) -> int:
+        """Versions are listed only once, because a stream adds one with every batch."""
+        version = self._last_seen or max((int(name.partition(".")[0]) for name in self._versions.names()), default=0)
+        while (self._versions / _file_name(version + 1)).exists():
+            version += 1
+        self._last_seen = version
+        return version
+
     def _publish_draft(self, draft: Draft, base: Snapshot) -> None:
-        overtaken = (self._versions / _file_name(base.version + 1)).exists()
-        latest = self.snapshot() if overtaken else base
+        latest = base if self._latest_version() == base.version else self.snapshot()
         if latest.generation != base.generation:
             raise ConcurrentWriteError(f"another job recreated {self.location.path}")
         content = _merged_content(draft, base, latest) if draft.generation == base.generation else draft.content

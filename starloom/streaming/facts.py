@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.plans.merges import RUNNING_ACTIVITY, RUNNING_SALES, MergedTable
 from starloom.plans.staging import stage_increments
 from starloom.plans.warehouse import Warehouse
-from starloom.schema import ACTIVITY, ORDERS, Feed, extract_label
+from starloom.schema import ACTIVITY, ORDERS
 from starloom.session import run_together
 from starloom.sources.extracts import clean_extracts, in_extracts, report_dates_of
 from starloom.storage.layer import Draft
@@ -28,13 +28,13 @@ def start_daily_sales(
             stage_increments(draft, {ORDERS: staged}, report_dates)
 
     def apply(mart: Draft, batch: DataFrame) -> None:
-        report_dates = _new_report_dates(mart, batch, ORDERS, RUNNING_SALES)
-        with cached(clean_extracts(batch, ORDERS)) as staged:
+        report_dates = _new_report_dates(mart, batch, RUNNING_SALES)
+        with cached(clean_extracts(batch, ORDERS).drop("uniq_id")) as staged:
             # Staging replaces its dates, so it is safe to repeat if the mart isn't published.
             run_together(
                 warehouse.spark,
                 partial(stage, staged, report_dates),
-                partial(RUNNING_SALES.merge, mart, staged, report_dates),
+                partial(RUNNING_SALES.merge_staged, mart, staged, report_dates),
             )
 
     return start_stream(lines, warehouse.mart, "daily_sales", apply, options)
@@ -46,16 +46,17 @@ def start_activity_fact(
     """Merge each arriving activity extract into `f_running_activity`."""
 
     def apply(mart: Draft, batch: DataFrame) -> None:
-        report_dates = _new_report_dates(mart, batch, ACTIVITY, RUNNING_ACTIVITY)
-        RUNNING_ACTIVITY.merge(mart, clean_extracts(batch, ACTIVITY), report_dates)
+        report_dates = _new_report_dates(mart, batch, RUNNING_ACTIVITY)
+        with cached(clean_extracts(batch, ACTIVITY).drop("uniq_id")) as staged:
+            RUNNING_ACTIVITY.merge_staged(mart, staged, report_dates)
 
     return start_stream(activity, warehouse.mart, "activity_fact", apply, options)
 
 
-def _new_report_dates(mart: Draft, batch: DataFrame, feed: Feed, fact: MergedTable) -> list[date]:
+def _new_report_dates(mart: Draft, batch: DataFrame, fact: MergedTable) -> list[date]:
     """The batch's extracts that the fact lacks. One that lands a second time is kept in `repeated_<feed>`."""
     report_dates = report_dates_of(batch)
-    repeated = [report_date for report_date in report_dates if extract_label(report_date) in fact.merged_extracts(mart)]
-    if repeated:
-        mart.append(Table(f"repeated_{feed.name}", dict(batch.dtypes)), batch.where(in_extracts(repeated)))
-    return [report_date for report_date in report_dates if report_date not in repeated]
+    pending = fact.pending(mart, report_dates)
+    if repeated := set(report_dates) - set(pending):
+        mart.append(Table(f"repeated_{fact.feed.name}", dict(batch.dtypes)), batch.where(in_extracts(repeated)))
+    return pending

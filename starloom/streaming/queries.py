@@ -44,7 +44,7 @@ def stream_activity_fact(spark: SparkSession, data_dir: str, target: str | None
     """Start the activity totals from the full report and keep them current from the daily extracts."""
     warehouse, arriving = Warehouse(spark, target), Deliveries(spark, data_dir, streaming=True)
     with warehouse.mart.draft() as mart:
-        RUNNING_ACTIVITY.merge_full_report(mart, Deliveries(spark, data_dir), ACTIVITY)
+        RUNNING_ACTIVITY.merge(mart, Deliveries(spark, data_dir).full(ACTIVITY), [None])
     await_all(start_activity_fact(warehouse, arriving.increments(ACTIVITY)))
     return warehouse.mart.read(RUNNING_ACTIVITY.table)
 

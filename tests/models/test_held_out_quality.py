@@ -5,10 +5,15 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.models import queries
 from starloom.models.logistic import LogisticModel
+from starloom.models.recommendations import PurchaseHistory
+from starloom.models.refund_status import refund_probabilities
 from starloom.models.segments import Segmentation
+from starloom.schema import ORDERS
+from starloom.sources.extracts import Deliveries
 from tests.support.brute_force import area_under_roc
 from tests.support.rows import assert_rows, rows_of
 from tests.support.sql import select
@@ -73,6 +78,22 @@ def test_refunds_are_told_from_sales(spark, sample, warehouse):
     assert stored(warehouse, "q_refund_status").first().auc == pytest.approx(area_under_roc(cases), abs=0.001)
 
 
+def test_refunds_are_still_told_apart_when_many_values_are_missing(spark, sample):
+    lines = Deliveries(spark, sample).staged(ORDERS)
+    values = ("day", "customer_id", "item_id", "city_id", "quantity", "payment_amount")
+    holes = {name: F.when(F.xxhash64("uniq_id", F.lit(name)) % 20 != 0, F.col(name)) for name in values}
+    _, scored = refund_probabilities(lines.withColumns(holes), queries.FIRST_HELD_OUT_DATE)
+    assert area_under_roc(scored.selectExpr("refund_probability", "status = 'refunded'").collect()) >= 0.7
+
+
+def test_an_item_that_everyone_orders_does_not_hide_tastes(spark, sample):
+    deliveries = Deliveries(spark, sample)
+    lines = deliveries.staged_full(ORDERS)
+    history = PurchaseHistory.of(lines.union(lines.withColumn("item_id", F.lit(-1))))
+    quality = history.hit_rates(history.recommend(), deliveries.staged_increments(ORDERS)).first()
+    assert quality.hit_rate > 1.2 * quality.baseline_hit_rate
+
+
 def test_the_forecast_is_mostly_closer_than_the_recent_mean(spark, sample, warehouse):
     rows = queries.market_demand_forecast(spark, sample, warehouse.path).where("actual IS NOT NULL").collect()
     closer_share = np.mean([abs(row.forecast - row.actual) < abs(row.baseline - row.actual) for row in rows])

@@ -17,8 +17,7 @@ START = datetime(2023, 9, 2, 20)
 
 
 @pytest.mark.parametrize("task_rows", [1000, 100, 1], ids=["no_long_key", "one_long_key", "all_keys_long"])
-@pytest.mark.parametrize("inclusive", [True, False])
-def test_each_row_gets_the_latest_event_of_its_key(spark, inclusive, task_rows):
+def test_each_row_gets_the_latest_event_of_its_key(spark, task_rows):
     random, keys = Random(3), [1, 1, 1, 2, 3, None]
     rows = [
         (random.choice(keys), START + timedelta(minutes=minute), minute if random.random() < 0.1 else None)
@@ -26,11 +25,11 @@ def test_each_row_gets_the_latest_event_of_its_key(spark, inclusive, task_rows):
     ]
 
     def latest(key, time):
-        before = (event for other, at, event in rows if other == key and (at < time or inclusive and at == time))
+        before = (event for other, at, event in rows if other == key and at <= time)
         return max((event for event in before if event is not None), default=None)
 
     timeline = frame(spark, "key int, time timestamp_ntz, event int", rows)
-    found = carry_forward(timeline, ["key"], "time", F.col("event"), inclusive=inclusive, task_rows=task_rows)
+    found = carry_forward(timeline, ["key"], "time", F.col("event"), task_rows)
     assert sorted(found.select("time", "latest").collect()) == sorted((at, latest(key, at)) for key, at, _ in rows)
 
 

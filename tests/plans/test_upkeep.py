@@ -13,7 +13,7 @@ from starloom.plans.maintenance import change_date_keys, compact_stage, delete_d
 from starloom.plans.matching import Matching
 from starloom.plans.merges import CURRENT_CUSTOMERS, RUNNING_SALES
 from starloom.schema import D_CALENDAR, F_ACTIVITY, F_DAILY_SALES, ORDERS
-from tests.support.rows import assert_rows, order, report, staged, visit
+from tests.support.rows import assert_rows, delivered, order, report, visit
 
 MONDAY, TUESDAY = date(2024, 2, 5), date(2024, 2, 6)
 LINES = [
@@ -28,10 +28,10 @@ def test_extracts_merge_in_any_order_and_only_once(spark, warehouse):
     for report_date in (TUESDAY, None, MONDAY, TUESDAY):
         with warehouse.mart.draft() as mart:
             for merged in (RUNNING_SALES, CURRENT_CUSTOMERS):
-                merged.merge(mart, staged(spark, ORDERS, LINES), [report_date])
+                merged.merge(mart, delivered(spark, ORDERS, LINES), [report_date])
     expected = [("2024-01-20", 2, "0.01", "0.03"), ("2024-02-06", 1, "1.00", "-1.00")]
     assert_rows(mart.read(RUNNING_SALES.table), expected, "fact_date", "line_count", "price", "payment_amount")
-    assert_rows(mart.read(RUNNING_SALES.quarantine), [(None, "2024-02-06")], "date_time", "report_date")
+    assert_rows(mart.read(RUNNING_SALES.quarantine.table), [(None, "2024-02-06")], "date_time", "report_date")
     assert_rows(current_customers(mart.read(CURRENT_CUSTOMERS.table)), [(10, "Ann", "Lee", 2, "2024-02-06", "updated")])
 
 

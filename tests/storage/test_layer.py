@@ -97,11 +97,19 @@ def test_jobs_on_different_tables_both_publish(spark, layer):
 def test_a_job_fails_if_another_changed_a_table_that_it_used(spark, layer, use):
     with pytest.raises(ConcurrentWriteError, match="others"), layer.draft() as slow:
         getattr(slow, use)(OTHERS)
+        slow.append(NAMES, keys(spark, 1))
         with layer.draft() as quick:
             quick.append(OTHERS, keys(spark, 2))
+    assert_rows(layer.read(NAMES), [])
     assert_rows(layer.read(OTHERS), [(2,)])
 
 
+def test_a_draft_without_changes_publishes_nothing(layer):
+    with layer.draft() as draft:
+        draft.read(OTHERS)
+    assert layer.snapshot().version == 0
+
+
 def test_a_job_fails_if_the_layer_was_recreated_under_it(layer):
     with pytest.raises(ConcurrentWriteError, match="recreated"), layer.draft() as slow, layer.draft(recreate=True):
         slow.truncate(NAMES)

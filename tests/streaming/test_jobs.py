@@ -35,7 +35,7 @@ def test_an_extract_that_lands_twice_is_staged_and_merged_once(warehouse, feed_t
     for _ in range(2):
         feed_to(start_daily_sales, ORDERS, order(report_date="2024-02-05"), order(None, report_date="2024-02-05"))
     assert_rows(warehouse.mart.read(RUNNING_SALES.table), [("2024-01-01", 1)], "fact_date", "quantity")
-    assert warehouse.mart.read(RUNNING_SALES.quarantine).count() == 1
+    assert warehouse.mart.read(RUNNING_SALES.quarantine.table).count() == 1
     assert warehouse.stage.read(ORDERS.stage_table).count() == 2
 
 
