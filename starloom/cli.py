@@ -50,7 +50,7 @@ def _full_load(spark: SparkSession, options: Namespace) -> None:
     if options.manifest:
         report = _read_manifest(warehouse, options)
     else:
-        report = Deliveries(spark, options.deliveries).report_to_load()
+        report = _checked_deliveries(spark, options, daily=False).report_to_load()
     load_in_full(warehouse, report, options.matching, strict=options.strict)
     warehouse.control_totals().show(truncate=False)
 
@@ -61,7 +61,7 @@ def _daily_load(spark: SparkSession, options: Namespace) -> None:
     if options.manifest:
         increments = _read_manifest(warehouse, options, options.date)
     else:
-        deliveries = Deliveries(spark, options.deliveries)
+        deliveries = _checked_deliveries(spark, options, daily=True)
         if options.date not in deliveries.report_dates():
             raise DeliveryError(f"nothing was delivered for {options.date}")
         increments = deliveries.daily_reports()
@@ -73,7 +73,7 @@ def _daily_load(spark: SparkSession, options: Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Load the delivered dates of a range that are not finished yet."""
-    warehouse, deliveries = _warehouse(spark, options), Deliveries(spark, options.deliveries)
+    warehouse, deliveries = _warehouse(spark, options), _checked_deliveries(spark, options, daily=True)
     report_dates = [day for day in deliveries.report_dates() if options.first <= day <= options.last]
     DailyLoad(warehouse, deliveries.daily_reports(), options.matching, options.strict).catch_up(report_dates)
     run_report(warehouse, report_dates).orderBy("report_date").show(len(report_dates), truncate=False)
@@ -110,6 +110,13 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.stage, options.mart)
 
 
+def _checked_deliveries(spark: SparkSession, options: Namespace, *, daily: bool) -> Deliveries:
+    deliveries = Deliveries(spark, options.deliveries)
+    for feed in FEEDS:
+        deliveries.check_columns(feed.increment_name if daily else feed.name)
+    return deliveries
+
+
 def _read_manifest(warehouse: Warehouse, options: Namespace, report_date: date | None = None) -> StagedFeeds:
     manifest = Location(warehouse.spark, options.manifest)
     if not manifest.is_file():

@@ -1,91 +1,144 @@
 """Exact counts of the item pairs that share at least a given number of baskets.
 
-Pairs are counted where they are produced, so only partial counts are shuffled. No task pairs more than
-two blocks of items at a time, and a few huge baskets are not paired up at all:
-
-* Items in too few baskets cannot be part of a frequent pair and are removed from large baskets.
-* A frequent pair shares a basket besides the `min_baskets - 1` largest ones of each of its items (the
-  prefix filter of Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007). So those memberships
-  produce no pairs; they are only looked up for the pairs found elsewhere.
-* What remains of a large basket is cut into blocks, and its pairs of blocks are spread over tasks.
+Small baskets have few pairs, which an aggregate counts. The pairs of a large basket never become rows.
+Instead, items are hashed into blocks, and each *tile*, a pair of blocks, receives its two short item lists
+from every large basket. A tile has all there is to know about its pairs, so it emits only the frequent ones.
+No item can overload a tile, since it is one of many in every large basket.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import union_all
 from starloom.operators.joins import lookup
 from starloom.storage.scratch import materialize
 
-BLOCK_SIZE = 256
+# The most items of a small basket, and about the most pairs that one tile goes through.
+SMALL_BASKET = 128
+TILE_PAIRS = 500_000
+
+_TILE = ("block", "other_block")
 
 
 def frequent_pairs(
-    members: DataFrame, basket: Sequence[str], min_baskets: int, block_size: int = BLOCK_SIZE
+    members: DataFrame,
+    basket: Sequence[str],
+    min_baskets: int,
+    small_basket: int = SMALL_BASKET,
+    tile_pairs: int = TILE_PAIRS,
 ) -> DataFrame:
     """Count the `baskets` of each pair `item_a < item_b` that has at least `min_baskets`, out of `all_baskets`.
 
     `members` has distinct rows of the `basket` columns and `item`. It is read several times, so store it first.
     """
-    sizes = members.groupBy(*basket).agg(F.count("*").alias("size"))
-    all_baskets, large_baskets = sizes.selectExpr("count(*)", f"count_if(size > {block_size})").first()
-    if large_baskets:
-        large = materialize(sizes.where(F.col("size") > block_size))
-        counts = _count_with_large_baskets(members, list(basket), large, min_baskets, block_size)
+    all_baskets, largest = _sizes(members, basket).selectExpr("count(*)", "coalesce(max(size), 0)").first()
+    if largest <= small_basket:
+        counts = _count_small_baskets(members, basket).where(F.col("baskets") >= min_baskets)
     else:
-        counts = _count(_pairs_within(members, basket))
-    return counts.where(F.col("baskets") >= min_baskets).withColumn("all_baskets", F.lit(all_baskets))
+        common_items = members.groupBy("item").count().where(F.col("count") >= min_baskets)
+        candidates = materialize(lookup(members, common_items, ["item"], "left_semi"))
+        counts = _count_tiles(_tiles(candidates, basket, small_basket, tile_pairs), min_baskets)
+    return counts.withColumn("all_baskets", F.lit(all_baskets))
 
 
-def _count_with_large_baskets(
-    members: DataFrame, basket: list[str], large: DataFrame, min_baskets: int, block_size: int
-) -> DataFrame:
-    membership = [*basket, "item"]
-    common_items = members.groupBy("item").count().where(F.col("count") >= min_baskets)
-    in_large = materialize(lookup(lookup(members, large, basket), common_items, ["item"], "left_semi"))
-    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), *basket))
-    deferred = materialize(in_large.withColumn("rank", rank).where(F.col("rank") < min_baskets).select(*membership))
-
-    block = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / block_size))
-    blocked = materialize(in_large.join(deferred, membership, "left_anti").select(*membership, block.alias("block")))
-    pairs = [
-        _pairs_within(lookup(members, large, basket, "left_anti"), basket),
-        _pairs_within(blocked, [*basket, "block"]),
-        _pairs_across_blocks(blocked, basket),
-    ]
-    found = materialize(_count(union_all(pairs)))
-
-    to_look_up = union_all(
-        lookup(found.drop("baskets"), deferred.withColumnRenamed("item", own), [own]).withColumn("item", F.col(other))
-        for own, other in (("item_a", "item_b"), ("item_b", "item_a"))
-    )
-    confirmed = lookup(to_look_up, in_large, membership, "left_semi").select("item_a", "item_b", *basket).distinct()
-    return found.union(_count(confirmed)).groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
+def _sizes(members: DataFrame, basket: Sequence[str]) -> DataFrame:
+    return members.groupBy(*basket).agg(F.count("*").alias("size"))
 
 
-def _pairs_within(members: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The pairs inside groups that are known to hold about one block at most. Both sides share one shuffle."""
+def _count_small_baskets(members: DataFrame, basket: Sequence[str]) -> DataFrame:
     first, second = (members.withColumnRenamed("item", name) for name in ("item_a", "item_b"))
-    return first.hint("merge").join(second, list(group)).where("item_a < item_b").select("item_a", "item_b")
+    # In a merge join, both sides share one shuffle.
+    pairs = first.hint("merge").join(second, list(basket)).where("item_a < item_b")
+    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
 
 
-def _pairs_across_blocks(blocked: DataFrame, basket: list[str]) -> DataFrame:
-    blocks = blocked.groupBy(*basket, "block").agg(F.collect_list("item").alias("items"))
-    others = blocks.selectExpr(*basket, "block AS other_block", "items AS other_items")
-    # A fixed number of tasks: adaptive execution would merge them, judging the work by its few bytes.
-    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _tiles(members: DataFrame, basket: Sequence[str], small_basket: int, tile_pairs: int) -> DataFrame:
+    """The input of all tiles: the large baskets' item lists, and the pairs counted in the small ones."""
+    sizes = materialize(_sizes(members, basket).where("size > 1"))
+    (all_pairs,) = sizes.selectExpr("coalesce(sum(double(size) * size / 2), 1)").first()
+    blocks = math.ceil(math.sqrt(2 * all_pairs / tile_pairs))
+    large = sizes.where(F.col("size") > small_basket)
+    counted = _as_lists(_count_small_baskets(lookup(members, large, basket, "left_anti"), basket), blocks)
+    return _tile_lists(lookup(members, large, basket, "left_semi"), basket, blocks).unionByName(counted)
+
+
+def _tile_lists(members: DataFrame, basket: Sequence[str], blocks: int) -> DataFrame:
+    """For each tile, the distinct lists `items` and `other_items`, and how many `baskets` hold just those."""
+    lists = materialize(
+        members.groupBy(*basket, F.expr(f"{_block_of('item', blocks)} AS block")).agg(
+            F.sort_array(F.collect_list("item")).alias("items")
+        )
+    )
+    up_to_own_block = F.collect_list("block").over(Window.partitionBy(*basket).orderBy("block"))
+    tiles = lists.select(*basket, "block", up_to_own_block.alias("partners"))
+    others = lists.selectExpr(*basket, "block AS other_block", "items AS other_items")
     return (
-        blocks.withColumn("other_block", F.expr("explode(sequence(0L, block))"))
-        .where("other_block < block")
-        .repartition(tasks, *basket, "other_block")
+        tiles.withColumn("other_block", F.explode("partners"))
+        .join(lists, [*basket, "block"])
         .join(others, [*basket, "other_block"])
-        .selectExpr("explode(items) AS item", "other_items")
-        .selectExpr("item", "explode(other_items) AS other_item")
-        .selectExpr("least(item, other_item) AS item_a", "greatest(item, other_item) AS item_b")
+        .groupBy(*_TILE, "items", "other_items")
+        .agg(F.count("*").alias("baskets"))
     )
 
 
-def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
+def _as_lists(counts: DataFrame, blocks: int) -> DataFrame:
+    """Counted pairs in the shape of `_tile_lists`: the higher block first, and within a block the lower item."""
+    placed = counts.selectExpr("*", *(f"{_block_of(f'item_{side}', blocks)} AS block_{side}" for side in "ab"))
+    return placed.selectExpr(
+        "greatest(block_a, block_b) AS block",
+        "least(block_a, block_b) AS other_block",
+        "array(if(block_a >= block_b, item_a, item_b)) AS items",
+        "array(if(block_a >= block_b, item_b, item_a)) AS other_items",
+        "baskets",
+    )
+
+
+def _count_tiles(tiles: DataFrame, min_baskets: int) -> DataFrame:
+    item_type = tiles.schema["items"].dataType.elementType.simpleString()
+    # A fixed number of tasks: adaptive execution would merge them, judging the work by its few bytes.
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        tiles.repartition(tasks, *_TILE)
+        .groupBy(*_TILE)
+        .applyInArrow(_tile_counter(min_baskets), f"item {item_type}, other {item_type}, baskets bigint")
+        .selectExpr("least(item, other) AS item_a", "greatest(item, other) AS item_b", "baskets")
+    )
+
+
+def _tile_counter(min_baskets: int) -> Callable[[pa.Table], pa.Table]:
+    """The function that counts one tile.
+
+    A frequent pair is also in a basket other than the `min_baskets - 1` largest. So those are not paired up,
+    but only searched for the pairs found elsewhere.
+    """
+
+    def count(tile: pa.Table) -> pa.Table:
+        pair_counts = pc.multiply(pc.list_value_length(tile["items"]), pc.list_value_length(tile["other_items"]))
+        tile = tile.take(pc.array_sort_indices(pair_counts, order="descending"))
+        largest = pc.sum(pc.less(pc.cumulative_sum(tile["baskets"]), min_baskets)).as_py()
+
+        pairs = tile.slice(largest).select(["items", "other_items", "baskets"])
+        for lists, name in [("items", "item"), ("other_items", "other")]:
+            repeated = pairs.drop_columns(lists).take(pc.list_parent_indices(pairs[lists]))
+            pairs = repeated.append_column(name, pc.list_flatten(pairs[lists]))
+        if tile["block"][0] == tile["other_block"][0]:
+            pairs = pairs.filter(pc.less(pairs["item"], pairs["other"]))
+        found = pairs.group_by(["item", "other"], use_threads=False).aggregate([("baskets", "sum")])
+
+        baskets = found["baskets_sum"]
+        for row in range(largest):
+            has_item = pc.is_in(found["item"], tile["items"][row].values)
+            has_other = pc.is_in(found["other"], tile["other_items"][row].values)
+            baskets = pc.add(baskets, pc.if_else(pc.and_(has_item, has_other), tile["baskets"][row], 0))
+        totals = found.select(["item", "other"]).append_column("baskets", baskets)
+        return totals.filter(pc.greater_equal(baskets, min_baskets))
+
+    return count
+
+
+def _block_of(item: str, blocks: int) -> str:
+    return f"pmod(xxhash64({item}), {blocks})"

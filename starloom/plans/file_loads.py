@@ -17,10 +17,10 @@ from starloom.plans.daily_load import DailyLoad
 from starloom.plans.full_load import load_in_full
 from starloom.plans.matching import Matching
 from starloom.plans.warehouse import Warehouse
-from starloom.schema import BY_EXTRACT, FEEDS, INCREMENT_SUFFIX, Feed, extract_labels
+from starloom.schema import BY_EXTRACT, FEEDS, RESPONSE_COLUMNS, Feed, extract_labels
 from starloom.session import run_together
 from starloom.sources.csv_files import BAD_RECORD_COLUMNS, bad_records, parse_files, parse_large_file, staged_records
-from starloom.sources.extracts import RESPONSE_COLUMNS, StagedFeeds, report_dates_of
+from starloom.sources.extracts import StagedFeeds, report_dates_of
 from starloom.sources.manifests import complete_manifests, decisive_answers, files_to_load, locate_files
 from starloom.storage.location import Location
 from starloom.storage.scratch import materialize, materialize_all
@@ -44,8 +44,13 @@ REJECTED_MANIFESTS = Table(
 def load_full_reports(
     warehouse: Warehouse, responses: DataFrame, files: DataFrame, matching: Matching = Matching.EXACT
 ) -> None:
-    """Recreate the warehouse from the files of all complete full-report manifests."""
+    """Recreate the warehouse from the files of all complete full-report manifests.
+
+    Without any, a warehouse that was loaded before is kept, and `DeliveryError` is raised.
+    """
     located = materialize(locate_files(decisive_answers(responses.where("report_date IS NULL")), files))
+    if warehouse.stage.snapshot().tables() and complete_manifests(located).isEmpty():
+        raise DeliveryError("no full report has all of its three files")
     load_in_full(warehouse, _read_located(warehouse, located, files, [None]), matching)
 
 
@@ -80,7 +85,7 @@ def read_report(
         raise DeliveryError(f"the report cannot be loaded: {answer.verdict if answer else 'not ready'}")
 
     def parse(feed: Feed) -> DataFrame:
-        key = feed.name + (INCREMENT_SUFFIX if report_date else "")
+        key = feed.increment_name if report_date else feed.name
         path = (answer.paths or {}).get(key)
         if not path:
             raise DeliveryError(f"the manifest names no file for {key}")

@@ -33,11 +33,13 @@ def repeated_key_summary(dropped_lines: DataFrame) -> DataFrame:
     )
 
 
-def redeliveries(lines: DataFrame) -> DataFrame:
+def redeliveries(loaded: DataFrame, increments: DataFrame) -> DataFrame:
     """The delivery keys staged from several extracts, and the payments that were thus counted again.
 
-    After staging, a key has one row per extract at most, which bounds the window.
+    Of the `loaded` full report, only the keys that come again matter. After staging, a key has one row per
+    extract at most, which bounds the window.
     """
+    lines = loaded.join(increments, "uniq_id", "left_semi").unionByName(increments)
     in_order = Window.partitionBy("uniq_id").orderBy(F.asc_nulls_first("report_date"))
     numbered = having(lines, "uniq_id").withColumns(
         {"delivery": F.row_number().over(in_order), "sent_again": F.lead(F.lit(True)).over(in_order)}

@@ -29,7 +29,8 @@ def repeated_key_quarantine(spark: SparkSession, data_dir: str, target: str | No
 
 def redelivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that reach the stage more than once, because a later extract sent them again."""
-    return redeliveries(Deliveries(spark, data_dir).staged(ORDERS))
+    deliveries = Deliveries(spark, data_dir)
+    return redeliveries(deliveries.staged_full(ORDERS), deliveries.staged_increments(ORDERS))
 
 
 def profile_order_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

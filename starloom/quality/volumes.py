@@ -26,13 +26,11 @@ def volume_verdicts(
         .selectExpr("*", "explode(sequence(0, span - 1)) AS later")
         .selectExpr("table_name", "date_add(day, later) AS day", "if(later = 0, count, 0) AS row_count")
     )
-    history = F.sort_array(F.array(*(F.lag("row_count", 7 * week).over(by_day) for week in range(1, weeks + 1))))
-    # Nulls sort first, so a non-null first value means that the history is complete.
-    median = f"if(history[0] IS NULL, NULL, (history[{(weeks - 1) // 2}] + history[{weeks // 2}]) / 2)"
+    history = Window.partitionBy("table_name", F.weekday("day")).orderBy("day").rowsBetween(-weeks, -1)
+    baseline = F.when(F.count("*").over(history) == weeks, F.percentile("row_count", 0.5).over(history))
     verdict = f"""CASE WHEN row_count = 0 THEN 'missing'
                        WHEN baseline IS NULL THEN 'unknown'
                        WHEN row_count < {low} * baseline THEN 'low'
                        WHEN row_count > {high} * baseline THEN 'high'
                        ELSE 'normal' END"""
-    judged = every_day.withColumn("history", history).withColumn("baseline", F.expr(median))
-    return judged.withColumn("verdict", F.expr(verdict)).drop("history")
+    return every_day.withColumn("baseline", baseline).withColumn("verdict", F.expr(verdict))

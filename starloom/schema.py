@@ -41,6 +41,11 @@ class Feed:
     has_delivery_key: bool = True
     defaults: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def increment_name(self) -> str:
+        """The name under which the feed's daily increments are delivered."""
+        return self.name + INCREMENT_SUFFIX
+
     @property
     def delivered_columns(self) -> dict[str, str]:
         """The columns as the report service sends them."""
@@ -87,6 +92,25 @@ RESEARCH = Feed(
 )
 FEEDS = (ORDERS, ACTIVITY, RESEARCH)
 
+RESPONSE_COLUMNS = {
+    "request_id": "bigint",
+    "attempt": "int",
+    "report_date": "date",
+    "received_at": "timestamp_ntz",
+    "body": "string",
+}
+
+# The tables in a folder of deliveries. The full report lacks the columns that have a default.
+DELIVERED_TABLES = {
+    **{
+        feed.name: {name: sql_type for name, sql_type in feed.delivered_columns.items() if name not in feed.defaults}
+        for feed in FEEDS
+    },
+    **{feed.increment_name: {**feed.delivered_columns, "report_date": "date"} for feed in FEEDS},
+    "report_responses": RESPONSE_COLUMNS,
+    "extract_files": {"file_path": "string", "stored_at": "timestamp_ntz", "file_text": "string"},
+}
+
 D_CALENDAR = Table(
     "d_calendar",
     {

@@ -86,7 +86,7 @@ def parse_files(files: DataFrame, feed: Feed) -> DataFrame:
         "size(fields) = width AS complete",
         *(f"get(fields, positions[{index}] - 1) AS {name}_text" for index, name in enumerate(names)),
     )
-    return _typed_records(texts, feed)
+    return _typed_records(texts, feed, F.col("record"))
 
 
 def parse_large_file(spark: SparkSession, path: str, feed: Feed, *, multi_line: bool = True) -> DataFrame:
@@ -100,16 +100,17 @@ def parse_large_file(spark: SparkSession, path: str, feed: Feed, *, multi_line:
     fields = spark.read.csv(path, schema=schema, columnNameOfCorruptRecord="corrupt", **options)
     positions = {name: header.index(name) + 1 if name in header else 0 for name in _readable_columns(feed)}
     as_written = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    record = F.coalesce("corrupt", F.to_csv(F.struct(*fields.columns[:-1]), as_written))
     texts = fields.select(
+        "*",
         F.lit(path).alias("file_path"),
         F.lit(None).cast("date").alias("report_date"),
         F.lit(None).cast("bigint").alias("record_number"),
-        F.coalesce("corrupt", F.to_csv(F.struct(*fields.columns[:-1]), as_written)).alias("record"),
         F.lit(list(positions.values())).alias("positions"),
         F.isnull("corrupt").alias("complete"),
         *(F.expr(f"field_{at}" if at else "string(NULL)").alias(f"{name}_text") for name, at in positions.items()),
     )
-    return _typed_records(texts, feed)
+    return _typed_records(texts, feed, record)
 
 
 def bad_records(parsed: DataFrame) -> DataFrame:
@@ -168,7 +169,7 @@ def _fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(as_written, unquoted)).otherwise(F.split(record, ","))
 
 
-def _typed_records(texts: DataFrame, feed: Feed) -> DataFrame:
+def _typed_records(texts: DataFrame, feed: Feed, record: Column) -> DataFrame:
     """Type and judge records given as one `<column>_text` each; `positions` is 0 for a column the file lacks."""
     types = _readable_columns(feed)
     position = {name: f"positions[{index}]" for index, name in enumerate(types)}
@@ -187,15 +188,15 @@ def _typed_records(texts: DataFrame, feed: Feed) -> DataFrame:
     first_fault = F.when(F.col("complete"), F.least(*mistyped)).otherwise(fault("0", "field_count"))
     # Filters don't move below a generator. Without one, a filter on `reason` would parse each record many times.
     judged = texts.withColumns(values).withColumn("fault", F.explode(F.array(first_fault)))
-    return judged.selectExpr(
+    return judged.select(
         "file_path",
         "report_date",
         "record_number",
         "fault.reason",
         "fault.column_name",
         "fault.value",
-        "if(fault IS NULL, NULL, record) AS record",
-        f"{position['uniq_id']} > 0 AS has_uniq_id",
+        F.when(F.isnotnull("fault"), record).alias("record"),
+        F.expr(f"{position['uniq_id']} > 0 AS has_uniq_id"),
         "uniq_id",
         *feed.columns,
     )

@@ -10,10 +10,12 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from starloom.errors import DeliveryError
 from starloom.operators.dedup import drop_repeated_among, drop_repeated_keys, screen_repeated_keys
 from starloom.operators.frames import union_all
-from starloom.schema import FEEDS, INCREMENT_SUFFIX, ORDERS, Feed
+from starloom.schema import DELIVERED_TABLES, FEEDS, ORDERS, Feed
 from starloom.storage.location import Location
 from starloom.storage.table import as_ddl
 
@@ -22,15 +24,6 @@ StagedFeeds = Mapping[Feed, DataFrame]
 # What should identify a delivered row of a log: its key within its extract.
 DELIVERY_KEY = ("uniq_id", "report_date")
 
-RESPONSE_COLUMNS = {
-    "request_id": "bigint",
-    "attempt": "int",
-    "report_date": "date",
-    "received_at": "timestamp_ntz",
-    "body": "string",
-}
-STORED_FILE_COLUMNS = {"file_path": "string", "stored_at": "timestamp_ntz", "file_text": "string"}
-
 
 def with_dates(rows: DataFrame, feed: Feed) -> DataFrame:
     """Add each row's `day`, and a null `report_date` if the rows have none."""
@@ -72,6 +65,11 @@ def report_dates_of(*frames: DataFrame) -> list[date]:
     return sorted(row.report_date for row in found.distinct().collect())
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of file streams that also takes a file written long before it landed; Spark would skip it."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 @dataclass(frozen=True)
 class Deliveries:
     """A folder of Parquet tables: `<feed>` holds the full report and `<feed>_inc` the increments.
@@ -85,13 +83,12 @@ class Deliveries:
     streaming: bool = False
 
     def full(self, feed: Feed) -> DataFrame:
-        """The full report as delivered, without the columns that only increments have."""
-        columns = {name: kind for name, kind in feed.delivered_columns.items() if name not in feed.defaults}
-        return self._read(feed.name, columns)
+        """The full report as delivered."""
+        return self._read(feed.name)
 
     def increments(self, feed: Feed) -> DataFrame:
         """All daily increments as delivered, told apart by `report_date`."""
-        return self._read(feed.name + INCREMENT_SUFFIX, {**feed.delivered_columns, "report_date": "date"})
+        return self._read(feed.increment_name)
 
     def delivered(self, feed: Feed) -> DataFrame:
         """Every delivered row, repeated ones too, with `report_date` and `day`."""
@@ -127,19 +124,35 @@ class Deliveries:
 
     def responses(self) -> DataFrame:
         """The service's answers, one per poll."""
-        return self._read("report_responses", RESPONSE_COLUMNS)
+        return self._read("report_responses")
 
     def files(self) -> DataFrame:
         """The archived CSV files, one per row."""
-        return self._read("extract_files", STORED_FILE_COLUMNS)
-
-    def _read(self, name: str, columns: Mapping[str, str]) -> DataFrame:
-        path = f"{self.folder}/{name}.parquet"
+        return self._read("extract_files")
+
+    def check_columns(self, table: str) -> None:
+        """Raise `DeliveryError` if a table is absent, has an unknown column, or lacks a part of its delivery key.
+
+        Tables are read with their declared columns, so a load would otherwise lose values or rows unnoticed.
+        """
+        if not self._location(table).exists():
+            raise DeliveryError(f"{self.folder} has no table {table}")
+        found, declared = set(self.spark.read.parquet(self._location(table).path).columns), DELIVERED_TABLES[table]
+        if unknown := sorted(found - declared.keys()):
+            raise DeliveryError(f"{table} has the unknown column {', '.join(unknown)}")
+        if missing := [key for key in DELIVERY_KEY if key in declared and key not in found]:
+            raise DeliveryError(f"{table} lacks the column {', '.join(missing)}")
+
+    def _location(self, table: str) -> Location:
+        return Location(self.spark, self.folder) / f"{table}.parquet"
+
+    def _read(self, table: str) -> DataFrame:
+        location, schema = self._location(table), as_ddl(DELIVERED_TABLES[table])
         if not self.streaming:
-            return self.spark.read.schema(as_ddl(columns)).parquet(path)
+            return self.spark.read.schema(schema).parquet(location.path)
         # A file stream watches a folder or a pattern, but not a single file.
-        watched = f"{self.folder}/{{{name}}}.parquet" if Location(self.spark, path).is_file() else path
-        return self.spark.readStream.schema(as_ddl(columns)).parquet(watched)
+        watched = self._location("{" + table + "}") if location.is_file() else location
+        return file_stream(self.spark).schema(schema).parquet(watched.path)
 
 
 def _with_defaults(rows: DataFrame, feed: Feed) -> DataFrame:

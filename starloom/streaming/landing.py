@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from starloom.sources.csv_files import whole_files
+from starloom.sources.extracts import file_stream
 from starloom.storage.location import Location
 
 
@@ -37,7 +38,7 @@ class Landing:
 
     def rows(self, schema: StructType | str) -> DataFrame:
         """A stream of the rows of all Parquet deliveries, past and future."""
-        return self.spark.readStream.schema(schema).parquet(self.watched.path, recursiveFileLookup=True)
+        return file_stream(self.spark).schema(schema).parquet(self.watched.path, recursiveFileLookup=True)
 
     def deliver_files(self, files: DataFrame) -> None:
         """Restore archived rows of `file_path` and `file_text` as CSV files, except those that landed before."""
@@ -61,7 +62,7 @@ class Landing:
 
     def files(self) -> DataFrame:
         """A stream of the landed CSV files. Restored ones carry the `file_path` that they were archived under."""
-        return self._files(self.spark.readStream)
+        return self._files(file_stream(self.spark))
 
     def _files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         archived_path = F.try_url_decode(F.nullif(F.regexp_extract("file_path", "/file-([^/]*)$", 1), F.lit("")))

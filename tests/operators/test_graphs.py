@@ -24,14 +24,14 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert_rows(connected_components(frame(spark, "one bigint, other bigint", edges)), expected)
 
 
-@pytest.mark.parametrize(("min_baskets", "block_size"), [(3, 100), (3, 4), (1, 4)])
-def test_pair_counts_are_exact_however_baskets_are_split(spark, min_baskets, block_size):
+@pytest.mark.parametrize(("min_baskets", "limits"), [(3, (99, 9)), (3, (4, 9)), (3, (4, 9999)), (1, (4, 200))])
+def test_pair_counts_are_exact_however_baskets_are_split(spark, min_baskets, limits):
     random = Random(7)
     baskets = [sorted(random.sample(range(50), size)) for size in [50, 45, 30, 20, 9, 5] + [1, 2, 3, 4] * 10]
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     members = frame(spark, "basket int, item int", [(at, item) for at, items in enumerate(baskets) for item in items])
     expected = [(*pair, count, len(baskets)) for pair, count in counts.items() if count >= min_baskets]
-    assert_rows(frequent_pairs(members, ["basket"], min_baskets, block_size), expected)
+    assert_rows(frequent_pairs(members, ["basket"], min_baskets, *limits), expected)
 
 
 def test_two_huge_baskets_are_not_paired_up(spark):

@@ -5,7 +5,13 @@ import json
 import pytest
 
 from starloom.errors import DeliveryError
-from starloom.plans.file_loads import BAD_RECORDS, REJECTED_MANIFESTS, load_daily_reports, read_report
+from starloom.plans.file_loads import (
+    BAD_RECORDS,
+    REJECTED_MANIFESTS,
+    load_daily_reports,
+    load_full_reports,
+    read_report,
+)
 from starloom.sources.extracts import Deliveries
 from tests.support.rows import assert_rows
 from tests.support.sql import select
@@ -24,6 +30,14 @@ def test_an_unusable_manifest_stops_the_load(warehouse, answer, message):
         read_report(warehouse, json.dumps(answer))
 
 
+def test_a_reload_without_a_complete_report_keeps_the_warehouse(spark, warehouse, empty_deliveries):
+    warehouse.stage.publish("earlier", spark.range(1))
+    archive = Deliveries(spark, empty_deliveries)
+    with pytest.raises(DeliveryError, match="no full report"):
+        load_full_reports(warehouse, archive.responses(), archive.files())
+    assert [table.name for table in warehouse.stage.snapshot().tables()] == ["earlier"]
+
+
 def test_what_cannot_be_loaded_is_quarantined_once(spark, warehouse, odd_deliveries):
     archive = Deliveries(spark, odd_deliveries)
     for _ in range(2):

@@ -15,12 +15,12 @@ def success(**paths):
 def resolve(spark, requests):
     """Resolve requests given as a report date followed by the bodies of their answers."""
     rows = [
-        (request_id, attempt, report_date, body)
+        (request_id, attempt, report_date, "2024-02-06 01:00", body)
         for request_id, (report_date, *bodies) in enumerate(requests)
         for attempt, body in enumerate(bodies, 1)
     ]
-    responses = frame(spark, "request_id bigint, attempt int, report_date date, body string", rows)
-    return resolve_requests(responses, frame(spark, "file_path string", [("stored.csv",)]))
+    schema = "request_id bigint, attempt int, report_date date, received_at timestamp_ntz, body string"
+    return resolve_requests(frame(spark, schema, rows), frame(spark, "file_path string", [("stored.csv",)]))
 
 
 def test_each_feed_is_looked_up_under_its_own_key(spark):

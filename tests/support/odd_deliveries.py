@@ -10,7 +10,7 @@ import json
 from datetime import date, datetime, time, timedelta
 from random import Random
 
-from starloom.schema import FEEDS, INCREMENT_SUFFIX, Feed
+from starloom.schema import FEEDS, Feed
 
 _FULL_DAYS = [date(2023, 1, 30), date(2023, 6, 30), date(2023, 7, 1), date(2023, 9, 3), date(2023, 12, 31)]
 _FULL_DAYS += [date(2024, 1, 28) + timedelta(days=later) for later in range(9)]
@@ -44,7 +44,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     tables = {}
     for feed in FEEDS:
         tables[feed.name] = _extract(random, feed, None, 250, null_share=0.06 * (seed % 2))
-        tables[feed.name + INCREMENT_SUFFIX] = [row for day in _REPORT_DATES for row in _extract(random, feed, day, 50)]
+        tables[feed.increment_name] = [row for day in _REPORT_DATES for row in _extract(random, feed, day, 50)]
     return tables | _archive(random)
 
 
@@ -68,7 +68,7 @@ def _archive(random: Random) -> dict[str, list[dict]]:
         moment = datetime(2024, 2, 1) + timedelta(days=request_id)
         paths = {}
         for feed in FEEDS:
-            key = feed.name + (INCREMENT_SUFFIX if report_date else "")
+            key = feed.increment_name if report_date else feed.name
             path = f"reports/r {request_id}+%/{key}.csv"
             paths[key] = random.choice([path] * 25 + [None, "reports/lost.csv"])
             files.append({"file_path": path, "stored_at": moment, "file_text": _csv_text(random, feed, report_date)})

@@ -11,8 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.schema import ACTIVITY, FEEDS, INCREMENT_SUFFIX, ORDERS, RESEARCH, Feed
-from starloom.sources.extracts import RESPONSE_COLUMNS, STORED_FILE_COLUMNS, StagedFeeds, clean_extracts
+from starloom.schema import ACTIVITY, DELIVERED_TABLES, FEEDS, ORDERS, RESEARCH, Feed
+from starloom.sources.extracts import StagedFeeds, clean_extracts
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -80,12 +80,8 @@ def report(spark: SparkSession, orders=(), activity=(), research=()) -> StagedFe
 
 def write_deliveries(folder: Path, **records: Iterable[Mapping]) -> str:
     """Write a folder of deliveries from records given by table name. The other tables are empty."""
-    tables = {"report_responses": RESPONSE_COLUMNS, "extract_files": STORED_FILE_COLUMNS}
-    for feed in FEEDS:
-        tables[feed.name] = {name: kind for name, kind in feed.delivered_columns.items() if name not in feed.defaults}
-        tables[feed.name + INCREMENT_SUFFIX] = {**feed.delivered_columns, "report_date": "date"}
     folder.mkdir(parents=True, exist_ok=True)
-    for name, columns in tables.items():
+    for name, columns in DELIVERED_TABLES.items():
         pq.write_table(_arrow_table(columns, records.get(name, ())), folder / f"{name}.parquet")
     return str(folder)
 
