@@ -121,7 +121,7 @@ def _read_manifest(warehouse: Warehouse, options: Namespace, report_date: date |
     manifest = Location(warehouse.spark, options.manifest)
     if not manifest.is_file():
         raise DeliveryError(f"there is no manifest at {manifest.path}")
-    return read_report(warehouse, manifest.read_text(), report_date, multi_line=not options.split_files)
+    return read_report(warehouse, manifest.read_text(), report_date)
 
 
 def _raise_if_aborted(warehouse: Warehouse, report_dates: Sequence[date]) -> None:
@@ -176,9 +176,6 @@ def _report_options(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--manifest", help="a JSON answer of the report service that names three CSV files")
     source.add_argument("--deliveries", help="a folder of delivered Parquet tables")
-    parser.add_argument(
-        "--split-files", action="store_true", help="read each CSV file in parallel; no field may hold a line break"
-    )
 
 
 def _load_options(parser: ArgumentParser) -> None:

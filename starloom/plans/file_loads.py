@@ -70,9 +70,7 @@ def load_daily_reports(
     DailyLoad(warehouse, _read_located(warehouse, located, files, answered), matching).catch_up(complete)
 
 
-def read_report(
-    warehouse: Warehouse, manifest: str, report_date: date | None = None, *, multi_line: bool = True
-) -> StagedFeeds:
+def read_report(warehouse: Warehouse, manifest: str, report_date: date | None = None) -> StagedFeeds:
     """Read the three CSV extracts, of any size, that the JSON text of one manifest points to.
 
     The result is the input of `load_in_full` or, with a `report_date`, of a `DailyLoad`. An
@@ -89,10 +87,9 @@ def read_report(
         path = (answer.paths or {}).get(key)
         if not path:
             raise DeliveryError(f"the manifest names no file for {key}")
-        if not Location(spark, path).exists():
-            raise DeliveryError(f"the manifest names {path}, which does not exist")
-        records = parse_large_file(spark, path, feed, multi_line=multi_line)
-        return records.withColumn("report_date", F.lit(report_date).cast("date"))
+        if not Location(spark, path).is_file():
+            raise DeliveryError(f"the manifest names {path}, but that file does not exist")
+        return parse_large_file(spark, path, feed, report_date)
 
     return _sort_out(warehouse, parse, REJECTED_MANIFESTS.empty(spark), [report_date])
 
@@ -116,7 +113,8 @@ def _sort_out(
 ) -> StagedFeeds:
     """Parse every feed once, quarantine what cannot be loaded, and return the staged rest."""
     spark = warehouse.spark
-    parsed = materialize_all({feed: parse(feed) for feed in FEEDS})
+    plans = run_together(spark, *(partial(parse, feed) for feed in FEEDS))
+    parsed = materialize_all(dict(zip(FEEDS, plans, strict=True)))
     labels = extract_labels(report_dates)
     with warehouse.quarantine.draft() as quarantine:
         run_together(

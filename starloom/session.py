@@ -38,6 +38,15 @@ def is_single_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the SQL settings of `spark` and these, for frames that must keep them wherever they go."""
+    derived = spark.newSession()
+    inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    for key, value in {**inherited, **settings}.items():
+        derived.conf.set(key, value)
+    return derived
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a `with` block and restore the earlier values afterwards."""

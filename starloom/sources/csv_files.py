@@ -3,13 +3,14 @@
 There are two ways in, with the same result:
 
 * `parse_files` takes any number of files as rows of `file_path` and `file_text`, in one Spark job.
-  Spark's CSV reader cannot do that, because it applies the first file's header to all files.
-* `parse_large_file` streams one file of any size through Spark's CSV reader.
+* `parse_large_file` spreads one file of any size over many tasks.
 
 Both give *parsed records*: the typed fields, and for a bad record the `reason`, the offending
 `column_name` and `value`, and the original `record`.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -17,8 +18,8 @@ from pyspark.sql.streaming import DataStreamReader
 from starloom.functions.text_values import is_mistyped, parse_value
 from starloom.operators.dedup import drop_repeated_keys
 from starloom.schema import FEEDS, INCREMENT_SUFFIX, TECHNICAL_COLUMNS, Feed
+from starloom.sources.csv_records import fields_in, header_in, read_records, records_in
 from starloom.sources.extracts import with_dates
-from starloom.storage.table import as_ddl
 
 BAD_RECORD_COLUMNS = {
     "file_path": "string",
@@ -30,12 +31,6 @@ BAD_RECORD_COLUMNS = {
     "report_date": "date",
 }
 
-_BYTE_ORDER_MARK = "\ufeff"
-
-# All repeats are possessive, so matching takes linear time and no stack, whatever the text.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _FILE_NAME = rf"({'|'.join(feed.name for feed in FEEDS)})(?:{INCREMENT_SUFFIX})?\.csv\z"
 
 
@@ -60,57 +55,18 @@ def parse_files(files: DataFrame, feed: Feed) -> DataFrame:
     """Parse each file by its own header. A `report_date` column of `files` is passed on."""
     if "report_date" not in files.columns:
         files = files.withColumn("report_date", F.lit(None).cast("date"))
-    names = list(_readable_columns(feed))
-    layouts = files.withColumn("header", _header()).select(
-        "file_path",
-        "report_date",
-        "file_text",
-        F.size("header").alias("width"),
-        F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int")).alias("positions"),
-    )
-    each_record = F.posexplode_outer(F.regexp_extract_all(_text(), F.lit(_RECORD), 0))
-    records = (
-        layouts.select("*", each_record.alias("record_number", "record"))
-        .drop("file_text")
-        .where("record_number > 0")
-        # Typing the fields is most of the work, so the records of a large file are spread over many tasks.
-        .repartition("file_path", F.expr("record_number div 1024"))
-        .withColumn("fields", _fields(F.col("record")))
-    )
-    texts = records.selectExpr(
-        "file_path",
-        "report_date",
-        "cast(record_number AS bigint) AS record_number",
-        "record",
-        "positions",
-        "size(fields) = width AS complete",
-        *(f"get(fields, positions[{index}] - 1) AS {name}_text" for index, name in enumerate(names)),
-    )
-    return _typed_records(texts, feed, F.col("record"))
-
-
-def parse_large_file(spark: SparkSession, path: str, feed: Feed, *, multi_line: bool = True) -> DataFrame:
-    """Parse one extract: a file, or a folder of parts with the same header. Records are not numbered.
-
-    Pass `multi_line=False` if no field holds a line break; Spark can then split a file among tasks.
-    """
-    options = {"header": True, "escape": '"', "multiLine": multi_line}
-    header = [name.removeprefix(_BYTE_ORDER_MARK).strip('"') for name in spark.read.csv(path, **options).columns]
-    schema = as_ddl({f"field_{number}": "string" for number in range(1, len(header) + 1)} | {"corrupt": "string"})
-    fields = spark.read.csv(path, schema=schema, columnNameOfCorruptRecord="corrupt", **options)
-    positions = {name: header.index(name) + 1 if name in header else 0 for name in _readable_columns(feed)}
-    as_written = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    record = F.coalesce("corrupt", F.to_csv(F.struct(*fields.columns[:-1]), as_written))
-    texts = fields.select(
-        "*",
-        F.lit(path).alias("file_path"),
-        F.lit(None).cast("date").alias("report_date"),
-        F.lit(None).cast("bigint").alias("record_number"),
-        F.lit(list(positions.values())).alias("positions"),
-        F.isnull("corrupt").alias("complete"),
-        *(F.expr(f"field_{at}" if at else "string(NULL)").alias(f"{name}_text") for name, at in positions.items()),
-    )
-    return _typed_records(texts, feed, record)
+    layouts = files.withColumn("header", header_in("file_text")).withColumns(_layout(F.col("header"), feed))
+    each_record = F.posexplode_outer(records_in("file_text")).alias("record_number", "record")
+    records = layouts.select("file_path", "report_date", "width", "positions", each_record).where("record_number > 0")
+    # Typing the fields is most of the work, so the records of a large file are spread over many tasks.
+    return _typed_records(records.repartition("file_path", F.expr("record_number div 1024")), feed)
+
+
+def parse_large_file(spark: SparkSession, path: str, feed: Feed, report_date: date | None = None) -> DataFrame:
+    """Parse the one file of an extract. Its records are not numbered."""
+    header, records = read_records(spark, path)
+    origin = {"file_path": F.lit(path), "report_date": F.lit(report_date).cast("date"), "record_number": F.lit(None)}
+    return _typed_records(records.withColumns(origin | _layout(F.lit(header).cast("array<string>"), feed)), feed)
 
 
 def bad_records(parsed: DataFrame) -> DataFrame:
@@ -130,7 +86,7 @@ def header_drift(files: DataFrame) -> DataFrame:
     """Compare each file's header with its stage table. Only unknown columns prevent an append."""
     stage_columns = F.create_map(*(F.lit(part) for feed in FEEDS for part in (feed.name, list(feed.columns))))
     headers = files.where(feed_name() != "").select(
-        "file_path", feed_name().alias("table_name"), _header().alias("header")
+        "file_path", feed_name().alias("table_name"), header_in("file_text").alias("header")
     )
     expected = stage_columns[F.col("table_name")]
     unknown = F.array_except("header", F.concat(expected, F.lit(list(TECHNICAL_COLUMNS))))
@@ -149,30 +105,21 @@ def _readable_columns(feed: Feed) -> dict[str, str]:
     return {"uniq_id": "string", **feed.delivered_columns}
 
 
-def _text() -> Column:
-    return F.ltrim("file_text", F.lit(_BYTE_ORDER_MARK))
-
-
-def _header() -> Column:
-    line = F.regexp_extract(_text(), _RECORD, 0)
-    return F.when(line == "", F.array()).otherwise(_fields(line))
-
+def _layout(header: Column, feed: Feed) -> dict[str, Column]:
+    """A header's `width`, and the `positions` of the readable columns in it, from 1; 0 for one that it lacks."""
+    positions = (F.array_position(header, name).cast("int") for name in _readable_columns(feed))
+    return {"width": F.size(header), "positions": F.array(*positions)}
 
-def _fields(record: Column) -> Column:
-    """A record's fields without their quotes. Most records have none and are simply split."""
 
-    def unquoted(field: Column) -> Column:
-        inner = F.regexp_replace(field, r'\A"|"\z', "")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(as_written, unquoted)).otherwise(F.split(record, ","))
-
-
-def _typed_records(texts: DataFrame, feed: Feed, record: Column) -> DataFrame:
-    """Type and judge records given as one `<column>_text` each; `positions` is 0 for a column the file lacks."""
+def _typed_records(records: DataFrame, feed: Feed) -> DataFrame:
+    """Type and judge each `record` by its file's `_layout`."""
     types = _readable_columns(feed)
     position = {name: f"positions[{index}]" for index, name in enumerate(types)}
+    texts = records.withColumn("fields", fields_in(F.col("record"))).selectExpr(
+        *records.columns,
+        "size(fields) = width AS complete",
+        *(f"get(fields, {position[name]} - 1) AS {name}_text" for name in types),
+    )
     values = {name: parse_value(f"{name}_text", sql_type) for name, sql_type in types.items()}
     for name, default in feed.defaults.items():
         values[name] = F.when(F.expr(f"{position[name]} = 0"), default).otherwise(values[name])
@@ -191,11 +138,11 @@ def _typed_records(texts: DataFrame, feed: Feed, record: Column) -> DataFrame:
     return judged.select(
         "file_path",
         "report_date",
-        "record_number",
+        F.col("record_number").cast("bigint"),
         "fault.reason",
         "fault.column_name",
         "fault.value",
-        F.when(F.isnotnull("fault"), record).alias("record"),
+        F.expr("if(fault IS NULL, NULL, record) AS record"),
         F.expr(f"{position['uniq_id']} > 0 AS has_uniq_id"),
         "uniq_id",
         *feed.columns,

@@ -1,8 +1,13 @@
 """Reading CSV extracts. The damaged records are made up for these tests."""
 
+import csv
+import io
+from random import Random
+
 import pytest
 
 from starloom.schema import ACTIVITY, ORDERS
+from starloom.session import session_settings
 from starloom.sources.csv_files import (
     bad_records,
     header_drift,
@@ -61,6 +66,32 @@ def test_each_file_has_its_own_header_and_its_own_keys(spark):
     assert_rows(staged_records(parsed, ACTIVITY), expected, "file_path", "quantity")
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_records_survive_wherever_a_file_is_split_among_tasks(spark, parse, quoting):
+    random, text = Random(10), io.StringIO()
+
+    def name():
+        pieces = ["a", "é", ",", '"', '",', "\n", "\n\n", "\r\n", "b" * 300]
+        return "".join(random.choices(pieces, k=random.randint(1, 6)))
+
+    rows = [(name(), number, name()) for number in range(60)] + [("a\n" * 900, 60, "plain")]
+    csv.writer(text, quoting=quoting).writerows([("item_name", "item_id", "last_name"), *rows])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert_rows(staged_records(parse(text.getvalue()), ORDERS), rows, "item_name", "item_id", "last_name")
+
+
+@pytest.mark.parametrize("nails", [1, 2])
+def test_a_quote_inside_an_unquoted_field_is_plain_text(parse, nails):
+    parsed = parse("item_name,item_id\n" + '5" nail,1\nbolt,2\n' * nails + '"two\nlines",3\n')
+    expected = [('5" nail', 1), ("bolt", 2)] * nails + [("two\nlines", 3)]
+    assert_rows(staged_records(parsed, ORDERS), expected, "item_name", "item_id")
+
+
+@pytest.mark.parametrize("text", ["", "\n", "item_id\r\n"])
+def test_a_file_without_records_gives_none(parse, text):
+    assert_rows(parse(text), [])
+
+
 def test_very_long_fields_and_files_are_read_whole(parse):
     long_name = 'say ""so"",\n' * 50_000
     parsed = parse(f'item_name,item_id\n"{long_name}",1\n' + "a,1\n" * 20_000)
