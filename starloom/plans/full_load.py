@@ -20,6 +20,7 @@ from starloom.schema import (
     D_ITEM,
     F_ACTIVITY,
     F_DAILY_SALES,
+    FACTS,
     FEEDS,
     FULL_EXTRACT,
     ORDERS,
@@ -77,8 +78,14 @@ def load_calendar_and_facts(mart: Draft, staged: StagedFeeds, matching: Matching
 
 
 def load_calendar(mart: Draft, staged: StagedFeeds, matching: Matching = Matching.EXACT) -> None:
-    """Replace `d_calendar`. Only exact matching gives undated rows a calendar row."""
+    """Replace `d_calendar`. Only exact matching gives undated rows a calendar row.
+
+    While the mart holds facts, their days must keep their keys; otherwise `IntegrityError` is raised.
+    """
+    earlier = mart.read(D_CALENDAR) if any(mart.labels(fact) for fact in FACTS) else None
     mart.replace(D_CALENDAR, calendar_of(staged, keep_undated=matching is Matching.EXACT))
+    if earlier is not None and not earlier.subtract(mart.read(D_CALENDAR)).isEmpty():
+        raise IntegrityError("the new calendar changes the keys of the stored facts; run a full load instead")
 
 
 def load_customers(mart: Draft, lines: DataFrame) -> None:

@@ -12,24 +12,31 @@ from starloom.operators.frames import having, union_all
 def conversion_rates(activity: DataFrame, lines: DataFrame, within_days: int = 3) -> DataFrame:
     """Per week and action: the visits, and those followed by a purchase that day or `within_days` after.
 
-    Each purchase day lists the days it converts, which turns the range join into an equi-join on
-    customer and day, with one row per key on the purchase side.
+    A customer's week is held as seven bits, one set for the visits and one for the days that a purchase
+    converts. That turns the range join into an equi-join with one row per key on the purchase side.
     """
-    visit = ("customer_id", "day", "action_id")
-    converting = (
+    week = ("customer_id", "week_start")
+    # `offset` is the purchase's day, counted from the Monday of a week that it reaches.
+    converted_days = f"shiftleft(2, least(offset, 6)) - shiftleft(1, greatest(offset - {within_days}, 0))"
+    purchases = (
         having(lines, "customer_id", "day")
         .where(is_purchase())
-        .selectExpr("customer_id", "day", f"explode(sequence(0, {within_days})) AS earlier")
-        .selectExpr("customer_id", "date_sub(day, earlier) AS day", "true AS converts")
-        .distinct()
+        .withColumn("offset", F.expr(f"explode(sequence(weekday(day), {within_days} + 6, 7))"))
+        .withColumn("week_start", F.date_sub("day", "offset"))
+        .groupBy(*week)
+        .agg(F.expr(f"bit_or({converted_days}) AS converted_days"))
     )
     return (
-        having(activity, *visit)
-        .select(*visit)
-        .distinct()
-        .join(converting, ["customer_id", "day"], "left")
-        .groupBy(week_start("day").alias("week_start"), "action_id")
-        .agg(F.count("*").alias("visits"), F.count("converts").alias("converted"))
+        having(activity, "customer_id", "day", "action_id")
+        .withColumn("week_start", week_start("day"))
+        .groupBy(*week, "action_id")
+        .agg(F.expr("bit_or(shiftleft(1, weekday(day))) AS visit_days"))
+        .join(purchases, list(week), "left")
+        .groupBy("week_start", "action_id")
+        .agg(
+            F.expr("sum(bit_count(visit_days)) AS visits"),
+            F.expr("sum(bit_count(visit_days & coalesce(converted_days, 0))) AS converted"),
+        )
         .withColumn("conversion_rate", F.expr("converted / visits"))
     )
 

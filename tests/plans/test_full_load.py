@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from starloom.errors import IntegrityError
-from starloom.plans.full_load import load_in_full
+from starloom.plans.full_load import load_calendar, load_in_full
 from starloom.plans.warehouse import Warehouse, check_calendar_keys
 from starloom.schema import D_CALENDAR, D_CUSTOMER, D_ITEM, F_ACTIVITY, F_DAILY_SALES, ZERO_QUANTITY_LINES
 from tests.support.rows import assert_rows, figure, frame, order, report, rows_of, visit
@@ -71,6 +71,11 @@ def test_broken_calendar_keys_are_not_published(spark, loaded, table, date_id, m
     check_calendar_keys(loaded.mart.snapshot())
 
 
+def test_the_calendar_cannot_be_renumbered_under_the_facts(spark, loaded):
+    with pytest.raises(IntegrityError, match="changes the keys"), loaded.mart.draft() as mart:
+        load_calendar(mart, report(spark, LINES))
+
+
 def test_sql_reads_the_tables_under_the_layers_names(spark, loaded):
     loaded.register_views()
     units = "SELECT item_name, sum(quantity) FROM star.f_daily_sales JOIN star.d_item USING (item_id) GROUP BY 1"

@@ -22,6 +22,12 @@ def test_a_purchase_converts_the_visits_of_its_day_and_the_three_before(spark):
     assert_rows(conversion_rates(activity, lines), [("2024-01-01", 1, 7, 4, 4 / 7)])
 
 
+def test_a_purchase_converts_visits_of_earlier_weeks(spark):
+    activity = staged(spark, ACTIVITY, [visit(f"2024-01-{day:02}") for day in range(1, 22)])
+    rates = conversion_rates(activity, staged(spark, ORDERS, [order("2024-01-16")]), within_days=10)
+    assert_rows(rates, [("2024-01-01", 2), ("2024-01-08", 7), ("2024-01-15", 2)], "week_start", "converted")
+
+
 def test_a_refund_matches_all_purchases_at_the_latest_earlier_time(spark):
     purchases = map(order, ["2024-01-01", "2024-01-03", "2024-01-03", "2024-01-09"])
     refunds = [order(time, status="refunded") for time in ("2023-12-31", "2024-01-05", None)]
