@@ -22,7 +22,6 @@ from starloom.schema import (
     F_DAILY_SALES,
     FACTS,
     FEEDS,
-    FULL_EXTRACT,
     ORDERS,
     ZERO_QUANTITY_LINES,
     Feed,
@@ -31,7 +30,6 @@ from starloom.session import run_together
 from starloom.sources.extracts import StagedFeeds
 from starloom.storage.layer import Draft
 from starloom.storage.scratch import materialize_all
-from starloom.storage.table import Table
 
 
 def load_in_full(
@@ -100,23 +98,18 @@ def load_items(mart: Draft, lines: DataFrame) -> None:
 
 def load_activity_fact(mart: Draft, activity: DataFrame) -> None:
     """Replace `f_activity`, keyed by the draft's calendar."""
-    _start_over(mart, F_ACTIVITY, activity_fact(activity, mart.read(D_CALENDAR)))
+    mart.replace(F_ACTIVITY, activity_fact(activity, mart.read(D_CALENDAR)))
 
 
 def load_sales_fact(mart: Draft, lines: DataFrame) -> None:
     """Replace `f_daily_sales`, keyed by the draft's calendar, and its list of zero-quantity lines."""
     run_together(
         mart.spark,
-        partial(_start_over, mart, F_DAILY_SALES, sales_fact(as_shipped(lines), mart.read(D_CALENDAR))),
-        partial(_start_over, mart, ZERO_QUANTITY_LINES, zero_quantity_lines(lines)),
+        partial(mart.replace, F_DAILY_SALES, sales_fact(as_shipped(lines), mart.read(D_CALENDAR))),
+        partial(mart.replace, ZERO_QUANTITY_LINES, zero_quantity_lines(lines)),
     )
 
 
-def _start_over(mart: Draft, table: Table, rows: DataFrame) -> None:
-    mart.truncate(table)
-    mart.replace_partitions(table, rows, [FULL_EXTRACT])
-
-
 def _reject_violations(lines: DataFrame) -> None:
     violations = list_violations(lines).where(f"rule != '{NULL_KEY}'")
     if found := sorted(violations.groupBy("rule", "column_name").count().collect()):

@@ -70,4 +70,6 @@ def _rewrite_fact(mart: Draft, fact: Table, change: _Change, keys: DataFrame) ->
     """Rewrite only the partitions that hold one of the keys."""
     affected = mart.read(fact).join(keys, "date_id", "left_semi").select(F.expr(fact.partitioning.label))
     if labels := [label for (label,) in affected.distinct().collect()]:
-        mart.replace_partitions(fact, change(mart.read(fact, labels), keys, "date_id"), labels)
+        changed = change(mart.read(fact, labels), keys, "date_id")
+        mart.drop_partitions(fact, labels)
+        mart.append(fact, changed)

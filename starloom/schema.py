@@ -129,6 +129,11 @@ D_CUSTOMER = Table(
 )
 D_ITEM = Table("d_item", {"item_id": "bigint", "item_name": "string"}, sort_by=("item_id",))
 
+# The full load's sales are stored in ranges of about a month, so that old days are read or retired on their own.
+_BY_RUN_OR_KEY_RANGE = Partitioning(
+    "extract", f"coalesce(cast(report_date AS string), concat_ws('-', '{FULL_EXTRACT}', string(date_id div 32)))"
+)
+
 # In both facts, report_date names the daily run that booked the row; it is null for the full load.
 F_ACTIVITY = Table(
     "f_activity",
@@ -148,7 +153,7 @@ F_DAILY_SALES = Table(
         "status": "string",
         "report_date": "date",
     },
-    BY_EXTRACT,
+    _BY_RUN_OR_KEY_RANGE,
     ("date_id",),
 )
 DIMENSIONS = (D_CALENDAR, D_CUSTOMER, D_ITEM)

@@ -1,6 +1,6 @@
 """Merges, cascades and compaction."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +47,15 @@ def test_cascades_change_the_calendar_and_both_facts_or_nothing(spark, warehouse
         assert_rows(warehouse.mart.read(fact), [(200,), (None,)], "date_id")
 
 
+def test_retiring_old_days_leaves_the_files_of_later_ones_alone(spark, warehouse):
+    load_in_full(warehouse, report(spark, [order(str(MONDAY - timedelta(days=age))) for age in range(100)]))
+    before = warehouse.mart.snapshot()
+    delete_days(warehouse, F.col("date_id") < 60)
+    after = warehouse.mart.snapshot()
+    assert_rows(after.read(F_DAILY_SALES), zip(range(60, 101)), "date_id")
+    assert_rows(after.written_since(before, F_DAILY_SALES), zip(range(60, 64)), "date_id")
+
+
 def test_loads_go_on_after_compaction_but_cannot_replace_a_compacted_extract(spark, warehouse):
     load = DailyLoad(warehouse, report(spark, LINES), Matching.MIDNIGHT)
     load.stage([MONDAY])
