@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.money import is_purchase
 from starloom.operators.frames import having, union_all
-from starloom.operators.joins import lookup
+from starloom.operators.joins import broadcast_if_small, lookup
 from starloom.operators.running_totals import running_totals
-from starloom.storage.scratch import materialize
+from starloom.storage.scratch import materialize, materialize_counted
 
 LIST_LENGTH = 10
 
@@ -42,7 +42,8 @@ class PurchaseHistory:
     def of(cls, lines: DataFrame) -> PurchaseHistory:
         """Summarize the lines that have a customer and an item."""
         bought = materialize(having(lines, *_PAIR).groupBy(*_PAIR).agg(F.count("*").alias("lines")))
-        items = materialize(_ranked(bought.groupBy("item_id").agg(F.count("*").alias("buyers")), "buyers"))
+        buyers = bought.groupBy("item_id").agg(F.count("*").alias("buyers"))
+        items = broadcast_if_small(*materialize_counted(_ranked(buyers, "buyers")))
         customer_count = bought.select("customer_id").distinct().count()
         liking = f"if(buyers < {COMMON_SHARE} * {customer_count}, lines, 0)"
         favourite = F.expr(f"max(struct({liking}, -rank, item_id)).item_id AS favourite")
@@ -97,7 +98,8 @@ class PurchaseHistory:
 
 
 def _needed_ranks(owners: DataFrame, length: int) -> DataFrame:
-    return owners.withColumn("rank", F.expr(f"explode(sequence(1L, owned + {length}))"))
+    # Spark takes exploded rows to be as few as before, and without the hint would broadcast them.
+    return owners.withColumn("rank", F.expr(f"explode(sequence(1L, owned + {length}))")).hint("merge")
 
 
 def _ranked(items: DataFrame, merit: str, *groups: str) -> DataFrame:

@@ -65,7 +65,7 @@ def _evidence(lines: DataFrame) -> DataFrame:
     )
     each_trait = daily.selectExpr(*_LINE, "day_number", "posexplode(traits) AS (place, trait)")
     return (
-        lookup(each_trait, similar, ["trait", "day_number"], "left")
+        lookup(each_trait, similar.hint("merge"), ["trait", "day_number"], "left")
         .withColumn("likeness", F.expr("if(trait IS NULL, NULL, place)"))
         .groupBy(*_LINE)
         .agg(*(F.expr(f"coalesce({formula}, 0) AS {name}") for name, formula in _FEATURES.items()))

@@ -78,8 +78,9 @@ def _tile_lists(members: DataFrame, basket: Sequence[str], blocks: int) -> DataF
     others = lists.selectExpr(*basket, "block AS other_block", "items AS other_items")
     return (
         tiles.withColumn("other_block", F.explode("partners"))
-        .join(lists, [*basket, "block"])
-        .join(others, [*basket, "other_block"])
+        # Every row has a match. Outer joins just keep Spark from broadcasting the exploded side.
+        .join(lists, [*basket, "block"], "left")
+        .join(others, [*basket, "other_block"], "left")
         .groupBy(*_TILE, "items", "other_items")
         .agg(F.count("*").alias("baskets"))
     )

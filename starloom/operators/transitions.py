@@ -65,7 +65,8 @@ def transition_graph(members: DataFrame, max_listed_links: int = MAX_LISTED_LINK
     targets = members.selectExpr("chain", "step AS next_step", "node AS target")
 
     leaving = lookup(sources, hops.where(is_small), ["chain", "step"])
-    listed = lookup(targets, leaving, ["chain", "next_step"]).where("source != target")
+    # Both sides have a row per member, however small their files look.
+    listed = lookup(targets.hint("merge"), leaving, ["chain", "next_step"]).where("source != target")
     links = listed.groupBy("source", "target").agg(F.count("*").alias("weight"))
     large = hops.where(f"NOT {is_small}").withColumn("hub", F.struct("chain", "step"))
     if not large.count():

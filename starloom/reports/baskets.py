@@ -19,7 +19,7 @@ def pair_rules(lines: DataFrame, min_baskets: int = 3) -> DataFrame:
     holding = members.groupBy("item").count()
     pairs = frequent_pairs(members, _BASKET, min_baskets)
     for side in ("a", "b"):
-        pairs = lookup(pairs, holding.toDF(f"item_{side}", f"holding_{side}"), [f"item_{side}"])
+        pairs = lookup(pairs, holding.toDF(f"item_{side}", f"holding_{side}"), [f"item_{side}"], "left")
     return pairs.selectExpr(
         "item_a",
         "item_b",

@@ -212,6 +212,11 @@ class Layer:
             draft.replace(table, rows)
         return draft.read(table)
 
+    def published(self, name: str) -> DataFrame:
+        """Scan a table known only by name, such as a stored model. Raises `KeyError` if there is none."""
+        snapshot = self.snapshot()
+        return snapshot.read(Table(name, snapshot.schemas[name]))
+
     def unused_folders(self) -> list[str]:
         """List the data folders that the latest version doesn't use, for a retention job to expire.
 

@@ -19,11 +19,6 @@ from tests.support.rows import assert_rows, rows_of
 from tests.support.sql import select
 
 
-def stored(warehouse, name):
-    mart = warehouse.mart.snapshot()
-    return next(mart.read(table) for table in mart.tables() if table.name == name)
-
-
 def test_five_segments_explain_most_of_the_spread(spark, sample, warehouse):
     segmented = queries.customer_segments(spark, sample, warehouse.path)
     rows = segmented.collect()
@@ -33,7 +28,7 @@ def test_five_segments_explain_most_of_the_spread(spark, sample, warehouse):
     within = sum(((points[labels == label] - points[labels == label].mean(axis=0)) ** 2).sum() for label in range(5))
     assert within <= 0.4 * (points**2).sum()
 
-    reloaded = Segmentation.from_rows(stored(warehouse, "m_customer_segments"))
+    reloaded = Segmentation.from_rows(warehouse.mart.published("m_customer_segments"))
     assert_rows(reloaded.assign(segmented.drop("segment")), rows_of(segmented))
 
 
@@ -58,7 +53,7 @@ def test_recommendations_are_new_items_and_hit_more_often_than_best_sellers(spar
             outcomes.append((bool(new & items), bool(new & set(unbought[:10]))))
     hit_rate, baseline_hit_rate = np.mean(outcomes, axis=0)
     assert hit_rate > baseline_hit_rate
-    reported = stored(warehouse, "q_recommendations").first()
+    reported = warehouse.mart.published("q_recommendations").first()
     assert tuple(reported) == pytest.approx((len(outcomes), hit_rate, baseline_hit_rate))
 
 
@@ -67,15 +62,17 @@ def test_repeat_purchases_are_ranked_well_and_their_rate_is_about_right(spark, s
     predicted, actual = np.mean(cases, axis=0)
     assert area_under_roc(cases) >= 0.75
     assert predicted == pytest.approx(actual, abs=0.15)
-    assert stored(warehouse, "q_repeat_purchase").first().auc == pytest.approx(area_under_roc(cases), abs=0.001)
-    assert LogisticModel.from_rows(stored(warehouse, "m_repeat_purchase")).weights
+    reported = warehouse.mart.published("q_repeat_purchase").first()
+    assert reported.auc == pytest.approx(area_under_roc(cases), abs=0.001)
+    assert LogisticModel.from_rows(warehouse.mart.published("m_repeat_purchase")).weights
 
 
 def test_refunds_are_told_from_sales(spark, sample, warehouse):
     rows = queries.missing_status_model(spark, sample, warehouse.path).collect()
     cases = [(row.refund_probability, row.status == "refunded") for row in rows if row.status is not None]
     assert area_under_roc(cases) >= 0.7
-    assert stored(warehouse, "q_refund_status").first().auc == pytest.approx(area_under_roc(cases), abs=0.001)
+    reported = warehouse.mart.published("q_refund_status").first()
+    assert reported.auc == pytest.approx(area_under_roc(cases), abs=0.001)
 
 
 def test_refunds_are_still_told_apart_when_many_values_are_missing(spark, sample):
@@ -98,4 +95,4 @@ def test_the_forecast_is_mostly_closer_than_the_recent_mean(spark, sample, wareh
     rows = queries.market_demand_forecast(spark, sample, warehouse.path).where("actual IS NOT NULL").collect()
     closer_share = np.mean([abs(row.forecast - row.actual) < abs(row.baseline - row.actual) for row in rows])
     assert closer_share >= 0.6
-    assert stored(warehouse, "q_market_forecast").first().closer_share == pytest.approx(closer_share)
+    assert warehouse.mart.published("q_market_forecast").first().closer_share == pytest.approx(closer_share)

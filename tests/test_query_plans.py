@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.catalog import QUERIES
 from starloom.marts.facts import activity_fact
+from starloom.models.recommendations import PurchaseHistory
 from starloom.schema import ACTIVITY, ORDERS
 from starloom.sources.extracts import Deliveries
 from tests.support.plans import planned
@@ -53,3 +54,8 @@ def test_facts_meet_the_calendar_only_after_aggregation(spark, small_sample):
 
 def test_best_sellers_are_cut_before_their_shuffle(spark, small_sample):
     assert re.search("WindowGroupLimit.*Partial", planned(QUERIES["top_items_by_city"](spark, small_sample), "simple"))
+
+
+def test_recommendation_candidates_are_never_broadcast(spark, small_sample):
+    history = PurchaseHistory.of(Deliveries(spark, small_sample).staged_full(ORDERS))
+    assert re.search("SortMergeJoin.*rank", planned(history.recommend(), "simple"))
