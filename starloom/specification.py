@@ -12,7 +12,10 @@ from importlib.resources import files
 
 def specification(query: Callable) -> str | None:
     """A self-contained statement for a query's entry point; None for estimates and learned results."""
-    source = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    source = files(package) / "sql" / f"{query.__name__}.sql"
     return with_shared_definitions(source.read_text(encoding="utf-8")) if source.is_file() else None
 
 

@@ -55,13 +55,6 @@ class Location:
         """Create the folder and its parents, if they are missing."""
         self._file_system.mkdirs(self._hadoop_path)
 
-    def make_temporary_folder(self, prefix: str) -> Location:
-        """Create a new, uniquely named subfolder that is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid4().hex}"
-        folder.make_folder()
-        folder._file_system.deleteOnExit(folder._hadoop_path)
-        return folder
-
     def rename(self, target: Location) -> None:
         """Give a file or folder its final name, which must not be taken."""
         if target.exists():
@@ -74,9 +67,23 @@ class Location:
         with closing(self._file_system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create_file(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: str | bytes) -> None:
         """Make a small file appear in this folder complete or not at all, without overwriting one."""
         unfinished = self / f"_unfinished-{uuid4().hex}"
         with closing(self._file_system.create(unfinished._hadoop_path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         unfinished.rename(self / name)
+
+
+class TemporaryFolder(Location):
+    """A new, uniquely named subfolder of `parent` that lasts until the application ends, at most."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid4().hex}")
+        self.make_folder()
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        """Remove the folder with everything in it."""
+        self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)

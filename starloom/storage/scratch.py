@@ -5,33 +5,45 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import ConfigurationError
 from starloom.session import is_single_process, run_together
-from starloom.storage.location import Location
+from starloom.storage.location import Location, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Key = TypeVar("Key")
 
+# The folder that `materialize` made for each scan it returned.
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """Create an empty shared folder that lasts as long as the application."""
-    return Location(spark, _shared_folder(spark)).make_temporary_folder("starloom").path
+    return _new_folder(spark).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, parquet_options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and return a scan of it.
 
     This cuts the lineage, lets several consumers share the work, and shows the optimizer the real
     size, so that it broadcasts the rows only when they are small.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = _new_folder(spark)
+    rows.write.mode("append").options(**(parquet_options or {})).parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _OWN_FOLDERS[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that `materialize` returned, once nothing will read them again."""
+    for table in tables:
+        _OWN_FOLDERS.pop(table).remove()
 
 
 def materialize_all(frames: Mapping[Key, DataFrame]) -> dict[Key, DataFrame]:
@@ -57,6 +69,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(Location(spark, _shared_folder(spark)), "starloom")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:

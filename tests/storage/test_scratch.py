@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 
 from starloom.errors import ConfigurationError
-from starloom.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from starloom.storage.location import Location
+from starloom.storage.scratch import CHECKPOINT_SETTING, discard, materialize, scratch_folder
 
 
 def test_materialized_rows_lie_in_the_shared_checkpoint_folder(spark):
@@ -13,6 +14,16 @@ def test_materialized_rows_lie_in_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)
 
 
+def test_only_materialized_tables_can_be_discarded(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "kept"))
+    foreign, own = spark.read.parquet(str(tmp_path / "kept")), materialize(spark.range(5))
+    discard(own)
+    with pytest.raises(KeyError):
+        discard(foreign)
+    assert not any(Location(spark, file).exists() for file in own.inputFiles())
+    assert foreign.count() == 5
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match=CHECKPOINT_SETTING):
