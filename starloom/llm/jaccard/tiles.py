@@ -1,0 +1,64 @@
+"""Jaccard distances inside one task, and the join of a tile: some owners and some visitors of one region."""
+
+import numpy as np
+import pyarrow as pa
+
+from starloom.llm.jaccard.shingles import Similarity
+from starloom.llm.support.arrays import bounds_of, from_binary, list_sums, ranges
+
+
+class Sets:
+    """Shingle sets, arranged for comparing one of them with many."""
+
+    def __init__(self, column: pa.Array | pa.ChunkedArray):
+        shingles, bounds = from_binary(column, np.uint64)
+        self.sizes = np.diff(bounds)
+        numbers = pa.array(shingles).dictionary_encode().indices.to_numpy()
+        holders = np.bincount(numbers)
+        # A shingle that only one set has is in no intersection.
+        shared = np.flatnonzero(holders[numbers] > 1)
+        self._numbers, self._bounds = numbers[shared], np.searchsorted(shared, bounds)
+        self._lengths = np.diff(self._bounds)
+        self._marks = np.zeros(len(holders), bool)
+
+    def compare(self, one: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sizes of the intersection and the union of set `one` with each of the `others`."""
+        own, lengths = self._numbers[self._bounds[one] : self._bounds[one + 1]], self._lengths[others]
+        self._marks[own] = True
+        intersection = list_sums(self._marks[self._numbers[ranges(self._bounds[others], lengths)]], bounds_of(lengths))
+        self._marks[own] = False
+        intersection[others == one] = self.sizes[one]
+        return intersection, self.sizes[one] + self.sizes[others] - intersection
+
+
+def join_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Links `a`, `b` that connect every owner with every visitor it links to: a forest rather than all pairs.
+
+    The first member that is still unreached is the pivot. Each member that the search reaches from there is
+    compared with the unreached ones that, by the triangle inequality over the pivot, can be within its radius.
+    """
+    tile = tile.sort_by("doc_id")
+    sets, doc_ids = Sets(tile["shingles"]), tile["doc_id"].to_numpy()
+    is_owner, is_visitor = tile["is_owner"].to_numpy(), tile["is_visitor"].to_numpy()
+    reached_from, to_pivot = np.arange(len(tile)), np.zeros(len(tile))
+    unreached = np.argsort(~is_owner, kind="stable")
+
+    while len(unreached) > 1 and is_owner[unreached[0]]:
+        pivot, unreached = unreached[0], unreached[1:]
+        intersection, union = sets.compare(pivot, unreached)
+        to_pivot[unreached] = 1 - intersection / union
+        linked = similarity.links(intersection, union)
+        reached_from[unreached[linked]] = pivot
+        frontier, unreached = list(unreached[linked]), unreached[~linked]
+        while frontier and len(unreached):
+            member = frontier.pop()
+            pairs_up = is_owner[member] & is_visitor[unreached] | is_visitor[member] & is_owner[unreached]
+            window = np.flatnonzero(pairs_up & (np.abs(to_pivot[unreached] - to_pivot[member]) <= similarity.radius))
+            if len(window):
+                found = window[similarity.links(*sets.compare(member, unreached[window]))]
+                reached_from[unreached[found]] = member
+                frontier.extend(unreached[found])
+                unreached = np.delete(unreached, found)
+
+    reached = np.flatnonzero(reached_from != np.arange(len(tile)))
+    return pa.table({"a": doc_ids[reached], "b": doc_ids[reached_from[reached]]})
