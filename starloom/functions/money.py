@@ -11,13 +11,12 @@ AMOUNT = "decimal(14,2)"
 TOTAL = "decimal(38,2)"
 
 # The columns that `unit_price_sums` gives.
-UNIT_PRICE_SUMS = {"priced_lines": "bigint", "price_cents": "bigint", "price_fractions": "double"}
+UNIT_PRICE_SUMS = {"priced_lines": "bigint", "price_cents": "bigint", "price_half_cents": "decimal(38,27)"}
 
 _CENTS = "bigint(payment_amount * 100)"
 
-# Half a cent, with a margin for the error of recurring fractions such as 1/3 + 2/3. The margin is smaller than
-# the closest that a line's price can come to half a cent without reaching it.
-_HALF = "0.5000000001D"
+# The most by which rounding to 27 decimals can move a sum of recurring fractions, such as 1/3 + 2/3, per line.
+_ERROR_PER_LINE = "1e-26D"
 
 
 def is_refund() -> Column:
@@ -43,22 +42,27 @@ def has_zero_divisor() -> Column:
 def unit_price_sums() -> list[Column]:
     """Aggregates over order lines from which `mean_price` follows; they can be summed again.
 
-    Each unit price is split into whole cents and a fraction of a cent. That keeps even the largest amounts
-    exact, at half the cost of decimal division. A line with a zero quantity has no unit price.
+    Each unit price is split into whole cents and a rest in half cents, so the slow decimal division is needed
+    only where there is a rest. A line with a zero quantity has no unit price.
     """
     units = "nullif(quantity, 0)"
     return [
         F.expr("count_if(quantity != 0 AND payment_amount IS NOT NULL) AS priced_lines"),
         F.expr(f"sum({_CENTS} div {units}) AS price_cents"),
-        F.expr(f"sum({_CENTS} % {units} / {units}) AS price_fractions"),
+        F.expr(f"sum(cast(nullif({_CENTS} % {units}, 0) * 2 AS decimal(26,16)) / {units}) AS price_half_cents"),
     ]
 
 
 def mean_price() -> Column:
-    """The unweighted mean unit price from `unit_price_sums`, in cents with halves going away from zero."""
-    lines = "nullif(priced_lines, 0)"
-    whole, rest = f"price_cents div {lines}", f"(price_cents % {lines} + price_fractions) / {lines}"
-    return from_cents(f"{whole} + if({whole} + {rest} < 0, ceil({rest} - {_HALF}), floor({rest} + {_HALF}))")
+    """The unweighted mean unit price from `unit_price_sums`, in cents with halves going away from zero.
+
+    The rounding depends only on how many whole half cents the prices add up to, so the rest is integer arithmetic.
+    """
+    nearest = "round(price_half_cents)"
+    half_cents = f"(2 * price_cents + coalesce(bigint({nearest}), 0))"
+    is_short = f"(double({nearest} - price_half_cents) * sign({half_cents}) > priced_lines * {_ERROR_PER_LINE})"
+    rounded = f"(abs({half_cents}) - if({is_short}, 1, 0) + priced_lines) div nullif(2 * priced_lines, 0)"
+    return from_cents(f"if({half_cents} < 0, -1, 1) * ({rounded})")
 
 
 def unit_price_cents() -> Column:

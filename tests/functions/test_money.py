@@ -32,6 +32,10 @@ def test_halves_go_away_from_zero_even_when_made_of_recurring_fractions(spark):
         ([("-0.01", 3), ("-0.02", 3)], "-0.01"),
         ([("10737418.23", 2**31 - 1)], "0.00"),
         ([("999999999999.99", 2)], "500000000000.00"),
+        ([("999.99", 100_000), ("0.01", 100_001)], "0.00"),
+        ([("-21474836.45", 2**31 - 2), ("-0.01", 2**31 - 1)], "0.00"),
+        ([("21474836.46", 2**31 - 1), ("0.01", 2**31 - 2)], "0.01"),
+        ([("0.02", 3)] * 3000 + [("0.00", 1)] * 1000, "0.01"),
     ]
     assert_rows(mean_prices(spark, [group for group, _ in cases]), enumerate(price for _, price in cases))
 
