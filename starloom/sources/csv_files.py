@@ -63,10 +63,13 @@ def parse_files(files: DataFrame, feed: Feed) -> DataFrame:
 
 
 def parse_large_file(spark: SparkSession, path: str, feed: Feed, report_date: date | None = None) -> DataFrame:
-    """Parse the one file of an extract. Its records are not numbered."""
-    header, records = read_records(spark, path)
-    origin = {"file_path": F.lit(path), "report_date": F.lit(report_date).cast("date"), "record_number": F.lit(None)}
-    return _typed_records(records.withColumns(origin | _layout(F.lit(header).cast("array<string>"), feed)), feed)
+    """Parse the one file of an extract. Each line of a record that is too long to put together is a bad record."""
+    records = read_records(spark, path)
+    (header,) = records.where("record_number = 0").select(header_in("record")).first() or ([],)
+    origin = {"file_path": F.lit(path), "report_date": F.lit(report_date).cast("date")}
+    layout = _layout(F.lit(header).cast("array<string>"), feed)
+    layout["width"] = F.when(F.col("is_fragment"), -1).otherwise(layout["width"])
+    return _typed_records(records.where("record_number > 0").withColumns(origin | layout), feed)
 
 
 def bad_records(parsed: DataFrame) -> DataFrame:

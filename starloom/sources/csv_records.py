@@ -2,25 +2,33 @@
 
 Spark's CSV reader doesn't fit the extracts in two ways: it applies the first file's header to all files, and
 once fields may hold line breaks, it reads a whole file in one task.
+
+A quote opens a field only as its first character, and only if it is closed again; any other is plain text. A line
+that is empty or holds only spaces and tabs is no record.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.session import derived_session
-from starloom.storage.scratch import materialize_counted
+from starloom.operators.frames import union_all
+from starloom.operators.joins import lookup
+from starloom.storage.scratch import discard, materialize
+
+# A stray quote at the start of a field can swallow much of a file. Longer records are not put together.
+MAX_RECORD_BYTES = 16 << 20
 
 _BYTE_ORDER_MARK = "\ufeff"
 
 # All repeats are possessive, so matching takes linear time and no stack, whatever the text.
-_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPEN_QUOTE}")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPEN_QUOTE}"|[^",]*+),)*+{_OPEN_QUOTE}\z'
+_QUOTED = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED}")?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
+_BLANK = r"[ \t]*+\r?+(?:\n|\z)"
+_RECORD = rf"(?<![^\n])(?!{_BLANK}){_FIELD}(?:,{_FIELD})*+"
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{_QUOTED}"|(?!"))[^,]*+,)*+"{_QUOTED}\z'
 
 
 def records_in(text: str) -> Column:
-    """The array of records in a column that holds a whole file, header first. Blank lines are no records."""
+    """The array of records in a column that holds a whole file, header first."""
     return F.regexp_extract_all(_without_mark(text), F.lit(_RECORD), 0)
 
 
@@ -35,64 +43,111 @@ def fields_in(record: Column) -> Column:
 
     def unquoted(field: Column) -> Column:
         inner = F.regexp_replace(field, r'\A"|"\z', "")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        return F.when(field.rlike(rf'\A"{_QUOTED}"\z'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
     as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(record.contains('"'), F.transform(as_written, unquoted)).otherwise(F.split(record, ","))
 
 
-def read_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
-    """The header of a file of any size, and its other records in the column `record`, read in parallel.
+def read_records(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+    """The records that `records_in` finds, for a file of any size: `record_number`, from 0, and `record`.
 
-    A line with an odd number of quotes either begins or ends a record of several lines, and the two
-    alternate. If they don't, the quoting is irregular, and the file has to be read from its start as one text.
+    Spark's text reader spreads the lines over tasks, and running totals tell which record each belongs to. A
+    record of several lines and more than `max_record_bytes` is given line by line, marked as `is_fragment`.
     """
-    lines = _read_lines(spark, path)
-    begins_record = F.col("line").rlike(_ENDS_INSIDE_QUOTES).alias("begins_record")
-    odd_lines, odd_count = materialize_counted(lines.where("is_odd").select("part", "place", "is_odd", begins_record))
-    if not odd_count:
-        texts = lines.select("line")
-    elif odd_count % 2 or _count_odd_lines(odd_lines).where("odd % 2 = 1 AND NOT begins_record").count():
-        whole_file = spark.read.text(path, wholetext=True)
-        texts = whole_file.select(F.explode(records_in("value")).alias("line")).hint("rebalance")
-    else:
-        texts = _join_lines(_count_odd_lines(lines))
-
+    lines = _numbered_lines(spark, path)
+    spread = lines.where("is_continued OR continues")
+    is_fragment = (F.sum(F.octet_length("line") + 1) > max_record_bytes).alias("is_fragment")
+    spread = lookup(spread, spread.groupBy("record_number").agg(is_fragment), ["record_number"])
+    in_order = F.sort_array(F.collect_list(F.struct("part", "place", "line")))["line"]
+    joined = spread.where("NOT is_fragment").groupBy("record_number").agg(F.array_join(in_order, "\n").alias("line"))
+    single = lines.where("is_filled AND NOT (is_continued OR continues)")
+    records = union_all([single, joined, spread.where("is_fragment")])
     record = F.regexp_replace("line", r"\r\z", "").alias("record")
-    top = spark.read.text(path).where("value != ''").select("value", header_in("value")).first()
-    header_line, header = top or ("", [])
-    return header, texts.where(~F.col("line").isin("", "\r", header_line, header_line + "\r")).select(record)
+    return records.select("record_number", record, F.expr("is_fragment <=> true AS is_fragment"))
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` with its `record_number`, and whether it `continues` a record or `is_continued` by the next line.
+
+    Each part of the file is worked out as if it began outside quotes, and as if it began inside. A window over
+    one row per part then tells which is true.
+    """
+    raw = materialize(_read_lines(spark, path))
+    # No quote is closed after the last line with an unpaired one, so that line cannot open one.
+    last_unpaired = raw.where("has_unpaired_quote").agg(F.max(F.struct("part", "place"))).scalar()
+    is_last = F.struct("part", "place") == last_unpaired
+    lines = raw.withColumn("forces", F.when(is_last, False).otherwise(F.col("forces")))
+
+    in_part = Window.partitionBy("part").orderBy("place")
+    lines = _with_quote_state(lines, in_part)
+    began_inside, was_forced = (F.lag(name, default=False).over(in_part) for name in ("is_inside", "is_forced"))
+    starts = {"if_outside": ~began_inside, "if_inside": began_inside != was_forced}
+    lines = lines.withColumns({name: F.col("is_filled") & is_start for name, is_start in starts.items()})
+    lines = lines.withColumns({"began_inside": began_inside, "was_forced": was_forced})
+    lines = materialize(lines.withColumns({name: F.count_if(name).over(_so_far(in_part)) for name in starts}))
+    discard(raw)
+
+    numbered = lines.join(_part_openings(lines), "part")
+    return numbered.selectExpr(
+        "part",
+        "place",
+        "line",
+        "is_filled",
+        "began_inside != (opens_inside AND NOT was_forced) AS continues",
+        "is_inside != (opens_inside AND NOT is_forced) AS is_continued",
+        "earlier_records + if(opens_inside, if_inside, if_outside) - 1 AS record_number",
+    )
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each `line` of a file, with the offset of its `part` and its `place` there."""
-    # By default the parts depend on the number of executors, which may change between two scans.
-    fixed_parts = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
-    lines = derived_session(spark, fixed_parts).read.text(path, lineSep="\n")
-    return lines.selectExpr(
-        "value AS line",
-        "_metadata.file_block_start AS part",
-        "monotonically_increasing_id() AS place",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS is_odd""",
+    """Each `line` of a file, with the offset of its `part`, its `place` there, and what it does to an open quote.
+
+    A line `forces` its end to be inside or outside quotes however it began, or else it `flips` that state or not.
+    """
+    line = F.col("value")
+    has_unpaired_quote = line.contains('"') & ~line.rlike(rf"\A{_QUOTED}\z")
+    lines = spark.read.text(path, lineSep="\n").select(
+        line.alias("line"),
+        F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("place"),
+        (~line.rlike(rf"\A{_BLANK}")).alias("is_filled"),
+        has_unpaired_quote.alias("has_unpaired_quote"),
+        (has_unpaired_quote & line.rlike(_ENDS_INSIDE_QUOTES)).alias("flips"),
+        (~has_unpaired_quote | F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES)).alias("stays_inside"),
     )
+    return lines.withColumn("forces", F.expr("if(flips = stays_inside, flips, NULL)")).drop("stays_inside")
 
 
-def _count_odd_lines(lines: DataFrame) -> DataFrame:
-    """Add `odd`, the number of odd lines in the file up to and including each line."""
-    # The unpartitioned window sees one row per part of the file.
-    earlier_parts = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = lines.groupBy("part").agg(F.count_if("is_odd").alias("odd"))
-    before = parts.withColumn("odd", F.coalesce(F.sum("odd").over(earlier_parts), F.lit(0)))
-    in_part = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    return lines.join(before, "part").withColumn("odd", F.col("odd") + F.count_if("is_odd").over(in_part))
+def _with_quote_state(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add `is_inside` quotes after each step, starting outside, and whether a step so far `is_forced`."""
+    steps = steps.withColumn("is_odd", F.count_if("flips").over(_so_far(order)) % 2 == 1)
+    correction = F.last(F.col("forces") != F.col("is_odd"), ignorenulls=True).over(_so_far(order))
+    return steps.withColumn("correction", correction).selectExpr(
+        *(name for name in steps.columns if name not in ("is_odd", "flips", "forces")),
+        "is_odd != coalesce(correction, false) AS is_inside",
+        "correction IS NOT NULL AS is_forced",
+    )
 
 
-def _join_lines(counted: DataFrame) -> DataFrame:
-    """Put the lines from each odd-numbered odd line to the next odd line together again."""
-    is_whole = F.expr("odd % 2 = 0 AND NOT is_odd")
-    in_order = F.sort_array(F.collect_list(F.struct("part", "place", "line")))["line"]
-    joined = counted.where(~is_whole).groupBy(F.expr("(odd + 1) div 2")).agg(F.array_join(in_order, "\n").alias("line"))
-    return counted.where(is_whole).select("line").union(joined.select("line"))
+def _part_openings(lines: DataFrame) -> DataFrame:
+    """For each part: whether it `opens_inside` quotes, and the number of `earlier_records`."""
+    ends = lines.groupBy("part").agg(
+        *(F.max_by(name, "place").alias(name) for name in ("is_inside", "is_forced", "if_outside", "if_inside"))
+    )
+    steps = ends.selectExpr(
+        "part", "if_outside", "if_inside", "is_inside AS flips", "if(is_forced, is_inside, NULL) AS forces"
+    )
+    in_file = Window.orderBy("part")
+    parts = _with_quote_state(steps, in_file).withColumn("opens_inside", F.lag("is_inside", 1, False).over(in_file))
+    records = F.expr("if(opens_inside, if_inside, if_outside)")
+    return materialize(
+        parts.select("part", "opens_inside", (F.sum(records).over(_so_far(in_file)) - records).alias("earlier_records"))
+    )
+
+
+def _so_far(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, 0)
 
 
 def _without_mark(text: str) -> Column:

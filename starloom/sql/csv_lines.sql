@@ -1,6 +1,8 @@
 -- The non-blank records of every file as lists of unquoted fields; record 0 is the header.
 WITH split AS (
-    SELECT file_path, regexp_extract_all(ltrim(file_text, chr(65279)), '("[^"]*"|[^"\r\n])+') AS records
+    SELECT file_path,
+           [line FOR line IN regexp_extract_all(ltrim(file_text, chr(65279)), '("[^"]*"|[^"\r\n])+')
+            IF regexp_matches(line, '[^ \t]')] AS records
     FROM extract_files
 )
 SELECT file_path,

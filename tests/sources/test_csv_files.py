@@ -5,6 +5,7 @@ import io
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.schema import ACTIVITY, ORDERS
 from starloom.session import session_settings
@@ -16,7 +17,8 @@ from starloom.sources.csv_files import (
     staged_records,
     whole_files,
 )
-from tests.support.rows import assert_rows, frame
+from starloom.sources.csv_records import read_records, records_in
+from tests.support.rows import assert_rows, frame, rows_of
 
 
 @pytest.fixture(params=["among_many_files", "as_one_large_file"])
@@ -87,6 +89,36 @@ def test_a_quote_inside_an_unquoted_field_is_plain_text(parse, nails):
     assert_rows(staged_records(parsed, ORDERS), expected, "item_name", "item_id")
 
 
+def test_a_repeated_header_is_a_bad_record_with_its_number(parse):
+    parsed = parse(' \t\n\nitem_id,item_name\n1,"a\n\nb"\n\nitem_id,item_name\n"2,never closed\n3,c')
+    assert_rows(bad_records(parsed), [(2, "item_id"), (3, '"2')], "record_number", "value")
+    assert_rows(staged_records(parsed, ORDERS), [(1,), (3,)], "item_id")
+
+
+@pytest.mark.parametrize("quote_weight", [1, 8])
+def test_many_tasks_find_the_records_of_one_scan_however_quotes_stray(spark, tmp_path, quote_weight):
+    pieces, path = ['"', '""', ",", "a", " ", "\n", "\r\n", "\r"], tmp_path / "stray.csv"
+    weights = [quote_weight, 3, 20, 20, 3, 20, 3, 1]
+    path.write_bytes("".join(Random(quote_weight).choices(pieces, weights, k=9000)).encode())
+    expected = whole_files(spark.read, str(tmp_path)).select(F.posexplode(records_in("file_text")))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        records = read_records(spark, str(path))
+    assert_rows(records, rows_of(expected), "record_number", "record")
+
+
+def test_a_record_too_long_to_put_together_is_kept_line_by_line(spark, tmp_path):
+    (tmp_path / "long.csv").write_text('"short\none"\n"stray\nsound line\nstray"\nlast')
+    fragments = [(1, line, True) for line in ('"stray', "sound line", 'stray"')]
+    records = read_records(spark, str(tmp_path / "long.csv"), max_record_bytes=15)
+    assert_rows(records, [(0, '"short\none"', False), *fragments, (2, "last", False)])
+
+
+def test_the_header_is_the_first_line_that_is_not_blank(spark):
+    texts = {"a/customer_research.csv": "\ufeff \t\r\n\nuniq_id,z\n", "b/customer_research.csv": " \n\t"}
+    drift = header_drift(frame(spark, "file_path string, file_text string", texts.items()))
+    assert_rows(drift, [("z", True), ("", False)], "unknown_columns", "has_uniq_id")
+
+
 @pytest.mark.parametrize("text", ["", "\n", "item_id\r\n"])
 def test_a_file_without_records_gives_none(parse, text):
     assert_rows(parse(text), [])
