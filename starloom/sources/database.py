@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from uuid import uuid4
 
@@ -15,6 +16,9 @@ from starloom.session import is_single_process
 
 URL_SETTING = "spark.starloom.database.url"
 
+_SIDE_SUFFIX = "_incoming"
+_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -48,17 +52,48 @@ class Database:
         """Scan a table or a parenthesised query."""
         return self.spark.read.jdbc(self.url, table, properties=dict(self.properties))
 
-    def replace(self, table: str, rows: DataFrame, attempts: int = 3) -> None:
-        """Recreate a table with `rows`.
+    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+        """Recreate tables with new rows, all or none: side tables are filled first, and renamed in one transaction."""
+        for name, rows in tables.items():
+            self._fill(name + _SIDE_SUFFIX, rows)
+        rename = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
+        drops = [f"DROP TABLE {name}" for name in reversed(tables) if self._answers(name)]
+        self._execute([*drops, *(rename.format(name + _SIDE_SUFFIX, name) for name in tables)])
+
+    def _answers(self, table: str) -> bool:
+        try:
+            self.read(table)
+        except (Py4JJavaError, PySparkException):
+            return False
+        return True
+
+    def _fill(self, table: str, rows: DataFrame) -> None:
+        """Each task commits for itself, so one that is retried after its commit inserts its rows twice.
 
-        Each task commits for itself, so one that is retried after its commit inserts its rows twice.
         The rows are therefore counted in the database, and written again if the count is off.
         """
         expected = rows.count()
         options = {**self.properties, "numPartitions": str(self.max_connections), "batchsize": "10000"}
-        for _ in range(attempts):
+        for _ in range(_ATTEMPTS):
             rows.write.jdbc(self.url, table, mode="overwrite", properties=options)
             (stored,) = self.read(f"(SELECT count(*) AS row_count FROM {table}) AS counted").first()
             if stored == expected:
                 return
         raise IntegrityError(f"{table} holds {stored} rows instead of {expected}")
+
+    def _execute(self, statements: Sequence[str]) -> None:
+        """Run statements in one transaction, which Spark's data source cannot do."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                with closing(connection.createStatement()) as runner:
+                    for statement in statements:
+                        runner.execute(statement)
+                connection.commit()
+            except Exception:
+                connection.rollback()
+                raise

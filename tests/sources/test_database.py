@@ -1,6 +1,7 @@
 """Exports over JDBC, to an embedded database inside the test's own process."""
 
 import pytest
+from pyspark.errors import PySparkException
 
 from starloom.errors import ConfigurationError
 from starloom.plans.export import export_tables, read_exported
@@ -21,6 +22,15 @@ def test_a_second_export_leaves_exactly_the_marts_rows(spark, warehouse):
         assert_rows(read_exported(database, table), rows_of(mart.read(table)))
 
 
+def test_a_failed_export_leaves_all_the_old_tables(spark):
+    database, numbers = Database.from_settings(spark), spark.range(4)
+    database.replace({"one": numbers, "other": numbers})
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        database.replace({"one": spark.range(1), "other": numbers.selectExpr("6 DIV (id - 3) AS id")})
+    for table in ("one", "other"):
+        assert_rows(database.read(table), zip(range(4)))
+
+
 def test_an_unreachable_database_is_reported_before_any_write(spark, warehouse):
     with pytest.raises(ConfigurationError, match="cannot be reached"):
         export_tables(warehouse.mart.snapshot(), STAR_TABLES, Database(spark, "jdbc:derby:memory:absent"))
