@@ -1,21 +1,24 @@
 """PageRank by power iteration, with a proven bound on every node's relative error."""
 
 import math
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import union_all
-from starloom.operators.joins import broadcast_if_small, lookup
+from starloom.operators.joins import BROADCAST_ROWS, lookup
 from starloom.operators.transitions import Graph, Hubs
-from starloom.storage.scratch import materialize, materialize_counted
+from starloom.storage.scratch import cached, discard, materialize, materialize_counted
 
 # Steps between two writes of the scores. A step through hubs reads the scores twice, which doubles the plan.
 _STEPS_PER_PASS = 3
 _STEPS_PER_PASS_WITH_HUBS = 2
 
 
-def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def page_rank(
+    graph: Graph, damping: float = 0.85, tolerance: float = 1e-3, broadcast_nodes: int = BROADCAST_ROWS
+) -> DataFrame:
     """Give each `node` its `score`, within `tolerance` relative to the exact one, and its `in_weight`.
 
     Besides its inflow, every node gets the same base score, which includes its part of what the nodes
@@ -33,23 +36,33 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> D
     horizon = math.log((1 - damping) ** 2 / node_count, damping) + 2
     settled = tolerance / (horizon + 1 / (1 - damping))
 
-    scores = nodes.withColumn("score", F.lit(1 / (1 - damping)))
-    while True:
-        for _ in range(_STEPS_PER_PASS_WITH_HUBS if graph.hubs else _STEPS_PER_PASS):
-            scores = _step(broadcast_if_small(scores, node_count), links, graph.hubs, damping)
-        scores = materialize(scores)
-        total, mean_loss, change = scores.selectExpr(
-            "sum(score)", "avg(previous - score)", "max(abs(score - previous) / score)"
-        ).first()
-        if change <= settled:
-            return scores.select("node", (F.col("score") / total).alias("score"), "in_weight")
-        # Raising the base by what a step lost saves the many steps that the total would need to settle.
-        scores = scores.withColumn("score", F.col("score") / (1 + mean_loss))
+    scores, earlier = nodes.withColumn("score", F.lit(1 / (1 - damping))), []
+    is_small = node_count <= broadcast_nodes
+    with nullcontext(links) if is_small else _staying_in_place(links) as links:
+        while True:
+            for _ in range(_STEPS_PER_PASS_WITH_HUBS if graph.hubs else _STEPS_PER_PASS):
+                scores = _step(F.broadcast(scores) if is_small else scores, links, graph.hubs, damping)
+            scores = materialize(scores)
+            discard(*earlier)
+            earlier = [scores]
+            total, mean_loss, change = scores.selectExpr(
+                "sum(score)", "avg(previous - score)", "max(abs(score - previous) / score)"
+            ).first()
+            if change <= settled:
+                return scores.select("node", (F.col("score") / total).alias("score"), "in_weight")
+            # Raising the base by what a step lost saves the many steps that the total would need to settle.
+            scores = scores.withColumn("score", F.col("score") / (1 + mean_loss))
+
+
+def _staying_in_place(links: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The links, cached by source, so that each step shuffles only the scores."""
+    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cached(links.repartition(tasks, "source").sortWithinPartitions("source"))
 
 
 def _step(scores: DataFrame, links: DataFrame, hubs: Hubs | None, damping: float) -> DataFrame:
     shares = scores.selectExpr("node AS source", "score", "if(out_weight > 0, score / out_weight, 0) AS share")
-    flows = lookup(links, shares, ["source"])
+    flows = links.join(shares, "source")
     if hubs:
         gathered = lookup(hubs.inlets, shares, ["source"]).groupBy("hub").agg(F.sum("share").alias("share"))
         handed_out = lookup(hubs.outlets, gathered, ["hub"]).selectExpr("target", "1L AS weight", "share")

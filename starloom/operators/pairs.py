@@ -1,16 +1,16 @@
 """Exact counts of the item pairs that share at least a given number of baskets.
 
-Small baskets have few pairs, which an aggregate counts. The pairs of a large basket never become rows.
-Instead, items are hashed into blocks, and each *tile*, a pair of blocks, receives its two short item lists
-from every large basket. A tile has all there is to know about its pairs, so it emits only the frequent ones.
-No item can overload a tile, since it is one of many in every large basket.
+Small baskets have few pairs, which an aggregate counts. The pairs of a large basket are never shuffled. Instead,
+items are hashed into blocks, and each *tile*, a pair of blocks, receives its two short item lists from every large
+basket. A tile has all there is to know about its pairs, so it emits only the frequent ones.
+
+A frequent pair is also in a basket other than the `min_baskets - 1` largest. So those are not paired up at all:
+each item carries a bit for each of them that holds it, and a pair found elsewhere adds the bits that both have.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ from starloom.storage.scratch import materialize
 SMALL_BASKET = 128
 TILE_PAIRS = 500_000
 
+_BITS = 63
 _TILE = ("block", "other_block")
 
 
@@ -35,49 +36,64 @@ def frequent_pairs(
 
     `members` has distinct rows of the `basket` columns and `item`. It is read several times, so store it first.
     """
-    all_baskets, largest = _sizes(members, basket).selectExpr("count(*)", "coalesce(max(size), 0)").first()
-    if largest <= small_basket:
-        counts = _count_small_baskets(members, basket).where(F.col("baskets") >= min_baskets)
+    sizes = members.groupBy(*basket).agg(F.count("*").alias("size"))
+    all_baskets, large_baskets = sizes.agg(F.count("*"), F.count_if(F.col("size") > small_basket)).first()
+    if large_baskets:
+        large = _with_bits(sizes.where(F.col("size") > small_basket), basket, min(min_baskets - 1, _BITS))
+        counts = _count_with_large_baskets(members, large, basket, min_baskets, tile_pairs)
     else:
-        common_items = members.groupBy("item").count().where(F.col("count") >= min_baskets)
-        candidates = materialize(lookup(members, common_items, ["item"], "left_semi"))
-        counts = _count_tiles(_tiles(candidates, basket, small_basket, tile_pairs), min_baskets)
-    return counts.withColumn("all_baskets", F.lit(all_baskets))
-
+        counts = _count_by_join(members, basket).withColumnsRenamed({"a": "item_a", "b": "item_b"})
+    return counts.where(F.col("baskets") >= min_baskets).withColumn("all_baskets", F.lit(all_baskets))
 
-def _sizes(members: DataFrame, basket: Sequence[str]) -> DataFrame:
-    return members.groupBy(*basket).agg(F.count("*").alias("size"))
 
-
-def _count_small_baskets(members: DataFrame, basket: Sequence[str]) -> DataFrame:
-    first, second = (members.withColumnRenamed("item", name) for name in ("item_a", "item_b"))
+def _count_by_join(members: DataFrame, basket: Sequence[str]) -> DataFrame:
+    first, second = (members.select(*basket, F.col("item").alias(name)) for name in "ab")
     # In a merge join, both sides share one shuffle.
-    pairs = first.hint("merge").join(second, list(basket)).where("item_a < item_b")
-    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
+    pairs = first.hint("merge").join(second, list(basket)).where("a < b")
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("baskets"))
 
 
-def _tiles(members: DataFrame, basket: Sequence[str], small_basket: int, tile_pairs: int) -> DataFrame:
-    """The input of all tiles: the large baskets' item lists, and the pairs counted in the small ones."""
-    sizes = materialize(_sizes(members, basket).where("size > 1"))
-    (all_pairs,) = sizes.selectExpr("coalesce(sum(double(size) * size / 2), 1)").first()
-    blocks = math.ceil(math.sqrt(2 * all_pairs / tile_pairs))
-    large = sizes.where(F.col("size") > small_basket)
-    counted = _as_lists(_count_small_baskets(lookup(members, large, basket, "left_anti"), basket), blocks)
-    return _tile_lists(lookup(members, large, basket, "left_semi"), basket, blocks).unionByName(counted)
+def _with_bits(large: DataFrame, basket: Sequence[str], count: int) -> DataFrame:
+    """Give each of the `count` largest baskets a `bit` of its own, and the others, which go to the tiles, 0."""
+    order = [F.desc("size"), *basket]
+    place = F.row_number().over(Window.orderBy(*order)).alias("place")
+    placed = large.join(large.orderBy(*order).limit(max(count, 0)).select(*basket, place), list(basket), "left")
+    return materialize(placed.selectExpr(*basket, "size", "coalesce(shiftleft(1L, place - 1), 0) AS bit"))
 
 
-def _tile_lists(members: DataFrame, basket: Sequence[str], blocks: int) -> DataFrame:
+def _count_with_large_baskets(
+    members: DataFrame, large: DataFrame, basket: Sequence[str], min_baskets: int, tile_pairs: int
+) -> DataFrame:
+    (tiled_pairs,) = large.where("bit = 0").selectExpr("coalesce(sum(double(size) * size / 2), 1)").first()
+    blocks = math.ceil(math.sqrt(2 * tiled_pairs / tile_pairs))
+
+    # From here on, an item is its `id`, its `bits`, and its `block` if a tiled basket holds it.
+    members = lookup(members, large.drop("size"), basket, "left")
+    block = f"max(if(bit = 0, pmod(xxhash64(item), {blocks}), NULL))"
+    described = F.expr(f"struct(item AS id, coalesce(bit_or(bit), 0) AS bits, {block} AS block) AS described")
+    items = members.groupBy("item").agg(described, F.count("*").alias("holders")).where(F.col("holders") >= min_baskets)
+    members = materialize(lookup(members, items, ["item"]).selectExpr(*basket, "bit", "described AS item"))
+
+    # Only the pairs that a tile may find too have to be added up there.
+    in_a_tile, total = "a.block IS NOT NULL AND b.block IS NOT NULL", "baskets + bit_count(a.bits & b.bits)"
+    small = _count_by_join(members.where("bit IS NULL"), basket)
+    small = materialize(small.where(f"{in_a_tile} OR {total} >= {min_baskets}"))
+    tiles = _tile_lists(members.where("bit = 0"), basket).unionByName(_as_lists(small.where(in_a_tile)))
+    counts = small.where(f"NOT ({in_a_tile})").unionByName(_count_tiles(tiles))
+    return counts.selectExpr("least(a.id, b.id) AS item_a", "greatest(a.id, b.id) AS item_b", f"{total} AS baskets")
+
+
+def _tile_lists(members: DataFrame, basket: Sequence[str]) -> DataFrame:
     """For each tile, the distinct lists `items` and `other_items`, and how many `baskets` hold just those."""
-    lists = materialize(
-        members.groupBy(*basket, F.expr(f"{_block_of('item', blocks)} AS block")).agg(
-            F.sort_array(F.collect_list("item")).alias("items")
-        )
-    )
-    up_to_own_block = F.collect_list("block").over(Window.partitionBy(*basket).orderBy("block"))
-    tiles = lists.select(*basket, "block", up_to_own_block.alias("partners"))
+    by_block = members.groupBy(*basket, F.col("item.block").alias("block"))
+    lists = materialize(by_block.agg(F.sort_array(F.collect_list("item")).alias("items")))
     others = lists.selectExpr(*basket, "block AS other_block", "items AS other_items")
+    own_blocks = lists.groupBy(*basket).agg(F.collect_list("block").alias("blocks"))
     return (
-        tiles.withColumn("other_block", F.explode("partners"))
+        lookup(lists.select(*basket, "block"), own_blocks, basket)
+        .repartition(*basket, "block")
+        .select(*basket, "block", F.explode("blocks").alias("other_block"))
+        .where("other_block <= block")
         # Every row has a match. Outer joins just keep Spark from broadcasting the exploded side.
         .join(lists, [*basket, "block"], "left")
         .join(others, [*basket, "other_block"], "left")
@@ -86,60 +102,26 @@ def _tile_lists(members: DataFrame, basket: Sequence[str], blocks: int) -> DataF
     )
 
 
-def _as_lists(counts: DataFrame, blocks: int) -> DataFrame:
+def _as_lists(counts: DataFrame) -> DataFrame:
     """Counted pairs in the shape of `_tile_lists`: the higher block first, and within a block the lower item."""
-    placed = counts.selectExpr("*", *(f"{_block_of(f'item_{side}', blocks)} AS block_{side}" for side in "ab"))
-    return placed.selectExpr(
-        "greatest(block_a, block_b) AS block",
-        "least(block_a, block_b) AS other_block",
-        "array(if(block_a >= block_b, item_a, item_b)) AS items",
-        "array(if(block_a >= block_b, item_b, item_a)) AS other_items",
+    return counts.selectExpr(
+        "greatest(a.block, b.block) AS block",
+        "least(a.block, b.block) AS other_block",
+        "array(if(a.block >= b.block, a, b)) AS items",
+        "array(if(a.block >= b.block, b, a)) AS other_items",
         "baskets",
     )
 
 
-def _count_tiles(tiles: DataFrame, min_baskets: int) -> DataFrame:
-    item_type = tiles.schema["items"].dataType.elementType.simpleString()
+def _count_tiles(tiles: DataFrame) -> DataFrame:
     # A fixed number of tasks: adaptive execution would merge them, judging the work by its few bytes.
     tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         tiles.repartition(tasks, *_TILE)
-        .groupBy(*_TILE)
-        .applyInArrow(_tile_counter(min_baskets), f"item {item_type}, other {item_type}, baskets bigint")
-        .selectExpr("least(item, other) AS item_a", "greatest(item, other) AS item_b", "baskets")
+        .withColumn("a", F.explode("items"))
+        .withColumn("b", F.explode("other_items"))
+        .where("block != other_block OR a.id < b.id")
+        .groupBy(*_TILE, "a", "b")
+        .agg(F.sum("baskets").alias("baskets"))
+        .drop(*_TILE)
     )
-
-
-def _tile_counter(min_baskets: int) -> Callable[[pa.Table], pa.Table]:
-    """The function that counts one tile.
-
-    A frequent pair is also in a basket other than the `min_baskets - 1` largest. So those are not paired up,
-    but only searched for the pairs found elsewhere.
-    """
-
-    def count(tile: pa.Table) -> pa.Table:
-        pair_counts = pc.multiply(pc.list_value_length(tile["items"]), pc.list_value_length(tile["other_items"]))
-        tile = tile.take(pc.array_sort_indices(pair_counts, order="descending"))
-        largest = pc.sum(pc.less(pc.cumulative_sum(tile["baskets"]), min_baskets)).as_py()
-
-        pairs = tile.slice(largest).select(["items", "other_items", "baskets"])
-        for lists, name in [("items", "item"), ("other_items", "other")]:
-            repeated = pairs.drop_columns(lists).take(pc.list_parent_indices(pairs[lists]))
-            pairs = repeated.append_column(name, pc.list_flatten(pairs[lists]))
-        if tile["block"][0] == tile["other_block"][0]:
-            pairs = pairs.filter(pc.less(pairs["item"], pairs["other"]))
-        found = pairs.group_by(["item", "other"], use_threads=False).aggregate([("baskets", "sum")])
-
-        baskets = found["baskets_sum"]
-        for row in range(largest):
-            has_item = pc.is_in(found["item"], tile["items"][row].values)
-            has_other = pc.is_in(found["other"], tile["other_items"][row].values)
-            baskets = pc.add(baskets, pc.if_else(pc.and_(has_item, has_other), tile["baskets"][row], 0))
-        totals = found.select(["item", "other"]).append_column("baskets", baskets)
-        return totals.filter(pc.greater_equal(baskets, min_baskets))
-
-    return count
-
-
-def _block_of(item: str, blocks: int) -> str:
-    return f"pmod(xxhash64({item}), {blocks})"

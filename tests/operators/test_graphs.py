@@ -12,6 +12,7 @@ from starloom.operators.pairs import frequent_pairs
 from starloom.operators.transitions import transition_graph
 from starloom.reports.queries import item_next_purchase_rank
 from tests.support.brute_force import assert_page_rank
+from tests.support.plans import planned
 from tests.support.rows import assert_rows, frame
 from tests.support.sql import select
 
@@ -31,7 +32,9 @@ def test_pair_counts_are_exact_however_baskets_are_split(spark, min_baskets, lim
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     members = frame(spark, "basket int, item int", [(at, item) for at, items in enumerate(baskets) for item in items])
     expected = [(*pair, count, len(baskets)) for pair, count in counts.items() if count >= min_baskets]
-    assert_rows(frequent_pairs(members, ["basket"], min_baskets, *limits), expected)
+    pairs = frequent_pairs(members, ["basket"], min_baskets, *limits)
+    assert_rows(pairs, expected)
+    assert "Arrow" not in planned(pairs)
 
 
 def test_two_huge_baskets_are_not_paired_up(spark):
@@ -40,7 +43,8 @@ def test_two_huge_baskets_are_not_paired_up(spark):
     assert_rows(frequent_pairs(members, ["basket"], min_baskets=3), [(7, 9, 3, 3)])
 
 
-def test_hubs_give_the_ranks_of_the_links_they_stand_for(spark):
+@pytest.mark.parametrize("broadcast_nodes", [0, 100])
+def test_hubs_give_the_ranks_of_the_links_they_stand_for(spark, broadcast_nodes):
     random = Random(8)
     groups = [(chain, step, random.choice([1, 1, 2, 9])) for chain in range(8) for step in range(chain % 5 + 1)]
     members = [(chain, step, node) for chain, step, size in groups for node in random.sample(range(15), size)]
@@ -48,7 +52,7 @@ def test_hubs_give_the_ranks_of_the_links_they_stand_for(spark):
     members += [*((8, 0, node) for node in range(20, 27)), (8, 1, 20), (9, 0, 27)]
     graph = transition_graph(frame(spark, "chain int, step int, node int", members), max_listed_links=4)
     assert graph.hubs
-    assert_page_rank(page_rank(graph).collect(), members)
+    assert_page_rank(page_rank(graph, broadcast_nodes=broadcast_nodes).collect(), members)
 
 
 @pytest.mark.parametrize("deliveries", ["small_sample", "odd_deliveries"])
