@@ -8,18 +8,16 @@ from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.models.scaling import Scale, fit_scales, settled
 from starloom.operators.frames import having, literal_rows
+from starloom.operators.running_totals import running_totals
 from starloom.storage.scratch import cached
 
 _SCHEMA = "feature string, mean double, deviation double, weight double"
 
-# Probabilities that agree in this many decimals count as tied, which bounds the ROC curve's points.
-_CURVE_DECIMALS = 4
-
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -62,19 +60,15 @@ class LogisticModel:
 
 def classification_quality(scored: DataFrame, probability: str, outcome: str) -> DataFrame:
     """One row: the area under the ROC curve, and the predicted and actual rate. Null outcomes are skipped."""
-    points = (
+    levels = (
         having(scored, outcome)
-        .groupBy(F.round(probability, _CURVE_DECIMALS).alias("level"))
-        .agg(
-            F.count_if(outcome).alias("positives"),
-            F.count_if(~F.col(outcome)).alias("negatives"),
-            F.sum(probability).alias("expected"),
-        )
-        .withColumn("outranked", F.sum("negatives").over(Window.orderBy("level")) - F.col("negatives") / 2)
+        .groupBy(F.col(probability).alias("level"))
+        .agg(F.count_if(outcome).alias("positives"), F.count_if(~F.col(outcome)).alias("negatives"))
     )
-    return points.selectExpr(
+    outranked = "sum(positives * (running_negatives - negatives / 2))"
+    return running_totals(levels, ["level"], {"negatives": F.col("negatives")}).selectExpr(
         "coalesce(sum(positives + negatives), 0) AS cases",
-        "try_divide(sum(positives * outranked), double(sum(positives)) * sum(negatives)) AS auc",
-        "sum(expected) / sum(positives + negatives) AS predicted_rate",
+        f"try_divide({outranked}, double(sum(positives)) * sum(negatives)) AS auc",
+        "sum(level * (positives + negatives)) / sum(positives + negatives) AS predicted_rate",
         "sum(positives) / sum(positives + negatives) AS actual_rate",
     )

@@ -27,6 +27,7 @@ PRIOR_PEERS = 5
 COMMON_SHARE = 0.3
 
 _PAIR = ("customer_id", "item_id")
+_RANKS_PER_RUN = 10_000
 
 
 @dataclass(frozen=True)
@@ -98,8 +99,12 @@ class PurchaseHistory:
 
 
 def _needed_ranks(owners: DataFrame, length: int) -> DataFrame:
+    """Each owner's ranks from 1 to `owned + length`. Those of someone who owns much are made in several tasks."""
+    last = f"owned + {length}"
+    runs = owners.withColumn("first", F.expr(f"explode(sequence(1L, {last}, {_RANKS_PER_RUN}))"))
+    ranks = F.expr(f"explode(sequence(first, least(first + {_RANKS_PER_RUN - 1}, {last})))")
     # Spark takes exploded rows to be as few as before, and without the hint would broadcast them.
-    return owners.withColumn("rank", F.expr(f"explode(sequence(1L, owned + {length}))")).hint("merge")
+    return runs.repartition(*runs.columns).withColumn("rank", ranks).drop("first").hint("merge")
 
 
 def _ranked(items: DataFrame, merit: str, *groups: str) -> DataFrame:

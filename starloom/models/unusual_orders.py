@@ -4,7 +4,8 @@ Each score counts robust standard deviations, so that all share one scale and on
 
 * price: the unit price against the item's median;
 * quantity: the units above what is usual for both the item and the customer's other lines, so bulk buyers pass;
-* city: how much more surprising the destination is than the customer's destinations usually are.
+* city: how much more surprising the destination is than the customer's usually are, going by their other lines
+  and, for a city that is new to them, by where the item's other lines go.
 
 An item's median and quartiles are used because the outliers being sought would inflate a mean and a variance.
 """
@@ -27,14 +28,29 @@ _LEAST_SPREADS = {"price": 0.15, "quantity": 0.6}
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_DISTANCE = 1.349
 
+# How many lines' weight the item's cities have for a customer who has never had a one-off destination.
+_NOVELTY = 0.02
+
+# How many lines' weight the cities of all items have for one item.
+_ITEM_PRIOR_LINES = 50
+
 _LINE = ("report_date", "uniq_id", "date_time", "customer_id", "item_id", "city_id", "quantity", "payment_amount")
 _OWN_USUAL_QUANTITY = "try_divide(own_log_quantities - log_quantity, own_quantities - 1)"
+
+# Every count leaves the scored line out. Each other one-off destination makes a new city more likely.
+_OTHER_LINES = "(own_placed - 1)"
+_OPENNESS = f"({_NOVELTY}D + own_one_offs - if(own_here = 1, 1, 0))"
+_ITEM_SHARE = f"(item_here - 1 + {_ITEM_PRIOR_LINES} * city_share) / (item_placed - 1 + {_ITEM_PRIOR_LINES})"
+_CITY_CHANCE = f"(own_here - 1 + {_OPENNESS} * {_ITEM_SHARE}) / ({_OTHER_LINES} + {_OPENNESS})"
+# A short history proves less.
+_CONFIDENCE = "(1 - 1 / greatest(own_placed, 2))"
+
 _SCORES = {
     "quantity": f"""if(quantity <= 0, {IMPOSSIBLE_SCORE},
                        (log_quantity - greatest(usual_quantity, {_OWN_USUAL_QUANTITY})) / quantity_spread)""",
     "price": f"if(payment_amount <= 0, {IMPOSSIBLE_SCORE}, abs(log_price - usual_price) / price_spread)",
     # The distance at which a normal density has lost this much of its logarithm.
-    "city": "sqrt(2 * greatest(city_surprise, 0))",
+    "city": f"sqrt(2 * {_CONFIDENCE} * greatest(-ln({_CITY_CHANCE}) - own_entropy, 0))",
 }
 
 
@@ -43,8 +59,12 @@ def score_lines(lines: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     measured = materialize(lines.select(*_LINE)).selectExpr(
         "*", "ln(double(payment_amount)) - ln(quantity) AS log_price", "ln(quantity) AS log_quantity"
     )
-    habits = materialize_all({("item_id",): _item_habits(measured), ("customer_id", "city_id"): _own_habits(measured)})
-    for keys, table in habits.items():
+    habits = {
+        ("item_id",): _item_habits(measured),
+        ("item_id", "city_id"): _item_cities(measured),
+        ("customer_id", "city_id"): _own_habits(measured),
+    }
+    for keys, table in materialize_all(habits).items():
         measured = lookup(measured, table, keys, "left")
     reason = F.coalesce(*(F.expr(f"if({name}_score = score, '{name}', NULL)") for name in _SCORES))
     return (
@@ -72,8 +92,16 @@ def _item_habits(measured: DataFrame) -> DataFrame:
     )
 
 
+def _item_cities(measured: DataFrame) -> DataFrame:
+    """For each item and city: the item's lines there and in all, and the city's share of all lines."""
+    counts = having(measured, "city_id").groupBy("item_id", "city_id").agg(F.count("*").alias("item_here"))
+    share = F.sum("item_here") / counts.agg(F.sum("item_here")).scalar()
+    counts = lookup(counts, counts.groupBy("city_id").agg(share.alias("city_share")), ["city_id"])
+    return counts.withColumn("item_placed", F.sum("item_here").over(Window.partitionBy("item_id")))
+
+
 def _own_habits(measured: DataFrame) -> DataFrame:
-    """For each customer and city: the `city_surprise`, and the number and sum of the customer's log quantities."""
+    """For each customer and city: their lines there, how their lines spread over cities, and their log quantities."""
     customer = Window.partitionBy("customer_id")
     return (
         having(measured, "customer_id")
@@ -87,7 +115,10 @@ def _own_habits(measured: DataFrame) -> DataFrame:
         .select(
             "customer_id",
             "city_id",
-            (F.sum(F.expr("share * ln(share)")).over(customer) - F.log("share")).alias("city_surprise"),
+            F.col("lines").alias("own_here"),
+            F.sum("lines").over(customer).alias("own_placed"),
+            F.count_if(F.col("lines") == 1).over(customer).alias("own_one_offs"),
+            F.sum(F.expr("-share * ln(share)")).over(customer).alias("own_entropy"),
             F.sum("quantities").over(customer).alias("own_quantities"),
             F.sum("log_quantities").over(customer).alias("own_log_quantities"),
         )

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from starloom.catalog import QUERIES
 from starloom.plans.warehouse import Warehouse
 from starloom.session import build_session
 from tests.support.odd_deliveries import odd_tables
@@ -43,14 +44,26 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
 
 
+@pytest.fixture
+def run_query(spark, tmp_path):
+    return lambda name, **records: QUERIES[name](spark, write_deliveries(tmp_path / "deliveries", **records))
+
+
+@pytest.fixture(scope="session")
+def test_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
-def small_sample():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def small_sample(test_data):
+    return str(test_data / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def sample():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def sample(test_data):
+    return str(test_data / "sf0.01")
 
 
 @pytest.fixture(scope="session")

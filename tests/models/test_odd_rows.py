@@ -5,6 +5,7 @@ from random import Random
 import pytest
 
 from starloom.models import queries
+from starloom.models.logistic import classification_quality
 from starloom.models.unusual_orders import score_lines
 from starloom.schema import ORDERS
 from tests.support.odd_deliveries import odd_tables
@@ -92,3 +93,36 @@ def test_planted_outliers_are_flagged_and_a_bulk_buyer_is_not(spark):
     assert_rows(scored, [(len(lines),)], "count(score)")
     expected = [("dear", "price"), ("many", "quantity"), ("far", "city"), ("none", "quantity")]
     assert_rows(scored.where("reason IS NOT NULL"), expected, "uniq_id", "reason")
+
+
+def test_a_strange_city_is_flagged_in_an_ordinary_history(run_query):
+    random, lines = Random(11), []
+    cities, sizes = range(120), [1 / (rank + 3) for rank in range(120)]
+    for customer in range(400):
+        home, new_home, *others = dict.fromkeys(random.choices(cities, sizes, k=99))
+        count = random.randint(10, 30)
+        histories = [[home] * count, [home] * (count - 3) + [new_home] * 3, others[:count], [home, new_home]]
+        placed = [(city, None) for city in histories[customer % 4]] + [(others[0], "planted")] * (customer % 8 < 2)
+        lines += [
+            order(uniq_id=f"{mark}-{customer}-{n}", customer_id=customer, city_id=city, item_id=random.randrange(40))
+            for n, (city, mark) in enumerate(placed)
+        ]
+    scored = run_query("unusual_order_scores", user_order_log=lines)
+    marked = scored.selectExpr("uniq_id LIKE 'planted%' AS planted", "int(reason <=> 'city') AS flagged")
+    flagged_share = dict(marked.groupBy("planted").avg("flagged").collect())
+    assert flagged_share[True] >= 0.9
+    assert flagged_share[False] <= 0.002
+
+
+def test_a_city_that_the_item_often_goes_to_is_less_strange(spark):
+    lines = [order(customer_id=customer, city_id=city) for customer, city in [(1, 1), (2, 1), (3, 3)] * 20]
+    lines += [order(customer_id=1, city_id=2), order(customer_id=2, city_id=3)]
+    scored = score_lines(staged(spark, ORDERS, lines)).where("customer_id < 3 AND city_id > 1")
+    scores = dict(scored.select("city_id", "city_score").collect())
+    assert scores[2] > scores[3] + 0.5
+
+
+def test_a_perfect_ranking_of_tiny_probabilities_has_the_full_area(spark):
+    scored = spark.range(100).selectExpr("id * 1e-9 AS probability", "id >= 70 AS outcome")
+    quality = classification_quality(scored, "probability", "outcome")
+    assert_rows(quality, [(100, 1.0, 0.3)], "cases", "auc", "actual_rate")
