@@ -131,8 +131,8 @@ def _count_bucket(bucket: pa.Table, common: _Common) -> pa.Table:
     run = list_numbers(runs)
     shared = np.flatnonzero(counts[run] > 1)
     holder, run = holders[holder[shared]], run[shared]
-    table = pa.table({"doc_id": holder["doc_id"], "size": holder["size"], "holders": counts[run], "region": pivots[run]})
-    counted = table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")])
+    columns = {"doc_id": holder["doc_id"], "size": holder["size"], "holders": counts[run], "region": pivots[run]}
+    counted = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
     return counted.rename_columns({"count_all": "shingles"})
 
 

@@ -64,7 +64,7 @@ def _measure(members: DataFrame, slice_weight: int) -> DataFrame:
     return regions.where("members > 1 AND owner_slices > 0 AND visitor_slices > 0").drop("members")
 
 
-def _slice(slices: Column | str) -> Column:
+def _slice(slices: str) -> Column:
     return F.pmod(F.xxhash64("region", "doc_id"), slices)
 
 
@@ -91,15 +91,15 @@ def _join_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _split(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of the regions' cells, and rows without a region that link a `doc_id` to a `pivot`."""
-    slices = F.greatest(*_ROLES.values())
+    members = members.withColumn("slices", F.greatest(*_ROLES.values()))
     draw = F.xxhash64("doc_id", "region")
     candidates = (
         members.where("is_owner")
-        .groupBy("region", F.pmod(draw, F.lit(_PIVOT_CANDIDATES)))
-        .agg(F.min_by(F.struct("doc_id", "shingles", slices.alias("slices")), draw).alias("drawn"))
-        .selectExpr("region", "explode(sequence(0, drawn.slices - 1)) AS slice", "drawn.doc_id", "drawn.shingles")
+        .groupBy("region", "slices", "owner_slices", F.pmod(draw, F.lit(_PIVOT_CANDIDATES)))
+        .agg(F.min_by(F.struct("doc_id", "shingles"), draw).alias("drawn"))
+        .selectExpr("region", "explode(sequence(0, slices - 1)) AS slice", "owner_slices", "drawn.*")
     )
-    sliced = members.select("region", _slice(slices).alias("slice"), "doc_id", "shingles", "owner_slices", *_ROLES)
+    sliced = members.select("region", _slice("slices").alias("slice"), "doc_id", "shingles", *_ROLES)
     pairs = spread_groups(sliced, "region", "slice").cogroup(spread_groups(store(candidates), "region", "slice"))
     return pairs.applyInArrow(lambda part, drawn: pa.concat_tables(_route(part, drawn, similarity)), _ROUTED)
 
@@ -108,7 +108,7 @@ def _route(part: pa.Table, candidates: pa.Table, similarity: Similarity) -> Iter
     """Deal one slice of a region out to the cells. Every slice arrives at the same pivots."""
     candidates = candidates.sort_by("doc_id")
     sets = Sets(pa.chunked_array(candidates["shingles"].chunks + part["shingles"].chunks))
-    pivots = _choose_pivots(sets, len(candidates), similarity)[: part["owner_slices"][0].as_py()]
+    pivots = _choose_pivots(sets, len(candidates), similarity)[: candidates["owner_slices"][0].as_py()]
     members = np.arange(len(part)) + len(candidates)
     intersection, union = np.array([sets.compare(pivot, members) for pivot in pivots]).transpose(1, 0, 2)
     distances, linked = 1 - intersection / union, similarity.links(intersection, union)
@@ -131,7 +131,7 @@ def _route(part: pa.Table, candidates: pa.Table, similarity: Similarity) -> Iter
         near_core = in_window[cell] & ~linked[cell] & (distances[cell] <= 2 * similarity.radius)
         parts = {"core": (owners & linked[cell], near_core), "rim": (owners & ~linked[cell], in_window[cell])}
         for name, (owners, visitors) in parts.items():
-            yield rows(owners | visitors, f"{part['region'][0]}/{name}{cell}", owners, visitors, pivot)
+            yield rows(owners | visitors, f"{candidates['region'][0]}/{name}{cell}", owners, visitors, pivot)
         yield rows(linked[cell], None, nobody, nobody, pivot)
 
 

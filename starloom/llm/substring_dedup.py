@@ -69,8 +69,9 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     texts = keyed.select(*_DOCUMENT, or_empty("text").alias("text"))
 
     found = store(map_batches(texts, lambda batch: _digest_units(batch, units), _UNITS))
-    repeated = store(found.groupBy(*_DIGEST).agg(F.min("rank").alias("earliest"), F.count("*").alias("n")).where("n > 1"))
-    later = lookup(found, repeated.drop("n"), _DIGEST).where("rank > earliest OR is_repeat")
+    groups = found.groupBy(*_DIGEST).agg(F.min("rank").alias("earliest"), F.count("*").alias("occurrences"))
+    repeated = store(groups.where("occurrences > 1").drop("occurrences"))
+    later = lookup(found, repeated, _DIGEST).where("rank > earliest OR is_repeat")
     spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
     cuts = store(later.groupBy(*_DOCUMENT).agg(spans))
     discard(found, repeated)
@@ -78,8 +79,8 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     span_count = cuts.agg(F.sum(F.size("spans"))).first()[0] or 0
     joined = keyed.join(broadcast_if_small(cuts, span_count), _DOCUMENT, "left")
     cut = F.arrow_udf(_cut_out, "removed array<struct<start: int, end: int>>, clean_text string")
-    edited = joined.select("row", cut(F.make_valid_utf8("text"), "spans").alias("edit"))
-    edited_row = F.col("row").withField("removed", F.col("edit.removed")).withField("clean_text", F.col("edit.clean_text"))
+    edited = joined.select("row", cut(F.make_valid_utf8("text"), "spans").alias("edit")).select("row", "edit.*")
+    edited_row = F.col("row").withField("removed", F.col("removed")).withField("clean_text", F.col("clean_text"))
     return edited.select(F.inline(F.array(edited_row)))
 
 

@@ -52,4 +52,5 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """
     fields = F.inline(F.array(record))
     taken = {name.lower() for name in rows.select(fields).columns}
-    return rows.select(*(rows[at] for at, name in enumerate(rows.columns) if name.lower() not in taken), fields)
+    others = (name.replace("`", "``") for name in rows.columns if name.lower() not in taken)
+    return rows.select(*(f"`{name}`" for name in others), fields)

@@ -52,11 +52,12 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 4) -> Data
 
     ship_package(archives.sparkSession)
     sources = archives.select("archive").where("archive IS NOT NULL").distinct()
-    return store(sources.repartition(shuffle_partitions(archives)).mapInArrow(normalise, "source string, archive string"))
+    sources = sources.repartition(shuffle_partitions(archives))
+    return store(sources.mapInArrow(normalise, "source string, archive string"))
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The sidecars in `folder`: `archive`, each member's `offset` and `length`, `record_type`, `record_id` and `url`."""
+    """The sidecars in `folder`: each member's `archive`, `offset`, `length`, `record_type`, `record_id` and `url`."""
     index = spark.read.schema(_INDEX).options(pathGlobFilter=f"*{INDEX_SUFFIX}", mode="FAILFAST").json(str(folder))
     archive = F.concat(F.lit(f"{Location(spark, folder).uri()}/"), "file")
     return index.select(archive.alias("archive"), *index.columns[1:])

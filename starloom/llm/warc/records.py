@@ -24,7 +24,7 @@ def parse_fields(header: bytes) -> dict[str, str]:
     for line in header.splitlines()[1:]:
         text = line.decode(errors="replace")
         if text.startswith((" ", "\t")) and name:
-            fields[name] += f" {text.strip()}"
+            fields[name] = f"{fields[name]} {text.strip()}".strip()
         elif text:
             name, _, value = text.partition(":")
             fields[name := name.strip().lower()] = value.strip()

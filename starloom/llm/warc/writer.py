@@ -86,5 +86,6 @@ def _record(
         "Content-Length": len(block),
     }
     if original is not None:
-        fields |= {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": record_id(original), "Refers-To-Page-ID": original}
+        fields["WARC-Profile"] = _REVISIT_PROFILE
+        fields["WARC-Refers-To"], fields["Refers-To-Page-ID"] = record_id(original), original
     return format_header("WARC/1.1", fields) + block + RECORD_END
