@@ -6,14 +6,15 @@ from inspect import getmembers, isfunction
 from pyspark.sql import DataFrame
 
 from starloom.models import queries as models
-from starloom.plans import load_queries, table_queries, upkeep_queries
+from starloom.plans import load_queries, step_queries, table_queries, upkeep_queries
 from starloom.quality import queries as quality
 from starloom.reports import queries as reports
 from starloom.sketches import queries as sketches
 from starloom.sources import queries as sources
 from starloom.streaming import queries as streaming
 
-_MODULES = (load_queries, table_queries, upkeep_queries, sources, quality, reports, streaming, sketches, models)
+_PLANS = (load_queries, step_queries, table_queries, upkeep_queries)
+_MODULES = (*_PLANS, sources, quality, reports, streaming, sketches, models)
 
 # A query takes a session and the folder of deliveries. It is any public function of these modules.
 QUERIES: dict[str, Callable[..., DataFrame]] = {

@@ -12,9 +12,9 @@ from starloom.catalog import QUERIES
 from starloom.errors import ConfigurationError, DeliveryError, IntegrityError, WarehouseError
 from starloom.plans.daily_load import DailyLoad, yesterday
 from starloom.plans.export import export_tables
-from starloom.plans.file_loads import read_report
+from starloom.plans.file_loads import read_manifest, read_report
 from starloom.plans.full_load import load_in_full
-from starloom.plans.maintenance import compact_stage
+from starloom.plans.maintenance import compact_appended_tables, compact_stage
 from starloom.plans.matching import Matching
 from starloom.plans.run_log import failed_runs, run_report
 from starloom.plans.warehouse import Warehouse
@@ -22,7 +22,6 @@ from starloom.schema import FEEDS, STAR_TABLES
 from starloom.session import build_session
 from starloom.sources.database import URL_SETTING, Database
 from starloom.sources.extracts import Deliveries, StagedFeeds
-from starloom.storage.location import Location
 
 logger = logging.getLogger(__name__)
 
@@ -48,7 +47,7 @@ def _full_load(spark: SparkSession, options: Namespace) -> None:
     """Recreate the stage and the mart from a full report."""
     warehouse = _warehouse(spark, options)
     if options.manifest:
-        report = _read_manifest(warehouse, options)
+        report = read_report(warehouse, read_manifest(spark, options.manifest))
     else:
         report = _checked_deliveries(spark, options, daily=False).report_to_load()
     load_in_full(warehouse, report, options.matching, strict=options.strict)
@@ -59,14 +58,14 @@ def _daily_load(spark: SparkSession, options: Namespace) -> None:
     """Load one report date, replacing an earlier run of it."""
     warehouse = _warehouse(spark, options)
     if options.manifest:
-        increments = _read_manifest(warehouse, options, options.date)
+        increments = read_report(warehouse, read_manifest(spark, options.manifest), options.date)
     else:
         deliveries = _checked_deliveries(spark, options, daily=True)
         if options.date not in deliveries.report_dates():
             raise DeliveryError(f"nothing was delivered for {options.date}")
         increments = deliveries.daily_reports()
     before = warehouse.snapshots()
-    DailyLoad(warehouse, increments, options.matching, options.strict).run(options.date)
+    _daily(warehouse, increments, options).run(options.date)
     warehouse.control_totals(since=before).show(truncate=False)
     _raise_if_aborted(warehouse, [options.date])
 
@@ -75,15 +74,35 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Load the delivered dates of a range that are not finished yet."""
     warehouse, deliveries = _warehouse(spark, options), _checked_deliveries(spark, options, daily=True)
     report_dates = [day for day in deliveries.report_dates() if options.first <= day <= options.last]
-    DailyLoad(warehouse, deliveries.daily_reports(), options.matching, options.strict).catch_up(report_dates)
+    _daily(warehouse, deliveries.daily_reports(), options).catch_up(report_dates)
     run_report(warehouse, report_dates).orderBy("report_date").show(len(report_dates), truncate=False)
     _raise_if_aborted(warehouse, report_dates)
 
 
+def _extend_dimensions(spark: SparkSession, options: Namespace) -> None:
+    """Run the dimension step alone, on what is staged."""
+    warehouse = _warehouse(spark, options)
+    before = warehouse.snapshots()
+    _daily(warehouse, {}, options).admit_stage()
+    warehouse.control_totals(since=before).show(truncate=False)
+
+
+def _book_facts(spark: SparkSession, options: Namespace) -> None:
+    """Run the fact step alone for one report date, on what is staged."""
+    warehouse = _warehouse(spark, options)
+    before = warehouse.snapshots()
+    _daily(warehouse, {}, options).book_facts([options.date])
+    warehouse.control_totals(since=before).show(truncate=False)
+    _raise_if_aborted(warehouse, [options.date])
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite the stage tables into month folders of few files."""
+    """Move the daily extracts into month folders, and rewrite other tables that have grown by appends."""
+    warehouse = _warehouse(spark, options)
     for feed in FEEDS:
-        compact_stage(_warehouse(spark, options), feed)
+        compact_stage(warehouse, feed)
+    for layer in (warehouse.stage, warehouse.mart, warehouse.quarantine):
+        compact_appended_tables(layer)
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
@@ -117,11 +136,8 @@ def _checked_deliveries(spark: SparkSession, options: Namespace, *, daily: bool)
     return deliveries
 
 
-def _read_manifest(warehouse: Warehouse, options: Namespace, report_date: date | None = None) -> StagedFeeds:
-    manifest = Location(warehouse.spark, options.manifest)
-    if not manifest.is_file():
-        raise DeliveryError(f"there is no manifest at {manifest.path}")
-    return read_report(warehouse, manifest.read_text(), report_date)
+def _daily(warehouse: Warehouse, increments: StagedFeeds, options: Namespace) -> DailyLoad:
+    return DailyLoad(warehouse, increments, options.matching, options.strict, options.text_limits, options.late_rows)
 
 
 def _raise_if_aborted(warehouse: Warehouse, report_dates: Sequence[date]) -> None:
@@ -149,9 +165,10 @@ def _parser() -> ArgumentParser:
         return subparser
 
     command("full-load", _full_load, _warehouse_options, _report_options, _load_options)
-    daily = command("daily-load", _daily_load, _warehouse_options, _report_options, _load_options)
-    daily.add_argument("--date", type=date.fromisoformat, default=yesterday(), help="yesterday by default")
-    backfill = command("backfill", _backfill, _warehouse_options, _load_options)
+    command("daily-load", _daily_load, _warehouse_options, _report_options, _daily_options, _date_option)
+    command("extend-dimensions", _extend_dimensions, _warehouse_options, _daily_options)
+    command("book-facts", _book_facts, _warehouse_options, _daily_options, _date_option)
+    backfill = command("backfill", _backfill, _warehouse_options, _daily_options)
     backfill.add_argument("--deliveries", required=True, help="a folder of delivered Parquet tables")
     backfill.add_argument("--first", type=date.fromisoformat, default=date.min, help="the earliest by default")
     backfill.add_argument("--last", type=date.fromisoformat, default=yesterday(), help="yesterday by default")
@@ -183,5 +200,15 @@ def _load_options(parser: ArgumentParser) -> None:
     parser.add_argument("--strict", action="store_true", help="fail on paid lines whose quantity is zero")
 
 
+def _daily_options(parser: ArgumentParser) -> None:
+    _load_options(parser)
+    parser.add_argument("--text-limits", action="store_true", help="fail a step that would write over-long text")
+    parser.add_argument("--late-rows", action="store_true", help="also book a day's rows that were delivered later")
+
+
+def _date_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--date", type=date.fromisoformat, default=yesterday(), help="yesterday by default")
+
+
 def _output_options(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="a new folder for the result, as Parquet; by default its top is shown")

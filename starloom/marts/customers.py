@@ -25,11 +25,6 @@ def latest_sightings(lines: DataFrame) -> DataFrame:
     )
 
 
-def combine_sightings(sightings: DataFrame) -> DataFrame:
-    """Reduce several `latest_sightings` to one. Neither their order nor repeats change the result."""
-    return sightings.groupBy("customer_id").agg(F.max("latest").alias("latest"), F.max("loaded").alias("loaded"))
-
-
 def current_customers(sightings: DataFrame) -> DataFrame:
     """Each customer's current name and city, and how that differs from the full report."""
     unchanged = " AND ".join(f"latest.{name} <=> loaded.{name}" for name in STATE)

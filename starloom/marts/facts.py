@@ -23,13 +23,17 @@ def fact_columns(staged: DataFrame) -> DataFrame:
     return staged.drop("uniq_id", *DESCRIPTIVE_COLUMNS)
 
 
-def booked_rows(staged: DataFrame, report_dates: Sequence[date], *, whole_day: bool = False) -> DataFrame:
+def booked_rows(
+    staged: DataFrame, report_dates: Sequence[date], *, whole_day: bool = False, late_rows: bool = False
+) -> DataFrame:
     """The staged rows that the daily runs of these dates book, with `report_date` set to that run's.
 
-    A run takes the rows of its own day that were delivered by then. Unless `whole_day` is set, they
-    must be stamped exactly at midnight.
+    A run takes the rows of its own day that were delivered by then or, with `late_rows`, at any time. Unless
+    `whole_day` is set, they must be stamped exactly at midnight.
     """
-    due = staged.where(F.col("day").isin(list(report_dates))).where("report_date IS NULL OR report_date <= day")
+    due = staged.where(F.col("day").isin(list(report_dates)))
+    if not late_rows:
+        due = due.where("report_date IS NULL OR report_date <= day")
     if not whole_day:
         due = due.where(F.col("date_time") == midnight("day"))
     return due.withColumn("report_date", F.col("day"))

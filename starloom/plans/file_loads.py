@@ -4,11 +4,12 @@ Answers that cannot be loaded go to the quarantine table `rejected_manifests`, a
 staged to `bad_records`. Both are stored by extract, so a repeated load doesn't repeat them.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.errors import DeliveryError
@@ -16,11 +17,12 @@ from starloom.operators.frames import literal_rows, union_all
 from starloom.plans.daily_load import DailyLoad
 from starloom.plans.full_load import load_in_full
 from starloom.plans.matching import Matching
+from starloom.plans.staging import stage_full_report, stage_increments, staged_dates
 from starloom.plans.warehouse import Warehouse
 from starloom.schema import BY_EXTRACT, FEEDS, RESPONSE_COLUMNS, Feed, extract_labels
 from starloom.session import run_together
 from starloom.sources.csv_files import BAD_RECORD_COLUMNS, bad_records, parse_files, parse_large_file, staged_records
-from starloom.sources.extracts import StagedFeeds, report_dates_of
+from starloom.sources.extracts import StagedFeeds, in_extracts, report_dates_of
 from starloom.sources.manifests import complete_manifests, decisive_answers, files_to_load, locate_files
 from starloom.storage.location import Location
 from starloom.storage.scratch import materialize, materialize_all
@@ -40,6 +42,33 @@ REJECTED_MANIFESTS = Table(
     BY_EXTRACT,
 )
 
+# The daily files whose rows are in the stage. It is published together with those rows.
+LOADED_FILES = Table("loaded_files", {"table_name": "string", "file_path": "string", "report_date": "date"})
+
+# What became of the records of the last full report that `stage_report` took.
+RECORD_ACCOUNTS = Table(
+    "record_accounts",
+    {"table_name": "string", "records": "bigint", "staged": "bigint", "repeated": "bigint", "quarantined": "bigint"},
+)
+
+ParsedFeeds = Mapping[Feed, DataFrame]
+
+
+@dataclass(frozen=True, kw_only=True)
+class _FileLoad(DailyLoad):
+    """A daily load whose increments are `new_files`, which add to what is staged under their dates."""
+
+    new_files: DataFrame
+    new_dates: Sequence[date]
+
+    def dates_to_stage(self, report_dates: Sequence[date]) -> list[date]:
+        return sorted({*super().dates_to_stage(report_dates), *(set(report_dates) & set(self.new_dates))})
+
+    def stage(self, report_dates: Sequence[date]) -> None:
+        with self.warehouse.stage.draft() as stage:
+            stage_increments(stage, self.increments, report_dates, add=True)
+            stage.append(LOADED_FILES, self.new_files.where(in_extracts(report_dates)))
+
 
 def load_full_reports(
     warehouse: Warehouse, responses: DataFrame, files: DataFrame, matching: Matching = Matching.EXACT
@@ -51,7 +80,9 @@ def load_full_reports(
     located = materialize(locate_files(decisive_answers(responses.where("report_date IS NULL")), files))
     if warehouse.stage.snapshot().tables() and complete_manifests(located).isEmpty():
         raise DeliveryError("no full report has all of its three files")
-    load_in_full(warehouse, _read_located(warehouse, located, files, [None]), matching)
+    parsed = _parse_archived(files, files_to_load(complete_manifests(located)))
+    _quarantine(warehouse, _bad_records(parsed), located.where("outcome != 'ready'"), [None])
+    load_in_full(warehouse, _staged(parsed), matching)
 
 
 def load_daily_reports(
@@ -61,13 +92,30 @@ def load_daily_reports(
     report_dates: Iterable[date] | None = None,
     matching: Matching = Matching.MIDNIGHT,
 ) -> None:
-    """Load each report date that has a complete manifest and isn't loaded yet; by default all of them."""
+    """Load each file of the complete manifests once; by default those of all report dates.
+
+    Files that were loaded before are not parsed again. A new file for a loaded date is added to that date, whose
+    dimensions and facts are then brought up to date.
+    """
     wanted = F.isnotnull("report_date") if report_dates is None else F.col("report_date").isin(list(report_dates))
     located = materialize(locate_files(decisive_answers(responses.where(wanted)), files))
-    answered, complete = run_together(
-        warehouse.spark, partial(report_dates_of, located), partial(report_dates_of, complete_manifests(located))
-    )
-    DailyLoad(warehouse, _read_located(warehouse, located, files, answered), matching).catch_up(complete)
+    named, loaded = files_to_load(complete_manifests(located)), warehouse.stage.read(LOADED_FILES)
+    new_files = materialize(named.join(loaded, ["table_name", "file_path"], "left_anti"))
+    dated = (located, complete_manifests(located), new_files)
+    answered, complete, new_dates = run_together(warehouse.spark, *(partial(report_dates_of, rows) for rows in dated))
+
+    parsed = _parse_archived(files, new_files)
+    earlier = warehouse.quarantine.read(BAD_RECORDS, extract_labels(answered)).join(loaded, "file_path", "left_semi")
+    _quarantine(warehouse, _bad_records(parsed).unionByName(earlier), located.where("outcome != 'ready'"), answered)
+    load = _FileLoad(warehouse, _staged(parsed), matching, new_files=new_files, new_dates=new_dates)
+    load.catch_up([*complete, *staged_dates(warehouse.stage.snapshot())])
+
+
+def read_manifest(spark: SparkSession, path: str) -> str:
+    """The JSON text of a manifest file."""
+    if not Location(spark, path).is_file():
+        raise DeliveryError(f"there is no manifest at {path}")
+    return Location(spark, path).read_text()
 
 
 def read_report(warehouse: Warehouse, manifest: str, report_date: date | None = None) -> StagedFeeds:
@@ -76,6 +124,32 @@ def read_report(warehouse: Warehouse, manifest: str, report_date: date | None =
     The result is the input of `load_in_full` or, with a `report_date`, of a `DailyLoad`. An
     unsuccessful answer, a missing key or a missing file raises `DeliveryError`.
     """
+    return _staged(_parse_report(warehouse, manifest, report_date))
+
+
+def stage_report(warehouse: Warehouse, manifest_path: str) -> DataFrame:
+    """Replace the three stage tables with the full report of a manifest file; return their rows by `table_name`.
+
+    Each record is staged, dropped for a repeated key, or quarantined; the stage's `record_accounts` counts them.
+    """
+    parsed = _parse_report(warehouse, read_manifest(warehouse.spark, manifest_path), None)
+    with warehouse.stage.draft() as stage:
+        stage_full_report(stage, _staged(parsed))
+        stage.truncate(LOADED_FILES)
+        written = union_all(stage.read(feed.stage_table).withColumn("table_name", F.lit(feed.name)) for feed in FEEDS)
+        stage.replace(RECORD_ACCOUNTS, _accounts(parsed, written))
+    return written
+
+
+def _accounts(parsed: ParsedFeeds, written: DataFrame) -> DataFrame:
+    read = (parsed[feed].selectExpr(f"'{feed.name}' AS table_name", "1 AS is_record", "reason") for feed in parsed)
+    counts = {"records": "count(is_record)", "staged": "count_if(is_record IS NULL)", "quarantined": "count(reason)"}
+    by_table = union_all([*read, written.select("table_name")]).groupBy("table_name")
+    totals = by_table.agg(*(F.expr(count).alias(name) for name, count in counts.items()))
+    return totals.withColumn("repeated", F.expr("records - staged - quarantined"))
+
+
+def _parse_report(warehouse: Warehouse, manifest: str, report_date: date | None) -> ParsedFeeds:
     spark = warehouse.spark
     response = literal_rows(spark, [{"body": manifest, "report_date": report_date}], as_ddl(RESPONSE_COLUMNS))
     answer = decisive_answers(response).first()
@@ -91,35 +165,36 @@ def read_report(warehouse: Warehouse, manifest: str, report_date: date | None =
             raise DeliveryError(f"the manifest names {path}, but that file does not exist")
         return parse_large_file(spark, path, feed, report_date)
 
-    return _sort_out(warehouse, parse, REJECTED_MANIFESTS.empty(spark), [report_date])
-
+    parsed = _parse_once(spark, parse)
+    _quarantine(warehouse, _bad_records(parsed), REJECTED_MANIFESTS.empty(spark), [report_date])
+    return parsed
 
-def _read_located(
-    warehouse: Warehouse, located: DataFrame, files: DataFrame, report_dates: Sequence[date | None]
-) -> StagedFeeds:
-    chosen = files_to_load(complete_manifests(located))
 
+def _parse_archived(files: DataFrame, chosen: DataFrame) -> ParsedFeeds:
     def parse(feed: Feed) -> DataFrame:
         return parse_files(files.join(chosen.where(F.col("table_name") == feed.name), "file_path"), feed)
 
-    return _sort_out(warehouse, parse, located.where("outcome != 'ready'"), report_dates)
+    return _parse_once(files.sparkSession, parse)
 
 
-def _sort_out(
-    warehouse: Warehouse,
-    parse: Callable[[Feed], DataFrame],
-    rejected: DataFrame,
-    report_dates: Sequence[date | None],
-) -> StagedFeeds:
-    """Parse every feed once, quarantine what cannot be loaded, and return the staged rest."""
-    spark = warehouse.spark
+def _parse_once(spark: SparkSession, parse: Callable[[Feed], DataFrame]) -> ParsedFeeds:
     plans = run_together(spark, *(partial(parse, feed) for feed in FEEDS))
-    parsed = materialize_all(dict(zip(FEEDS, plans, strict=True)))
+    return materialize_all(dict(zip(FEEDS, plans, strict=True)))
+
+
+def _staged(parsed: ParsedFeeds) -> StagedFeeds:
+    return {feed: staged_records(records, feed) for feed, records in parsed.items()}
+
+
+def _bad_records(parsed: ParsedFeeds) -> DataFrame:
+    return union_all(map(bad_records, parsed.values()))
+
+
+def _quarantine(warehouse: Warehouse, bad: DataFrame, rejected: DataFrame, report_dates: Sequence[date | None]) -> None:
     labels = extract_labels(report_dates)
     with warehouse.quarantine.draft() as quarantine:
         run_together(
-            spark,
-            partial(quarantine.replace_partitions, BAD_RECORDS, union_all(map(bad_records, parsed.values())), labels),
+            warehouse.spark,
+            partial(quarantine.replace_partitions, BAD_RECORDS, bad, labels),
             partial(quarantine.replace_partitions, REJECTED_MANIFESTS, rejected, labels),
         )
-    return {feed: staged_records(records, feed) for feed, records in parsed.items()}

@@ -10,6 +10,7 @@ from starloom.marts.customers import customer_names
 from starloom.marts.facts import activity_fact, as_shipped, fact_columns, sales_fact, zero_quantity_lines
 from starloom.marts.items import latest_item_names
 from starloom.plans.matching import Matching
+from starloom.plans.run_log import forget_admitted, note_admitted
 from starloom.plans.staging import stage_full_report
 from starloom.plans.warehouse import Warehouse, check_calendar_keys
 from starloom.quality.constraints import NULL_KEY, list_violations
@@ -22,12 +23,13 @@ from starloom.schema import (
     F_DAILY_SALES,
     FACTS,
     FEEDS,
+    FULL_EXTRACT,
     ORDERS,
     ZERO_QUANTITY_LINES,
     Feed,
 )
 from starloom.session import run_together
-from starloom.sources.extracts import StagedFeeds
+from starloom.sources.extracts import Deliveries, StagedFeeds
 from starloom.storage.layer import Draft
 from starloom.storage.scratch import materialize_all
 
@@ -38,9 +40,10 @@ def load_in_full(
     """Recreate the stage and the mart from a full report.
 
     Nothing is published until all eight tables are written and the keys check out, so a failed load
-    leaves the earlier warehouse in place. `strict` also fails on zero quantities and over-long text.
+    leaves the earlier warehouse in place. If the job is lost between publishing the two layers, daily loads
+    refuse to run until it is repeated. `strict` also fails on zero quantities and over-long text.
     """
-    with warehouse.mart.draft(recreate=True) as mart, warehouse.stage.draft(recreate=True) as stage:
+    with warehouse.recreate() as (stage, mart):
         stage_full_report(stage, report)
         staged = {feed: stage.read(feed.stage_table) for feed in FEEDS}
         if strict:
@@ -52,6 +55,13 @@ def load_in_full(
             partial(load_items, mart, staged[ORDERS]),
         )
         check_calendar_keys(mart)
+        note_admitted(mart, stage, [FULL_EXTRACT])
+
+
+def load_if_empty(warehouse: Warehouse, deliveries: Deliveries, matching: Matching = Matching.EXACT) -> None:
+    """Load the delivered full report, unless the warehouse holds anything that this would replace."""
+    if warehouse.is_empty():
+        load_in_full(warehouse, deliveries.report_to_load(), matching)
 
 
 def fact_inputs(report: StagedFeeds, *logs: Feed) -> StagedFeeds:
@@ -89,11 +99,13 @@ def load_calendar(mart: Draft, staged: StagedFeeds, matching: Matching = Matchin
 def load_customers(mart: Draft, lines: DataFrame) -> None:
     """Replace `d_customer`."""
     mart.replace(D_CUSTOMER, customer_names(lines))
+    forget_admitted(mart)
 
 
 def load_items(mart: Draft, lines: DataFrame) -> None:
     """Replace `d_item`."""
     mart.replace(D_ITEM, latest_item_names(lines))
+    forget_admitted(mart)
 
 
 def load_activity_fact(mart: Draft, activity: DataFrame) -> None:

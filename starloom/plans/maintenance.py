@@ -1,11 +1,10 @@
-"""Housekeeping on a loaded warehouse: retiring days, changing calendar keys and compacting the stage."""
+"""Housekeeping on a loaded warehouse: retiring days, changing calendar keys and compacting tables."""
 
 from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from starloom.errors import IntegrityError
 from starloom.operators.keys import cascade_delete, cascade_update
@@ -13,7 +12,7 @@ from starloom.plans.staging import extract_log
 from starloom.plans.warehouse import Warehouse, check_calendar_keys
 from starloom.schema import D_CALENDAR, FACTS, Feed
 from starloom.session import run_together
-from starloom.storage.layer import Draft
+from starloom.storage.layer import Draft, Layer, labels_in
 from starloom.storage.table import Table, by_period
 
 _Change = Callable[[DataFrame, DataFrame, str], DataFrame]
@@ -37,19 +36,32 @@ def change_date_keys(warehouse: Warehouse, new_key: Column) -> DataFrame:
 
 
 def compact_stage(warehouse: Warehouse, feed: Feed) -> None:
-    """Rewrite a stage table into month folders of few files, so that late rows join their own month.
+    """Move the daily extracts of a stage table into month folders of few files, so late rows join their own month.
 
-    Later extracts are appended beside the months. A compacted extract can no longer be run again.
+    Only the months that gain rows are rewritten. A compacted extract can no longer be replaced.
     """
     by_month = replace(feed.stage_table, partitioning=by_period("month", "day"), sort_by=("day",))
     with warehouse.stage.draft() as stage:
-        before = stage.read(feed.stage_table)
-        stage.replace(by_month, before)
-        expected, written = run_together(warehouse.spark, before.count, stage.read(by_month).count)
+        extracts = stage.labels(feed.stage_table)
+        appended = stage.read(feed.stage_table, extracts)
+        months = labels_in(appended, by_month)
+        before = stage.read(by_month, months).union(appended)
+        stage.drop_partitions(feed.stage_table, extracts)
+        stage.replace_partitions(by_month, before, months)
+        expected, written = run_together(warehouse.spark, before.count, stage.last_written(by_month).count)
         if written != expected:
             raise IntegrityError(f"{feed.name}: compaction wrote {written} rows instead of {expected}")
         for entry in extract_log(stage, feed).values():
-            entry["compacted"] = True
+            entry["in_months"] = True
+
+
+def compact_appended_tables(layer: Layer) -> None:
+    """Rewrite each unpartitioned table that has grown by appends, such as a dimension or a stream's, as one folder."""
+    with layer.draft() as draft:
+        for table in draft.tables():
+            folders = draft.folders[table.name]
+            if len(folders) > 1 and not any("=" in folder for folder in folders):
+                draft.compact(table)
 
 
 def _cascade(warehouse: Warehouse, change: _Change, pick_keys: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -68,8 +80,7 @@ def _cascade(warehouse: Warehouse, change: _Change, pick_keys: Callable[[DataFra
 
 def _rewrite_fact(mart: Draft, fact: Table, change: _Change, keys: DataFrame) -> None:
     """Rewrite only the partitions that hold one of the keys."""
-    affected = mart.read(fact).join(keys, "date_id", "left_semi").select(F.expr(fact.partitioning.label))
-    if labels := [label for (label,) in affected.distinct().collect()]:
+    if labels := labels_in(mart.read(fact).join(keys, "date_id", "left_semi"), fact):
         changed = change(mart.read(fact, labels), keys, "date_id")
         mart.drop_partitions(fact, labels)
         mart.append(fact, changed)

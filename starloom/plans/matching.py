@@ -10,6 +10,8 @@ class Matching(StrEnum):
         Plain SQL semantics. Dimensions gain the values that are NOT IN them, so one null key blocks a
         dimension for good, and every run adds each day that has a time of day to the calendar again.
         Facts take the rows stamped exactly at the report date's midnight.
+    EXACT_KEYS
+        Customers, items and facts as for EXACT, but the calendar holds each day once.
     MIDNIGHT
         Dimensions gain just the absent, non-null keys, and the calendar holds each day once.
         Facts take the rows stamped exactly at midnight.
@@ -18,5 +20,11 @@ class Matching(StrEnum):
     """
 
     EXACT = "exact"
+    EXACT_KEYS = "exact-keys"
     MIDNIGHT = "midnight"
     WHOLE_DAY = "whole-day"
+
+    @property
+    def uses_not_in(self) -> bool:
+        """Whether customers and items are admitted by SQL's NOT IN."""
+        return self in (Matching.EXACT, Matching.EXACT_KEYS)

@@ -1,7 +1,7 @@
 """Mart tables that are kept current by merging extracts into them, late and restated rows included.
 
 Each table stores partial aggregates that combine in any order. So any number of extracts is merged in
-one pass, and only the months that they touch are rewritten.
+one pass, and only the periods that they touch are rewritten, or none if the table takes change rows.
 """
 
 from collections.abc import Callable, Iterable
@@ -32,13 +32,14 @@ class Quarantine:
 class MergedTable:
     """A table that absorbs each extract of a feed once.
 
-    `summarize` reduces staged rows to one row per key, and `combine` does the same for such rows.
+    `summarize` reduces staged rows to one row per key, and `combine` does the same for such rows, unless
+    the table has its own `aggregates`.
     """
 
     feed: Feed
     table: Table
     summarize: Callable[[DataFrame], DataFrame]
-    combine: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame], DataFrame] | None = None
     quarantine: Quarantine | None = None
 
     def pending(self, mart: Snapshot, report_dates: Iterable[date | None]) -> list[date | None]:
@@ -90,7 +91,7 @@ RUNNING_SALES = MergedTable(
             "in_full_report": "boolean",
             "last_report_date": "date",
         },
-        by_period("month", "fact_date"),
+        by_period("week", "fact_date"),
         ("fact_date",),
     ),
     facts.running_sales,
@@ -116,9 +117,12 @@ _SIGHTING = (
 )
 CURRENT_CUSTOMERS = MergedTable(
     ORDERS,
-    Table("d_customer_current", {"customer_id": "bigint", "latest": _SIGHTING, "loaded": _SIGHTING}),
+    Table(
+        "d_customer_current",
+        {"customer_id": "bigint", "latest": _SIGHTING, "loaded": _SIGHTING},
+        aggregates={"latest": "max(latest)", "loaded": "max(loaded)"},
+    ),
     customers.latest_sightings,
-    customers.combine_sightings,
 )
 
 MARKET_FIGURES = MergedTable(

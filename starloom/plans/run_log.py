@@ -3,8 +3,9 @@
 It lives in the layers' notes, so it is published together with the rows that it describes.
 """
 
-from collections import Counter
+import logging
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from datetime import date
 from enum import StrEnum
 
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 
 from starloom.functions.money import TOTAL
 from starloom.operators.frames import literal_rows, union_all
-from starloom.plans.staging import extract_log
+from starloom.plans.staging import extract_log, extracts_through, holds_day, staged_extracts
 from starloom.plans.warehouse import Warehouse
 from starloom.schema import (
     ACTIVITY,
     F_ACTIVITY,
     F_DAILY_SALES,
+    FACTS,
     FEEDS,
     ORDERS,
     RESEARCH,
@@ -28,7 +30,15 @@ from starloom.schema import (
 )
 from starloom.storage.layer import Draft, Snapshot
 
+logger = logging.getLogger(__name__)
+
 _FAILURES = "failed runs"
+_ADMITTED = "order extracts in the dimensions"
+
+_ENTRY = (
+    "report_date date, outcome string, step string, reason string, zero_quantity_lines bigint, too_long_rows bigint,"
+    " customers_added bigint, items_added bigint"
+)
 
 # What each row of a table adds to the figures of `run_report`.
 _FIGURES = {
@@ -43,8 +53,18 @@ _FIGURES = {
 class Step(StrEnum):
     """The steps of a daily run that follow staging."""
 
-    DIMENSIONS = "dimensions extended"
-    FACTS = "facts booked"
+    DIMENSIONS = "dimensions"
+    FACTS = "facts"
+
+
+@dataclass(frozen=True)
+class Failure:
+    """Why a step wrote nothing for a date."""
+
+    step: Step
+    reason: str
+    zero_quantity_lines: int = 0
+    too_long_rows: int = 0
 
 
 def unstaged_dates(warehouse: Warehouse, feeds: Iterable[Feed], report_dates: Iterable[date]) -> list[date]:
@@ -55,24 +75,45 @@ def unstaged_dates(warehouse: Warehouse, feeds: Iterable[Feed], report_dates: It
 
 
 def unfinished_dates(warehouse: Warehouse, step: Step, report_dates: Iterable[date]) -> list[date]:
-    """The dates that haven't passed the step since they were last staged."""
-    times, seen = _times_staged(warehouse.stage.snapshot()), warehouse.mart.snapshot().notes.get(step, {})
-    return [day for day in report_dates if seen.get(extract_label(day)) != times[extract_label(day)]]
+    """The dates that haven't passed the step since the rows that it reads for them were last staged."""
+    stage, passed = warehouse.stage.snapshot(), warehouse.mart.snapshot().notes.get(step, {})
+    return [day for day in report_dates if passed.get(extract_label(day), {}).get("input") != _input(stage, step, day)]
+
 
+def note_finished(mart: Draft, step: Step, report_dates: Iterable[date], stage: Snapshot, **figures: int) -> None:
+    """Record that the step has dealt with these dates as they are in `stage`, and forget its earlier failures.
 
-def note_finished(mart: Draft, step: Step, report_dates: Iterable[date], stage: Snapshot) -> None:
-    """Record that the step has dealt with these dates as they are in `stage`."""
-    times = _times_staged(stage)
-    mart.notes.setdefault(step, {}).update({label: times[label] for label in extract_labels(report_dates)})
+    Dates that were taken together have their `figures` under the first.
+    """
+    for day in report_dates:
+        label = extract_label(day)
+        mart.notes.setdefault(step, {})[label], figures = {"input": _input(stage, step, day), **figures}, {}
+        if mart.notes.get(_FAILURES, {}).get(label, {}).get("step") == step:
+            del mart.notes[_FAILURES][label]
 
 
-def note_failures(mart: Draft, attempted: Iterable[date], zero_quantity_lines: Mapping[date, int]) -> None:
-    """Record which of the attempted dates failed on a zero quantity, and forget earlier failures of the others."""
-    failures = mart.notes.setdefault(_FAILURES, {})
-    for label in extract_labels(attempted):
-        failures.pop(label, None)
-    for report_date, count in zero_quantity_lines.items():
-        failures[extract_label(report_date)] = {"reason": "division by zero", "zero_quantity_lines": count}
+def note_failures(mart: Draft, failures: Mapping[date, Failure]) -> None:
+    """Record the step and the reason of each failed date."""
+    for day, failure in failures.items():
+        logger.warning("%s: no %s were written: %s", day, failure.step, failure.reason)
+        mart.notes.setdefault(_FAILURES, {})[extract_label(day)] = asdict(failure)
+
+
+def unadmitted_extracts(mart: Snapshot, stage: Snapshot, last: date) -> list[str]:
+    """The order extracts through `last` whose customers and items the dimensions haven't been offered yet."""
+    admitted, log = mart.notes.get(_ADMITTED, {}), extracts_through(stage, ORDERS, last)
+    return [label for label, entry in log.items() if admitted.get(label) != entry["serial"]]
+
+
+def note_admitted(mart: Draft, stage: Snapshot, labels: Iterable[str]) -> None:
+    """Record that these order extracts have nothing more to give to the dimensions."""
+    log = extract_log(stage, ORDERS)
+    mart.notes.setdefault(_ADMITTED, {}).update({label: log[label]["serial"] for label in labels if label in log})
+
+
+def forget_admitted(mart: Draft) -> None:
+    """Have the next dimension step read all extracts, because a dimension was replaced."""
+    mart.notes.get(_ADMITTED, {}).clear()
 
 
 def failed_runs(warehouse: Warehouse) -> dict[date, str]:
@@ -82,28 +123,31 @@ def failed_runs(warehouse: Warehouse) -> dict[date, str]:
 
 
 def run_report(warehouse: Warehouse, report_dates: Sequence[date]) -> DataFrame:
-    """One row per date: whether it is 'committed', 'aborted' or 'pending', and what the tables hold of it."""
-    notes, labels = warehouse.mart.snapshot().notes, extract_labels(report_dates)
+    """One row per date: whether it is 'committed', 'aborted' or 'pending', why, and what the tables hold of it."""
+    stage, mart, labels = warehouse.stage.snapshot(), warehouse.mart.snapshot(), extract_labels(report_dates)
 
     def entry(label: str) -> dict:
-        if failure := notes.get(_FAILURES, {}).get(label):
-            return {"report_date": label, "outcome": "aborted", **failure}
-        return {"report_date": label, "outcome": "committed" if label in notes.get(Step.FACTS, {}) else "pending"}
+        failure = mart.notes.get(_FAILURES, {}).get(label, {})
+        outcome = "aborted" if failure else "committed" if label in mart.notes.get(Step.FACTS, {}) else "pending"
+        added = mart.notes.get(Step.DIMENSIONS, {}).get(label, {})
+        return {"report_date": label, "outcome": outcome, **failure, **added}
 
-    schema = "report_date date, outcome string, zero_quantity_lines bigint"
-    tables = warehouse.tables(labels)
+    tables = {feed.name: staged_extracts(stage, feed, labels) for feed in FEEDS}
+    tables |= {fact.name: mart.read(fact, labels) for fact in FACTS}
     parts = (
         tables[table].selectExpr("report_date", *(f"{value} AS {name}" for name, value in figures.items()))
         for table, figures in _FIGURES.items()
     )
     names = [name for figures in _FIGURES.values() for name in figures]
     totals = union_all(parts).groupBy("report_date").agg(*(F.sum(name).alias(name) for name in names))
-    return literal_rows(warehouse.spark, map(entry, labels), schema).join(totals, "report_date", "left").fillna(0)
+    return literal_rows(warehouse.spark, map(entry, labels), _ENTRY).join(totals, "report_date", "left").fillna(0)
 
 
-def _times_staged(stage: Snapshot) -> Counter[str]:
-    """For each extract, a number that grows whenever any feed of it is staged."""
-    times = Counter()
-    for feed in FEEDS:
-        times.update({label: entry["times"] for label, entry in extract_log(stage, feed).items()})
-    return times
+def _input(stage: Snapshot, step: Step, day: date) -> int:
+    """A number that changes whenever the date's extracts, or for the facts earlier ones with its day, are staged."""
+    return sum(
+        entry["serial"]
+        for feed in FEEDS
+        for label, entry in extracts_through(stage, feed, day).items()
+        if label == extract_label(day) or (step is Step.FACTS and holds_day(entry, day))
+    )

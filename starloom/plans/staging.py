@@ -1,66 +1,165 @@
-"""Writing staged rows to the stage tables, with a record of what each extract brought.
+"""Writing staged rows to the stage tables, and finding them again without scanning the others.
 
-Each extract has its own partition. Staging a new report date appends; staging one again replaces it.
+A daily extract has its own folder: staging a new report date appends, and staging one again replaces it. The
+full report, and whatever was compacted, lies in month folders. A log tells which days each extract holds.
 """
 
 import logging
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starloom.errors import DeliveryError
-from starloom.schema import FULL_EXTRACT, Feed, extract_label, extract_labels
+from starloom.operators.frames import literal_rows
+from starloom.schema import FEEDS, FULL_EXTRACT, Feed, extract_date, extract_label, extract_labels
 from starloom.session import run_together
-from starloom.sources.extracts import StagedFeeds, in_extracts
-from starloom.storage.layer import Draft, Snapshot
+from starloom.sources.extracts import Deliveries, StagedFeeds, in_extracts
+from starloom.storage.layer import Draft, Layer, Snapshot
 
 logger = logging.getLogger(__name__)
 
+_EPOCH = date(1970, 1, 1)
+
 
 def extract_log(stage: Snapshot, feed: Feed) -> dict[str, dict]:
-    """For each staged extract of a feed: its inserted `rows`, their `last_day`, and the `times` it was staged."""
+    """What each staged extract of a feed holds.
+
+    `rows` counts its rows. `days` and `timed_days` are the spans of day numbers that have rows, and rows with
+    a time of day; `undated` tells whether some have none. `serial` grows whenever the extract is written.
+    """
     return stage.notes.setdefault(f"extracts of {feed.name}", {})
 
 
+def extracts_through(stage: Snapshot, feed: Feed, last: date) -> dict[str, dict]:
+    """The log of the full report and of the report dates up to `last`."""
+    log = extract_log(stage, feed)
+    return {label: entry for label, entry in log.items() if (extract_date(label) or date.min) <= last}
+
+
+def staged_dates(stage: Snapshot) -> list[date]:
+    """The report dates of which any feed is staged, ascending."""
+    return sorted({extract_date(label) for feed in FEEDS for label in extract_log(stage, feed)} - {None})
+
+
+def holds_day(entry: dict, day: date) -> bool:
+    """Whether an extract has rows of this day, going by its entry in the log."""
+    return any(first <= (day - _EPOCH).days <= last for first, last in entry["days"])
+
+
 def staged_on(stage: Snapshot, feed: Feed, days: Sequence[date]) -> DataFrame:
-    """A feed's staged rows of these days. Extracts that end earlier, which is nearly all, are not even listed."""
-    earliest = min(days, default=date.max).isoformat()
-    labels = [label for label, entry in extract_log(stage, feed).items() if entry["last_day"] >= earliest]
-    return stage.read(feed.stage_table, labels).where(F.col("day").isin(list(days)))
+    """A feed's staged rows of these days. Other months, and extracts without such rows, are not even listed."""
+    log = extract_log(stage, feed)
+    held = [(label, day) for label, entry in log.items() for day in days if holds_day(entry, day)]
+    labels = {label for label, _ in held}
+    months = {day.replace(day=1).isoformat() for label, day in held if log[label].get("in_months")}
+    folders = stage.partitions(feed.stage_table, labels) + stage.partitions(feed.stage_months, months)
+    return stage.scan(feed.stage_table, folders).where(F.col("day").isin(list(days)))
+
+
+def staged_extracts(stage: Snapshot, feed: Feed, labels: Sequence[str]) -> DataFrame:
+    """A feed's staged rows of these extracts. The month folders are read only if one of them lies there."""
+    rows, log = stage.read(feed.stage_table, labels), extract_log(stage, feed)
+    if in_months := [extract_date(label) for label in labels if log.get(label, {}).get("in_months")]:
+        return rows.union(stage.read(feed.stage_months, stage.labels(feed.stage_months)).where(in_extracts(in_months)))
+    return rows
+
+
+def logged_days(stage: Snapshot, feed: Feed, last: date) -> DataFrame:
+    """Stand-ins for the rows staged through `last`, from the log: each `day`, with a time of day if a row has one."""
+    entries = extracts_through(stage, feed, last).values()
+    spans = [
+        {"start": start, "end": end, "hours": hours}
+        for kind, hours in (("days", 0), ("timed_days", 1))
+        for start, end in _joined(span for entry in entries for span in entry[kind])
+    ]
+    undated = [{}] * any(entry["undated"] for entry in entries)
+    days = literal_rows(stage.spark, spans + undated, "start int, end int, hours int")
+    return (
+        days.selectExpr("hours", "explode_outer(sequence(start, end)) AS number")
+        .withColumn("day", F.date_from_unix_date("number"))
+        .selectExpr("day", f"timestampadd(HOUR, hours, cast(day AS timestamp_ntz)) AS {feed.time_column}")
+    )
 
 
 def stage_full_report(stage: Draft, staged: StagedFeeds) -> None:
     """Replace the whole content of each feed's stage table."""
-    for feed in staged:
-        stage.truncate(feed.stage_table)
+
+    def write(feed: Feed, rows: DataFrame) -> None:
+        stage.replace(feed.stage_months, _stored_columns(rows))
         extract_log(stage, feed).clear()
-    _write_all(stage, staged, [FULL_EXTRACT])
+        _log_last_write(stage, feed, [FULL_EXTRACT])
+        extract_log(stage, feed)[FULL_EXTRACT]["in_months"] = True
 
+    run_together(stage.spark, *(partial(write, feed, rows) for feed, rows in staged.items()))
 
-def stage_increments(stage: Draft, staged: StagedFeeds, report_dates: Sequence[date]) -> None:
-    """Write the extracts of these report dates, leaving all others as they are."""
-    wanted = in_extracts(report_dates)
-    _write_all(stage, {feed: rows.where(wanted) for feed, rows in staged.items()}, extract_labels(report_dates))
 
+def stage_increments(stage: Draft, staged: StagedFeeds, report_dates: Sequence[date], *, add: bool = False) -> None:
+    """Write the extracts of these report dates, leaving all others as they are.
 
-def _write_all(stage: Draft, staged: StagedFeeds, labels: list[str]) -> None:
-    run_together(stage.spark, *(partial(_write, stage, feed, rows, labels) for feed, rows in staged.items()))
+    The rows replace what is staged under those dates, unless they are to `add` to it.
+    """
+    labels = extract_labels(report_dates)
 
+    def write(feed: Feed, rows: DataFrame) -> None:
+        if not add:
+            _unstage(stage, feed, labels)
+        stage.append_partitions(feed.stage_table, _stored_columns(rows.where(in_extracts(report_dates))), labels)
+        _log_last_write(stage, feed, labels)
 
-def _write(stage: Draft, feed: Feed, rows: DataFrame, labels: list[str]) -> None:
-    log = extract_log(stage, feed)
-    if closed := [label for label in labels if log.get(label, {}).get("compacted")]:
-        raise DeliveryError(f"{feed.name}: extract {closed[0]} was compacted and cannot be replaced on its own")
-    table = feed.stage_table
-    stage.replace_partitions(table, rows.drop("uniq_id", "file_path"), labels)
-    per_extract = stage.last_written(table).groupBy("report_date")
-    # Days are compared as text, which holds for years of four digits.
-    written = per_extract.agg(F.count("*"), F.expr(f"string(max(if(day <= DATE '{date.max}', day, NULL)))"))
-    found = {extract_label(report_date): (count, last_day) for report_date, count, last_day in written.collect()}
+    run_together(stage.spark, *(partial(write, feed, rows) for feed, rows in staged.items()))
+
+
+def stage_deliveries(layer: Layer, deliveries: Deliveries, feeds: Sequence[Feed] = FEEDS) -> None:
+    """Stage the full report and every increment of those feeds that have no stage table yet."""
+    with layer.draft() as stage:
+        if absent := tuple(feed for feed in feeds if not stage.has(feed.stage_table)):
+            stage_full_report(stage, deliveries.report_to_load(absent))
+            stage_increments(stage, deliveries.daily_reports(absent), deliveries.report_dates(absent))
+
+
+def _stored_columns(rows: DataFrame) -> DataFrame:
+    return rows.drop("uniq_id", "file_path")
+
+
+def _unstage(stage: Draft, feed: Feed, labels: Sequence[str]) -> None:
     for label in labels:
-        count, last_day = found.get(label, (0, None))
-        log[label] = {"rows": count, "last_day": last_day or "", "times": log.get(label, {}).get("times", 0) + 1}
+        if extract_log(stage, feed).pop(label, {}).get("in_months"):
+            raise DeliveryError(f"{feed.name}: extract {label} was compacted and cannot be replaced on its own")
+    stage.drop_partitions(feed.stage_table, labels)
+
+
+def _log_last_write(stage: Draft, feed: Feed, labels: Sequence[str]) -> None:
+    per_day = stage.last_written(feed.stage_table).groupBy("report_date", F.expr("unix_date(day) AS number"))
+    is_timed = F.expr(f"bool_or({feed.time_column} != cast(day AS timestamp_ntz)) AS is_timed")
+    written: dict[str, list[Row]] = defaultdict(list)
+    for day in per_day.agg(F.expr("count(*) AS rows"), is_timed).collect():
+        written[extract_label(day.report_date)].append(day)
+
+    serial = stage.notes[f"writes of {feed.name}"] = stage.notes.get(f"writes of {feed.name}", 0) + 1
+    for label in labels:
+        entry = extract_log(stage, feed).setdefault(label, {"rows": 0, "days": [], "timed_days": [], "undated": False})
+        count = sum(day.rows for day in written[label])
+        dated = [day for day in written[label] if day.number is not None]
+        entry.update(
+            serial=serial,
+            rows=entry["rows"] + count,
+            days=_joined(entry["days"] + [[day.number] * 2 for day in dated]),
+            timed_days=_joined(entry["timed_days"] + [[day.number] * 2 for day in dated if day.is_timed]),
+            undated=entry["undated"] or len(dated) < len(written[label]),
+        )
         logger.info("%s: extract %s inserted %d rows", feed.name, label, count)
+
+
+def _joined(spans: Iterable[Sequence[int]]) -> list[list[int]]:
+    """The fewest spans, each a first and a last number, that cover the same numbers."""
+    joined: list[list[int]] = []
+    for first, last in sorted(spans):
+        if joined and first <= joined[-1][1] + 1:
+            joined[-1][1] = max(joined[-1][1], last)
+        else:
+            joined.append([first, last])
+    return joined

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.marts.facts import DESCRIPTIVE_COLUMNS, fact_columns, with_fact_date
+from starloom.marts.facts import DESCRIPTIVE_COLUMNS, booked_rows, fact_columns, with_fact_date
 from starloom.operators.frames import union_all
 from starloom.plans import daily_load, full_load
 from starloom.plans.matching import Matching
@@ -85,7 +85,7 @@ def build_daily_sales_fact(spark: SparkSession, data_dir: str, target: str | Non
 
 
 def extend_calendar(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build the calendar, extend it over all extracts with exact matching, and return the added rows."""
+    """Extend the calendar over all extracts with exact matching, building it if absent; return the added rows."""
     deliveries = Deliveries(spark, data_dir)
 
     def latest_per_day(feed: Feed) -> DataFrame:
@@ -94,18 +94,19 @@ def extend_calendar(spark: SparkSession, data_dir: str, target: str | None = Non
 
     staged = materialize_all({feed: latest_per_day(feed) for feed in FEEDS})
     with Warehouse(spark, target).mart.draft() as mart:
-        full_load.load_calendar(mart, {feed: rows.where("report_date IS NULL") for feed, rows in staged.items()})
+        if not mart.has(D_CALENDAR):
+            full_load.load_calendar(mart, {feed: rows.where("report_date IS NULL") for feed, rows in staged.items()})
         daily_load.add_days(mart, staged, Matching.EXACT)
     return mart.last_written(D_CALENDAR)
 
 
 def extend_customer_dimension(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build `d_customer`, add the increments' customers that are NOT IN it, and return the added rows."""
+    """Add the customers that are NOT IN `d_customer`, building it if absent; return the added rows."""
     return _extend(Deliveries(spark, data_dir), target, D_CUSTOMER, full_load.load_customers, daily_load.add_customers)
 
 
 def extend_item_dimension(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build `d_item`, add the increments' items that are NOT IN it, and return the added rows."""
+    """Add the items that are NOT IN `d_item`, building it if absent; return the added rows."""
     return _extend(Deliveries(spark, data_dir), target, D_ITEM, full_load.load_items, daily_load.add_items)
 
 
@@ -121,8 +122,11 @@ def append_daily_sales_fact(spark: SparkSession, data_dir: str, target: str | No
 
 def _extend(deliveries: Deliveries, target: str | None, dimension: Table, load: Callable, add: Callable) -> DataFrame:
     with Warehouse(deliveries.spark, target).mart.draft() as mart:
-        load(mart, deliveries.staged_full(ORDERS))
-        add(mart, deliveries.staged_increments(ORDERS), Matching.EXACT)
+        if mart.has(dimension):
+            add(mart, deliveries.staged(ORDERS), Matching.EXACT)
+        else:
+            load(mart, deliveries.staged_full(ORDERS))
+            add(mart, deliveries.staged_increments(ORDERS), Matching.EXACT)
     return mart.last_written(dimension)
 
 
@@ -134,5 +138,5 @@ def _book(deliveries: Deliveries, target: str | None, log: Feed, fact: Table, bo
     on_those_days = materialize(fact_columns(union_all([daily, delivered_early])))
     with Warehouse(deliveries.spark, target).mart.draft() as mart:
         daily_load.add_days(mart, {log: on_those_days}, Matching.MIDNIGHT)
-        book(mart, on_those_days, report_dates, Matching.MIDNIGHT)
+        book(mart, booked_rows(on_those_days, report_dates), report_dates)
     return with_fact_date(mart.last_written(fact), mart.read(D_CALENDAR))

@@ -1,6 +1,7 @@
 """A warehouse: its layers, their control totals, and access to them from SQL."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from starloom.functions.money import TOTAL
 from starloom.operators.frames import literal_rows, union_all
 from starloom.operators.keys import foreign_key_breaches, primary_key_breaches
 from starloom.schema import D_CALENDAR, FACTS, FEEDS, STAR_TABLES
-from starloom.storage.layer import Layer, Snapshot
+from starloom.storage.layer import Draft, Layer, Snapshot
 from starloom.storage.scratch import scratch_folder
 from starloom.storage.table import Table
 from starloom.storage.views import register_views
@@ -33,18 +34,34 @@ class Warehouse:
         self.path = str(path or scratch_folder(spark))
         self._layers = {name: Layer(spark, f"{self.path}/{name}") for name in (stage, mart, "quarantine")}
         self.stage, self.mart, self.quarantine = self._layers.values()
+        self._awaited = f"generation of {mart}"
 
     def snapshots(self) -> dict[Table, Snapshot]:
         """The three stage tables and the star schema, each with its layer as published now."""
         stage, mart = self.stage.snapshot(), self.mart.snapshot()
         return {feed.stage_table: stage for feed in FEEDS} | dict.fromkeys(STAR_TABLES, mart)
 
-    def tables(self, extracts: Collection[str] | None = None) -> dict[str, DataFrame]:
-        """The eight tables' rows by name; `extracts` narrows those that are stored by extract."""
-        return {
-            table.name: layer.read(table, extracts if table.partitioning else None)
-            for table, layer in self.snapshots().items()
-        }
+    def tables(self) -> dict[str, DataFrame]:
+        """The eight tables' rows by name."""
+        return {table.name: layer.read(table) for table, layer in self.snapshots().items()}
+
+    def is_empty(self) -> bool:
+        """Tell whether neither the stage nor the mart has a table."""
+        return not (self.stage.snapshot().tables() or self.mart.snapshot().tables())
+
+    @contextmanager
+    def recreate(self) -> Iterator[tuple[Draft, Draft]]:
+        """Draft a new stage and a new mart. The stage is published first, and names the mart that must follow it."""
+        with self.mart.draft(recreate=True) as mart, self.stage.draft(recreate=True) as stage:
+            stage.notes[self._awaited] = mart.generation
+            yield stage, mart
+
+    def loadable_stage(self) -> Snapshot:
+        """The stage as published now. Raises `IntegrityError` if a job was lost halfway through `recreate`."""
+        stage = self.stage.snapshot()
+        if self.mart.snapshot().generation < stage.notes.get(self._awaited, 0):
+            raise IntegrityError("the last full load published its stage but not its mart; run it again")
+        return stage
 
     def control_totals(self, since: Mapping[Table, Snapshot] | None = None) -> DataFrame:
         """Rows, units and money of each table, or of what was written `since` earlier `snapshots`.

@@ -9,6 +9,7 @@ from starloom.quality.bookings import booking_differences, unbooked_lines
 from starloom.quality.constraints import breaks_a_rule, list_violations
 from starloom.quality.deliveries import column_profile, redeliveries, repeated_key_summary, staging_balance
 from starloom.quality.dimension_keys import ambiguous_keys, missing_keys, new_key_verdicts
+from starloom.quality.repeated_days import extra_calendar_keys
 from starloom.quality.service import lateness_profile, request_outcomes, unclaimed_files
 from starloom.quality.volumes import volume_verdicts
 from starloom.schema import ACTIVITY, FEEDS, ORDERS
@@ -82,6 +83,12 @@ def reconcile_reload_and_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return booking_differences(deliveries.staged_increments(ORDERS), deliveries.report_dates((ORDERS,)))
 
 
+def repeated_calendar_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extra keys that all runs with exact matching give to days, and the money booked again under each."""
+    deliveries = Deliveries(spark, data_dir)
+    return extra_calendar_keys({feed: deliveries.staged(feed) for feed in FEEDS}, deliveries.report_dates())
+
+
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each feed's rows come, to choose how long a day should stay open."""
     return lateness_profile(Deliveries(spark, data_dir).daily_reports())

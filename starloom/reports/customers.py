@@ -1,6 +1,6 @@
 """One row per customer: scores, totals, and the ids that belong to one person."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.money import TOTAL, is_purchase, net_amount, sum_or_zero, total_amount
@@ -68,6 +68,25 @@ def customer_totals(lines: DataFrame, activity: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_version(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Lines and net sales under the version of the customer's `history` that held on each line's day.
+
+    Lines without a customer or a day have no version. Lines are summed by day first, and each day then takes
+    the last version that began by it, so no line is ever joined to the history.
+    """
+    daily = lines.groupBy("customer_id", "day").agg(F.count("*").alias("lines"), F.sum(net_amount()).alias("net"))
+    version = F.struct("version", *_IDENTITY, "valid_from").alias("held")
+    beginnings = history.select("customer_id", F.col("valid_from").alias("day"), version)
+    held = F.last("held", ignorenulls=True).over(Window.partitionBy("customer_id").orderBy("day"))
+    return (
+        union_all([daily, beginnings])
+        .withColumn("held", held)
+        .groupBy("customer_id", "held")
+        .agg(sum_or_zero("lines").alias("line_count"), total_amount("net").alias("net_amount"))
+        .select("customer_id", "held.*", "line_count", "net_amount")
+    )
+
+
 def identity_groups(lines: DataFrame) -> DataFrame:
     """Group the customer ids connected by a shared first name, last name and city, through any chain.
 

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.marts.customers import customer_versions
 from starloom.marts.research import latest_figures
 from starloom.plans.warehouse import Warehouse
 from starloom.reports.baskets import next_purchase_rank, pair_rules
-from starloom.reports.customers import customer_totals, identity_groups, rfm_scores
+from starloom.reports.customers import customer_totals, identity_groups, rfm_scores, sales_by_version
 from starloom.reports.items import abc_classes, price_changes
 from starloom.reports.journeys import conversion_rates, last_touch_revenue
 from starloom.reports.market import category_growth, market_shares
@@ -94,6 +95,12 @@ def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_totals(deliveries.staged(ORDERS), deliveries.staged(ACTIVITY))
 
 
+def point_in_time_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net sales under the name and city that each customer had on the order day."""
+    lines = Deliveries(spark, data_dir).staged(ORDERS, screened=True)
+    return sales_by_version(lines, customer_versions(lines))
+
+
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer ids that appear to be one person."""
     return identity_groups(Deliveries(spark, data_dir).staged(ORDERS))

@@ -1,12 +1,12 @@
 """The warehouse's data model: three feeds with their stage tables, three dimensions and two facts."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property
 
 from starloom.functions.money import AMOUNT, SHIPPED
-from starloom.storage.table import Partitioning, Table
+from starloom.storage.table import Partitioning, Table, by_period
 
 # Columns that the exporter adds to a log: its row number and the delivery key.
 TECHNICAL_COLUMNS = {"id": "bigint", "uniq_id": "string"}
@@ -26,6 +26,11 @@ def extract_label(report_date: date | None) -> str:
     return report_date.isoformat() if report_date else FULL_EXTRACT
 
 
+def extract_date(label: str) -> date | None:
+    """The report date that an extract's label stands for."""
+    return None if label == FULL_EXTRACT else date.fromisoformat(label)
+
+
 def extract_labels(report_dates: Iterable[date | None]) -> list[str]:
     """The partition labels of several extracts."""
     return [extract_label(report_date) for report_date in report_dates]
@@ -56,6 +61,11 @@ class Feed:
         """The feed's columns, plus the extract that brought each row and the row's own day."""
         return Table(self.name, {**self.columns, "report_date": "date", "day": "date"}, BY_EXTRACT)
 
+    @cached_property
+    def stage_months(self) -> Table:
+        """The stage table's other layout, that of the full report and of compacted extracts."""
+        return replace(self.stage_table, partitioning=by_period("month", "day", gathered=False))
+
 
 ORDERS = Feed(
     "user_order_log",

@@ -30,6 +30,9 @@ from starloom.storage.table import Table, as_ddl
 # A local file system renames over an existing file, so the threads of one application take turns.
 _PUBLISHING = Lock()
 
+# A table that takes change rows is rewritten once it has so many folders of them.
+MAX_CHANGE_FOLDERS = 100
+
 
 @dataclass
 class Snapshot:
@@ -43,6 +46,7 @@ class Snapshot:
     generation: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, dict[str, str]] = field(default_factory=dict)
+    aggregates: dict[str, dict[str, str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
     @property
@@ -53,33 +57,41 @@ class Snapshot:
     @property
     def content(self) -> dict[str, dict]:
         """What a job can change."""
-        return {"folders": self.folders, "schemas": self.schemas, "notes": self.notes}
+        return {"folders": self.folders, "schemas": self.schemas, "aggregates": self.aggregates, "notes": self.notes}
 
     def tables(self) -> list[Table]:
         """The tables that exist at this version, with their recorded column types."""
-        return [Table(name, columns) for name, columns in sorted(self.schemas.items())]
+        return [self.table(name) for name in sorted(self.schemas)]
+
+    def table(self, name: str) -> Table:
+        """A table as it was recorded. Raises `KeyError` if there is none of that name."""
+        return Table(name, self.schemas[name], aggregates=self.aggregates.get(name, {}))
+
+    def has(self, table: Table) -> bool:
+        """Tell whether the table exists, with or without rows."""
+        return table.name in self.schemas
 
     def labels(self, table: Table) -> list[str]:
         """The labels of a partitioned table's stored partitions, in order."""
         return sorted({_label_of(folder, table) for folder in self.folders.get(table.name, [])} - {None})
 
+    def partitions(self, table: Table, labels: Collection[str]) -> list[str]:
+        """The folders of the partitions with these labels."""
+        return [folder for folder in self.folders.get(table.name, []) if _label_of(folder, table) in labels]
+
     def read(self, table: Table, labels: Collection[str] | None = None) -> DataFrame:
         """Scan a table, or only its partitions with the given labels. An unwritten table is empty."""
-        folders = self.folders.get(table.name, [])
-        if labels is None:
-            return self._scan(table, folders)
-        candidates = [folder for folder in folders if _label_of(folder, table) in (None, *labels)]
-        rows = self._scan(table, candidates)
-        if all(_label_of(folder, table) for folder in candidates):
-            return rows
-        return rows.where(F.expr(table.partitioning.label).isin(*labels))
+        folders = self.folders.get(table.name, []) if labels is None else self.partitions(table, labels)
+        rows = self.scan(table, folders)
+        return self.spark.sql(table.combining("{rows}"), rows=rows) if table.aggregates and len(folders) > 1 else rows
 
     def written_since(self, earlier: Snapshot, table: Table) -> DataFrame:
         """Scan only the rows that were written to a table after an earlier snapshot."""
         old = set(earlier.folders.get(table.name, []))
-        return self._scan(table, [folder for folder in self.folders.get(table.name, []) if folder not in old])
+        return self.scan(table, [folder for folder in self.folders.get(table.name, []) if folder not in old])
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def scan(self, table: Table, folders: list[str]) -> DataFrame:
+        """The rows in some of a table's folders."""
         if not folders:
             return table.empty(self.spark)
         paths = [(self.location / folder).path for folder in folders]
@@ -103,7 +115,7 @@ class Draft(Snapshot):
 
     def last_written(self, table: Table) -> DataFrame:
         """Scan the rows of this draft's most recent write to a table."""
-        return self._scan(table, self._last_writes.get(table.name, []))
+        return self.scan(table, self._last_writes.get(table.name, []))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, matched by column name; the stored files stay untouched."""
@@ -122,28 +134,38 @@ class Draft(Snapshot):
         folders = self.folders.get(table.name, [])
         self._record(table, [folder for folder in folders if _label_of(folder, table) not in labels], [])
 
+    def append_partitions(self, table: Table, rows: DataFrame, labels: Collection[str]) -> None:
+        """Add rows that all belong to the partitions with these labels."""
+        only_label = next(iter(labels)) if len(labels) == 1 else None
+        self._record(table, self.folders.get(table.name, []), self._write(table, rows, only_label) if labels else [])
+
     def replace_partitions(self, table: Table, rows: DataFrame, labels: Collection[str]) -> None:
         """Replace the partitions with these labels, to which all `rows` must belong. Some may end up empty."""
         self.drop_partitions(table, labels)
-        if labels:
-            only_label = next(iter(labels)) if len(labels) == 1 else None
-            self._record(table, self.folders[table.name], self._write(table, rows, only_label))
+        self.append_partitions(table, rows, labels)
 
-    def upsert(self, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge `changes`, one row per key, into the table, rewriting only the partitions they touch.
+    def upsert(self, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Merge `changes`, one row per key, into the table.
 
-        `combine` gets stored and changed rows together and reduces them to one row per key.
+        A table with `aggregates` just gains them as change rows. Any other has the partitions that they touch
+        rewritten: `combine` gets stored and changed rows together and reduces them to one row per key.
         """
         changes = table.conform(changes)
-        if not self.folders.get(table.name):
+        if table.aggregates:
+            self.append(table, changes)
+            if len(self.folders[table.name]) > MAX_CHANGE_FOLDERS:
+                self.compact(table)
+        elif not self.folders.get(table.name):
             self.replace(table, changes)
-        elif table.partitioning is None:
-            self.replace(table, combine(self.read(table).union(changes)))
         else:
             with cached(changes):
-                touched = [label for (label,) in changes.selectExpr(table.partitioning.label).distinct().collect()]
+                touched = labels_in(changes, table)
                 self.replace_partitions(table, combine(self.read(table, touched).union(changes)), touched)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that has grown by appends into few files."""
+        self.replace(table, self.read(table).hint("rebalance"))
+
     def _write(self, table: Table, rows: DataFrame, only_label: str | None = None) -> list[str]:
         """Write rows to new folders and list them. Rows known to share one partition need no shuffle."""
         folder = f"{table.name}/{uuid4().hex}"
@@ -153,8 +175,10 @@ class Draft(Snapshot):
             folder += f"/{table.partitioning.name}={only_label}"
         elif table.partitioning:
             split_by = [table.partitioning.name]
-            # Few files per folder, while a large folder is still written by many tasks.
-            rows = rows.withColumn(*split_by, F.expr(table.partitioning.label)).hint("rebalance", *split_by)
+            rows = rows.withColumn(*split_by, F.expr(table.partitioning.label))
+            if table.partitioning.gathered:
+                # Few files per folder, while a large folder is still written by many tasks.
+                rows = rows.hint("rebalance", *split_by)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*split_by, *table.sort_by)
         target = self.location / folder
@@ -165,6 +189,7 @@ class Draft(Snapshot):
         self._last_writes[table.name] = written
         self.folders[table.name] = kept + written
         self.schemas[table.name] = dict(table.columns)
+        self.aggregates[table.name] = dict(table.aggregates)
 
 
 class Layer:
@@ -215,7 +240,7 @@ class Layer:
     def published(self, name: str) -> DataFrame:
         """Scan a table known only by name, such as a stored model. Raises `KeyError` if there is none."""
         snapshot = self.snapshot()
-        return snapshot.read(Table(name, snapshot.schemas[name]))
+        return snapshot.read(snapshot.table(name))
 
     def unused_folders(self) -> list[str]:
         """List the data folders that the latest version doesn't use, for a retention job to expire.
@@ -254,6 +279,11 @@ class Layer:
             raise ConcurrentWriteError(f"{self.location.path} already has a version {draft.version}") from error
 
 
+def labels_in(rows: DataFrame, table: Table) -> list[str]:
+    """The labels of the table's partitions that these rows belong to."""
+    return [label for (label,) in rows.selectExpr(table.partitioning.label).distinct().collect()]
+
+
 def _merged_content(draft: Draft, base: Snapshot, latest: Snapshot) -> dict[str, dict]:
     """What the draft changed since `base`, on top of what other jobs have published since."""
     merged = {}
@@ -274,6 +304,6 @@ def _file_name(version: int) -> str:
 
 
 def _label_of(folder: str, table: Table) -> str | None:
-    """The folder's partition label; None if it was written in another layout, as after compaction."""
+    """The folder's partition label; None if it was written in another layout."""
     name, _, label = folder.rpartition("/")[2].partition("=")
     return label if name == table.partitioning.name else None

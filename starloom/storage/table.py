@@ -1,7 +1,7 @@
 """Table declarations: column types and the layout of the files."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,25 +15,40 @@ def as_ddl(columns: Mapping[str, str]) -> str:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Puts each row in the folder `name=label`; `label` is a SQL expression that gives non-null text."""
+    """Puts each row in the folder `name=label`; `label` is a SQL expression that gives non-null text.
+
+    A `gathered` layout shuffles the rows to get few files per folder. Otherwise each task writes its own.
+    """
 
     name: str
     label: str
+    gathered: bool = True
 
 
-def by_period(period: str, column: str) -> Partitioning:
+def by_period(period: str, column: str, *, gathered: bool = True) -> Partitioning:
     """One folder for each 'week' or 'month' of a date or timestamp column, and one for undated rows."""
-    return Partitioning(period, f"coalesce(cast(trunc(cast({column} AS date), '{period}') AS string), 'undated')")
+    label = f"coalesce(cast(trunc(cast({column} AS date), '{period}') AS string), 'undated')"
+    return Partitioning(period, label, gathered)
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A typed Parquet table. Files are sorted by `sort_by`, so that filters on it skip row groups."""
+    """A typed Parquet table. Files are sorted by `sort_by`, so that filters on it skip row groups.
+
+    A table with `aggregates`, a SQL aggregate for every column outside its key, is changed by appending rows.
+    Readers see them combined into one row per key.
+    """
 
     name: str
     columns: Mapping[str, str]
     partitioning: Partitioning | None = None
     sort_by: tuple[str, ...] = ()
+    aggregates: Mapping[str, str] = field(default_factory=dict)
+
+    def combining(self, source: str) -> str:
+        """The SQL statement that combines the change rows in `source`."""
+        columns = ", ".join(f"{self.aggregates.get(name, f'`{name}`')} AS `{name}`" for name in self.columns)
+        return f"SELECT {columns} FROM {source} GROUP BY ALL"
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Match `rows` to the table by column name: absent columns are null, unknown ones an error."""

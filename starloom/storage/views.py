@@ -19,7 +19,8 @@ def register_views(snapshot: Snapshot, schema: str) -> None:
 def _definition(snapshot: Snapshot, table: Table) -> str:
     if folders := snapshot.folders[table.name]:
         pattern = snapshot.location.qualified() + "/{" + ",".join(folders) + "}/*.parquet"
-        return f"SELECT * FROM parquet.{_quoted(pattern)}"
+        files = f"parquet.{_quoted(pattern)}"
+        return table.combining(files) if table.aggregates else f"SELECT * FROM {files}"
     nulls = ", ".join(f"cast(NULL AS {sql_type}) AS {_quoted(name)}" for name, sql_type in table.columns.items())
     return f"SELECT {nulls} LIMIT 0"
 

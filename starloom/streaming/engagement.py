@@ -13,10 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.functions.dates import is_timely
 from starloom.operators.frames import having
 from starloom.operators.intervals import merge_intervals
+from starloom.operators.joins import broadcast_if_small
 from starloom.plans.warehouse import Warehouse
 from starloom.schema import ACTIVITY, ORDERS
 from starloom.sources.extracts import with_dates
-from starloom.storage.layer import Draft, Layer
+from starloom.storage.layer import Draft, Layer, labels_in
+from starloom.storage.scratch import discard, materialize, materialize_counted
 from starloom.storage.table import Table, by_period
 from starloom.streaming.sink import UNTIL_CAUGHT_UP, StreamOptions, start_stream
 
@@ -56,11 +58,10 @@ def start_visit_spells(
             "1L AS activity_rows",
             "coalesce(quantity, 0) AS click_total",
         )
-        reachable = _reachable_months(mart, moments, gap)
-        intervals = mart.read(VISIT_SPELLS, reachable).unionByName(moments)
-        spells = merge_intervals(intervals, ["customer_id"], "spell_start", "spell_end", gap)
-        mart.drop_partitions(VISIT_SPELLS, reachable)
-        mart.append(VISIT_SPELLS, spells)
+        if mart.labels(VISIT_SPELLS):
+            _merge_into_spells(mart, moments, gap)
+        else:
+            mart.append(VISIT_SPELLS, _spells(moments, gap))
 
     return start_stream(activity, warehouse.mart, VISIT_SPELLS.name, apply, options)
 
@@ -107,11 +108,26 @@ def _combine_marks(marks: DataFrame) -> DataFrame:
     )
 
 
-def _reachable_months(mart: Draft, moments: DataFrame, gap: timedelta) -> list[str]:
-    """The stored months in which a spell can end within `gap` of a new row, or after it."""
-    stored = mart.labels(VISIT_SPELLS)
-    if not stored:
-        return []
-    earliest_ends = moments.select((F.col("spell_start") - F.lit(gap)).alias("spell_end"))
-    (earliest,) = earliest_ends.agg(F.min(F.expr(VISIT_SPELLS.partitioning.label))).first()
-    return [label for label in stored if earliest and label >= earliest]
+def _spells(intervals: DataFrame, gap: timedelta) -> DataFrame:
+    return merge_intervals(intervals, ["customer_id"], "spell_start", "spell_end", gap)
+
+
+def _merge_into_spells(mart: Draft, moments: DataFrame, gap: timedelta) -> None:
+    """Merge anew the spells of the batch's customers. A month is rewritten only if it loses a spell."""
+    new, count = materialize_counted(_spells(moments, gap))
+    customers = broadcast_if_small(new.select("customer_id"), count)
+    reachable = mart.read(VISIT_SPELLS, _reachable_months(mart, new, gap))
+    before = materialize(reachable.join(customers, "customer_id", "left_semi"))
+    after = materialize(_spells(before.unionByName(new), gap))
+    outdated = before.subtract(after)
+    changed = labels_in(outdated, VISIT_SPELLS)
+    still_true = mart.read(VISIT_SPELLS, changed).join(outdated, ["customer_id", "spell_start"], "left_anti")
+    mart.drop_partitions(VISIT_SPELLS, changed)
+    mart.append(VISIT_SPELLS, still_true.unionByName(after.subtract(before)))
+    discard(new, before, after)
+
+
+def _reachable_months(mart: Draft, new: DataFrame, gap: timedelta) -> list[str]:
+    """The stored months in which a spell can end within `gap` of a new one, or after it."""
+    earliest_ends = labels_in(new.select((F.col("spell_start") - F.lit(gap)).alias("spell_end")), VISIT_SPELLS)
+    return [label for label in mart.labels(VISIT_SPELLS) if earliest_ends and label >= min(earliest_ends)]

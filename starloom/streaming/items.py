@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.marts.items import combine_lifetimes, item_lifetimes
+from starloom.marts.items import LIFETIME_AGGREGATES, item_lifetimes
 from starloom.plans.warehouse import Warehouse
 from starloom.storage.layer import Draft
 from starloom.storage.table import Table
@@ -12,6 +12,7 @@ from starloom.streaming.sink import UNTIL_CAUGHT_UP, StreamOptions, start_stream
 CURRENT_ITEMS = Table(
     "d_item_current",
     {"item_id": "bigint", "item_name": "string", "first_seen": "timestamp_ntz", "last_seen": "timestamp_ntz"},
+    aggregates=LIFETIME_AGGREGATES,
 )
 
 
@@ -21,6 +22,6 @@ def start_item_dimension(
     """Upsert `d_item_current`. Names are chosen by the lines' own times, so a late line brings none back."""
 
     def apply(mart: Draft, batch: DataFrame) -> None:
-        mart.upsert(CURRENT_ITEMS, item_lifetimes(batch), combine_lifetimes)
+        mart.upsert(CURRENT_ITEMS, item_lifetimes(batch))
 
     return start_stream(lines, warehouse.mart, CURRENT_ITEMS.name, apply, options)

@@ -6,15 +6,16 @@ from uuid import uuid4
 
 from pyarrow import RecordBatch
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from starloom.sources.csv_files import whole_files
 from starloom.sources.extracts import file_stream
 from starloom.storage.location import Location
 
+_RESTORED = "restored-"
+
 
 class Landing:
     """A folder that receives Parquet extracts or CSV files, and is read as a stream.
@@ -41,7 +42,10 @@ class Landing:
         return file_stream(self.spark).schema(schema).parquet(self.watched.path, recursiveFileLookup=True)
 
     def deliver_files(self, files: DataFrame) -> None:
-        """Restore archived rows of `file_path` and `file_text` as CSV files, except those that landed before."""
+        """Restore archived rows of `file_path` and `file_text` as CSV files, except those that landed before.
+
+        A path of any length fits: the file is named by its digest, and begins with a comment line that holds it.
+        """
         folder = self._unseen / uuid4().hex
         folder.make_folder()
         uri = folder.uri().replace("s3a://", "s3://", 1)
@@ -51,19 +55,27 @@ class Landing:
             file_system, root = FileSystem.from_uri(uri)
             for batch in batches:
                 for file in batch.to_pylist():
-                    with file_system.open_output_stream(f"{root}/file-{file['name']}", compression=None) as output:
+                    with file_system.open_output_stream(f"{root}/{file['name']}", compression=None) as output:
                         output.write(file["content"])
                 yield batch.select(["name"])
 
-        new = files.join(self._files(self.spark.read), "file_path", "left_anti") if self.watched.names() else files
-        named = new.selectExpr("url_encode(file_path) AS name", "binary(file_text) AS content")
+        named = files.select(
+            F.concat(F.lit(_RESTORED), F.sha2("file_path", 256), F.lit(".csv")).alias("name"),
+            F.concat(F.lit("#"), F.url_encode("file_path"), F.lit("\n"), "file_text").cast("binary").alias("content"),
+        )
+        if self.watched.names():
+            name = F.substring_index("file_path", "/", -1).alias("name")
+            named = named.join(whole_files(self.spark.read, self.watched.path).select(name), "name", "left_anti")
         named.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
         folder.rename(self.watched / uuid4().hex)
 
     def files(self) -> DataFrame:
-        """A stream of the landed CSV files. Restored ones carry the `file_path` that they were archived under."""
-        return self._files(file_stream(self.spark))
-
-    def _files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        archived_path = F.try_url_decode(F.nullif(F.regexp_extract("file_path", "/file-([^/]*)$", 1), F.lit("")))
-        return whole_files(reader, self.watched.path).withColumn("file_path", F.coalesce(archived_path, "file_path"))
+        """A stream of the landed CSV files. Restored ones have the `file_path` and text that were archived."""
+        is_restored = F.col("file_path").rlike(rf"/{_RESTORED}[0-9a-f]{{64}}\.csv$")
+        comment = F.substring_index("file_text", "\n", 1)
+        archived = {
+            "file_path": F.url_decode(F.substr(comment, F.lit(2))),
+            "file_text": F.substr("file_text", F.length(comment) + 2),
+        }
+        columns = {name: F.when(is_restored, value).otherwise(F.col(name)) for name, value in archived.items()}
+        return whole_files(file_stream(self.spark), self.watched.path).withColumns(columns)

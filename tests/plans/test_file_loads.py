@@ -7,11 +7,14 @@ import pytest
 from starloom.errors import DeliveryError
 from starloom.plans.file_loads import (
     BAD_RECORDS,
+    RECORD_ACCOUNTS,
     REJECTED_MANIFESTS,
     load_daily_reports,
     load_full_reports,
     read_report,
+    stage_report,
 )
+from starloom.schema import FEEDS
 from starloom.sources.extracts import Deliveries
 from tests.support.rows import assert_rows
 from tests.support.sql import select
@@ -49,3 +52,17 @@ def test_what_cannot_be_loaded_is_quarantined_once(spark, warehouse, odd_deliver
     kept = warehouse.quarantine.snapshot()
     assert_rows(kept.read(BAD_RECORDS), select(odd_deliveries, bad), "file_path", "record_number")
     assert_rows(kept.read(REJECTED_MANIFESTS), select(odd_deliveries, rejected), "request_id", "attempt", "table_name")
+
+
+def test_every_record_of_a_report_is_accounted_for(warehouse, tmp_path):
+    texts = ['uniq_id,item_name\na,5" nail\nb,bolt\nb,nut\nc\n', "uniq_id\nNA\nnull\n", "geo_id\n1\n1\n"]
+    paths = {feed.name: tmp_path / f"{feed.name}.csv" for feed in FEEDS}
+    for path, text in zip(paths.values(), texts, strict=True):
+        path.write_text(text)
+    (tmp_path / "manifest.json").write_text(json.dumps({"status": "SUCCESS", "data": {"s3_path": paths}}, default=str))
+    written = stage_report(warehouse, str(tmp_path / "manifest.json"))
+    assert_rows(written, [('5" nail', None), (None, 1), (None, 1)], "item_name", "geo_id")
+    expected = [("user_order_log", 4, 1, 2, 1), ("user_activity_log", 2, 0, 2, 0), ("customer_research", 2, 2, 0, 0)]
+    assert_rows(warehouse.stage.read(RECORD_ACCOUNTS), expected)
+    quarantined = warehouse.quarantine.read(BAD_RECORDS)
+    assert_rows(quarantined, [(str(paths["user_order_log"]), 4)], "file_path", "record_number")

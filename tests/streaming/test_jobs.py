@@ -2,6 +2,7 @@
 
 import pytest
 
+from starloom.plans.maintenance import compact_appended_tables
 from starloom.plans.merges import RUNNING_SALES
 from starloom.schema import ACTIVITY, ORDERS
 from starloom.streaming.csv_staging import bad_landed_table, landed_table, start_csv_staging
@@ -12,7 +13,7 @@ from starloom.streaming.items import CURRENT_ITEMS, start_item_dimension
 from starloom.streaming.landing import Landing
 from starloom.streaming.revenue import SLIDING_REVENUE, UNTIMELY_LINES, start_sliding_revenue
 from starloom.streaming.sink import StreamOptions, await_all
-from tests.support.rows import assert_rows, delivered, order, visit
+from tests.support.rows import assert_rows, delivered, frame, order, visit
 
 
 @pytest.fixture
@@ -80,3 +81,33 @@ def test_a_running_stream_stages_files_that_others_drop_into_its_folder(warehous
         query.stop()
     assert_rows(warehouse.stage.read(landed_table(ACTIVITY)), [(1, 5)], "action_id", "quantity")
     assert_rows(warehouse.stage.read(bad_landed_table(ACTIVITY)), [(2, "many,1")], "record_number", "record")
+
+
+def test_a_file_with_a_very_long_path_lands_once(spark, warehouse, landing):
+    path = f"reports/{'ж' * 1000}/user_activity_log.csv"
+    for _ in range(2):
+        landing.deliver_files(frame(spark, "file_path string, file_text string", [(path, "\ufeffquantity\n5")]))
+    await_all(start_csv_staging(warehouse, landing.files(), ACTIVITY))
+    assert_rows(warehouse.stage.read(landed_table(ACTIVITY)), [(path, 5)], "file_path", "quantity")
+
+
+def test_one_changed_item_is_one_written_row_until_the_table_is_compacted(spark, warehouse, feed_to):
+    feed_to(start_item_dimension, ORDERS, order(), order(item_id=101))
+    before = warehouse.mart.snapshot()
+    feed_to(start_item_dimension, ORDERS, order("2024-02-01", item_name="a new name"))
+    assert warehouse.mart.snapshot().written_since(before, CURRENT_ITEMS).count() == 1
+    expected = [(100, "a new name", "2024-01-01", "2024-02-01"), (101, "bolt", "2024-01-01", "2024-01-01")]
+    warehouse.register_views()
+    assert_rows(spark.table("mart.d_item_current"), expected)
+    compact_appended_tables(warehouse.mart)
+    assert len(warehouse.mart.read(CURRENT_ITEMS).inputFiles()) == 1
+    assert_rows(warehouse.mart.read(CURRENT_ITEMS), expected)
+
+
+def test_an_old_visit_rewrites_only_the_month_of_the_spell_it_changes(warehouse, feed_to):
+    feed_to(start_visit_spells, ACTIVITY, *(visit(f"2024-0{month}-10") for month in (1, 2, 3)), visit(customer_id=11))
+    before = warehouse.mart.snapshot()
+    feed_to(start_visit_spells, ACTIVITY, visit("2024-01-11"), visit("2024-02-20"))
+    written = warehouse.mart.snapshot().written_since(before, VISIT_SPELLS)
+    assert_rows(written, [(10, "2024-01-11"), (11, "2024-01-01"), (10, "2024-02-20")], "customer_id", "spell_end")
+    assert warehouse.mart.read(VISIT_SPELLS).count() == 5

@@ -1,12 +1,15 @@
 """The command line, from a manifest and CSV files to a SQL answer. The files are made up for the test."""
 
 import json
+from datetime import date
 
 import pytest
 
 from starloom.catalog import QUERIES
 from starloom.cli import main
-from tests.support.rows import assert_rows, order, write_deliveries
+from starloom.plans.daily_load import DailyLoad
+from starloom.schema import F_DAILY_SALES
+from tests.support.rows import assert_rows, order, report, write_deliveries
 
 
 @pytest.fixture
@@ -51,6 +54,17 @@ def test_a_strict_backfill_loads_the_sound_dates_of_its_range_and_fails(tmp_path
     assert "2024-02-07" not in shown
 
 
+def test_each_step_runs_alone_on_a_stored_stage(spark, warehouse, run):
+    late = order("2024-02-05", report_date="2024-02-06", item_name="x" * 151)
+    DailyLoad(warehouse, report(spark, [late])).stage([date(2024, 2, 6)])
+    assert run("extend-dimensions", "--text-limits") == 1
+    assert run("book-facts", "--date=2024-02-05", "--late-rows") == 0
+    assert_rows(warehouse.mart.read(F_DAILY_SALES), [(None,)], "date_id")
+    assert run("extend-dimensions") == 0
+    assert run("book-facts", "--date=2024-02-05", "--late-rows") == 0
+    assert_rows(warehouse.mart.read(F_DAILY_SALES), [(1,)], "date_id")
+
+
 def test_an_export_needs_a_database(run):
     assert run("export") == 1
 
