@@ -1,3 +1,3 @@
 """Starloom: a retail warehouse on Spark, from delivered extracts to a star schema and its reports."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
