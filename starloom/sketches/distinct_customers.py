@@ -13,7 +13,9 @@ from starloom.storage.table import Table
 # 2**14 registers: a standard error of 0.8%, in 16 KB at most.
 REGISTER_BITS = 14
 
-DAILY_VISITORS = Table("s_daily_visitors", {"day": "date", "sketch": "binary"})
+DAILY_VISITORS = Table(
+    "s_daily_visitors", {"day": "date", "sketch": "binary"}, aggregates={"sketch": "hll_union_agg(sketch)"}
+)
 
 
 def customers_per_city(lines: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def fold_visitors(mart: Draft, activity: DataFrame) -> None:
     """Add activity to the stored sketch of each row's own day. Folding rows in again changes nothing."""
     dated = having(activity, "day", "customer_id")
     sketches = dated.groupBy("day").agg(F.hll_sketch_agg("customer_id", REGISTER_BITS).alias("sketch"))
-    mart.upsert(DAILY_VISITORS, sketches, _united)
+    mart.upsert(DAILY_VISITORS, sketches)
 
 
 def rolling_visitors(sketches: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
@@ -50,7 +52,3 @@ def rolling_visitors(sketches: DataFrame, spans: Sequence[int] = (1, 7, 28)) ->
         .where("youngest = 0")
         .drop("youngest")
     )
-
-
-def _united(sketches: DataFrame) -> DataFrame:
-    return sketches.groupBy("day").agg(F.hll_union_agg("sketch").alias("sketch"))
