@@ -11,6 +11,7 @@ the result comes from one of three true encodings, and so no token outside the w
 
 from array import array
 from base64 import b64decode
+from collections.abc import Callable
 from functools import cached_property
 from heapq import heappop, heappush
 from os import PathLike
@@ -19,12 +20,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.errors import ConfigurationError
 from starloom.llm.support.arrays import from_binary
-from starloom.llm.support.columns import or_empty
+from starloom.llm.support.columns import or_empty, with_fields
 from starloom.llm.support.tasks import Memo, batch_function
 
 # The pre-tokens of GPT-2 style vocabularies. No merge crosses from one match to the next.
@@ -46,25 +47,20 @@ def encode(docs: DataFrame, ranks_file: str | PathLike) -> DataFrame:
     A null or empty text has no ids, and bytes that aren't UTF-8 are read as U+FFFD. Every row, repeated or
     not, is encoded whole and on its own.
     """
-    codec = docs.sparkSession.sparkContext.broadcast(Codec(ranks_file))
-
-    def encode_all(texts: pa.Array) -> pa.Array:
-        ids, bounds = from_binary(pa.array(map(codec.value.encode_text, texts.to_pylist()), pa.binary()), np.int32)
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
-
-    to_ids = batch_function(docs.sparkSession, encode_all, "array<int>")
+    to_ids = _codec_function(docs.sparkSession, ranks_file, _encode_all, "array<int>")
     return docs.withColumn("token_ids", to_ids(F.make_valid_utf8(or_empty("text"))))
 
 
 def decode(rows: DataFrame, ranks_file: str | PathLike) -> DataFrame:
     """Add `decoded`, the bytes that `token_ids` stand for; none for null. An unknown id is an error."""
-    codec = rows.sparkSession.sparkContext.broadcast(Codec(ranks_file))
+    to_bytes = _codec_function(rows.sparkSession, ranks_file, _decode_all, "binary")
+    return rows.withColumn("decoded", to_bytes(F.coalesce("token_ids", F.array())))
 
-    def decode_all(lists: pa.Array) -> pa.Array:
-        return pa.array((codec.value.decode(ids.values.to_numpy()) for ids in lists), pa.binary())
 
-    to_bytes = batch_function(rows.sparkSession, decode_all, "binary")
-    return rows.withColumn("decoded", to_bytes(F.coalesce("token_ids", F.array())))
+def round_trip(docs: DataFrame, ranks_file: str | PathLike) -> DataFrame:
+    """The result of `encode` and then `decode`, with one Python worker per task instead of two."""
+    both = _codec_function(docs.sparkSession, ranks_file, _encode_and_decode, "token_ids array<int>, decoded binary")
+    return with_fields(docs, both(F.make_valid_utf8(or_empty("text"))))
 
 
 class Codec:
@@ -153,3 +149,24 @@ class Codec:
     @cached_property
     def _token_table(self) -> pa.Array:
         return pa.array(self._tokens, pa.binary())
+
+
+def _codec_function(
+    spark: SparkSession, ranks_file: str | PathLike, function: Callable[[Codec, pa.Array], pa.Array], result_type: str
+) -> Callable[[Column], Column]:
+    codec = spark.sparkContext.broadcast(Codec(ranks_file))
+    return batch_function(spark, lambda values: function(codec.value, values), result_type)
+
+
+def _encode_all(codec: Codec, texts: pa.Array) -> pa.Array:
+    ids, bounds = from_binary(pa.array(map(codec.encode_text, texts.to_pylist()), pa.binary()), np.int32)
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
+
+
+def _decode_all(codec: Codec, id_lists: pa.Array) -> pa.Array:
+    return pa.array((codec.decode(ids.values.to_numpy()) for ids in id_lists), pa.binary())
+
+
+def _encode_and_decode(codec: Codec, texts: pa.Array) -> pa.Array:
+    id_lists = _encode_all(codec, texts)
+    return pa.StructArray.from_arrays([id_lists, _decode_all(codec, id_lists)], ["token_ids", "decoded"])

@@ -7,7 +7,7 @@ looked up in the folder that the environment variable TOKENIZER_DIR names.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import byte_bpe
+from starloom.llm.byte_bpe import round_trip
 from starloom.llm.exact_dedup import find_copies
 from starloom.llm.jaccard.near_copies import find_near_copies
 from starloom.llm.ngram_model.model import train_and_score
@@ -86,8 +86,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of byte-level BPE ids, and digests of the ids and of the bytes they decode to."""
-    ranks = tokenizer_file(BYTE_RANKS)
-    return byte_bpe.decode(byte_bpe.encode(_documents(spark, folder), ranks), ranks).selectExpr(
+    return round_trip(_documents(spark, folder), tokenizer_file(BYTE_RANKS)).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ' '), 256) AS ids_sha256",
