@@ -1,9 +1,15 @@
 """Folders of documents and pages: a sample, odd rows, and none."""
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from tests.llm.texts import ODD_TEXTS, prose, write_corpus
 
+settings.register_profile(
+    "repeatable", deadline=None, derandomize=True, max_examples=200, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory):
