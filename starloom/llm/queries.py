@@ -77,6 +77,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the long lines and passages that came earlier in the corpus, and where they stood."""
     return remove_repeats(_documents(spark, folder)).selectExpr(
         "doc_id",
+        "shared_units",
         "bigint(size(removed)) AS n_removed",
         "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS removed_chars",
         "array_join(transform(removed, span -> concat_ws(':', span.start, span.end)), ',') AS removed_spans",

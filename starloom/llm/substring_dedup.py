@@ -59,7 +59,8 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
 
     Units are equal if their words are, with A-Z lower-cased. The earliest is the first in the document with the
     smallest `doc_id`; a null id ranks last. Offsets count code points of the original text, the end exclusive,
-    and stretches that overlap are merged.
+    and stretches that overlap are merged. `shared_units` counts the text's units that occur more than once in
+    the corpus, whether they stay or go.
 
     Rows with the same id tie, so none loses text to the others. A null text stays null, an empty one empty,
     and texts of any length are read whole.
@@ -71,17 +72,19 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     found = store(map_batches(texts, lambda batch: _digest_units(batch, units), _UNITS))
     groups = found.groupBy(*_DIGEST).agg(F.min("rank").alias("earliest"), F.count("*").alias("occurrences"))
     repeated = store(groups.where("occurrences > 1").drop("occurrences"))
-    later = lookup(found, repeated, _DIGEST).where("rank > earliest OR is_repeat")
-    spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
-    cuts = store(later.groupBy(*_DOCUMENT).agg(spans))
+    spans = F.expr("sort_array(collect_list(if(rank > earliest OR is_repeat, struct(start, end), NULL))) AS spans")
+    cuts = store(lookup(found, repeated, _DIGEST).groupBy(*_DOCUMENT).agg(spans, F.count("*").alias("shared_units")))
     discard(found, repeated)
 
-    span_count = cuts.agg(F.sum(F.size("spans"))).first()[0] or 0
-    joined = keyed.join(broadcast_if_small(cuts, span_count), _DOCUMENT, "left")
+    unit_count = cuts.agg(F.sum("shared_units")).first()[0] or 0
+    joined = keyed.join(broadcast_if_small(cuts, unit_count), _DOCUMENT, "left").fillna({"shared_units": 0})
     cut = F.arrow_udf(_cut_out, "removed array<struct<start: int, end: int>>, clean_text string")
-    edited = joined.select("row", cut(F.make_valid_utf8("text"), "spans").alias("edit")).select("row", "edit.*")
-    edited_row = F.col("row").withField("removed", F.col("removed")).withField("clean_text", F.col("clean_text"))
-    return edited.select(F.inline(F.array(edited_row)))
+    edit = cut(F.make_valid_utf8("text"), "spans").alias("edit")
+    edited = joined.select("row", "shared_units", edit).select("row", "shared_units", "edit.*")
+    row = F.col("row")
+    for name in edited.columns[1:]:
+        row = row.withField(name, F.col(name))
+    return edited.select(F.inline(F.array(row)))
 
 
 def _digest_units(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
@@ -100,8 +103,9 @@ def _digest_units(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
     high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
     row = row_of_word[first]
     order = np.lexsort((first, high))
-    is_repeat = np.ones(len(first), bool)
-    is_repeat[order[run_bounds(high[order], low[order], row[order])[:-1]]] = False
+    runs, is_repeat = run_bounds(high[order], low[order], row[order]), np.empty(len(first), bool)
+    # In a periodic text, a unit that overlaps its own first occurrence must stay.
+    is_repeat[order] = first[order] >= np.repeat(stop[order[runs[:-1]]], np.diff(runs))
 
     continuation_bytes = np.flatnonzero(data & 0xC0 == 0x80)
 
@@ -144,7 +148,7 @@ def _winnowed_windows(hashes: np.ndarray, row_of_word: np.ndarray, width: int) -
 def _cut_out(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
     removed, clean_texts = [], []
     for text, spans in zip(texts, span_lists, strict=True):
-        merged = list(_merged(spans.values)) if spans.is_valid else []
+        merged = list(_merged(spans.values)) if spans.values else []
         kept, text = [0, *(edge for span in merged for edge in span), None], text.as_py()
         removed.append(merged)
         clean_texts.append(text and "".join(text[start:end] for start, end in zip(kept[::2], kept[1::2], strict=True)))

@@ -49,14 +49,17 @@ def test_a_passage_inside_other_lines_is_cut_and_nothing_around_it(spark):
     texts = [f"{prose(1000 + n, n % 30)} x{n} {passages[n % 40]} y{n} {prose(2000 + n, n % 17)}" for n in range(120)]
     for row in remove_repeats(documents(spark, texts)).collect():
         removed, passage = [row.text[start:end] for start, end in row.removed], passages[row.doc_id % 40]
+        assert row.shared_units > 0
         assert len(removed) == (row.doc_id >= 40)
         assert all(len(words_of(rest)) <= 9 for stretch in removed for rest in passage.split(stretch))
 
 
 def test_a_text_that_repeats_itself_keeps_the_first_time(spark):
     passage = prose(1, 41)
-    (row,) = remove_repeats(documents(spark, [f"{prose(2, 30)}\n{passage}\n{prose(3, 30)}\n{passage}"])).collect()
-    assert row.clean_text == row.text.removesuffix(passage)
+    texts = [f"{prose(2, 30)}\n{passage}\n{prose(3, 30)}\n{passage}", "ha " * 999]
+    twice, periodic = sorted(remove_repeats(documents(spark, texts)).collect())
+    assert twice.clean_text == twice.text.removesuffix(passage)
+    assert len(words_of(periodic.clean_text)) == 50
 
 
 def test_rows_with_one_id_tie_and_rows_without_one_rank_last(spark):
