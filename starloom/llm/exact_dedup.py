@@ -46,7 +46,7 @@ def _grouped(docs: DataFrame, keep: Keep, normalise: Normaliser, carried: Sequen
 
     ranges = shuffle_partitions(docs)
     stride = max(docs.count() // min(ranges * _SAMPLES_PER_RANGE, _MAX_SAMPLES), 1)
-    splitters = _splitters(described(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(stride)) == 0)), ranges)
+    splitters = _splitters(described(docs.where(F.xxhash64("doc_id", "text") % stride == 0)), ranges)
     ranged = _with_ranges(described(docs), splitters).repartitionById(len(splitters) + 1, "range")
     return _join_split_runs(store(_runs(ranged, keep)), keep)
 
