@@ -17,6 +17,7 @@ from starloom.llm.support.tasks import map_batches
 from starloom.llm.support.words import split_words
 from starloom.operators.joins import lookup
 from starloom.operators.running_totals import running_totals
+from starloom.storage.scratch import discard
 
 # The token that ends every text. No word is empty.
 END = b""
@@ -41,15 +42,18 @@ def count_words(blocks: DataFrame) -> DataFrame:
     entries = blocks.select(F.inline(F.arrays_zip("words", "counts"))).where("counts > 0")
     counts = store(entries.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("count")))
     ranked = running_totals(counts, [F.desc("count"), "word"], {"words": F.lit(1)})
+    discard(counts)
     return ranked.select("word", "count", F.col("running_words").alias("id"))
 
 
 def to_ids(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """A stored table of the same blocks, whose `tokens` are vocabulary ids."""
-    entries = blocks.select(F.col("block").alias("holder"), F.posexplode("words").alias("index", "word"))
-    ids = lookup(entries, vocabulary.select("word", "id"), ["word"]).select("holder", "index", "id")
-    pairs = spread_groups(blocks.drop("words", "counts"), "block").cogroup(spread_groups(ids, "holder"))
-    return store(pairs.applyInArrow(_translate, f"{_TEXTS}, block long"))
+    entries = blocks.select("block", F.posexplode("words").alias("index", "word"))
+    ids = store(lookup(entries, vocabulary.select("word", "id"), ["word"]).select("block", "index", "id"))
+    pairs = spread_groups(blocks.drop("words", "counts"), "block").cogroup(spread_groups(ids, "block"))
+    encoded = store(pairs.applyInArrow(_translate, f"{_TEXTS}, block long"))
+    discard(ids)
+    return encoded
 
 
 def _to_block(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -21,11 +21,15 @@ from starloom.llm.ngram_model.trie import Trie, prefix_levels
 from starloom.llm.support import arrays, files
 from starloom.llm.support.tables import spread_groups, store
 from starloom.llm.support.tasks import BATCH_BYTES, rebatch
+from starloom.operators.frames import union_all
 from starloom.storage.location import Location
 from starloom.storage.scratch import discard
 
 TOKENS_PER_SHARD = 750_000
 
+# The questions to the shards are as large as the texts. They are sent in waves, each freed before the next.
+_WAVES = 2
+
 _SCORES = "doc_id long, learned boolean, n_tokens long, n_known long, unigram_score double, score double"
 
 
@@ -171,8 +175,11 @@ def _score(encoded: DataFrame, description: Model) -> DataFrame:
         }
         return pa.table(columns)
 
-    questions = _map_blocks(encoded, ask, "shard long, lane long, block long, entries binary")
-    answers = store(spread_groups(questions, "shard", "lane").applyInArrow(answer, "block long, entries binary"))
+    def answered(blocks: DataFrame) -> DataFrame:
+        questions = _map_blocks(blocks, ask, "shard long, lane long, block long, entries binary")
+        return store(spread_groups(questions, "shard", "lane").applyInArrow(answer, "block long, entries binary"))
+
+    answers = union_all(answered(encoded.where(f"pmod(hash(block), {_WAVES}) = {wave}")) for wave in range(_WAVES))
     scores = spread_groups(encoded, "block").cogroup(spread_groups(answers, "block")).applyInArrow(total, _SCORES)
     return scores.withColumn("train_tokens", F.lit(description.smoothing.tokens).cast("long"))
 
