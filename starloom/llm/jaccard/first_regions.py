@@ -25,7 +25,8 @@ from starloom.storage.scratch import discard
 
 SHINGLES_PER_BUCKET = 1_000_000
 
-# A shingle in so many documents is counted beforehand, and its occurrences are spread over all buckets.
+# A shingle in so many documents is counted beforehand, and its occurrences are spread over all buckets. In a
+# huge corpus the threshold rises so that only so many shingles can reach it, which bounds what tasks are sent.
 COMMON_FROM = 256
 _COMMON_IN_BATCH_FROM = 4
 _MOST_COMMON_SHINGLES = 1_000_000
@@ -91,11 +92,12 @@ def _common_shingles(texts: DataFrame, similarity: Similarity) -> tuple[_Common,
         return pa.record_batch(columns)
 
     counts = map_batches(texts, count_batch, "code long, holders long, pivot long").groupBy("code")
-    counts = counts.agg(F.sum("holders").alias("holders"), F.min("pivot").alias("pivot"))
-    top = counts.where(F.col("holders") >= COMMON_FROM).orderBy(F.desc("holders"), "code").limit(_MOST_COMMON_SHINGLES)
-    codes, holders, pivots = (column.to_numpy() for column in top.toArrow().sort_by("code").columns)
-    real = codes != _TOTAL
-    return _Common(codes[real].astype(np.uint32), holders[real], pivots[real]), int(holders[~real].sum())
+    counts = store(counts.agg(F.sum("holders").alias("holders"), F.min("pivot").alias("pivot")))
+    (total,) = counts.where(F.col("code") == _TOTAL).select("holders").first() or (0,)
+    common = counts.where(f"code != {_TOTAL} AND holders >= {max(COMMON_FROM, total // _MOST_COMMON_SHINGLES)}")
+    codes, holders, pivots = (column.to_numpy() for column in common.toArrow().sort_by("code").columns)
+    discard(counts)
+    return _Common(codes.astype(np.uint32), holders, pivots), total
 
 
 def _deal_out(batch: pa.RecordBatch, similarity: Similarity, common: _Common, buckets: int) -> pa.RecordBatch:

@@ -1,24 +1,17 @@
-"""Joining regions of documents exactly, using that the Jaccard distance is a metric.
+"""Joining regions of any size exactly.
 
-In a region, every owner must be connected with every visitor that it links to; at first each member is both. A
-region that is too large for a task is split around pivots. An owner moves to the Voronoi cell of its nearest
-pivot. A visitor is replicated to each cell that is, by the triangle inequality, within its reach: those whose
-pivot is at most two radii farther away than its nearest. The cells are split in turn.
-
-The owners that link to their pivot form the cell's core. They are connected already, so the core only receives
-visitors that are near the pivot without linking to it. That dissolves a huge group of copies in linear time.
-What remains is joined in tiles of bounded size, so nothing is ever left out.
+Regions are split into Voronoi cells recursively, as `voronoi` describes. While a region is too large for a task,
+Spark does one level at a time, each task splitting a slice of it around the same pivots. What remains is cut into
+tiles of bounded size, whose recursion goes on inside their tasks, so nothing is ever left out.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.jaccard.shingles import Similarity
-from starloom.llm.jaccard.tiles import Sets, join_tile
+from starloom.llm.jaccard.voronoi import DRAWN_OWNERS, Region, Sets, join_tile, split_region
 from starloom.llm.support.tables import spread_groups, store
 from starloom.operators.frames import union_all
 from starloom.operators.joins import broadcast_if_small, lookup
@@ -28,19 +21,18 @@ from starloom.storage.scratch import discard
 SLICE_WEIGHT = 500_000
 _MEMBER_WEIGHT = 500
 
-_PIVOT_CANDIDATES = 16
 _MAX_DEPTH = 4
 
-_ROUTED = "region string, doc_id long, shingles binary, is_owner boolean, is_visitor boolean, pivot long"
+_ROUTED = "region string, doc_id long, shingles binary, is_owner boolean, is_visitor boolean, peer long"
 _ROLES = {"is_owner": "owner_slices", "is_visitor": "visitor_slices"}
 
 
 def join_regions(members: DataFrame, similarity: Similarity, slice_weight: int = SLICE_WEIGHT) -> DataFrame:
-    """A stored table of links `a`, `b` that connect what is linked among rows of `region`, `doc_id` and `shingles`."""
+    """Stored pairs `a`, `b` that connect what is linked among rows of `region`, `doc_id` and `shingles`."""
     both_roles = members.withColumns({"region": F.col("region").cast("string"), **dict.fromkeys(_ROLES, F.lit(True))})
     level, links = store(both_roles), []
     for depth in range(_MAX_DEPTH + 1):
-        members = level.where("region IS NOT NULL").drop("pivot")
+        members = level.where("region IS NOT NULL").drop("peer")
         regions = store(_measure(members, slice_weight))
         # A region with few owners or few visitors costs linear time as it is.
         is_large = (F.least(*_ROLES.values()) > 1) & F.lit(depth < _MAX_DEPTH)
@@ -51,7 +43,7 @@ def join_regions(members: DataFrame, similarity: Similarity, slice_weight: int =
         discard(level, regions)
         if cells is None:
             break
-        links.append(store(cells.where("region IS NULL").selectExpr("doc_id AS a", "pivot AS b")))
+        links.append(store(cells.where("region IS NULL").selectExpr("doc_id AS a", "peer AS b")))
         level = cells
     return union_all(links)
 
@@ -90,57 +82,39 @@ def _join_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _split(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of the regions' cells, and rows without a region that link a `doc_id` to a `pivot`."""
+    """The members of the regions' cells, and rows without a region that connect a `doc_id` with a `peer`."""
     members = members.withColumn("slices", F.greatest(*_ROLES.values()))
     draw = F.xxhash64("doc_id", "region")
     candidates = (
         members.where("is_owner")
-        .groupBy("region", "slices", "owner_slices", F.pmod(draw, F.lit(_PIVOT_CANDIDATES)))
+        .groupBy("region", "slices", "owner_slices", F.pmod(draw, F.lit(DRAWN_OWNERS)))
         .agg(F.min_by(F.struct("doc_id", "shingles"), draw).alias("drawn"))
         .selectExpr("region", "explode(sequence(0, slices - 1)) AS slice", "owner_slices", "drawn.*")
     )
     sliced = members.select("region", _slice("slices").alias("slice"), "doc_id", "shingles", *_ROLES)
     pairs = spread_groups(sliced, "region", "slice").cogroup(spread_groups(store(candidates), "region", "slice"))
-    return pairs.applyInArrow(lambda part, drawn: pa.concat_tables(_route(part, drawn, similarity)), _ROUTED)
+    return pairs.applyInArrow(lambda part, drawn: _route(part, drawn, similarity), _ROUTED)
 
 
-def _route(part: pa.Table, candidates: pa.Table, similarity: Similarity) -> Iterator[pa.Table]:
-    """Deal one slice of a region out to the cells. Every slice arrives at the same pivots."""
-    candidates = candidates.sort_by("doc_id")
-    sets = Sets(pa.chunked_array(candidates["shingles"].chunks + part["shingles"].chunks))
-    pivots = _choose_pivots(sets, len(candidates), similarity)[: candidates["owner_slices"][0].as_py()]
-    members = np.arange(len(part)) + len(candidates)
-    intersection, union = np.array([sets.compare(pivot, members) for pivot in pivots]).transpose(1, 0, 2)
-    distances, linked = 1 - intersection / union, similarity.links(intersection, union)
-    in_window = part["is_visitor"].to_numpy() & (distances <= distances.min(axis=0) + 2 * similarity.radius)
-    nobody = np.zeros(len(part), bool)
-
-    def rows(chosen: np.ndarray, region: str | None, owners: np.ndarray, visitors: np.ndarray, pivot: int) -> pa.Table:
+def _route(part: pa.Table, drawn: pa.Table, similarity: Similarity) -> pa.Table:
+    """Deal one slice of a region out to the cells."""
+    rows = pa.concat_tables(
+        (table.select(["doc_id", "shingles"]) for table in (part, drawn.sort_by("doc_id"))), promote_options="default"
+    )
+    region = Region(np.flatnonzero(part["is_owner"]), np.flatnonzero(part["is_visitor"]))
+    sets, max_pivots = Sets(rows["shingles"]), drawn["owner_slices"][0].as_py()
+    groups, cells = split_region(sets, region, np.arange(len(part), len(rows)), similarity, max_pivots)
+
+    doc_ids = rows["doc_id"].to_numpy()
+    routed = [pa.table({"doc_id": doc_ids[group], "peer": doc_ids[group[-1:]].repeat(len(group))}) for group in groups]
+    for number, cell in enumerate(cells):
+        members = np.union1d(*cell)
         columns = {
-            "region": pa.repeat(pa.scalar(region, pa.string()), len(part)),
-            "doc_id": part["doc_id"],
-            "shingles": part["shingles"] if region else pa.nulls(len(part), pa.binary()),
-            "is_owner": owners,
-            "is_visitor": visitors,
-            "pivot": pa.repeat(candidates["doc_id"][pivot], len(part)),
+            "region": pa.repeat(f"{drawn['region'][0]}/{number}", len(members)),
+            "doc_id": doc_ids[members],
+            "shingles": rows["shingles"].take(members),
+            "is_owner": np.isin(members, cell.owners),
+            "is_visitor": np.isin(members, cell.visitors),
         }
-        return pa.table(columns).filter(chosen)
-
-    for cell, pivot in enumerate(pivots):
-        owners = part["is_owner"].to_numpy() & (distances.argmin(axis=0) == cell)
-        near_core = in_window[cell] & ~linked[cell] & (distances[cell] <= 2 * similarity.radius)
-        parts = {"core": (owners & linked[cell], near_core), "rim": (owners & ~linked[cell], in_window[cell])}
-        for name, (owners, visitors) in parts.items():
-            yield rows(owners | visitors, f"{candidates['region'][0]}/{name}{cell}", owners, visitors, pivot)
-        yield rows(linked[cell], None, nobody, nobody, pivot)
-
-
-def _choose_pivots(sets: Sets, candidates: int, similarity: Similarity) -> list[int]:
-    """The most central candidates that lie more than two radii apart; closer ones would share all their visitors."""
-    everyone = np.arange(candidates)
-    distances = np.array([1 - np.divide(*sets.compare(candidate, everyone)) for candidate in everyone])
-    pivots: list[int] = []
-    for candidate in np.argsort(distances.sum(axis=1), kind="stable").tolist():
-        if (distances[candidate, pivots] > 2 * similarity.radius).all():
-            pivots.append(candidate)
-    return pivots
+        routed.append(pa.table(columns))
+    return pa.concat_tables(routed, promote_options="default")

@@ -3,13 +3,18 @@
 from itertools import combinations
 from random import Random
 
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from starloom.llm.jaccard import metric_join
 from starloom.llm.jaccard.first_regions import COMMON_FROM, first_regions
 from starloom.llm.jaccard.near_copies import drop_near_copies, find_near_copies
 from starloom.llm.jaccard.shingles import Similarity
+from starloom.llm.jaccard.voronoi import join_tile
 from starloom.llm.queries import near_copy_groups
+from starloom.llm.support.arrays import to_binary
 from starloom.specification import specification
 from tests.llm.texts import documents, lower_ascii, numbered, prose, with_clashing_columns, words_of
 from tests.support.rows import assert_rows
@@ -61,6 +66,17 @@ def test_sets_from_a_tiny_vocabulary_are_split_around_several_pivots(spark):
     assert_rows(find_near_copies(documents(spark, texts), similarity, 3000), all_pairs(texts, similarity))
 
 
+@given(st.integers(), st.integers(1, 200), st.integers(50, 95))
+def test_the_recursion_inside_a_task_loses_no_link(seed, count, percent):
+    random, similarity = Random(seed), Similarity(1, percent)
+    starts = [random.randrange(150) for _ in range(count)]
+    texts = [" ".join(map(str, range(start, start + random.randint(5, 60)))) for start in starts]
+    roles = dict.fromkeys(["is_owner", "is_visitor"], [True] * count)
+    tile = pa.table({"doc_id": range(count), "shingles": to_binary(*similarity.shingle_sets(pa.array(texts))), **roles})
+    expected = [{"a": doc_id, "b": root} for doc_id, _, root in all_pairs(texts, similarity) if root != doc_id]
+    assert join_tile(tile, similarity).to_pylist() == expected
+
+
 def test_a_huge_group_of_copies_is_not_paired_up(spark, monkeypatch):
     random, text, tiled = Random(11), prose(1, 200), []
     join_tiles = metric_join._join_tiles
