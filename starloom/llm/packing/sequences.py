@@ -7,18 +7,17 @@ then numbers the pieces of each length, and the number tells a piece which of th
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.packing.best_two_fit import Filling, best_two_fit
-from starloom.llm.support.tables import shuffle_partitions, store
+from starloom.llm.support.tables import store
 from starloom.operators.frames import literal_rows
+from starloom.operators.running_totals import running_totals
+from starloom.storage.scratch import discard
 
 _PLACES = "length long, first long, last long, per_sequence long, first_sequence long, first_offset long"
 
-# Pieces of one length are numbered in this many lanes at most, however many tasks there are.
-_MAX_LANES = 4096
-
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add `sequence_id` (from 0) and `offset` to rows with a `doc_id`, a `piece` and a `length`.
@@ -33,9 +32,13 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
+    counted = running_totals(rows, ["doc_id", "piece"], {"pieces": F.lit(1)}, groups=["length"])
+    numbered = counted.withColumn("number", F.col("running_pieces") - 1)
+    discard(rows)
+
     # The plan's size depends on the capacity alone.
     places = literal_rows(pieces.sparkSession, _places(best_two_fit(histogram, capacity)), _PLACES)
-    placed = _numbered(rows).join(F.broadcast(places), "length").where("number BETWEEN first AND last")
+    placed = numbered.join(F.broadcast(places), "length").where("number BETWEEN first AND last")
     return placed.selectExpr(
         "row.*",
         "first_sequence + (number - first) DIV per_sequence AS sequence_id",
@@ -71,13 +74,3 @@ def _places(plan: Iterable[Filling]) -> Iterator[dict[str, int]]:
             numbered[length] += count * bins
             offset += length * count
         sequence += bins
-
-
-def _numbered(rows: DataFrame) -> DataFrame:
-    """Add `number`, from 0 within each length. A common length is spread over lanes that count on from each other."""
-    lanes = min(16 * shuffle_partitions(rows), _MAX_LANES)
-    rows = rows.withColumn("lane", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lanes)))
-    before_lane = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    starts = rows.groupBy("length", "lane").count().select("length", "lane", before_lane.alias("before_lane"))
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("doc_id", "piece")) - 1
-    return rows.join(starts, ["length", "lane"]).withColumn("number", F.col("before_lane") + in_lane)
