@@ -1,8 +1,8 @@
 """Tokenising documents and cutting the long ones into pieces that fit a sequence."""
 
+import os
 from array import array
 from functools import cached_property
-from os import PathLike
 from pathlib import Path
 
 import numpy as np
@@ -14,13 +14,16 @@ from tokenizers import Tokenizer
 from starloom.errors import ConfigurationError
 from starloom.llm.support.arrays import bounds_of, from_binary, list_numbers, to_binary
 from starloom.llm.support.columns import or_empty
-from starloom.llm.support.tasks import Memo, map_batches
+from starloom.llm.support.tasks import BatchMemo, map_batches
 from starloom.llm.support.words import split_words
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
+# Enough words to spread the cost of a call to the tokenizer, and few enough to stay in the processor's cache.
+_WORDS_PER_CALL = 128
 
-def cut_into_pieces(docs: DataFrame, tokenizer_file: str | PathLike, capacity: int, end_id: int) -> DataFrame:
+
+def cut_into_pieces(docs: DataFrame, tokenizer_file: str | os.PathLike, capacity: int, end_id: int) -> DataFrame:
     """One row per piece: `doc_id`, `piece` (from 0), `start` (the ids before it), `length` and `ids`.
 
     A document is its text's ids, without special tokens, and then `end_id`. Only one of more than `capacity`
@@ -51,7 +54,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str | PathLike, capacity: i
 class WordEncoder:
     """Encodes each distinct word once, which gives a text's ids if white space does nothing but separate words."""
 
-    def __init__(self, tokenizer_file: str | PathLike):
+    def __init__(self, tokenizer_file: str | os.PathLike):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         tokenizer, probe = self._load(), " One\ttwo,  3\r\n's "
         ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in (probe, *probe.split())]
@@ -61,8 +64,7 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's bounds in them."""
         words = split_words(texts)
-        distinct = list(map(self._words.__getitem__, words.distinct.to_numpy(zero_copy_only=False)))
-        ids, word_bounds = from_binary(pa.array(distinct, pa.large_binary()).take(words.indices), np.uint32)
+        ids, word_bounds = from_binary(self._words[words.distinct].take(words.indices), np.uint32)
         return ids, word_bounds[words.bounds]
 
     def _load(self) -> Tokenizer:
@@ -72,10 +74,21 @@ class WordEncoder:
         return tokenizer
 
     @cached_property
-    def _words(self) -> Memo:
+    def _words(self) -> BatchMemo:
+        # Each task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        # No word holds a line feed, so as a token of its own it shows where each word's ids end.
         tokenizer = self._load()
-
-        def encode_word(word: bytes) -> bytes:
-            return array("I", tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids).tobytes()
-
-        return Memo(encode_word, 160 << 20)
+        tokenizer.add_special_tokens(["\n"])
+        separator = tokenizer.token_to_id("\n")
+
+        def encode_words(words: pa.Array) -> pa.Array:
+            ids = array("I")
+            for start in range(0, len(words), _WORDS_PER_CALL):
+                lines = b"\n".join([*words.slice(start, _WORDS_PER_CALL).to_pylist(), b""]).decode(errors="replace")
+                ids.extend(tokenizer.encode_batch_fast([lines], add_special_tokens=False)[0].ids)
+            ends = np.flatnonzero(np.asarray(ids) == separator)
+            bounds = np.append(0, ends - np.arange(len(ends)))
+            return to_binary(np.delete(ids, ends), bounds)
+
+        return BatchMemo(encode_words)

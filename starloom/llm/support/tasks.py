@@ -19,6 +19,9 @@ from starloom.storage.scratch import scratch_folder
 # The arrays made from a text are some twenty times its size.
 BATCH_BYTES = 4 << 20
 
+# What a remembered value costs besides its content, and what each character of its key adds to key and value.
+_ENTRY_BYTES, _BYTES_PER_CHARACTER = 110, 4
+
 _ARCHIVE = f"starloom-{starloom.__version__}-workers.zip"
 
 
@@ -78,9 +81,6 @@ def batch_function(
 class Memo(dict):
     """Remembers `compute(key)` for text keys, and starts afresh when it has used about `budget` bytes."""
 
-    # What an entry costs besides its content, and what each character of its key adds to key and value.
-    _ENTRY_BYTES, _BYTES_PER_CHARACTER = 110, 4
-
     def __init__(self, compute: Callable[[Any], Any], budget: int = 128 << 20):
         super().__init__()
         self._compute, self._budget, self._used = compute, budget, 0
@@ -89,6 +89,29 @@ class Memo(dict):
         if self._used > self._budget:
             self.clear()
             self._used = 0
-        self._used += self._ENTRY_BYTES + self._BYTES_PER_CHARACTER * len(key)
+        self._used += _ENTRY_BYTES + _BYTES_PER_CHARACTER * len(key)
         value = self[key] = self._compute(key)
         return value
+
+
+class BatchMemo:
+    """Like `Memo` for arrays of distinct keys. It holds no Python objects, so an entry takes a quarter of the room."""
+
+    def __init__(self, compute_all: Callable[[pa.Array], pa.Array], budget: int = 64 << 20):
+        self._compute_all, self._budget = compute_all, budget
+        self._entries: list[pa.RecordBatch] = []
+
+    def __getitem__(self, keys: pa.Array) -> pa.Array:
+        # The newest entries go first: the commonest keys were among the earliest.
+        while sum(entries.nbytes for entries in self._entries) > self._budget:
+            del self._entries[len(self._entries) // 2 :]
+        places, values = np.zeros(0, np.int64), []
+        if self._entries:
+            known = pa.Table.from_batches(self._entries)
+            wanted_at = pc.index_in(known["key"], keys)
+            places, values = wanted_at.drop_null().to_numpy(), known["value"].filter(wanted_at.is_valid()).chunks
+        new_places = np.delete(np.arange(len(keys)), places)
+        new = pa.record_batch({"key": keys.take(new_places), "value": self._compute_all(keys.take(new_places))})
+        if len(new):
+            self._entries.append(new)
+        return pa.concat_arrays([*values, new["value"]]).take(np.argsort(np.concatenate([places, new_places])))

@@ -4,6 +4,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from starloom.errors import ConfigurationError
 from starloom.llm.support import files
 from starloom.llm.support.arrays import bounds_of, from_varints, to_varints
-from starloom.llm.support.tasks import Memo, rebatch
+from starloom.llm.support.tasks import BatchMemo, Memo, rebatch
 from starloom.llm.support.words import split_words
 from tests.llm.texts import words_of
 
@@ -42,6 +43,21 @@ def test_a_memo_stays_within_its_budget():
     assert len(memo) < 100
 
 
+def test_a_batch_memo_computes_only_new_keys_and_survives_forgetting():
+    computed = []
+
+    def upper(keys):
+        computed.append(len(keys))
+        return pc.ascii_upper(keys)
+
+    memo = BatchMemo(upper, budget=2000)
+    for start in [0, 0, 25, *range(0, 1000, 40)]:
+        keys = [f"word{number}" for number in range(start + 50, start, -1)]
+        assert memo[pa.array(keys)].to_pylist() == [key.upper() for key in keys]
+    assert computed[:3] == [50, 0, 25]
+    assert len(memo[pa.array([], pa.string())]) == 0
+
+
 def test_a_file_whose_writer_fails_is_not_published(tmp_path):
     uri = (tmp_path / "a file").as_uri()
     with pytest.raises(OSError, match="lost"), files.create_file(uri) as file:
