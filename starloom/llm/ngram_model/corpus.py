@@ -1,21 +1,21 @@
 """Turning texts into blocks of word ids, by way of a vocabulary that is a table like any other.
 
-A block is a few megabytes of texts in one row. Only its distinct words take part in the shuffles, so even the
-commonest word is one row per block.
+A block is a few megabytes of texts in one row. Only its distinct words take part in the shuffles, bundled by hash
+bucket, so even the commonest word is sent once per block.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from starloom.llm.support.arrays import from_varints, to_varints
+from starloom.llm.support import arrays
 from starloom.llm.support.columns import or_empty
-from starloom.llm.support.tables import spread_groups, store
+from starloom.llm.support.tables import shuffle_partitions, spread_groups, store
 from starloom.llm.support.tasks import map_batches
 from starloom.llm.support.words import split_words
-from starloom.operators.joins import lookup
 from starloom.operators.running_totals import running_totals
 from starloom.storage.scratch import discard
 
@@ -25,38 +25,49 @@ END = b""
 # The id of a word that isn't in the vocabulary.
 UNKNOWN = 0
 
+# The seed of Spark's xxhash64, so that tasks and SQL put a word into the same bucket.
+_SEED = 42
+_TEXT_BYTES_PER_BUCKET = 32 << 20
+
 _TEXTS = "doc_ids array<long>, learned array<boolean>, lengths array<long>, tokens binary"
 
+# A block's words of one bucket, end to end, and for each its length, its index in the block and its count.
+_BUNDLE = "struct<bucket: long, words: binary, numbers: binary>"
+
 
-def tokenize(docs: DataFrame, learn: Column) -> DataFrame:
-    """A stored table of blocks whose `tokens` index their own `words`; `counts` cover the texts to `learn` from."""
-    texts = docs.select(
-        F.col("doc_id").cast("long"), F.coalesce(learn, F.lit(False)).alias("learned"), or_empty("text").alias("text")
-    )
-    blocks = map_batches(texts, _to_block, f"{_TEXTS}, words array<binary>, counts array<long>")
-    return store(blocks.withColumn("block", F.monotonically_increasing_id()))
+class Blocks:
+    """The texts in stored blocks, whose tokens index the block's own words. Only texts to `learn` from are counted."""
 
+    def __init__(self, docs: DataFrame, learn: Column):
+        learned = F.coalesce(learn, F.lit(False)).alias("learned")
+        texts = docs.select(F.col("doc_id").cast("long"), learned, or_empty("text").alias("text"))
+        text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        self._buckets = buckets = max(text_bytes // _TEXT_BYTES_PER_BUCKET, shuffle_partitions(docs))
+        blocks = map_batches(texts, lambda batch: _to_block(batch, buckets), f"{_TEXTS}, bundles array<{_BUNDLE}>")
+        self._table = store(blocks.withColumn("block", F.monotonically_increasing_id()))
 
-def count_words(blocks: DataFrame) -> DataFrame:
-    """The vocabulary: `word`, `count` and `id`, which runs from 1 in the order of falling counts."""
-    entries = blocks.select(F.inline(F.arrays_zip("words", "counts"))).where("counts > 0")
-    counts = store(entries.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("count")))
-    ranked = running_totals(counts, [F.desc("count"), "word"], {"words": F.lit(1)})
-    discard(counts)
-    return ranked.select("word", "count", F.col("running_words").alias("id"))
+    def count_words(self) -> DataFrame:
+        """The vocabulary: `word`, `count` and `id`, which runs from 1 in the order of falling counts."""
+        counts = store(self._bundles().applyInArrow(_count_bucket, "word binary, count long"))
+        ranked = running_totals(counts, [F.desc("count"), "word"], {"words": F.lit(1)})
+        discard(counts)
+        return ranked.select("word", "count", F.col("running_words").alias("id"))
 
+    def into_ids(self, vocabulary: DataFrame) -> DataFrame:
+        """Replace the blocks by a stored table of blocks whose `tokens` are vocabulary ids."""
+        known = vocabulary.select(F.pmod(F.xxhash64("word"), F.lit(self._buckets)).alias("bucket"), "word", "id")
+        by_bucket = self._bundles().cogroup(spread_groups(known, "bucket"))
+        ids = store(by_bucket.applyInArrow(_look_up_bucket, "block long, ids binary"))
+        by_block = spread_groups(self._table.drop("bundles"), "block").cogroup(spread_groups(ids, "block"))
+        encoded = store(by_block.applyInArrow(_translate, f"{_TEXTS}, block long"))
+        discard(self._table, ids)
+        return encoded
 
-def to_ids(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """A stored table of the same blocks, whose `tokens` are vocabulary ids."""
-    entries = blocks.select("block", F.posexplode("words").alias("index", "word"))
-    ids = store(lookup(entries, vocabulary.select("word", "id"), ["word"]).select("block", "index", "id"))
-    pairs = spread_groups(blocks.drop("words", "counts"), "block").cogroup(spread_groups(ids, "block"))
-    encoded = store(pairs.applyInArrow(_translate, f"{_TEXTS}, block long"))
-    discard(ids)
-    return encoded
+    def _bundles(self) -> GroupedData:
+        return spread_groups(self._table.select("block", F.inline("bundles")), "bucket")
 
 
-def _to_block(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _to_block(batch: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     words = split_words(pc.ascii_lower(batch["text"]))
     distinct = pa.concat_arrays([pa.array([END]), words.distinct])
     tokens, lengths = np.insert(words.indices + 1, words.bounds[1:], 0), np.diff(words.bounds) + 1
@@ -69,15 +80,48 @@ def _to_block(batch: pa.RecordBatch) -> pa.RecordBatch:
         "doc_ids": one_list(batch["doc_id"]),
         "learned": one_list(batch["learned"]),
         "lengths": one_list(lengths),
-        "tokens": to_varints(tokens, np.array([0, len(tokens)])),
-        "words": one_list(distinct),
-        "counts": one_list(np.bincount(tokens[learned], minlength=len(distinct))),
+        "tokens": arrays.to_varints(tokens, np.array([0, len(tokens)])),
+        "bundles": one_list(_bundle(distinct, np.bincount(tokens[learned], minlength=len(distinct)), buckets)),
     }
     return pa.record_batch(columns)
 
 
-def _translate(block: pa.Table, ids: pa.Table) -> pa.Table:
-    tokens, bounds = from_varints(block["tokens"])
-    id_of = np.full(tokens.max() + 1, UNKNOWN)
-    id_of[ids["index"].to_numpy()] = ids["id"].to_numpy()
-    return block.set_column(block.column_names.index("tokens"), "tokens", to_varints(id_of[tokens], bounds))
+def _bundle(words: pa.Array, counts: np.ndarray, buckets: int) -> pa.Array:
+    hashes = np.uint64([xxh64_intdigest(word, _SEED) for word in words.to_numpy(zero_copy_only=False)])
+    bucket = hashes.view(np.int64) % buckets
+    order = arrays.order_by_group(bucket)
+    bounds = arrays.run_bounds(bucket[order])
+    data, word_bounds = arrays.from_binary(words.take(order), np.uint8)
+    fields = {
+        "bucket": bucket[order[bounds[:-1]]],
+        "words": arrays.to_binary(data, word_bounds[bounds]),
+        "numbers": arrays.pack_columns([np.diff(word_bounds), order, counts[order]], bounds),
+    }
+    return pa.record_batch(fields).to_struct_array()
+
+
+def _unbundle(bundles: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """Each `word` with its `index` and `count`, and the bounds of the bundles."""
+    (lengths, indices, counts), bounds = arrays.unpack_columns(bundles["numbers"], 3)
+    words = arrays.to_binary(arrays.from_binary(bundles["words"], np.uint8)[0], arrays.bounds_of(lengths))
+    return pa.table({"word": words, "index": indices, "count": counts}), bounds
+
+
+def _count_bucket(bundles: pa.Table) -> pa.Table:
+    totals = _unbundle(bundles)[0].group_by("word", use_threads=False).aggregate([("count", "sum")])
+    return totals.filter(pc.greater(totals["count_sum"], 0)).rename_columns({"count_sum": "count"})
+
+
+def _look_up_bucket(bundles: pa.Table, known: pa.Table) -> pa.Table:
+    wanted, bounds = _unbundle(bundles)
+    ids = known["id"].take(pc.index_in(wanted["word"], known["word"])).fill_null(UNKNOWN)
+    found = arrays.pack_columns([wanted["index"].to_numpy(), ids.to_numpy()], bounds)
+    return pa.table({"block": bundles["block"], "ids": found})
+
+
+def _translate(block: pa.Table, found: pa.Table) -> pa.Table:
+    (indices, ids), _ = arrays.unpack_columns(found["ids"], 2)
+    id_of = np.empty_like(ids)
+    id_of[indices] = ids
+    tokens, bounds = arrays.from_varints(block["tokens"])
+    return block.set_column(block.column_names.index("tokens"), "tokens", arrays.to_varints(id_of[tokens], bounds))

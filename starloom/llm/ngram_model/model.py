@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.ngram_model.corpus import END, UNKNOWN, count_words, to_ids, tokenize
+from starloom.llm.ngram_model.corpus import END, UNKNOWN, Blocks
 from starloom.llm.ngram_model.smoothing import QUANTUM, Priors, Smoothing
 from starloom.llm.ngram_model.trie import Trie, prefix_levels
 from starloom.llm.support import arrays, files
@@ -69,9 +69,7 @@ def score(docs: DataFrame, folder: str) -> DataFrame:
     no rows, and a model that learned from nothing scores everything 0.
     """
     spark = docs.sparkSession
-    blocks = tokenize(docs, learn=F.lit(False))
-    encoded = to_ids(blocks, _vocabulary(spark, folder))
-    discard(blocks)
+    encoded = Blocks(docs, learn=F.lit(False)).into_ids(_vocabulary(spark, folder))
     return _score(encoded, load(spark, folder)).drop("learned")
 
 
@@ -98,11 +96,10 @@ def _train(docs: DataFrame, learn: Column, folder: str, priors: Priors) -> DataF
     spark, location = docs.sparkSession, Location(docs.sparkSession, folder)
     if location.names():
         raise FileExistsError(f"{folder} is not empty")
-    blocks = tokenize(docs, learn)
-    count_words(blocks).write.parquet(f"{folder}/vocabulary")
+    blocks = Blocks(docs, learn)
+    blocks.count_words().write.parquet(f"{folder}/vocabulary")
     vocabulary = _vocabulary(spark, folder)
-    encoded = to_ids(blocks, vocabulary)
-    discard(blocks)
+    encoded = blocks.into_ids(vocabulary)
 
     end_id = F.max(F.when(F.col("word") == F.lit(END), F.col("id")).otherwise(UNKNOWN))
     levels = sorted(vocabulary.groupBy("count").agg(F.count("*"), end_id).collect(), reverse=True)
@@ -120,12 +117,13 @@ def _write_shards(encoded: DataFrame, model: Broadcast) -> None:
         learned = np.repeat(block["learned"][0].values.to_numpy(zero_copy_only=False), np.diff(bounds))
         grams = [column[learned] for column in model.value.smoothing.trigrams(tokens, bounds)]
         shards, entries, shard_bounds = _by_shard(_add_up([*grams, None]), model.value.shards)
-        return pa.record_batch({"shard": shards, "entries": _pack(entries, shard_bounds)})
+        return pa.record_batch({"shard": shards, "entries": arrays.pack_columns(entries, shard_bounds)})
 
     def write_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = [np.zeros(0, np.int64)] * 4
         for batch in rebatch(batches, "entries"):
-            entries = [np.concatenate(parts) for parts in zip(entries, _unpack(batch["entries"], 4)[0], strict=True)]
+            more, _ = arrays.unpack_columns(batch["entries"], 4)
+            entries = [np.concatenate(parts) for parts in zip(entries, more, strict=True)]
             if len(entries[0]) > 2 * TOKENS_PER_SHARD:
                 entries = _add_up(entries)
         with files.create_file(model.value.shard_file(key[0].as_py())) as file:
@@ -147,23 +145,24 @@ def _score(encoded: DataFrame, description: Model) -> DataFrame:
         # Questions for a shard that gets several times its share, because of one common pair, go to as many tasks.
         sizes, key = np.diff(shard_bounds), np.full(len(shards), block["block"][0].as_py())
         lanes = arrays.scramble(key) % np.maximum(sizes * len(shards) // len(tokens), 1).view(np.uint64)
-        entries = _pack([*grams, _to_steps(texts, shard_bounds)], shard_bounds)
+        entries = arrays.pack_columns([*grams, _to_steps(texts, shard_bounds)], shard_bounds)
         return pa.record_batch({"shard": shards, "lane": lanes.view(np.int64), "block": key, "entries": entries})
 
     def answer(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = model.value.open_shard(key[0].as_py())
         for batch in rebatch(batches, "entries", BATCH_BYTES // 2):
-            (*grams, steps), bounds = _unpack(batch["entries"], 4)
+            (*grams, steps), bounds = arrays.unpack_columns(batch["entries"], 4)
             starts_text = steps > 0
             starts_text[bounds[:-1]] = True
             starts = np.flatnonzero(starts_text)
             sums = np.add.reduceat(model.value.smoothing.score(trie, grams), starts)
-            entries = _pack([steps[starts], 2 * np.abs(sums) + (sums < 0)], np.searchsorted(starts, bounds))
+            signed = 2 * np.abs(sums) + (sums < 0)
+            entries = arrays.pack_columns([steps[starts], signed], np.searchsorted(starts, bounds))
             yield pa.record_batch({"block": batch["block"], "entries": entries})
 
     def total(block: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, bounds = _texts(block)
-        (steps, signed), answer_bounds = _unpack(answers["entries"], 2)
+        (steps, signed), answer_bounds = arrays.unpack_columns(answers["entries"], 2)
         quanta = np.bincount(_from_steps(steps, answer_bounds), np.where(signed & 1, -1, 1) * (signed >> 1))
         columns = {
             "doc_id": block["doc_ids"][0].values,
@@ -211,15 +210,6 @@ def _by_shard(entries: list[np.ndarray], shards: int) -> tuple[np.ndarray, list[
     return shard[order[bounds[:-1]]], [column[order] for column in entries], bounds
 
 
-def _pack(columns: list[np.ndarray], bounds: np.ndarray) -> pa.Array:
-    return arrays.to_varints(np.column_stack(columns).ravel(), bounds * len(columns))
-
-
-def _unpack(packed: pa.Array | pa.ChunkedArray, width: int) -> tuple[list[np.ndarray], np.ndarray]:
-    values, bounds = arrays.from_varints(packed)
-    return list(values.reshape(-1, width).T), bounds // width
-
-
 def _to_steps(rising: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The differences within each non-empty list, which are small."""
     steps = np.diff(rising, prepend=0)

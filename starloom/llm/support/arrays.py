@@ -98,3 +98,14 @@ def from_varints(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
         more = np.flatnonzero(data[at - 1] > 127)
         longer, at = longer[more], at[more] - 1
     return values, np.searchsorted(last, byte_bounds)
+
+
+def pack_columns(columns: list[np.ndarray], bounds: np.ndarray) -> pa.Array:
+    """`to_varints` for lists of rows."""
+    return to_varints(np.column_stack(columns).ravel(), bounds * len(columns))
+
+
+def unpack_columns(packed: pa.Array | pa.ChunkedArray, width: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The `width` columns and the bounds that `pack_columns` was given."""
+    values, bounds = from_varints(packed)
+    return list(values.reshape(-1, width).T), bounds // width
