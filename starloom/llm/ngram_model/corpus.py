@@ -4,6 +4,8 @@ A block is a few megabytes of texts in one row. Only its distinct words take par
 bucket, so even the commonest word is sent once per block.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -67,6 +69,20 @@ class Blocks:
         return spread_groups(self._table.select("block", F.inline("bundles")), "bucket")
 
 
+def map_blocks(blocks: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """Apply `function` to each block on its own."""
+
+    def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (function(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
+
+    return blocks.mapInArrow(each_row, schema)
+
+
+def tokens_of(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A block's tokens, and the bounds of its texts."""
+    return arrays.from_varints(block["tokens"])[0], arrays.bounds_of(block["lengths"][0].values.to_numpy())
+
+
 def _to_block(batch: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     words = split_words(pc.ascii_lower(batch["text"]))
     distinct = pa.concat_arrays([pa.array([END]), words.distinct])

@@ -1,57 +1,23 @@
 """Training the trigram model and scoring texts with it.
 
-The model is a folder: a vocabulary table, a small description, and one trie file per shard. The number of shards
-grows with the corpus and no n-gram is pruned. N-grams go to shards by the hash of their last two words, which
-spreads even the commonest word, and a task maps only the shards that it is asked about.
+The model is a folder: a vocabulary table, one trie file per shard, and a small description that is written last.
 """
 
 import json
-from collections.abc import Callable, Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.ngram_model.corpus import END, UNKNOWN, Blocks
-from starloom.llm.ngram_model.smoothing import QUANTUM, Priors, Smoothing
-from starloom.llm.ngram_model.trie import Trie, prefix_levels
-from starloom.llm.support import arrays, files
-from starloom.llm.support.tables import spread_groups, store
-from starloom.llm.support.tasks import BATCH_BYTES, rebatch
-from starloom.operators.frames import union_all
+from starloom.llm.ngram_model.scoring import score_blocks
+from starloom.llm.ngram_model.shards import Model, write_shards
+from starloom.llm.ngram_model.smoothing import Priors, Smoothing
 from starloom.storage.location import Location
 from starloom.storage.scratch import discard
 
 TOKENS_PER_SHARD = 750_000
 
-# The questions to the shards are as large as the texts. They are sent in waves, each freed before the next.
-_WAVES = 2
-
-_SCORES = "doc_id long, learned boolean, n_tokens long, n_known long, unigram_score double, score double"
-
-
-@dataclass(frozen=True)
-class Model:
-    """A trained model, whose files lie under the URI `folder`."""
-
-    folder: str
-    shards: int
-    smoothing: Smoothing
-
-    def shard_file(self, shard: int) -> str:
-        """The URI of a shard's trie. A shard without n-grams has no file."""
-        return f"{self.folder}/shard-{shard:06}.trie"
-
-    def open_shard(self, shard: int) -> Trie:
-        """Map a shard's trie into memory."""
-        if files.exists(self.shard_file(shard)):
-            return Trie(np.frombuffer(files.map_file(self.shard_file(shard)), np.uint64))
-        nothing = np.zeros(0, np.int64)
-        return Trie(self.smoothing.build_shard([nothing] * 3, nothing))
-
 
 def train(docs: DataFrame, folder: str, priors: Priors = Priors()) -> None:
     """Learn a model from all texts and write it to `folder`, which must be empty and shared by the executors."""
@@ -70,13 +36,13 @@ def score(docs: DataFrame, folder: str) -> DataFrame:
     """
     spark = docs.sparkSession
     encoded = Blocks(docs, learn=F.lit(False)).into_ids(_vocabulary(spark, folder))
-    return _score(encoded, load(spark, folder)).drop("learned")
+    return score_blocks(encoded, load(spark, folder)).drop("learned")
 
 
 def train_and_score(docs: DataFrame, learn: Column, folder: str, priors: Priors = Priors()) -> DataFrame:
     """`train` on the rows where `learn` is true and `score` all rows, reading them once. Adds `learned`."""
     encoded = _train(docs, learn, folder, priors)
-    return _score(encoded, load(docs.sparkSession, folder))
+    return score_blocks(encoded, load(docs.sparkSession, folder))
 
 
 def load(spark: SparkSession, folder: str) -> Model:
@@ -92,7 +58,7 @@ def _vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _train(docs: DataFrame, learn: Column, folder: str, priors: Priors) -> DataFrame:
-    """Write the model, its description last, and return the stored blocks of ids."""
+    """Write the model, and return the stored blocks of ids."""
     spark, location = docs.sparkSession, Location(docs.sparkSession, folder)
     if location.names():
         raise FileExistsError(f"{folder} is not empty")
@@ -106,117 +72,6 @@ def _train(docs: DataFrame, learn: Column, folder: str, priors: Priors) -> DataF
     counts, words, end_ids = ([level[column] for level in levels] for column in range(3))
     smoothing = Smoothing(counts, words, max(end_ids, default=UNKNOWN), priors)
     model = Model(location.uri(), smoothing.tokens // TOKENS_PER_SHARD + 1, smoothing)
-    _write_shards(encoded, spark.sparkContext.broadcast(model))
+    write_shards(encoded, model)
     location.create_file("model.json", json.dumps({"shards": model.shards, **asdict(smoothing)}))
     return encoded
-
-
-def _write_shards(encoded: DataFrame, model: Broadcast) -> None:
-    def count_block(block: pa.RecordBatch) -> pa.RecordBatch:
-        tokens, bounds = _texts(block)
-        learned = np.repeat(block["learned"][0].values.to_numpy(zero_copy_only=False), np.diff(bounds))
-        grams = [column[learned] for column in model.value.smoothing.trigrams(tokens, bounds)]
-        shards, entries, shard_bounds = _by_shard(_add_up([*grams, None]), model.value.shards)
-        return pa.record_batch({"shard": shards, "entries": arrays.pack_columns(entries, shard_bounds)})
-
-    def write_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = [np.zeros(0, np.int64)] * 4
-        for batch in rebatch(batches, "entries"):
-            more, _ = arrays.unpack_columns(batch["entries"], 4)
-            entries = [np.concatenate(parts) for parts in zip(entries, more, strict=True)]
-            if len(entries[0]) > 2 * TOKENS_PER_SHARD:
-                entries = _add_up(entries)
-        with files.create_file(model.value.shard_file(key[0].as_py())) as file:
-            file.write(model.value.smoothing.build_shard(entries[:3], entries[3]))
-        yield pa.record_batch({"shard": [key[0]]})
-
-    counted = _map_blocks(encoded, count_block, "shard long, entries binary")
-    discard(store(spread_groups(counted, "shard").applyInArrow(write_shard, "shard long")))
-
-
-def _score(encoded: DataFrame, description: Model) -> DataFrame:
-    """Send each block's trigrams to their shards, and the sums per text back to the block."""
-    model = encoded.sparkSession.sparkContext.broadcast(description)
-
-    def ask(block: pa.RecordBatch) -> pa.RecordBatch:
-        tokens, bounds = _texts(block)
-        grams = model.value.smoothing.trigrams(tokens, bounds)
-        shards, (*grams, texts), shard_bounds = _by_shard([*grams, arrays.list_numbers(bounds)], model.value.shards)
-        # Questions for a shard that gets several times its share, because of one common pair, go to as many tasks.
-        sizes, key = np.diff(shard_bounds), np.full(len(shards), block["block"][0].as_py())
-        lanes = arrays.scramble(key) % np.maximum(sizes * len(shards) // len(tokens), 1).view(np.uint64)
-        entries = arrays.pack_columns([*grams, _to_steps(texts, shard_bounds)], shard_bounds)
-        return pa.record_batch({"shard": shards, "lane": lanes.view(np.int64), "block": key, "entries": entries})
-
-    def answer(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = model.value.open_shard(key[0].as_py())
-        for batch in rebatch(batches, "entries", BATCH_BYTES // 2):
-            (*grams, steps), bounds = arrays.unpack_columns(batch["entries"], 4)
-            starts_text = steps > 0
-            starts_text[bounds[:-1]] = True
-            starts = np.flatnonzero(starts_text)
-            sums = np.add.reduceat(model.value.smoothing.score(trie, grams), starts)
-            signed = 2 * np.abs(sums) + (sums < 0)
-            entries = arrays.pack_columns([steps[starts], signed], np.searchsorted(starts, bounds))
-            yield pa.record_batch({"block": batch["block"], "entries": entries})
-
-    def total(block: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, bounds = _texts(block)
-        (steps, signed), answer_bounds = arrays.unpack_columns(answers["entries"], 2)
-        quanta = np.bincount(_from_steps(steps, answer_bounds), np.where(signed & 1, -1, 1) * (signed >> 1))
-        columns = {
-            "doc_id": block["doc_ids"][0].values,
-            "learned": block["learned"][0].values,
-            "n_tokens": np.diff(bounds),
-            "n_known": arrays.list_sums(tokens != UNKNOWN, bounds),
-            "unigram_score": np.add.reduceat(np.log10(model.value.smoothing.unigram(tokens)), bounds[:-1]),
-            "score": quanta * QUANTUM,
-        }
-        return pa.table(columns)
-
-    def answered(blocks: DataFrame) -> DataFrame:
-        questions = _map_blocks(blocks, ask, "shard long, lane long, block long, entries binary")
-        return store(spread_groups(questions, "shard", "lane").applyInArrow(answer, "block long, entries binary"))
-
-    answers = union_all(answered(encoded.where(f"pmod(hash(block), {_WAVES}) = {wave}")) for wave in range(_WAVES))
-    scores = spread_groups(encoded, "block").cogroup(spread_groups(answers, "block")).applyInArrow(total, _SCORES)
-    return scores.withColumn("train_tokens", F.lit(description.smoothing.tokens).cast("long"))
-
-
-def _map_blocks(encoded: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (function(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
-
-    return encoded.mapInArrow(each_row, schema)
-
-
-def _texts(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """A block's word ids, and the bounds of its texts."""
-    return arrays.from_varints(block["tokens"])[0], arrays.bounds_of(block["lengths"][0].values.to_numpy())
-
-
-def _add_up(entries: list[np.ndarray]) -> list[np.ndarray]:
-    """Merge equal trigrams. The fourth column holds their counts; None means once each."""
-    contexts, pairs, triples = prefix_levels(entries[:3])
-    counts = np.bincount(triples.of_gram, entries[3]).astype(np.int64)
-    return [contexts.words[pairs.parents][triples.parents], pairs.words[triples.parents], triples.words, counts]
-
-
-def _by_shard(entries: list[np.ndarray], shards: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """Group entries, in their order, by the shard of their first two columns: the shards, entries and bounds."""
-    shard = ((arrays.scramble((entries[0] << 32) + entries[1]) >> 32) * shards >> 32).view(np.int64)
-    order = arrays.order_by_group(shard)
-    bounds = arrays.run_bounds(shard[order])
-    return shard[order[bounds[:-1]]], [column[order] for column in entries], bounds
-
-
-def _to_steps(rising: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The differences within each non-empty list, which are small."""
-    steps = np.diff(rising, prepend=0)
-    steps[bounds[:-1]] = rising[bounds[:-1]]
-    return steps
-
-
-def _from_steps(steps: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    totals = arrays.bounds_of(steps)
-    return totals[1:] - np.repeat(totals[bounds[:-1]], np.diff(bounds))
