@@ -71,7 +71,8 @@ def first_regions(texts: DataFrame, similarity: Similarity) -> DataFrame:
     shared = store(by_bucket.applyInArrow(lambda bucket: _count_bucket(bucket, shared_common.value), _SHARED))
     from_commonest = Window.partitionBy("doc_id", "size").orderBy(F.desc("holders"), F.desc("region"))
     is_early = 100 * F.sum("shingles").over(from_commonest) >= similarity.percent * F.col("size").cast("long")
-    regions = store(shared.withColumn("is_early", is_early).where("is_early").select("doc_id", "region").distinct())
+    classes = shared.groupBy("doc_id", "size", "holders", "region").agg(F.sum("shingles").alias("shingles"))
+    regions = store(classes.withColumn("is_early", is_early).where("is_early").select("doc_id", "region").distinct())
     discard(shared)
     return regions
 
