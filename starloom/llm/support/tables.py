@@ -5,7 +5,12 @@ from pyspark.sql import DataFrame, GroupedData
 from starloom.session import session_settings
 from starloom.storage.scratch import materialize
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The default batches, thousands of whole texts, leave large buffers behind in the executors.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
 
 # Small row groups, whose size is checked from the first row on, keep rows of megabytes from filling the heap.
 _WIDE_ROWS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
@@ -13,7 +18,7 @@ _WIDE_ROWS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.
 
 def store(rows: DataFrame) -> DataFrame:
     """`materialize` the rows in the shared folder, and have Spark free the shuffles behind them at once."""
-    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+    with session_settings(rows.sparkSession, _SETTINGS):
         return materialize(rows, _WIDE_ROWS)
 
 
