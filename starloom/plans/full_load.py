@@ -11,7 +11,7 @@ from starloom.marts.facts import activity_fact, as_shipped, fact_columns, sales_
 from starloom.marts.items import latest_item_names
 from starloom.plans.matching import Matching
 from starloom.plans.run_log import forget_admitted, note_admitted
-from starloom.plans.staging import stage_full_report
+from starloom.plans.staging import logged_days, stage_full_report
 from starloom.plans.warehouse import Warehouse, check_calendar_keys
 from starloom.quality.constraints import NULL_KEY, list_violations
 from starloom.schema import (
@@ -50,7 +50,7 @@ def load_in_full(
             _reject_violations(staged[ORDERS])
         run_together(
             warehouse.spark,
-            partial(load_calendar_and_facts, mart, staged, matching),
+            partial(load_calendar_and_facts, mart, staged, matching, logged_days(stage)),
             partial(load_customers, mart, staged[ORDERS]),
             partial(load_items, mart, staged[ORDERS]),
         )
@@ -75,9 +75,11 @@ def fact_inputs(report: StagedFeeds, *logs: Feed) -> StagedFeeds:
     )
 
 
-def load_calendar_and_facts(mart: Draft, staged: StagedFeeds, matching: Matching = Matching.EXACT) -> None:
-    """Write the calendar and then both facts, which need its keys."""
-    load_calendar(mart, staged, matching)
+def load_calendar_and_facts(
+    mart: Draft, staged: StagedFeeds, matching: Matching = Matching.EXACT, days: StagedFeeds | None = None
+) -> None:
+    """Write the calendar and then both facts, which need its keys. Knowing the staged `days` saves a scan."""
+    load_calendar(mart, days or staged, matching)
     run_together(
         mart.spark,
         partial(load_sales_fact, mart, staged[ORDERS]),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.errors import DeliveryError
 from starloom.operators.frames import literal_rows
-from starloom.schema import FEEDS, FULL_EXTRACT, Feed, extract_date, extract_label, extract_labels
+from starloom.schema import FEEDS, FULL_EXTRACT, ORDERS, Feed, extract_date, extract_label, extract_labels
 from starloom.session import run_together
 from starloom.sources.extracts import Deliveries, StagedFeeds, in_extracts
 from starloom.storage.layer import Draft, Layer, Snapshot
@@ -68,21 +68,21 @@ def staged_extracts(stage: Snapshot, feed: Feed, labels: Sequence[str]) -> DataF
     return rows
 
 
-def logged_days(stage: Snapshot, feed: Feed, last: date) -> DataFrame:
-    """Stand-ins for the rows staged through `last`, from the log: each `day`, with a time of day if a row has one."""
-    entries = extracts_through(stage, feed, last).values()
+def logged_days(stage: Snapshot, last: date = date.max) -> StagedFeeds:
+    """Stand-ins for all rows staged through `last`, from the log: each `day`, with a time of day if a row has one."""
+    entries = [entry for feed in FEEDS for entry in extracts_through(stage, feed, last).values()]
     spans = [
         {"start": start, "end": end, "hours": hours}
         for kind, hours in (("days", 0), ("timed_days", 1))
         for start, end in _joined(span for entry in entries for span in entry[kind])
     ]
     undated = [{}] * any(entry["undated"] for entry in entries)
-    days = literal_rows(stage.spark, spans + undated, "start int, end int, hours int")
-    return (
-        days.selectExpr("hours", "explode_outer(sequence(start, end)) AS number")
+    days = (
+        literal_rows(stage.spark, spans + undated, "start int, end int, hours int")
+        .selectExpr("hours", "explode_outer(sequence(start, end)) AS number")
         .withColumn("day", F.date_from_unix_date("number"))
-        .selectExpr("day", f"timestampadd(HOUR, hours, cast(day AS timestamp_ntz)) AS {feed.time_column}")
     )
+    return {ORDERS: days.selectExpr("day", "timestampadd(HOUR, hours, cast(day AS timestamp_ntz)) AS date_time")}
 
 
 def stage_full_report(stage: Draft, staged: StagedFeeds) -> None:

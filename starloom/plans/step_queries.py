@@ -15,9 +15,9 @@ from starloom.operators.frames import union_all
 from starloom.plans.daily_load import DailyLoad
 from starloom.plans.full_load import load_calendar, load_customers, load_items
 from starloom.plans.matching import Matching
-from starloom.plans.staging import stage_deliveries, staged_dates, staged_extracts
+from starloom.plans.staging import logged_days, stage_deliveries, staged_dates, staged_extracts
 from starloom.plans.warehouse import Warehouse
-from starloom.schema import D_CALENDAR, DIMENSIONS, FACTS, FEEDS, FULL_EXTRACT, ORDERS, extract_labels
+from starloom.schema import D_CALENDAR, DIMENSIONS, FACTS, FULL_EXTRACT, ORDERS, extract_labels
 from starloom.session import run_together
 from starloom.sources.extracts import Deliveries
 
@@ -38,8 +38,9 @@ def dimension_step_from_stage(
     stage_deliveries(warehouse.stage, Deliveries(spark, data_dir))
     with warehouse.mart.draft() as draft:
         if not any(map(draft.has, DIMENSIONS)):
-            report = {feed: staged_extracts(warehouse.stage.snapshot(), feed, [FULL_EXTRACT]) for feed in FEEDS}
-            loads = {load_calendar: report, load_customers: report[ORDERS], load_items: report[ORDERS]}
+            stored = warehouse.stage.snapshot()
+            lines = staged_extracts(stored, ORDERS, [FULL_EXTRACT])
+            loads = {load_calendar: logged_days(stored, date.min), load_customers: lines, load_items: lines}
             run_together(spark, *(partial(load, draft, rows) for load, rows in loads.items()))
 
     added = []
@@ -70,7 +71,7 @@ def fact_step_from_stage(
     stored = warehouse.stage.snapshot()
     with warehouse.mart.draft() as draft:
         if not draft.has(D_CALENDAR):
-            load_calendar(draft, {feed: stored.read(feed.stage_table) for feed in FEEDS}, Matching.MIDNIGHT)
+            load_calendar(draft, logged_days(stored), Matching.MIDNIGHT)
 
     report_dates = staged_dates(stored) if report_dates is None else report_dates
     DailyLoad(warehouse, late_rows=True).book_facts(report_dates)
