@@ -49,8 +49,7 @@ class MergedTable:
     def merge(self, mart: Draft, delivered: DataFrame, report_dates: Iterable[date | None]) -> None:
         """Clean and merge the pending ones of these extracts."""
         if pending := self.pending(mart, report_dates):
-            read_twice = self.quarantine is not None
-            self.merge_staged(mart, clean_extracts(delivered, self.feed, screened=read_twice), pending)
+            self.merge_staged(mart, clean_extracts(delivered, self.feed, screened=True), pending)
 
     def merge_staged(self, mart: Draft, staged: DataFrame, report_dates: Iterable[date | None]) -> None:
         """Merge the pending ones of these extracts out of rows that are clean already."""

@@ -55,7 +55,7 @@ def build_calendar(spark: SparkSession, data_dir: str, target: str | None = None
 def build_customer_dimension(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build `d_customer` from the full report."""
     with Warehouse(spark, target).mart.draft() as mart:
-        full_load.load_customers(mart, Deliveries(spark, data_dir).staged_full(ORDERS))
+        full_load.load_customers(mart, Deliveries(spark, data_dir).staged_full(ORDERS, screened=True))
     return mart.read(D_CUSTOMER)
 
 
@@ -125,7 +125,7 @@ def _extend(deliveries: Deliveries, target: str | None, dimension: Table, load:
         if mart.has(dimension):
             add(mart, deliveries.staged(ORDERS), Matching.EXACT)
         else:
-            load(mart, deliveries.staged_full(ORDERS))
+            load(mart, deliveries.staged_full(ORDERS, screened=dimension is D_CUSTOMER))
             add(mart, deliveries.staged_increments(ORDERS), Matching.EXACT)
     return mart.last_written(dimension)
 

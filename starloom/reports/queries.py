@@ -24,7 +24,7 @@ def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_items_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling items of each city and month."""
-    return best_sellers(Deliveries(spark, data_dir).staged(ORDERS))
+    return best_sellers(Deliveries(spark, data_dir).staged(ORDERS, screened=True))
 
 
 def moving_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def point_in_time_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer ids that appear to be one person."""
-    return identity_groups(Deliveries(spark, data_dir).staged(ORDERS))
+    return identity_groups(Deliveries(spark, data_dir).staged(ORDERS, screened=True))
 
 
 def activity_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
