@@ -6,11 +6,13 @@ from random import Random
 from zlib import crc32
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.llm.ngram_model import model
 from starloom.llm.ngram_model.smoothing import QUANTUM, Priors
 from starloom.llm.queries import language_model_scores
 from tests.llm.texts import documents, lower_ascii, numbered, stored_texts, with_clashing_columns, words_of
+from tests.support.rows import assert_rows
 
 END = ""
 
@@ -90,6 +92,11 @@ def test_held_out_texts_score_above_their_shuffled_words(spark, trained):
     assert all(natural > scrambled for natural, scrambled in zip(scores[:20], scores[20:], strict=True))
 
 
+def test_a_model_that_learned_from_nothing_scores_zero(spark, tmp_path):
+    scored = model.train_and_score(documents(spark, [None, "a b c"]), F.lit(False), str(tmp_path))
+    assert_rows(scored, [(0, False, 1, 0, 0, 0.0, 0.0), (1, False, 4, 0, 0, 0.0, 0.0)])
+
+
 def test_a_model_is_never_written_over(spark, trained):
     with pytest.raises(FileExistsError):
         model.train(documents(spark, ["other"]), str(trained[0]))
