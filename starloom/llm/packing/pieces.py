@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from starloom.errors import ConfigurationError
 from starloom.llm.support.arrays import bounds_of, from_binary, list_numbers, to_binary
 from starloom.llm.support.columns import or_empty
-from starloom.llm.support.tasks import BatchMemo, map_batches
+from starloom.llm.support.tasks import BATCH_BYTES, BatchMemo, map_batches
 from starloom.llm.support.words import split_words
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -48,7 +48,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str | os.PathLike, capacity
         }
         return pa.record_batch(columns)
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text")), cut, _PIECES)
+    # The tokenizer and the remembered words leave less room for a batch.
+    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+    return map_batches(texts, cut, _PIECES, BATCH_BYTES // 4)
 
 
 class WordEncoder:

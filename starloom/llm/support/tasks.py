@@ -53,16 +53,18 @@ def rebatch(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_B
             if room <= 0:
                 yield pa.concat_batches(held)
                 held, room = [], limit
+                # Otherwise Arrow keeps what the batch needed, even while the worker is idle.
+                pa.default_memory_pool().release_unused()
     if held:
         yield pa.concat_batches(held)
 
 
 def map_batches(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, sized_by: str = "text"
+    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, limit: int = BATCH_BYTES
 ) -> DataFrame:
-    """Apply `function` to batches that hold about `BATCH_BYTES` of the column `sized_by`, which has no nulls."""
+    """Apply `function` to batches that hold about `limit` bytes of the column `text`, which has no nulls."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: map(function, rebatch(batches, sized_by)), schema)
+    return rows.mapInArrow(lambda batches: map(function, rebatch(batches, "text", limit)), schema)
 
 
 def batch_function(
