@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import combinations, pairwise
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -11,6 +12,7 @@ from starloom.operators.page_rank import page_rank
 from starloom.operators.pairs import frequent_pairs
 from starloom.operators.transitions import transition_graph
 from starloom.reports.queries import item_next_purchase_rank
+from starloom.storage.scratch import CHECKPOINT_SETTING
 from tests.support.brute_force import assert_page_rank
 from tests.support.plans import planned
 from tests.support.rows import assert_rows, frame
@@ -25,6 +27,13 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert_rows(connected_components(frame(spark, "one bigint, other bigint", edges)), expected)
 
 
+def test_components_keep_only_the_table_of_their_last_pass(spark):
+    scratch = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(scratch.glob("starloom*"))
+    assert connected_components(spark.range(8).selectExpr("id", "id + 1")).count() == 8
+    assert len(set(scratch.glob("starloom*")) - before) == 1
+
+
 @pytest.mark.parametrize(("min_baskets", "limits"), [(3, (99, 9)), (3, (4, 9)), (3, (4, 9999)), (1, (4, 200))])
 def test_pair_counts_are_exact_however_baskets_are_split(spark, min_baskets, limits):
     random = Random(7)
