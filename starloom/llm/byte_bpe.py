@@ -12,16 +12,18 @@ the result comes from one of three true encodings, and so no token outside the w
 from array import array
 from base64 import b64decode
 from collections.abc import Callable
-from functools import cached_property
+from functools import cache, cached_property
 from heapq import heappop, heappush
 from os import PathLike
 from pathlib import Path
+from sys import maxunicode
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from starloom.errors import ConfigurationError
 from starloom.llm.support.arrays import from_binary
@@ -34,6 +36,9 @@ PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p
 # A place where one pre-token ends and the next begins, whatever comes before and after.
 _CERTAIN_SEAM = regex.compile(r"(?<=\S)\s")
 
+# While a text is split, this stands in for each of the `_recent_characters`.
+_SYMBOL = "#"
+
 _LEAF_BYTES = 4
 _LEAF_CHARACTERS = 4096
 _LEAF_TOKENS = 2048
@@ -73,12 +78,13 @@ class Codec:
         numbered = [self._ranks[token] for token in self._tokens] == list(range(len(self._tokens)))
         if not numbered or any(bytes([byte]) not in self._ranks for byte in range(256)):
             raise ConfigurationError(f"{ranks_file} must rank its tokens from 0, and hold every single byte")
+        self._recent = _recent_characters()
 
     def encode_text(self, text: str) -> bytes:
         """A text's ids as 32-bit integers. Between pre-tokens, a join is plain concatenation."""
         if len(text) > _LEAF_CHARACTERS and (seam := _CERTAIN_SEAM.search(text, len(text) // 2)):
             return self.encode_text(text[: seam.start()]) + self.encode_text(text[seam.start() :])
-        return b"".join(map(self._pre_tokens.__getitem__, PRE_TOKEN.findall(text, concurrent=False)))
+        return b"".join(map(self._pre_tokens.__getitem__, self._split(text)))
 
     def encode_bytes(self, data: bytes) -> Tokens:
         """The ids of one pre-token."""
@@ -130,6 +136,12 @@ class Codec:
                 offer(end)
         return tuple([self._ranks[data[start:end]] for start, end in end_of.items()])
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or self._recent.isdisjoint(text):
+            return PRE_TOKEN.findall(text, concurrent=False)
+        masked = "".join([_SYMBOL if character in self._recent else character for character in text])
+        return [text[match.start() : match.end()] for match in PRE_TOKEN.finditer(masked)]
+
     def _encode_pre_token(self, pre_token: str) -> bytes:
         data = pre_token.encode()
         return array("i", (self._ranks[data],) if data in self._ranks else self.encode_bytes(data)).tobytes()
@@ -151,6 +163,13 @@ class Codec:
         return pa.array(self._tokens, pa.binary())
 
 
+@cache
+def _recent_characters() -> frozenset[str]:
+    """The letters and digits that `regex` knows from a newer Unicode. To the tokenizer libraries they are symbols."""
+    known = "".join(regex.findall(r"[\p{L}\p{N}]+", "".join(map(chr, range(maxunicode + 1)))))
+    return frozenset(normalizers.Replace(Regex(r"[\p{L}\p{N}]+"), "").normalize_str(known))
+
+
 def _codec_function(
     spark: SparkSession, ranks_file: str | PathLike, function: Callable[[Codec, pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column], Column]:

@@ -3,9 +3,11 @@
 from base64 import b64decode
 from hashlib import sha256
 from random import Random
+from sys import maxunicode
 
 import numpy as np
 import pytest
+import regex
 from hypothesis import given
 from hypothesis import strategies as st
 from tiktoken import Encoding
@@ -43,6 +45,11 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(encoders, text):
     assert_round_trip(encoders, text)
 
 
+def test_every_letter_and_digit_is_split_off_as_the_library_does(encoders):
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(maxunicode + 1))))
+    assert_round_trip(encoders, " ".join(f"{character}'s" for character in characters))
+
+
 @given(PARTS, PARTS, PARTS)
 def test_joining_is_associative_and_equals_direct_merging(encoders, first, second, third):
     codec, _ = encoders
