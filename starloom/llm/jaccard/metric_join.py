@@ -5,13 +5,17 @@ Spark does one level at a time, each task splitting a slice of it around the sam
 tiles of bounded size, whose recursion goes on inside their tasks, so nothing is ever left out.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.jaccard import voronoi
 from starloom.llm.jaccard.shingles import Similarity
-from starloom.llm.jaccard.voronoi import DRAWN_OWNERS, Region, Sets, join_tile, split_region
+from starloom.llm.jaccard.voronoi import DRAWN_OWNERS, Diagram, Region, Sets, Split, region_of
 from starloom.llm.support.tables import spread_groups, store
 from starloom.operators.frames import union_all
 from starloom.operators.joins import broadcast_if_small, lookup
@@ -27,10 +31,41 @@ _ROUTED = "region string, doc_id long, shingles binary, is_owner boolean, is_vis
 _ROLES = {"is_owner": "owner_slices", "is_visitor": "visitor_slices"}
 
 
+class _Goal(NamedTuple):
+    """What a join computes: rows of `schema`, from whole tiles and from the members of the parts that splits settle."""
+
+    similarity: Similarity
+    schema: str
+    from_tile: Callable[[pa.Table, Similarity], pa.Table]
+    split: Callable[[Diagram], Split]
+    from_settled: Callable[[DataFrame], DataFrame]
+
+
 def join_regions(members: DataFrame, similarity: Similarity, slice_weight: int = SLICE_WEIGHT) -> DataFrame:
     """Stored pairs `a`, `b` that connect what is linked among rows of `region`, `doc_id` and `shingles`."""
+    goal = _Goal(similarity, "a long, b long", voronoi.join_tile, voronoi.split_to_connect, _settled_pairs)
+    return _join(members, goal, slice_weight)
+
+
+def count_in_regions(members: DataFrame, similarity: Similarity, slice_weight: int = SLICE_WEIGHT) -> DataFrame:
+    """Each `doc_id` that links to others of its `region`, and to how many, as `n_links`. No id may have two rows."""
+    goal = _Goal(similarity, "doc_id long, links long", voronoi.count_tile, voronoi.split_to_count, _settled_counts)
+    return _join(members, goal, slice_weight).groupBy("doc_id").agg(F.sum("links").alias("n_links"))
+
+
+def _settled_pairs(settled: DataFrame) -> DataFrame:
+    return settled.selectExpr("doc_id AS a", "peer AS b")
+
+
+def _settled_counts(settled: DataFrame) -> DataFrame:
+    visitors = settled.where("is_visitor").groupBy("peer").agg(F.count("*").alias("visitors"))
+    owners = lookup(settled.where("is_owner"), visitors, ["peer"])
+    return owners.selectExpr("doc_id", "visitors - int(is_visitor) AS links").where("links > 0")
+
+
+def _join(members: DataFrame, goal: _Goal, slice_weight: int) -> DataFrame:
     both_roles = members.withColumns({"region": F.col("region").cast("string"), **dict.fromkeys(_ROLES, F.lit(True))})
-    level, links = store(both_roles), []
+    level, results = store(both_roles), []
     for depth in range(_MAX_DEPTH + 1):
         members = level.where("region IS NOT NULL").drop("peer")
         regions = store(_measure(members, slice_weight))
@@ -38,14 +73,14 @@ def join_regions(members: DataFrame, similarity: Similarity, slice_weight: int =
         is_large = (F.least(*_ROLES.values()) > 1) & F.lit(depth < _MAX_DEPTH)
         count, large = regions.agg(F.count("*"), F.count_if(is_large)).first()
         measured = lookup(members, broadcast_if_small(regions, count), ["region"])
-        links.append(store(_join_tiles(measured.where(~is_large), similarity)))
-        cells = store(_split(measured.where(is_large), similarity)) if large else None
+        results.append(store(_join_tiles(measured.where(~is_large), goal)))
+        cells = _split(measured.where(is_large), goal) if large else None
         discard(level, regions)
         if cells is None:
             break
-        links.append(store(cells.where("region IS NULL").selectExpr("doc_id AS a", "peer AS b")))
+        results.append(store(goal.from_settled(cells.where("region IS NULL"))))
         level = cells
-    return union_all(links)
+    return union_all(results)
 
 
 def _measure(members: DataFrame, slice_weight: int) -> DataFrame:
@@ -60,7 +95,7 @@ def _slice(slices: str) -> Column:
     return F.pmod(F.xxhash64("region", "doc_id"), slices)
 
 
-def _join_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _join_tiles(members: DataFrame, goal: _Goal) -> DataFrame:
     """Tile (i, j) of a region holds slice i of its owners and slice j of its visitors."""
     row, column, width = _slice("owner_slices"), _slice("visitor_slices"), F.col("visitor_slices")
     as_owner = F.sequence(row * width, (row + 1) * width - 1)
@@ -78,11 +113,11 @@ def _join_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
         (F.col("is_visitor") & (F.col("tile") % width == column)).alias("is_visitor"),
     )
     by_tile = spread_groups(tiled, "region", "tile")
-    return by_tile.applyInArrow(lambda tile: join_tile(tile, similarity), "a long, b long")
+    return by_tile.applyInArrow(lambda tile: goal.from_tile(tile, goal.similarity), goal.schema)
 
 
-def _split(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of the regions' cells, and rows without a region that connect a `doc_id` with a `peer`."""
+def _split(members: DataFrame, goal: _Goal) -> DataFrame:
+    """The stored members of the regions' cells and, without a region, those of the part settled around each `peer`."""
     members = members.withColumn("slices", F.greatest(*_ROLES.values()))
     draw = F.xxhash64("doc_id", "region")
     candidates = (
@@ -91,30 +126,29 @@ def _split(members: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.min_by(F.struct("doc_id", "shingles"), draw).alias("drawn"))
         .selectExpr("region", "explode(sequence(0, slices - 1)) AS slice", "owner_slices", "drawn.*")
     )
+    candidates = store(candidates)
     sliced = members.select("region", _slice("slices").alias("slice"), "doc_id", "shingles", *_ROLES)
-    pairs = spread_groups(sliced, "region", "slice").cogroup(spread_groups(store(candidates), "region", "slice"))
-    return pairs.applyInArrow(lambda part, drawn: _route(part, drawn, similarity), _ROUTED)
+    pairs = spread_groups(sliced, "region", "slice").cogroup(spread_groups(candidates, "region", "slice"))
+    cells = store(pairs.applyInArrow(lambda part, drawn: _route(part, drawn, goal), _ROUTED))
+    discard(candidates)
+    return cells
 
 
-def _route(part: pa.Table, drawn: pa.Table, similarity: Similarity) -> pa.Table:
+def _route(part: pa.Table, drawn: pa.Table, goal: _Goal) -> pa.Table:
     """Deal one slice of a region out to the cells."""
-    rows = pa.concat_tables(
-        (table.select(["doc_id", "shingles"]) for table in (part, drawn.sort_by("doc_id"))), promote_options="default"
-    )
-    region = Region(np.flatnonzero(part["is_owner"]), np.flatnonzero(part["is_visitor"]))
+    drawn = drawn.sort_by("doc_id")
+    rows = pa.concat_tables((some.select(["doc_id", "shingles"]) for some in (part, drawn)), promote_options="default")
     sets, max_pivots = Sets(rows["shingles"]), drawn["owner_slices"][0].as_py()
-    groups, cells = split_region(sets, region, np.arange(len(part), len(rows)), similarity, max_pivots)
-
-    doc_ids = rows["doc_id"].to_numpy()
-    routed = [pa.table({"doc_id": doc_ids[group], "peer": doc_ids[group[-1:]].repeat(len(group))}) for group in groups]
-    for number, cell in enumerate(cells):
-        members = np.union1d(*cell)
-        columns = {
-            "region": pa.repeat(f"{drawn['region'][0]}/{number}", len(members)),
-            "doc_id": doc_ids[members],
-            "shingles": rows["shingles"].take(members),
-            "is_owner": np.isin(members, cell.owners),
-            "is_visitor": np.isin(members, cell.visitors),
-        }
-        routed.append(pa.table(columns))
+    diagram = Diagram(sets, region_of(part), np.arange(len(part), len(rows)), goal.similarity, max_pivots)
+    settled, cells = goal.split(diagram)
+
+    def listed(roles: Region, carried: list[str], **labels: str | pa.Scalar) -> pa.Table:
+        members = np.union1d(*roles)
+        columns = {name: rows[name].take(members) for name in carried}
+        columns |= {role: np.isin(members, numbers) for role, numbers in zip(_ROLES, roles, strict=True)}
+        return pa.table(columns | {name: pa.repeat(label, len(members)) for name, label in labels.items()})
+
+    parent = drawn["region"][0]
+    routed = [listed(region, ["doc_id"], peer=drawn["doc_id"][row]) for row, region in settled.items()]
+    routed += [listed(cell, ["doc_id", "shingles"], region=f"{parent}/{number}") for number, cell in enumerate(cells)]
     return pa.concat_tables(routed, promote_options="default")

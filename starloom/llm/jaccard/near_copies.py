@@ -1,12 +1,12 @@
-"""Groups of near copies: the connected components of the exact Jaccard join."""
+"""Groups of near copies: the connected components of the exact Jaccard join, and each document's number of links."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.jaccard.first_regions import first_regions
-from starloom.llm.jaccard.metric_join import SLICE_WEIGHT, join_regions
+from starloom.llm.jaccard.metric_join import SLICE_WEIGHT, count_in_regions, join_regions
 from starloom.llm.jaccard.shingles import Similarity
 from starloom.llm.support.arrays import to_binary
 from starloom.llm.support.columns import or_empty
@@ -41,15 +41,43 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return docs.join(followers, docs["doc_id"] == followers["node"], "left_anti")
 
 
+def count_links(docs: DataFrame, similarity: Similarity = Similarity(), slice_weight: int = SLICE_WEIGHT) -> DataFrame:
+    """For each row: `doc_id`, its `component_id`, and `n_links`, the number of other documents that it links to.
+
+    Each group of `find_near_copies` is joined once more. Copies, and near copies within half the greatest
+    distance of a link, are counted without being paired up. A looser group is compared in tiles of bounded size,
+    which takes time that grows with the square of its size.
+
+    Rows without words or an id have no links, and no rows give no rows. Rows that share an id count as one
+    document, and all get the number of links of their greatest text.
+    """
+    followers = _followers(docs, similarity, slice_weight)
+    roots = followers.selectExpr("root AS node", "root").distinct()
+    groups = broadcast_if_small(followers.union(roots).toDF("doc_id", "region"), 2 * followers.count())
+    grouped = _texts(docs).join(groups, "doc_id").groupBy("doc_id", "region").agg(F.max("text").alias("text"))
+    members = grouped.select("region", "doc_id", _shingles(docs, similarity))
+    counts = count_in_regions(members, similarity, slice_weight)
+    joined = docs.select("doc_id").join(groups, "doc_id", "left").join(counts, "doc_id", "left")
+    return joined.selectExpr("doc_id", "coalesce(region, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links")
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return having(docs, "doc_id", "text").select(F.col("doc_id").cast("long"), "text")
+
+
+def _shingles(docs: DataFrame, similarity: Similarity) -> Column:
+    shingles = batch_function(docs.sparkSession, lambda batch: to_binary(*similarity.shingle_sets(batch)), "binary")
+    return shingles("text").alias("shingles")
+
+
 def _followers(docs: DataFrame, similarity: Similarity, slice_weight: int) -> DataFrame:
     """Each `node` that is connected with a smaller id, and its `root`, the smallest."""
-    texts = having(docs, "doc_id", "text").select(F.col("doc_id").cast("long"), "text")
+    texts = _texts(docs)
     memberships = first_regions(texts, similarity)
     regions = memberships.groupBy("doc_id").agg(F.collect_list("region").alias("regions"))
-    shingles = batch_function(docs.sparkSession, lambda batch: to_binary(*similarity.shingle_sets(batch)), "binary")
     members = (
         texts.join(broadcast_if_small(regions, memberships.count()), "doc_id")
-        .select("doc_id", "regions", shingles("text").alias("shingles"))
+        .select("doc_id", "regions", _shingles(docs, similarity))
         .select(F.explode("regions").alias("region"), "doc_id", "shingles")
     )
     followers = connected_components(join_regions(members, similarity, slice_weight))

@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from starloom.llm.support.arrays import bounds_of, ranges
 from starloom.llm.support.words import split_words, window_hashes
 
+_ROUNDING_MARGIN = 1e-9
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -25,7 +27,12 @@ class Similarity:
     @property
     def radius(self) -> float:
         """The largest Jaccard distance of a link, with a margin so that rounding never excludes one."""
-        return 1 - self.percent / 100 + 1e-9
+        return 1 - self.percent / 100 + _ROUNDING_MARGIN
+
+    @property
+    def certain_radius(self) -> float:
+        """A Jaccard distance up to which two sets link, however it was rounded."""
+        return 1 - self.percent / 100 - _ROUNDING_MARGIN
 
     def links(self, intersection: np.ndarray, union: np.ndarray) -> np.ndarray:
         """The exact test."""

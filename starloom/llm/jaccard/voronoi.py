@@ -8,8 +8,13 @@ reach: those whose pivot is at most two radii farther away than its nearest.
 The owners that link to their pivot, or to a drawn owner that is connected with it, form the cell's core. They need
 no comparing with each other, so the core only receives the visitors that come close without such a link. That
 dissolves a huge group of copies in linear time. Core and rim are regions again, and are split in turn.
+
+To count links, being connected is not enough, and the core is a small ball around the pivot instead. By the
+triangle inequality its owners all link to the visitors well within the radius and to none well beyond it, so
+it only receives those in between.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -66,45 +71,80 @@ class Region(NamedTuple):
 
 
 class Split(NamedTuple):
-    """The `groups` of sets that were found to be connected, and the `cells` in which further links may lie."""
+    """The parts of a region that need no more comparing, each under the row of a drawn set, and the `cells` that do."""
 
-    groups: list[np.ndarray]
+    settled: dict[int, Region]
     cells: list[Region]
 
 
-def split_region(sets: Sets, region: Region, drawn: np.ndarray, similarity: Similarity, max_pivots: int) -> Split:
-    """Split a region, or any slice of it: pivots and the order of the cells depend on the `drawn` sets alone."""
-    members = np.union1d(drawn, np.concatenate(region))
-    own, owners, visitors = (np.searchsorted(members, numbers) for numbers in (drawn, *region))
-    intersection, union = np.array([sets.compare(one, members) for one in drawn]).transpose(1, 0, 2)
-    distances, links = 1 - intersection / union, similarity.links(intersection, union)
-    families = np.linalg.matrix_power(links[:, own], len(drawn))
-    connected = families @ links
+class Diagram:
+    """A region, or any slice of it, compared with the `drawn` sets. Pivots and their order depend on those alone.
+
+    `distances` and `links` have a row for each drawn set and a column for each of the `members`. The attributes
+    `drawn`, `owners` and `visitors` are such columns.
+    """
 
-    pivots, cells = _choose_pivots(distances[:, own], similarity)[:max_pivots], []
-    nearest, least = distances[pivots].argmin(axis=0), distances[pivots].min(axis=0)
-    for cell, pivot in enumerate(pivots):
-        at_home, in_core = nearest[owners] == cell, connected[pivot]
-        in_window = distances[pivot] <= least + 2 * similarity.radius
-        near_core = in_window & ~in_core & (distances[families[pivot]].min(axis=0) <= 2 * similarity.radius)
-        cells.append(Region(region.owners[at_home & in_core[owners]], region.visitors[near_core[visitors]]))
-        cells.append(Region(region.owners[at_home & ~in_core[owners]], region.visitors[in_window[visitors]]))
-    return Split([members[connected[first]] for first in np.unique(families.argmax(axis=0))], cells)
+    def __init__(self, sets: Sets, region: Region, drawn: np.ndarray, similarity: Similarity, max_pivots: int):
+        self.similarity, self.members = similarity, np.union1d(drawn, np.concatenate(region))
+        self.drawn, self.owners, self.visitors = (np.searchsorted(self.members, some) for some in (drawn, *region))
+        intersection, union = np.array([sets.compare(one, self.members) for one in drawn]).transpose(1, 0, 2)
+        self.distances, self.links = 1 - intersection / union, similarity.links(intersection, union)
+        self._pivots = _choose_pivots(self.distances[:, self.drawn], similarity)[:max_pivots]
+
+    def cells(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each pivot's row, with masks of the members that are nearest to it and of those in its window."""
+        distances = self.distances[self._pivots]
+        nearest, least = distances.argmin(axis=0), distances.min(axis=0)
+        for cell, pivot in enumerate(self._pivots):
+            yield pivot, nearest == cell, distances[cell] <= least + 2 * self.similarity.radius
+
+    def part(self, as_owner: np.ndarray, as_visitor: np.ndarray) -> Region:
+        """The owners and the visitors that these masks of the members select."""
+        owners, visitors = self.owners[as_owner[self.owners]], self.visitors[as_visitor[self.visitors]]
+        return Region(self.members[owners], self.members[visitors])
+
+
+def region_of(members: pa.Table) -> Region:
+    """The row numbers for which `is_owner` holds, and those for which `is_visitor` does."""
+    return Region(np.flatnonzero(members["is_owner"]), np.flatnonzero(members["is_visitor"]))
+
+
+def split_to_connect(diagram: Diagram) -> Split:
+    """Split a region so that no connection is lost. The members of a settled part are all connected."""
+    families = np.linalg.matrix_power(diagram.links[:, diagram.drawn], len(diagram.drawn))
+    connected, cells = families @ diagram.links, []
+    for pivot, at_home, in_window in diagram.cells():
+        in_core = connected[pivot]
+        near_core = ~in_core & (diagram.distances[families[pivot]].min(axis=0) <= 2 * diagram.similarity.radius)
+        cells += [diagram.part(at_home & in_core, in_window & near_core), diagram.part(at_home & ~in_core, in_window)]
+    groups = {head: diagram.members[connected[head]] for head in np.unique(families.argmax(axis=0))}
+    return Split({head: Region(group, group) for head, group in groups.items()}, cells)
+
+
+def split_to_count(diagram: Diagram) -> Split:
+    """Split a region so that each link is in one part only. In a settled part, every owner links to every visitor."""
+    radius, settled, cells = diagram.similarity.radius, {}, []
+    for pivot, at_home, in_window in diagram.cells():
+        distance = diagram.distances[pivot]
+        # The tighter the drawn sets lie around the pivot, the smaller the ball, and the fewer visitors are in doubt.
+        of_drawn = distance[diagram.drawn]
+        ball = min(2 * of_drawn[of_drawn <= radius / 2].max(), radius / 2)
+        in_core = at_home & (distance <= ball)
+        certain = distance + ball <= diagram.similarity.certain_radius if ball else diagram.links[pivot]
+        in_doubt = in_window & ~certain & (distance - ball <= radius)
+        settled[pivot] = diagram.part(in_core, certain)
+        cells += [diagram.part(in_core, in_doubt), diagram.part(at_home & ~in_core, in_window)]
+    return Split(settled, cells)
 
 
 def join_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Split a region that fits into a task until nothing is left of it. Returns a forest of connections `a`, `b`."""
-    sets, roots = Sets(tile["shingles"]), np.arange(len(tile))
-    pending = [Region(np.flatnonzero(tile["is_owner"]), np.flatnonzero(tile["is_visitor"]))]
-    while pending:
-        owners, visitors = pending.pop()
-        if not len(owners) or not len(visitors):
-            continue
+    sets, roots, pending = Sets(tile["shingles"]), np.arange(len(tile)), [region_of(tile)]
+    for region, drawn, max_pivots in _draws(pending):
         # The drawn owners meet every member now, so they go no further.
-        drawn = owners[:: -(-len(owners) // DRAWN_OWNERS)]
-        rest = Region(*(np.setdiff1d(numbers, drawn, assume_unique=True) for numbers in (owners, visitors)))
-        groups, cells = split_region(sets, rest, drawn, similarity, max_pivots=len(owners) // DRAWN_OWNERS + 1)
-        for group in groups:
+        rest = Region(*(np.setdiff1d(numbers, drawn, assume_unique=True) for numbers in region))
+        settled, cells = split_to_connect(Diagram(sets, rest, drawn, similarity, max_pivots))
+        for group, _ in settled.values():
             if len(group) > 1:
                 roots[np.isin(roots, roots[group])] = roots[group[0]]
         pending += cells
@@ -115,6 +155,28 @@ def join_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"a": doc_ids, "b": smallest[roots]}).filter(doc_ids != smallest[roots])
 
 
+def count_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Like `join_tile`, but returns each owner's `doc_id` and how many `links` it has to other visitors, if any."""
+    sets, links, pending = Sets(tile["shingles"]), np.zeros(len(tile), np.int64), [region_of(tile)]
+    for (owners, visitors), drawn, max_pivots in _draws(pending):
+        rest = Region(np.setdiff1d(owners, drawn, assume_unique=True), visitors)
+        diagram = Diagram(sets, rest, drawn, similarity, max_pivots)
+        links[drawn] += diagram.links[:, diagram.visitors].sum(axis=1) - np.isin(drawn, visitors)
+        settled, cells = split_to_count(diagram)
+        for part in settled.values():
+            links[part.owners] += len(part.visitors) - np.isin(part.owners, part.visitors)
+        pending += cells
+    return pa.table({"doc_id": tile["doc_id"], "links": links}).filter(links > 0)
+
+
+def _draws(pending: list[Region]) -> Iterator[tuple[Region, np.ndarray, int]]:
+    """Empty a stack that may grow meanwhile: each region with a pair, its drawn owners, and how many may be pivots."""
+    while pending:
+        owners, visitors = region = pending.pop()
+        if len(owners) and len(visitors):
+            yield region, owners[:: -(-len(owners) // DRAWN_OWNERS)], len(owners) // DRAWN_OWNERS + 1
+
+
 def _choose_pivots(distances: np.ndarray, similarity: Similarity) -> list[int]:
     """The most central of the drawn sets that lie over two radii apart; closer ones would share all their visitors."""
     pivots: list[int] = []

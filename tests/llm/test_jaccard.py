@@ -10,20 +10,33 @@ from hypothesis import strategies as st
 
 from starloom.llm.jaccard import metric_join
 from starloom.llm.jaccard.first_regions import COMMON_FROM, first_regions
-from starloom.llm.jaccard.near_copies import drop_near_copies, find_near_copies
+from starloom.llm.jaccard.near_copies import count_links, drop_near_copies, find_near_copies
 from starloom.llm.jaccard.shingles import Similarity
-from starloom.llm.jaccard.voronoi import join_tile
+from starloom.llm.jaccard.voronoi import count_tile, join_tile
 from starloom.llm.queries import near_copy_groups
 from starloom.llm.support.arrays import to_binary
 from starloom.specification import specification
-from tests.llm.texts import documents, lower_ascii, numbered, prose, with_clashing_columns, words_of
+from tests.llm.texts import documents, lower_ascii, numbered, prose, stored_texts, with_clashing_columns, words_of
 from tests.support.rows import assert_rows
 from tests.support.sql import assert_matches_sql
 
 
-def all_pairs(texts, similarity=Similarity()):
+def shingle_sets(texts, similarity):
     width, words = similarity.width, [words_of(lower_ascii(text)) for text in texts]
-    sets = [{tuple(w[start : start + width]) for start in range(max(len(w) - width + 1, 1)) if w} for w in words]
+    return [{tuple(w[start : start + width]) for start in range(max(len(w) - width + 1, 1)) if w} for w in words]
+
+
+def all_link_counts(texts, similarity=Similarity()):
+    counts = [0] * len(texts)
+    for (one, a), (other, b) in combinations(enumerate(shingle_sets(texts, similarity)), 2):
+        if (shared := len(a & b)) and 100 * shared >= similarity.percent * len(a | b):
+            counts[one] += 1
+            counts[other] += 1
+    return list(enumerate(counts))
+
+
+def all_pairs(texts, similarity=Similarity()):
+    sets = shingle_sets(texts, similarity)
     component = list(range(len(texts)))
     for (one, a), (other, b) in combinations(enumerate(sets), 2):
         if component[one] != component[other] and a and 100 * len(a & b) >= similarity.percent * len(a | b):
@@ -66,6 +79,16 @@ def test_sets_from_a_tiny_vocabulary_are_split_around_several_pivots(spark):
     assert_rows(find_near_copies(documents(spark, texts), similarity, 3000), all_pairs(texts, similarity))
 
 
+def test_links_are_counted_once_however_a_group_is_split(spark):
+    random, texts = Random(12), [prose(1, 160), prose(2, 90)]
+    for _ in range(240):
+        texts.append(edited(random, random.choice(texts), random.randint(0, 2)))
+    random.shuffle(texts)
+    counted = count_links(documents(spark, texts), slice_weight=30_000)
+    assert_rows(counted, all_link_counts(texts), "doc_id", "n_links")
+    assert_rows(counted, [(doc_id, root) for doc_id, _, root in all_pairs(texts)], "doc_id", "component_id")
+
+
 @given(st.integers(), st.integers(1, 200), st.integers(50, 95))
 def test_the_recursion_inside_a_task_loses_no_link(seed, count, percent):
     random, similarity = Random(seed), Similarity(1, percent)
@@ -75,20 +98,30 @@ def test_the_recursion_inside_a_task_loses_no_link(seed, count, percent):
     tile = pa.table({"doc_id": range(count), "shingles": to_binary(*similarity.shingle_sets(pa.array(texts))), **roles})
     expected = [{"a": doc_id, "b": root} for doc_id, _, root in all_pairs(texts, similarity) if root != doc_id]
     assert join_tile(tile, similarity).to_pylist() == expected
+    counts = [{"doc_id": doc_id, "links": links} for doc_id, links in all_link_counts(texts, similarity) if links]
+    assert count_tile(tile, similarity).to_pylist() == counts
 
 
-def test_a_huge_group_of_copies_is_not_paired_up(spark, monkeypatch):
-    random, text, tiled = Random(11), prose(1, 200), []
-    join_tiles = metric_join._join_tiles
+@pytest.fixture
+def tiled(monkeypatch):
+    """How many members each level of a join has compared in tiles."""
+    sizes, join_tiles = [], metric_join._join_tiles
 
-    def counting_join(members, similarity):
-        tiled.append(members.count())
-        return join_tiles(members, similarity)
+    def counting_join(members, goal):
+        sizes.append(members.count())
+        return join_tiles(members, goal)
 
     monkeypatch.setattr(metric_join, "_join_tiles", counting_join)
+    return sizes
+
+
+def test_a_huge_group_of_copies_is_not_paired_up(spark, tiled):
+    random, text = Random(11), prose(1, 200)
     docs = documents(spark, [edited(random, text, number % 2) for number in range(3000)])
     assert_rows(find_near_copies(docs, slice_weight=20_000), [(0,)] * 3000, "component_id")
     assert sum(tiled) < 3000
+    assert_rows(count_links(docs, slice_weight=20_000), [(0, 2999)] * 3000, "component_id", "n_links")
+    assert sum(tiled) < 3000
 
 
 def test_a_passage_that_many_documents_share_puts_none_into_a_region(spark):
@@ -97,14 +130,20 @@ def test_a_passage_that_many_documents_share_puts_none_into_a_region(spark):
 
 
 def test_repeated_and_missing_ids_and_extra_columns(spark):
-    one, other = prose(1, 40), prose(2, 40)
+    other, one = sorted([prose(1, 40), prose(2, 40)])
     rows = [(1, one), (1, one), (2, one), (2, other), (3, other), (None, one), (4, None)]
     docs = with_clashing_columns(numbered(spark, rows))
     assert_rows(find_near_copies(docs), zip([1, 1, 1, 1, 1, None, 4]), "component_id")
+    assert_rows(count_links(docs), [*[(1, 1, 1), (2, 1, 1)] * 2, (3, 1, 0), (None, None, 0), (4, 4, 0)])
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
     assert_rows(kept, [(1, "node"), (1, "node"), (None, "node"), (4, "node")], "doc_id", "node")
 
 
+def test_links_are_counted_in_a_whole_corpus(spark, corpus):
+    counted = count_links(spark.read.parquet(f"{corpus}/documents.parquet"))
+    assert_rows(counted, all_link_counts(stored_texts(corpus)), "doc_id", "n_links")
+
+
 def test_the_query_matches_its_statement(spark, corpus):
     assert_matches_sql(near_copy_groups(spark, corpus), corpus, specification(near_copy_groups))
