@@ -74,13 +74,23 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the long lines and passages that came earlier in the corpus, and where they stood."""
+    """Each document without the lines and passages that came earlier in the corpus, and where they stood.
+
+    Cuts of short lines and short texts have the columns with `short_removed`; the others tell of long repeats.
+    """
+
+    def summary(spans: str, name: str) -> list[str]:
+        return [
+            f"bigint(size({spans})) AS n_{name}",
+            f"aggregate({spans}, 0L, (total, span) -> total + span.end - span.start) AS {name}_chars",
+            f"array_join(transform({spans}, span -> concat_ws(':', span.start, span.end)), ',') AS {name}_spans",
+        ]
+
     return remove_repeats(_documents(spark, folder)).selectExpr(
         "doc_id",
         "shared_units",
-        "bigint(size(removed)) AS n_removed",
-        "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS removed_chars",
-        "array_join(transform(removed, span -> concat_ws(':', span.start, span.end)), ',') AS removed_spans",
+        *summary("long_removed", "removed"),
+        *summary("short_removed", "short_removed"),
         "clean_text",
     )
 

@@ -9,13 +9,12 @@ some long word windows are units too. They are chosen by their content alone (Sc
 """
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -33,21 +32,25 @@ PARAGRAPH_BREAK = rb"\n[ \t\r]*\n"
 # Of any so many consecutive windows, at least one is a unit.
 _WINNOWING_SPAN = 10
 
-_UNITS = "rank long, version long, high long, low long, start int, end int, is_repeat boolean"
+_UNITS = "rank long, version long, high long, low long, start int, end int, is_repeat boolean, is_short boolean"
 _DIGEST, _DOCUMENT = ["high", "low"], ["rank", "version"]
+_REMOVED = ["removed", "long_removed", "short_removed"]
 
 
 @dataclass(frozen=True)
 class Units:
-    """What is compared: the stretches between matches of `separator` that have at least `min_words` words.
+    """What is compared: whole texts and the stretches between matches of `separator`, from `min_words` words on.
+
+    Those with fewer than `long_words` words are removed like the others, but reported apart.
 
     A repeated passage of at least `passage_words` words is found wherever it begins and ends, except for up to
     nine words at either end. None turns that off.
     """
 
     separator: bytes = LINE_BREAK
-    min_words: int = 20
+    min_words: int = 1
     passage_words: int | None = 50
+    long_words: int = 20
 
     def __post_init__(self):
         if self.min_words < 1 or (self.passage_words is not None and self.passage_words < 2 * _WINNOWING_SPAN):
@@ -59,8 +62,11 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
 
     Units are equal if their words are, with A-Z lower-cased. The earliest is the first in the document with the
     smallest `doc_id`; a null id ranks last. Offsets count code points of the original text, the end exclusive,
-    and stretches that overlap are merged. `shared_units` counts the text's units that occur more than once in
-    the corpus, whether they stay or go.
+    and stretches that overlap are merged.
+
+    A common short line is no sign of a copied passage. So `removed` is also given in two parts: `long_removed`,
+    which long units cover, and `short_removed`, the rest. `shared_units` counts the text's long units that occur
+    more than once in the corpus, whether they stay or go.
 
     Rows with the same id tie, so none loses text to the others. A null text stays null, an empty one empty,
     and texts of any length are read whole.
@@ -72,14 +78,21 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     found = store(map_batches(texts, lambda batch: _digest_units(batch, units), _UNITS))
     groups = found.groupBy(*_DIGEST).agg(F.min("rank").alias("earliest"), F.count("*").alias("occurrences"))
     repeated = store(groups.where("occurrences > 1").drop("occurrences"))
-    spans = F.expr("sort_array(collect_list(if(rank > earliest OR is_repeat, struct(start, end), NULL))) AS spans")
-    cuts = store(lookup(found, repeated, _DIGEST).groupBy(*_DOCUMENT).agg(spans, F.count("*").alias("shared_units")))
+    shared = lookup(found, repeated, _DIGEST).withColumn("is_later", F.expr("rank > earliest OR is_repeat"))
+    cuts = store(
+        shared.groupBy(*_DOCUMENT).agg(
+            _spans("is_later AND NOT is_short").alias("long"),
+            _spans("is_later AND is_short").alias("short"),
+            F.expr("count_if(NOT is_short) AS shared_units"),
+        )
+    )
     discard(found, repeated)
 
-    unit_count = cuts.agg(F.sum("shared_units")).first()[0] or 0
-    joined = keyed.join(broadcast_if_small(cuts, unit_count), _DOCUMENT, "left").fillna({"shared_units": 0})
-    cut = F.arrow_udf(_cut_out, "removed array<struct<start: int, end: int>>, clean_text string")
-    edit = cut(F.make_valid_utf8("text"), "spans").alias("edit")
+    entries = cuts.selectExpr("sum(1 + size(long) + size(short))").first()[0] or 0
+    joined = keyed.join(broadcast_if_small(cuts, entries), _DOCUMENT, "left").fillna({"shared_units": 0})
+    span_lists = ", ".join(f"{name} array<struct<start: int, end: int>>" for name in _REMOVED)
+    cut = F.arrow_udf(_cut_out, f"{span_lists}, clean_text string")
+    edit = cut(F.make_valid_utf8("text"), "long", "short").alias("edit")
     edited = joined.select("row", "shared_units", edit).select("row", "shared_units", "edit.*")
     row = F.col("row")
     for name in edited.columns[1:]:
@@ -87,16 +100,22 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     return edited.select(F.inline(F.array(row)))
 
 
+def _spans(condition: str) -> Column:
+    return F.expr(f"sort_array(collect_list(if({condition}, struct(start, end), NULL)))")
+
+
 def _digest_units(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
     data, text_bounds = from_binary(batch["text"], np.uint8)
     words = split_words(pc.ascii_lower(batch["text"]))
     hashes, row_of_word = words.hashes(), list_numbers(words.bounds)
     first, stop = _separated_units(data, words, units)
+    is_short = stop - first < units.long_words
     if units.passage_words:
         width = units.passage_words - _WINNOWING_SPAN + 1
         windows = _winnowed_windows(hashes, row_of_word, width)
         windows = windows[~np.isin(windows, first[stop - first == width])]
         first, stop = np.concatenate([first, windows]), np.concatenate([stop, windows + width])
+        is_short = np.pad(is_short, (0, len(windows)))
 
     view = memoryview(hashes)
     digests = b"".join([xxh3_128_digest(view[a:b]) for a, b in zip(first.tolist(), stop.tolist(), strict=True)])
@@ -120,16 +139,19 @@ def _digest_units(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
         "start": (code_points(words.starts[first]) - origin).astype(np.int32),
         "end": (code_points(words.ends[stop - 1]) - origin).astype(np.int32),
         "is_repeat": is_repeat,
+        "is_short": is_short,
     }
     return pa.record_batch(columns)
 
 
 def _separated_units(data: np.ndarray, words: Words, units: Units) -> tuple[np.ndarray, np.ndarray]:
-    """The first word of each line or paragraph that is long enough, and the word after its last."""
+    """The first word of each line or paragraph and of each text that has several, and the word after its last."""
     separators = [match.start() for match in re.finditer(units.separator, memoryview(data))]
     edges = np.union1d(np.searchsorted(words.starts, separators), words.bounds)
-    long_enough = np.flatnonzero(np.diff(edges) >= units.min_words)
-    return edges[long_enough], edges[long_enough + 1]
+    divided = np.flatnonzero(np.diff(np.searchsorted(edges, words.bounds)) > 1)
+    first, stop = np.append(edges[:-1], words.bounds[divided]), np.append(edges[1:], words.bounds[divided + 1])
+    long_enough = stop - first >= units.min_words
+    return first[long_enough], stop[long_enough]
 
 
 def _winnowed_windows(hashes: np.ndarray, row_of_word: np.ndarray, width: int) -> np.ndarray:
@@ -145,18 +167,27 @@ def _winnowed_windows(hashes: np.ndarray, row_of_word: np.ndarray, width: int) -
     return picks[run_bounds(picks)[:-1]]
 
 
-def _cut_out(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
-    removed, clean_texts = [], []
-    for text, spans in zip(texts, span_lists, strict=True):
-        merged = list(_merged(spans.values)) if spans.values else []
-        kept, text = [0, *(edge for span in merged for edge in span), None], text.as_py()
-        removed.append(merged)
-        clean_texts.append(text and "".join(text[start:end] for start, end in zip(kept[::2], kept[1::2], strict=True)))
-    columns = [pa.array(removed, span_lists.type), pa.array(clean_texts, pa.string())]
-    return pa.StructArray.from_arrays(columns, ["removed", "clean_text"])
+def _cut_out(texts: pa.Array, long_lists: pa.Array, short_lists: pa.Array) -> pa.Array:
+    edits = []
+    for text, long, short in zip(texts, long_lists, short_lists, strict=True):
+        text, long, short = text.as_py(), long.as_py() or [], short.as_py() or []
+        edges, long_edges = _merged_edges(long + short), _merged_edges(long)
+        short_edges = sorted(set(edges) ^ set(long_edges))
+        clean_text = text and "".join(text[start:end] for start, end in _pairs([0, *edges, None]))
+        edits.append((_pairs(edges), _pairs(long_edges), _pairs(short_edges), clean_text))
+    return pa.array(edits, pa.struct({**dict.fromkeys(_REMOVED, long_lists.type), "clean_text": pa.string()}))
+
+
+def _merged_edges(spans: list[dict[str, int]]) -> list[int]:
+    """The start and end, in turn, of each stretch that the spans cover."""
+    edges = []
+    for start, end in sorted((span["start"], span["end"]) for span in spans):
+        if edges and start <= edges[-1]:
+            edges[-1] = max(edges[-1], end)
+        else:
+            edges += [start, end]
+    return edges
 
 
-def _merged(spans: pa.StructArray) -> Iterator[tuple[int, int]]:
-    starts, reach = spans.field("start").to_numpy(), np.maximum.accumulate(spans.field("end").to_numpy())
-    apart = np.flatnonzero(starts[1:] > reach[:-1])
-    return zip(starts[np.append(0, apart + 1)].tolist(), reach[np.append(apart, -1)].tolist(), strict=True)
+def _pairs(edges: list) -> list[tuple]:
+    return list(zip(edges[::2], edges[1::2], strict=True))

@@ -28,6 +28,10 @@ def without(text, spans):
     return text
 
 
+def spans_in(listed):
+    return [tuple(map(int, span.split(":"))) for span in listed.split(",") if span]
+
+
 def test_later_lines_go_and_offsets_point_into_the_original(spark):
     random = Random(4)
     parts = ["a ", "A  ", "é\t", "😀 ", "\n", "\r\n"]
@@ -38,6 +42,16 @@ def test_later_lines_go_and_offsets_point_into_the_original(spark):
     assert [row.clean_text for row in rows] == list(map(without, texts, expected))
 
 
+def test_short_lines_and_texts_go_without_being_reported_as_passages(spark):
+    line = prose(1, 20)
+    texts = [f"{line}\nMenu", "own words\nmenu", f"MENU\n{line}", "a b\nc", "a b\nc", "a\nb c", "x\nx"]
+    rows = sorted(remove_repeats(documents(spark, texts)).collect())
+    assert [row.clean_text for row in rows] == [texts[0], "own words\n", "\n", "a b\nc", "", "", "x\n"]
+    assert [row.short_removed for row in rows] == [[], [(10, 14)], [(0, 4)], [], [(0, 5)], [(0, 5)], [(2, 3)]]
+    assert [row.long_removed for row in rows] == [[], [], [(5, 5 + len(line))], [], [], [], []]
+    assert [row.shared_units for row in rows] == [1, 0, 1, 0, 0, 0, 0]
+
+
 def test_paragraphs_are_compared_across_their_line_breaks(spark):
     docs = documents(spark, ["one two\nthree\n\nfour", "five\n \nOne\ntwo three\n\none two"])
     cleaned = remove_repeats(docs, Units(PARAGRAPH_BREAK, min_words=1, passage_words=None))
@@ -71,12 +85,17 @@ def test_rows_with_one_id_tie_and_rows_without_one_rank_last(spark):
     assert_rows(cleaned, [(None, ""), (5, line), (5, line), (6, ""), (6, "own"), (7, None)], "doc_id", "clean_text")
 
 
-def test_the_query_removes_every_repeated_long_line_and_only_what_came_before(spark, corpus):
+def test_the_query_removes_every_repeated_line_and_only_what_came_before(spark, corpus):
     texts, rows, earlier = stored_texts(corpus), sorted(repeated_passages(spark, corpus).collect()), ""
-    for text, row, lines in zip(texts, rows, repeated_lines(texts, min_words=20), strict=True):
-        spans = [tuple(map(int, span.split(":"))) for span in row.removed_spans.split(",") if span]
-        assert (row.n_removed, row.clean_text) == (len(spans), without(text, spans))
-        assert row.removed_chars == len(text or "") - len(row.clean_text or "")
+    expected = repeated_lines(texts, min_words=20), repeated_lines(texts, min_words=1)
+    for text, row, lines, all_lines in zip(texts, rows, *expected, strict=True):
+        spans, short = spans_in(row.removed_spans), spans_in(row.short_removed_spans)
+        assert (row.n_removed, row.n_short_removed) == (len(spans), len(short))
+        assert row.clean_text == without(text, sorted(spans + short))
+        assert row.removed_chars == sum(end - start for start, end in spans)
+        assert row.removed_chars + row.short_removed_chars == len(text or "") - len(row.clean_text or "")
+        cut = {place for span in spans + short for place in range(*span)}
+        assert all(cut.issuperset(range(*line)) for line in all_lines)
         assert all(any(start <= first and last <= end for start, end in spans) for first, last in lines)
         earlier += f" {' '.join(words_of(lower_ascii(text)))} |"
-        assert all(earlier.count(" ".join(words_of(lower_ascii(text[a:b]))[:20])) > 1 for a, b in spans)
+        assert all(earlier.count(" ".join(words_of(lower_ascii(text[a:b]))[:20])) > 1 for a, b in spans + short)

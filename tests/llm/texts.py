@@ -32,7 +32,7 @@ ODD_TEXTS = [
 CLASHING_NAMES = """
     row content range run kept position group is_split spans removed clean_text rank version edit n_tokens token_ids
     decoded node root region regions shingles length piece lane number block words digest payload original n_words
-    shared_units
+    shared_units long short long_removed short_removed
 """.split()
 
 
