@@ -5,7 +5,8 @@ corpus. The earliest occurrence of each stays, and the others are cut out.
 
 A passage that is pasted into the middle of a line changes that line's digest. So, besides lines or paragraphs,
 some long word windows are units too. They are chosen by their content alone (Schleimer et al., "Winnowing",
-2003), so that a passage yields the same ones wherever it stands.
+2003), so that a passage yields the same ones wherever it stands. They can stop short of its ends, so a second
+pass groups every window around the shared ones.
 """
 
 import re
@@ -18,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from starloom.llm.support.arrays import from_binary, list_numbers, run_bounds
-from starloom.llm.support.columns import or_empty
+from starloom.llm.support.arrays import from_binary, list_numbers, ranges, run_bounds
+from starloom.llm.support.columns import let, or_empty
 from starloom.llm.support.tables import store
 from starloom.llm.support.tasks import map_batches
 from starloom.llm.support.words import Words, split_words, window_hashes
@@ -32,7 +33,10 @@ PARAGRAPH_BREAK = rb"\n[ \t\r]*\n"
 # Of any so many consecutive windows, at least one is a unit.
 _WINNOWING_SPAN = 10
 
-_UNITS = "rank long, version long, high long, low long, start int, end int, is_repeat boolean, is_short boolean"
+_UNITS = (
+    "rank long, version long, high long, low long, start int, end int, "
+    "is_repeat boolean, is_short boolean, is_window boolean"
+)
 _DIGEST, _DOCUMENT = ["high", "low"], ["rank", "version"]
 _REMOVED = ["removed", "long_removed", "short_removed"]
 
@@ -43,8 +47,8 @@ class Units:
 
     Those with fewer than `long_words` words are removed like the others, but reported apart.
 
-    A repeated passage of at least `passage_words` words is found wherever it begins and ends, except for up to
-    nine words at either end. None turns that off.
+    A repeated passage of at least `passage_words` words is cut whole, wherever it begins and ends. So is one
+    that is up to nine words shorter, if a chosen window falls inside it. None turns that off.
     """
 
     separator: bytes = LINE_BREAK
@@ -56,6 +60,11 @@ class Units:
         if self.min_words < 1 or (self.passage_words is not None and self.passage_words < 2 * _WINNOWING_SPAN):
             raise ValueError(f"a unit needs a word, and a passage {2 * _WINNOWING_SPAN} words, at least")
 
+    @property
+    def window_words(self) -> int:
+        """The width at which every passage holds a chosen window."""
+        return self.passage_words - _WINNOWING_SPAN + 1
+
 
 def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     """Add `removed`, the `start` and `end` of each stretch that repeats an earlier one, and `clean_text` without them.
@@ -76,20 +85,20 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     texts = keyed.select(*_DOCUMENT, or_empty("text").alias("text"))
 
     found = store(map_batches(texts, lambda batch: _digest_units(batch, units), _UNITS))
-    groups = found.groupBy(*_DIGEST).agg(F.min("rank").alias("earliest"), F.count("*").alias("occurrences"))
-    repeated = store(groups.where("occurrences > 1").drop("occurrences"))
-    shared = lookup(found, repeated, _DIGEST).withColumn("is_later", F.expr("rank > earliest OR is_repeat"))
-    cuts = store(
-        shared.groupBy(*_DOCUMENT).agg(
-            _spans("is_later AND NOT is_short").alias("long"),
-            _spans("is_later AND is_short").alias("short"),
-            F.expr("count_if(NOT is_short) AS shared_units"),
-        )
+    cuts = _shared_by_document(
+        found,
+        _spans("is_later AND NOT is_short").alias("long"),
+        _spans("is_later AND is_short").alias("short"),
+        _window_stretches("is_window").alias("shared_windows"),
+        F.expr("count_if(NOT is_short) AS shared_units"),
     )
-    discard(found, repeated)
+    discard(found)
+    if units.passage_words:
+        rough = cuts
+        cuts = _extend_to_edges(texts, rough, units.window_words)
+        discard(rough)
 
-    entries = cuts.selectExpr("sum(1 + size(long) + size(short))").first()[0] or 0
-    joined = keyed.join(broadcast_if_small(cuts, entries), _DOCUMENT, "left").fillna({"shared_units": 0})
+    joined = keyed.join(_sized(cuts, "long", "short"), _DOCUMENT, "left").fillna({"shared_units": 0})
     span_lists = ", ".join(f"{name} array<struct<start: int, end: int>>" for name in _REMOVED)
     cut = F.arrow_udf(_cut_out, f"{span_lists}, clean_text string")
     edit = cut(F.make_valid_utf8("text"), "long", "short").alias("edit")
@@ -100,48 +109,116 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     return edited.select(F.inline(F.array(row)))
 
 
+def _shared_by_document(found: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate each text's units that occur more than once. All but the earliest occurrence have `is_later`."""
+    groups = found.groupBy(*_DIGEST).agg(F.min("rank").alias("earliest"), F.count("*").alias("occurrences"))
+    repeated = store(groups.where("occurrences > 1").drop("occurrences"))
+    shared = lookup(found, repeated, _DIGEST).withColumn("is_later", F.expr("rank > earliest OR is_repeat"))
+    by_document = store(shared.groupBy(*_DOCUMENT).agg(*aggregates))
+    discard(repeated)
+    return by_document
+
+
+def _extend_to_edges(texts: DataFrame, cuts: DataFrame, width: int) -> DataFrame:
+    """Add to the `long` cuts every repeated window in or near the `shared_windows`."""
+    near = _sized(cuts.where("size(shared_windows) > 0").select(*_DOCUMENT, "shared_windows"), "shared_windows")
+    # A digest for every word takes more room than the text, so the texts are stored and digested for each use.
+    candidates = store(texts.join(near, _DOCUMENT))
+    passages = _shared_by_document(
+        map_batches(candidates, lambda batch: _digest_near_windows(batch, width), _UNITS),
+        _window_stretches("is_later").alias("passages"),
+    )
+    long = F.concat("long", F.coalesce("passages", F.array()))
+    extended = store(cuts.join(passages, _DOCUMENT, "left").withColumn("long", long).drop("passages", "shared_windows"))
+    discard(candidates, passages)
+    return extended
+
+
+def _sized(cuts: DataFrame, *span_lists: str) -> DataFrame:
+    """Mark a table for broadcast if its rows and the spans in these columns are few enough."""
+    entries = cuts.agg(F.sum(1 + sum(map(F.size, span_lists)))).first()[0] or 0
+    return broadcast_if_small(cuts, entries)
+
+
 def _spans(condition: str) -> Column:
     return F.expr(f"sort_array(collect_list(if({condition}, struct(start, end), NULL)))")
 
 
+def _window_stretches(condition: str) -> Column:
+    """The stretches that some windows cover. All are as wide, so one that starts later also ends later."""
+
+    def start(span: Column) -> Column:
+        return F.shiftright(span, 32).cast("int").alias("start")
+
+    def end(span: Column) -> Column:
+        return span.bitwiseAND(0xFFFFFFFF).cast("int").alias("end")
+
+    def merge(spans: Column) -> Column:
+        firsts = F.filter(spans, lambda span, at: F.coalesce(start(span) > end(F.get(spans, at - 1)), F.lit(True)))
+        lasts = F.filter(spans, lambda span, at: F.coalesce(end(span) < start(F.get(spans, at + 1)), F.lit(True)))
+        return F.zip_with(firsts, lasts, lambda first, last: F.struct(start(first), end(last)))
+
+    # In a shuffle, a span packed into one number takes a quarter of the room of a struct.
+    return let(F.expr(f"sort_array(collect_list(if({condition}, shiftleft(bigint(start), 32) + end, NULL)))"), merge)
+
+
 def _digest_units(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
-    data, text_bounds = from_binary(batch["text"], np.uint8)
     words = split_words(pc.ascii_lower(batch["text"]))
-    hashes, row_of_word = words.hashes(), list_numbers(words.bounds)
-    first, stop = _separated_units(data, words, units)
-    is_short = stop - first < units.long_words
+    hashes = words.hashes()
+    first, stop = _separated_units(from_binary(batch["text"], np.uint8)[0], words, units)
+    is_short, is_window = stop - first < units.long_words, np.zeros(len(first), bool)
     if units.passage_words:
-        width = units.passage_words - _WINNOWING_SPAN + 1
-        windows = _winnowed_windows(hashes, row_of_word, width)
+        width = units.window_words
+        windows = _winnowed_windows(hashes, list_numbers(words.bounds), width)
         windows = windows[~np.isin(windows, first[stop - first == width])]
         first, stop = np.concatenate([first, windows]), np.concatenate([stop, windows + width])
-        is_short = np.pad(is_short, (0, len(windows)))
+        is_window = stop - first == width
+        is_short = np.pad(is_short, (0, len(windows))) & ~is_window
+    columns = _digest(batch, words, hashes, first, stop)
+    return pa.record_batch({**columns, "is_short": is_short, "is_window": is_window})
+
 
+def _digest_near_windows(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """Digest the windows that reach at most nine words beyond a stretch of `shared_windows`."""
+    words = split_words(pc.ascii_lower(batch["text"]))
+    stretches = batch["shared_windows"].flatten()
+    row = pc.list_parent_indices(batch["shared_windows"]).to_numpy()
+    origins, starts = _code_points(batch["text"], words.starts)
+    first, stop = (np.searchsorted(starts, origins[row] + edges.to_numpy()) for edges in stretches.flatten())
+    first = np.maximum(first - (_WINNOWING_SPAN - 1), words.bounds[row])
+    stop = np.minimum(stop + (_WINNOWING_SPAN - 1), words.bounds[row + 1])
+    windows = ranges(first, np.maximum(stop - first - width + 1, 0))
+    columns, is_window = _digest(batch, words, words.hashes(), windows, windows + width), np.ones(len(windows), bool)
+    return pa.record_batch({**columns, "is_short": ~is_window, "is_window": is_window})
+
+
+def _digest(batch: pa.RecordBatch, words: Words, hashes: np.ndarray, first: np.ndarray, stop: np.ndarray) -> dict:
+    """The document, digest and place of each unit `first:stop`, and whether it came before in its own text."""
     view = memoryview(hashes)
     digests = b"".join([xxh3_128_digest(view[a:b]) for a, b in zip(first.tolist(), stop.tolist(), strict=True)])
     high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-    row = row_of_word[first]
+    row = list_numbers(words.bounds)[first]
     order = np.lexsort((first, high))
     runs, is_repeat = run_bounds(high[order], low[order], row[order]), np.empty(len(first), bool)
     # In a periodic text, a unit that overlaps its own first occurrence must stay.
     is_repeat[order] = first[order] >= np.repeat(stop[order[runs[:-1]]], np.diff(runs))
 
-    continuation_bytes = np.flatnonzero(data & 0xC0 == 0x80)
-
-    def code_points(byte_offsets: np.ndarray) -> np.ndarray:
-        return byte_offsets - np.searchsorted(continuation_bytes, byte_offsets)
-
-    origin = code_points(text_bounds)[row]
-    columns = {
+    origins, starts, ends = _code_points(batch["text"], words.starts[first], words.ends[stop - 1])
+    return {
         **{name: batch[name].take(row) for name in _DOCUMENT},
         "high": high,
         "low": low,
-        "start": (code_points(words.starts[first]) - origin).astype(np.int32),
-        "end": (code_points(words.ends[stop - 1]) - origin).astype(np.int32),
+        "start": (starts - origins[row]).astype(np.int32),
+        "end": (ends - origins[row]).astype(np.int32),
         "is_repeat": is_repeat,
-        "is_short": is_short,
     }
-    return pa.record_batch(columns)
+
+
+def _code_points(texts: pa.Array, *byte_offsets: np.ndarray) -> list[np.ndarray]:
+    """The bounds of the texts, laid end to end, and these offsets into them, all counted in code points."""
+    data, bounds = from_binary(texts, np.uint8)
+    continuation_bytes = np.flatnonzero(data & 0xC0 == 0x80)
+    return [offsets - np.searchsorted(continuation_bytes, offsets) for offsets in (bounds, *byte_offsets)]
 
 
 def _separated_units(data: np.ndarray, words: Words, units: Units) -> tuple[np.ndarray, np.ndarray]:

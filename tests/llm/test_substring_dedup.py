@@ -22,6 +22,19 @@ def repeated_lines(texts, min_words):
         yield spans
 
 
+def repeated_places(texts, width):
+    """For each text, the offsets inside its runs of `width` words that came before."""
+    seen = set()
+    for text in texts:
+        words, places = list(re.finditer(r"\S+", text, re.ASCII)), set()
+        for first in range(len(words) - width + 1):
+            run = tuple(word[0] for word in words[first : first + width])
+            if run in seen:
+                places.update(range(words[first].start(), words[first + width - 1].end()))
+            seen.add(run)
+        yield places
+
+
 def without(text, spans):
     for start, end in reversed(spans):
         text = text[:start] + text[end:]
@@ -65,7 +78,20 @@ def test_a_passage_inside_other_lines_is_cut_and_nothing_around_it(spark):
         removed, passage = [row.text[start:end] for start, end in row.removed], passages[row.doc_id % 40]
         assert row.shared_units > 0
         assert len(removed) == (row.doc_id >= 40)
-        assert all(len(words_of(rest)) <= 9 for stretch in removed for rest in passage.split(stretch))
+        assert all(stretch == passage for stretch in removed)
+
+
+def test_overlapping_excerpts_are_cut_up_to_their_edges(spark):
+    random, source = Random(7), words_of(prose(1, 2000))
+
+    def excerpt():
+        start = random.randrange(len(source))
+        return " ".join(source[start : start + random.randint(35, 120)])
+
+    texts = [" ".join(excerpt() for _ in range(1 + n % 3)) for n in range(60)]
+    rows = sorted(remove_repeats(documents(spark, texts)).collect())
+    for row, must, may in zip(rows, repeated_places(texts, 50), repeated_places(texts, 41), strict=True):
+        assert must <= {place for span in row.long_removed for place in range(*span)} <= may
 
 
 def test_a_text_that_repeats_itself_keeps_the_first_time(spark):
@@ -73,7 +99,7 @@ def test_a_text_that_repeats_itself_keeps_the_first_time(spark):
     texts = [f"{prose(2, 30)}\n{passage}\n{prose(3, 30)}\n{passage}", "ha " * 999]
     twice, periodic = sorted(remove_repeats(documents(spark, texts)).collect())
     assert twice.clean_text == twice.text.removesuffix(passage)
-    assert len(words_of(periodic.clean_text)) == 50
+    assert periodic.clean_text == "ha " * 41 + " "
 
 
 def test_rows_with_one_id_tie_and_rows_without_one_rank_last(spark):
