@@ -124,7 +124,7 @@ def read_report(warehouse: Warehouse, manifest: str, report_date: date | None =
     The result is the input of `load_in_full` or, with a `report_date`, of a `DailyLoad`. An
     unsuccessful answer, a missing key or a missing file raises `DeliveryError`.
     """
-    return _staged(_parse_report(warehouse, manifest, report_date))
+    return _sifted(warehouse.spark, _parse_report(warehouse, manifest, report_date))
 
 
 def stage_report(warehouse: Warehouse, manifest_path: str) -> DataFrame:
@@ -134,7 +134,7 @@ def stage_report(warehouse: Warehouse, manifest_path: str) -> DataFrame:
     """
     parsed = _parse_report(warehouse, read_manifest(warehouse.spark, manifest_path), None)
     with warehouse.stage.draft() as stage:
-        stage_full_report(stage, _staged(parsed))
+        stage_full_report(stage, _sifted(warehouse.spark, parsed))
         stage.truncate(LOADED_FILES)
         written = union_all(stage.read(feed.stage_table).withColumn("table_name", F.lit(feed.name)) for feed in FEEDS)
         stage.replace(RECORD_ACCOUNTS, _accounts(parsed, written))
@@ -186,6 +186,12 @@ def _staged(parsed: ParsedFeeds) -> StagedFeeds:
     return {feed: staged_records(records, feed) for feed, records in parsed.items()}
 
 
+def _sifted(spark: SparkSession, parsed: ParsedFeeds) -> StagedFeeds:
+    """The same rows as `_staged`, for files of any size."""
+    staged = run_together(spark, *(partial(staged_records, parsed[feed], feed, sifted=True) for feed in parsed))
+    return dict(zip(parsed, staged, strict=True))
+
+
 def _bad_records(parsed: ParsedFeeds) -> DataFrame:
     return union_all(map(bad_records, parsed.values()))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from starloom.functions.text_values import is_mistyped, parse_value
-from starloom.operators.dedup import drop_repeated_keys
+from starloom.operators.dedup import drop_repeated_keys, sift_repeated_keys
 from starloom.schema import FEEDS, INCREMENT_SUFFIX, TECHNICAL_COLUMNS, Feed
 from starloom.sources.csv_records import fields_in, header_in, read_records, records_in
 from starloom.sources.extracts import with_dates
@@ -77,11 +77,15 @@ def bad_records(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select(*BAD_RECORD_COLUMNS)
 
 
-def staged_records(parsed: DataFrame, feed: Feed) -> DataFrame:
-    """The good parsed records as staged rows. Each file is an extract of its own for repeated keys."""
+def staged_records(parsed: DataFrame, feed: Feed, *, sifted: bool = False) -> DataFrame:
+    """The good parsed records as staged rows. Each file is an extract of its own for repeated keys.
+
+    With `sifted`, most records are not shuffled but read several times, which suits many stored ones.
+    """
     good = parsed.where("reason IS NULL")
     columns = ["file_path", "uniq_id", "report_date", *feed.columns]
-    keyed = drop_repeated_keys(good.where("has_uniq_id").select(*columns), ["uniq_id", "file_path"])
+    drop_repeated = sift_repeated_keys if sifted else drop_repeated_keys
+    keyed = drop_repeated(good.where("has_uniq_id").select(*columns), ["uniq_id", "file_path"])
     return with_dates(keyed.union(good.where("NOT has_uniq_id").select(*columns)), feed)
 
 

@@ -7,11 +7,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators import dedup
 from starloom.operators.dedup import (
     drop_repeated_among,
     drop_repeated_keys,
     rows_with_repeated_keys,
     screen_repeated_keys,
+    sift_repeated_keys,
 )
 from tests.support.rows import assert_rows, frame
 
@@ -20,8 +22,14 @@ KEYS = ["key", "extract"]
 
 every_way = pytest.mark.parametrize(
     "drop",
-    [drop_repeated_keys, screen_repeated_keys, partial(screen_repeated_keys, broadcast_rows=0)],
-    ids=["aggregate", "screen", "screen_with_too_many_keys"],
+    [
+        drop_repeated_keys,
+        screen_repeated_keys,
+        partial(screen_repeated_keys, broadcast_rows=0),
+        sift_repeated_keys,
+        partial(sift_repeated_keys, broadcast_rows=1),
+    ],
+    ids=["aggregate", "screen", "screen_with_too_many_keys", "sift", "sift_with_shared_bits"],
 )
 
 
@@ -48,6 +56,18 @@ def test_a_lone_null_key_stays_and_two_both_go(spark, drop):
     assert_rows(drop(keyless, KEYS), [(None, 1, "alone")])
 
 
+def test_sifting_groups_only_the_rows_that_may_repeat(spark, monkeypatch):
+    grouped = []
+
+    def count_rows(rows, keys):
+        grouped.append(rows.count())
+        return drop_repeated_keys(rows, keys)
+
+    monkeypatch.setattr(dedup, "drop_repeated_keys", count_rows)
+    assert_rows(sift_repeated_keys(spark.range(5000).union(spark.range(10)), ["id"]), zip(range(10, 5000)))
+    assert grouped == [20]
+
+
 def test_a_wanted_row_goes_if_an_unwanted_one_shares_its_key(spark, rows):
     kept = drop_repeated_among(frame(spark, SCHEMA, rows), KEYS, F.col("value") == "x")
     assert_rows(kept, [row for row in single(rows) if row[2] == "x"])

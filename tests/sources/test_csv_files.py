@@ -2,6 +2,7 @@
 
 import csv
 import io
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -18,6 +19,7 @@ from starloom.sources.csv_files import (
     whole_files,
 )
 from starloom.sources.csv_records import read_records, records_in
+from starloom.storage.scratch import CHECKPOINT_SETTING
 from tests.support.rows import assert_rows, frame, rows_of
 
 
@@ -61,6 +63,12 @@ def test_a_bad_record_does_not_make_its_key_a_repeated_one(parse):
     assert_rows(staged_records(parsed, ORDERS), [(1,)], "item_id")
 
 
+@pytest.mark.parametrize(("key", "expected"), [("uniq_id", [1]), ("note", [1, 2, 3, 4, 5])])
+def test_sifting_drops_repeated_keys_only_where_a_file_has_keys(parse, key, expected):
+    parsed = parse(f"{key},item_id\na,1\na,x\nb,2\nb,3\n,4\nNA,5\n")
+    assert_rows(staged_records(parsed, ORDERS, sifted=True), zip(expected), "item_id")
+
+
 def test_each_file_has_its_own_header_and_its_own_keys(spark):
     texts = {"one": "uniq_id,quantity\na,1\n", "two": "quantity,uniq_id\n2,a\n", "bare": "quantity\n3\n3\n", "no": ""}
     parsed = parse_files(frame(spark, "file_path string, file_text string", texts.items()), ACTIVITY)
@@ -106,6 +114,29 @@ def test_many_tasks_find_the_records_of_one_scan_however_quotes_stray(spark, tmp
     assert_rows(records, rows_of(expected), "record_number", "record")
 
 
+@pytest.mark.parametrize("quote_weight", [0.05, 4])
+def test_records_keep_their_numbers_when_parts_share_a_task_and_settings_change(spark, tmp_path, quote_weight):
+    pieces, path = ['"', '""', ",", "a", "\n"], tmp_path / "stray.csv"
+    path.write_text("".join(Random(3).choices(pieces, [quote_weight, 2, 20, 20, 20], k=200_000)))
+    expected = whole_files(spark.read, str(tmp_path)).select(F.posexplode(records_in("file_text")))
+    settings = {"spark.sql.files.maxPartitionBytes": "25000", "spark.sql.files.maxPartitionNum": "3"}
+    with session_settings(spark, settings):
+        records = read_records(spark, str(path)).select("record_number", "record")
+        assert_rows(records, rows_of(expected))
+    assert_rows(expected.exceptAll(records), [])
+    assert records.sparkSession is spark
+
+
+def test_a_large_file_is_not_copied_to_scratch_space(spark, tmp_path):
+    random, path, scratch = Random(4), tmp_path / "large.csv", Path(spark.conf.get(CHECKPOINT_SETTING))
+    texts = [random.randbytes(100).hex() if number % 1000 else '"two\nlines"' for number in range(10_000)]
+    path.write_text("\n".join(texts))
+    earlier = set(scratch.rglob("*.parquet"))
+    assert_rows(read_records(spark, str(path)), enumerate(texts), "record_number", "record")
+    stored = sum(file.stat().st_size for file in set(scratch.rglob("*.parquet")) - earlier)
+    assert stored < path.stat().st_size / 100
+
+
 def test_a_record_too_long_to_put_together_is_kept_line_by_line(spark, tmp_path):
     (tmp_path / "long.csv").write_text('"short\none"\n"stray\nsound line\nstray"\nlast')
     fragments = [(1, line, True) for line in ('"stray', "sound line", 'stray"')]
