repeated_passages (op4): shuffle each digest once per pass

Symptom: Removing repeats shuffled eight times the size of the documents it read.
Evidence: On 0.10 GB and three executors, 551 of 802 MB were digests, which both passes shuffled twice: to count them, then to join every occurrence to its count.
Fix: A batch settles its own repeats and one window compares the batches' first occurrences, so a common line has one row per batch in its group; only ties are still joined, whole copies skip the second pass, and the cuts, which grow with the corpus, travel merged and without a broadcast hint.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 822 -> 612 s, shuffle 4.55 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 2.14 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 273 -> 235 MB; at 6 GB of input CPU 5803 -> 3627 s, shuffle 56.40 -> 35.53 GB, spill 7.73 -> 0.00 GB, read 35.74 -> 22.35 GB, longest task 47 -> 34 s, peak JVM execution memory of a task 839 -> 235 MB; with hot keys, at 0.6 GB of input CPU 451 -> 390 s, shuffle 1.12 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.70 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 304 -> 134 MB.

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -33,10 +33,14 @@ PARAGRAPH_BREAK = rb"\n[ \t\r]*\n"
 # Of any so many consecutive windows, at least one is a unit.
 _WINNOWING_SPAN = 10
 
-_UNITS = (
+# The kinds of unit. The last is a whole text that is at least as long as a passage.
+_SHORT, _LONG, _WINDOW, _WHOLE_TEXT = range(4)
+
+_OCCURRENCES = (
     "rank long, version long, high long, low long, start int, end int, "
-    "is_repeat boolean, is_short boolean, is_window boolean"
+    "is_later boolean, stands_for long, has_ties boolean"
 )
+_UNITS = f"{_OCCURRENCES}, kind byte"
 _DIGEST, _DOCUMENT = ["high", "low"], ["rank", "version"]
 _REMOVED = ["removed", "long_removed", "short_removed"]
 
@@ -84,21 +88,21 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     keyed = docs.select(rank.alias("rank"), F.xxhash64("text").alias("version"), "text", F.struct("*").alias("row"))
     texts = keyed.select(*_DOCUMENT, or_empty("text").alias("text"))
 
-    found = store(map_batches(texts, lambda batch: _digest_units(batch, units), _UNITS))
     cuts = _shared_by_document(
-        found,
-        _spans("is_later AND NOT is_short").alias("long"),
-        _spans("is_later AND is_short").alias("short"),
-        _window_stretches("is_window").alias("shared_windows"),
-        F.expr("count_if(NOT is_short) AS shared_units"),
+        map_batches(texts, lambda batch: _digest_units(batch, units), _UNITS),
+        F.concat(_spans(_later(_LONG)), _spans(_later(_WHOLE_TEXT)), _window_stretches(_later(_WINDOW))).alias("long"),
+        _spans(_later(_SHORT)).alias("short"),
+        _window_stretches(f"kind = {_WINDOW}").alias("shared_windows"),
+        F.expr(f"count_if(kind != {_SHORT}) AS shared_units"),
+        F.expr(f"bool_or({_later(_WHOLE_TEXT)}) AS is_copy"),
     )
-    discard(found)
     if units.passage_words:
         rough = cuts
         cuts = _extend_to_edges(texts, rough, units.window_words)
         discard(rough)
 
-    joined = keyed.join(_sized(cuts, "long", "short"), _DOCUMENT, "left").fillna({"shared_units": 0})
+    # Most texts have a cut, so this table grows with the corpus and is not marked for broadcast.
+    joined = keyed.join(cuts, _DOCUMENT, "left").fillna({"shared_units": 0})
     span_lists = ", ".join(f"{name} array<struct<start: int, end: int>>" for name in _REMOVED)
     cut = F.arrow_udf(_cut_out, f"{span_lists}, clean_text string")
     edit = cut(F.make_valid_utf8("text"), "long", "short").alias("edit")
@@ -109,28 +113,45 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     return edited.select(F.inline(F.array(row)))
 
 
-def _shared_by_document(found: DataFrame, *aggregates: Column) -> DataFrame:
-    """Aggregate each text's units that occur more than once. All but the earliest occurrence have `is_later`."""
-    groups = found.groupBy(*_DIGEST).agg(F.min("rank").alias("earliest"), F.count("*").alias("occurrences"))
-    repeated = store(groups.where("occurrences > 1").drop("occurrences"))
-    shared = lookup(found, repeated, _DIGEST).withColumn("is_later", F.expr("rank > earliest OR is_repeat"))
-    by_document = store(shared.groupBy(*_DOCUMENT).agg(*aggregates))
+def _shared_by_document(found: DataFrame, *aggregates: Column, later_only: bool = False) -> DataFrame:
+    """Aggregate each text's units that occur more than once. All but the earliest occurrence have `is_later`.
+
+    Only each batch's first occurrence of a digest is compared, so even the commonest has one row per batch in its
+    group. The others are dealt out by text. They are later already, or tie with the first and look up its outcome.
+    """
+    is_first, is_tie = F.expr("stands_for > 0"), F.expr("stands_for = 0 AND NOT is_later")
+    is_later = F.expr("is_later OR rank > earliest")
+    group = Window.partitionBy(*_DIGEST, F.when(~is_first, F.hash(*_DOCUMENT)))
+    totals = {"earliest": F.min("rank").over(group), "occurrences": F.sum("stands_for").over(group)}
+    compared = _with_digest_if(found, ~F.col("is_later")).withColumns(totals).withColumn("is_later", is_later)
+    wanted = compared.where(~is_first | F.expr("is_later" if later_only else "occurrences > 1")).drop("occurrences")
+    repeated = store(_with_digest_if(wanted, is_tie | F.col("has_ties")))
+
+    outcomes = repeated.where("has_ties").select(*_DIGEST, "earliest").distinct()
+    ties = lookup(repeated.where(is_tie).drop("earliest"), outcomes, _DIGEST).withColumn("is_later", is_later)
+    by_document = store(repeated.where(~is_tie).unionByName(ties).groupBy(*_DOCUMENT).agg(*aggregates))
     discard(repeated)
     return by_document
 
 
+def _with_digest_if(found: DataFrame, needed: Column) -> DataFrame:
+    """Leave out the digest, which is most of a row's size, where it is not needed."""
+    return found.withColumns({name: F.when(needed, F.col(name)) for name in _DIGEST})
+
+
 def _extend_to_edges(texts: DataFrame, cuts: DataFrame, width: int) -> DataFrame:
     """Add to the `long` cuts every repeated window in or near the `shared_windows`."""
-    near = _sized(cuts.where("size(shared_windows) > 0").select(*_DOCUMENT, "shared_windows"), "shared_windows")
-    # A digest for every word takes more room than the text, so the texts are stored and digested for each use.
-    candidates = store(texts.join(near, _DOCUMENT))
+    # A copy is already cut whole, and each of its windows is also near a shared one in the text that it copies.
+    near = cuts.where("size(shared_windows) > 0 AND NOT is_copy").select(*_DOCUMENT, "shared_windows")
+    candidates = texts.join(_sized(near, "shared_windows"), _DOCUMENT)
     passages = _shared_by_document(
-        map_batches(candidates, lambda batch: _digest_near_windows(batch, width), _UNITS),
+        map_batches(candidates, lambda batch: _digest_near_windows(batch, width), _OCCURRENCES),
         _window_stretches("is_later").alias("passages"),
+        later_only=True,
     )
-    long = F.concat("long", F.coalesce("passages", F.array()))
-    extended = store(cuts.join(passages, _DOCUMENT, "left").withColumn("long", long).drop("passages", "shared_windows"))
-    discard(candidates, passages)
+    long = F.concat("long", F.coalesce("passages", F.array())).alias("long")
+    extended = store(cuts.join(passages, _DOCUMENT, "left").select(*_DOCUMENT, long, "short", "shared_units"))
+    discard(passages)
     return extended
 
 
@@ -140,6 +161,10 @@ def _sized(cuts: DataFrame, *span_lists: str) -> DataFrame:
     return broadcast_if_small(cuts, entries)
 
 
+def _later(kind: int) -> str:
+    return f"is_later AND kind = {kind}"
+
+
 def _spans(condition: str) -> Column:
     return F.expr(f"sort_array(collect_list(if({condition}, struct(start, end), NULL)))")
 
@@ -166,16 +191,17 @@ def _digest_units(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
     words = split_words(pc.ascii_lower(batch["text"]))
     hashes = words.hashes()
     first, stop = _separated_units(from_binary(batch["text"], np.uint8)[0], words, units)
-    is_short, is_window = stop - first < units.long_words, np.zeros(len(first), bool)
+    kind = np.where(stop - first < units.long_words, _SHORT, _LONG).astype(np.int8)
     if units.passage_words:
-        width = units.window_words
-        windows = _winnowed_windows(hashes, list_numbers(words.bounds), width)
+        width, row_of_word = units.window_words, list_numbers(words.bounds)
+        is_whole = stop - first == np.diff(words.bounds)[row_of_word[first]]
+        kind[is_whole & (kind == _LONG) & (stop - first >= units.passage_words)] = _WHOLE_TEXT
+        windows = _winnowed_windows(hashes, row_of_word, width)
         windows = windows[~np.isin(windows, first[stop - first == width])]
         first, stop = np.concatenate([first, windows]), np.concatenate([stop, windows + width])
-        is_window = stop - first == width
-        is_short = np.pad(is_short, (0, len(windows))) & ~is_window
-    columns = _digest(batch, words, hashes, first, stop)
-    return pa.record_batch({**columns, "is_short": is_short, "is_window": is_window})
+        kind = np.pad(kind, (0, len(windows)))
+        kind[stop - first == width] = _WINDOW
+    return pa.record_batch({**_digest(batch, words, hashes, first, stop), "kind": kind})
 
 
 def _digest_near_windows(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
@@ -188,21 +214,28 @@ def _digest_near_windows(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
     first = np.maximum(first - (_WINNOWING_SPAN - 1), words.bounds[row])
     stop = np.minimum(stop + (_WINNOWING_SPAN - 1), words.bounds[row + 1])
     windows = ranges(first, np.maximum(stop - first - width + 1, 0))
-    columns, is_window = _digest(batch, words, words.hashes(), windows, windows + width), np.ones(len(windows), bool)
-    return pa.record_batch({**columns, "is_short": ~is_window, "is_window": is_window})
+    return pa.record_batch(_digest(batch, words, words.hashes(), windows, windows + width))
 
 
 def _digest(batch: pa.RecordBatch, words: Words, hashes: np.ndarray, first: np.ndarray, stop: np.ndarray) -> dict:
-    """The document, digest and place of each unit `first:stop`, and whether it came before in its own text."""
+    """The document, digest and place of each unit `first:stop`, and whether it `is_later` than one in this batch.
+
+    The batch's first occurrence of a digest `stands_for` all of them, and `has_ties` if some others are not later.
+    """
     view = memoryview(hashes)
     digests = b"".join([xxh3_128_digest(view[a:b]) for a, b in zip(first.tolist(), stop.tolist(), strict=True)])
     high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
     row = list_numbers(words.bounds)[first]
-    order = np.lexsort((first, high))
+    rank = batch["rank"].to_numpy()[row]
+    order = np.lexsort((first, rank, high))
     runs, is_repeat = run_bounds(high[order], low[order], row[order]), np.empty(len(first), bool)
     # In a periodic text, a unit that overlaps its own first occurrence must stay.
     is_repeat[order] = first[order] >= np.repeat(stop[order[runs[:-1]]], np.diff(runs))
 
+    groups, earliest = run_bounds(high[order], low[order]), np.empty_like(order)
+    earliest[order] = np.repeat(order[groups[:-1]], np.diff(groups))
+    is_later = is_repeat | (rank > rank[earliest])
+
     origins, starts, ends = _code_points(batch["text"], words.starts[first], words.ends[stop - 1])
     return {
         **{name: batch[name].take(row) for name in _DOCUMENT},
@@ -210,7 +243,9 @@ def _digest(batch: pa.RecordBatch, words: Words, hashes: np.ndarray, first: np.n
         "low": low,
         "start": (starts - origins[row]).astype(np.int32),
         "end": (ends - origins[row]).astype(np.int32),
-        "is_repeat": is_repeat,
+        "is_later": is_later,
+        "stands_for": np.bincount(earliest, minlength=len(first)),
+        "has_ties": np.bincount(earliest[~is_later], minlength=len(first)) > 1,
     }
 
 

@@ -10,6 +10,7 @@ from starloom.plans.warehouse import Warehouse
 from starloom.session import build_session
 from tests.support.odd_deliveries import odd_tables
 from tests.support.rows import write_deliveries
+from tests.support.work import event_log_settings
 
 # This zone's summer time skips a midnight, which no result may notice.
 TIME_ZONE = "America/Santiago"
@@ -32,6 +33,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": f"-Duser.timezone={TIME_ZONE} -Dderby.system.home={folder} {QUICK_START}",
             "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
+            **event_log_settings(tmp_path_factory.mktemp("events")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

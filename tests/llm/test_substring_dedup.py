@@ -3,10 +3,15 @@
 import re
 from random import Random
 
+import pytest
+
 from starloom.llm.queries import repeated_passages
 from starloom.llm.substring_dedup import PARAGRAPH_BREAK, Units, remove_repeats
+from starloom.session import session_settings
 from tests.llm.texts import documents, lower_ascii, numbered, prose, stored_texts, with_clashing_columns, words_of
+from tests.support.plans import NO_BROADCASTS
 from tests.support.rows import assert_rows
+from tests.support.work import work_done
 
 
 def repeated_lines(texts, min_words):
@@ -111,6 +116,36 @@ def test_rows_with_one_id_tie_and_rows_without_one_rank_last(spark):
     assert_rows(cleaned, [(None, ""), (5, line), (5, line), (6, ""), (6, "own"), (7, None)], "doc_id", "clean_text")
 
 
+@pytest.mark.parametrize("tasks", [1, 5])
+def test_ties_and_odd_rows_fare_alike_however_they_are_batched(spark, tasks):
+    line, twice, laugh = prose(1, 20), prose(2, 20), "ha " * 60
+    rows = [(7, line), (7, f"{line}\nown"), (None, line), (None, line), (3, line), (3, line), (8, None), (9, "")]
+    rows += [(4, twice), (4, twice), (2, f"second {laugh}"), (1, f"first {laugh}")]
+    cleaned = remove_repeats(numbered(spark, rows).repartition(tasks))
+    kept = [(3, line, 2), (4, twice, 2), (None, "", 2)] * 2 + [(7, "", 1), (7, "\nown", 1), (8, None, 0), (9, "", 0)]
+    assert_rows(cleaned.where("doc_id > 2 OR doc_id IS NULL"), kept, "doc_id", "clean_text", "shared_units")
+    assert_rows(cleaned.where("doc_id <= 2"), [(f"first {laugh}",), ("second  ",)], "clean_text")
+
+
+def test_a_line_is_shuffled_once(spark):
+    texts = ["\n".join(f"text {text} line {line}" for line in range(99)) + "\nfooter" for text in range(50)]
+    docs = documents(spark, texts[:25]).union(numbered(spark, enumerate(texts[25:], 25)))
+    with session_settings(spark, NO_BROADCASTS), work_done(spark) as work:
+        rows = sorted(remove_repeats(docs, Units(passage_words=None)).collect())
+    assert [row.clean_text for row in rows] == [texts[0], *(text.removesuffix("footer") for text in texts[1:])]
+    assert 100 * len(texts) <= work["rows_shuffled"] < 105 * len(texts)
+
+
+def test_whole_copies_are_not_compared_word_by_word(spark):
+    text = prose(1, 2000)
+    excerpt = " ".join(words_of(text)[700:760])
+    docs = documents(spark, [f"title\n{text}", *[text] * 8, f"before {excerpt} after"]).repartitionByRange(10, "doc_id")
+    with work_done(spark) as work:
+        rows = sorted(remove_repeats(docs).collect())
+    assert [row.clean_text for row in rows] == [f"title\n{text}", *[""] * 8, "before  after"]
+    assert work["rows_shuffled"] < 8 * 2000 / 2
+
+
 def test_the_query_removes_every_repeated_line_and_only_what_came_before(spark, corpus):
     texts, rows, earlier = stored_texts(corpus), sorted(repeated_passages(spark, corpus).collect()), ""
     expected = repeated_lines(texts, min_words=20), repeated_lines(texts, min_words=1)
