@@ -83,6 +83,11 @@ def tokens_of(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]
     return arrays.from_varints(block["tokens"])[0], arrays.bounds_of(block["lengths"][0].values.to_numpy())
 
 
+def learned_tokens(block: pa.RecordBatch) -> np.ndarray:
+    """Whether each of a block's tokens is in a text to learn from."""
+    return np.repeat(block["learned"][0].values.to_numpy(zero_copy_only=False), block["lengths"][0].values.to_numpy())
+
+
 def _to_block(batch: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     words = split_words(pc.ascii_lower(batch["text"]))
     distinct = pa.concat_arrays([pa.array([END]), words.distinct])

@@ -21,7 +21,7 @@ TOKENS_PER_SHARD = 750_000
 
 def train(docs: DataFrame, folder: str, priors: Priors = Priors()) -> None:
     """Learn a model from all texts and write it to `folder`, which must be empty and shared by the executors."""
-    discard(_train(docs, F.lit(True), folder, priors))
+    discard(*_train(docs, F.lit(True), folder, priors, scoring=False))
 
 
 def score(docs: DataFrame, folder: str) -> DataFrame:
@@ -41,8 +41,8 @@ def score(docs: DataFrame, folder: str) -> DataFrame:
 
 def train_and_score(docs: DataFrame, learn: Column, folder: str, priors: Priors = Priors()) -> DataFrame:
     """`train` on the rows where `learn` is true and `score` all rows, reading them once. Adds `learned`."""
-    encoded = _train(docs, learn, folder, priors)
-    return score_blocks(encoded, load(docs.sparkSession, folder))
+    encoded, early_answers = _train(docs, learn, folder, priors, scoring=True)
+    return score_blocks(encoded, load(docs.sparkSession, folder), early_answers)
 
 
 def load(spark: SparkSession, folder: str) -> Model:
@@ -57,8 +57,8 @@ def _vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema("word binary, count long, id long").parquet(f"{folder}/vocabulary")
 
 
-def _train(docs: DataFrame, learn: Column, folder: str, priors: Priors) -> DataFrame:
-    """Write the model, and return the stored blocks of ids."""
+def _train(docs: DataFrame, learn: Column, folder: str, priors: Priors, scoring: bool) -> tuple[DataFrame, ...]:
+    """Write the model, and return the stored blocks of ids and the answers of `write_shards`."""
     spark, location = docs.sparkSession, Location(docs.sparkSession, folder)
     if location.names():
         raise FileExistsError(f"{folder} is not empty")
@@ -72,6 +72,6 @@ def _train(docs: DataFrame, learn: Column, folder: str, priors: Priors) -> DataF
     counts, words, end_ids = ([level[column] for level in levels] for column in range(3))
     smoothing = Smoothing(counts, words, max(end_ids, default=UNKNOWN), priors)
     model = Model(location.uri(), smoothing.tokens // TOKENS_PER_SHARD + 1, smoothing)
-    write_shards(encoded, model)
+    early_answers = write_shards(encoded, model, scoring=scoring)
     location.create_file("model.json", json.dumps({"shards": model.shards, **asdict(smoothing)}))
-    return encoded
+    return encoded, early_answers

@@ -1,7 +1,8 @@
 """Scoring blocks of texts with a model that no single task could hold.
 
 Each block sends its trigrams to their shards as questions. A task maps only the shard that it is asked about, and
-answers with one sum per text. The block adds up the answers of all shards.
+answers with one sum per text. The block adds up the answers of all shards. Texts that the model learns from
+can ask most of their questions while the shards are written, which saves sending those trigrams again.
 """
 
 from collections.abc import Iterator
@@ -10,80 +11,90 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starloom.llm.ngram_model.corpus import UNKNOWN, map_blocks, tokens_of
+from starloom.llm.ngram_model.corpus import UNKNOWN, learned_tokens, map_blocks, tokens_of
+from starloom.llm.ngram_model.questions import ANSWERS, answer_questions, to_questions
 from starloom.llm.ngram_model.shards import Model
 from starloom.llm.ngram_model.smoothing import QUANTUM
-from starloom.llm.support.arrays import bounds_of, list_numbers, list_sums, pack_columns, scramble, unpack_columns
+from starloom.llm.support.arrays import bounds_of, list_numbers, list_sums, scramble, unpack_columns
 from starloom.llm.support.tables import spread_groups, store
-from starloom.llm.support.tasks import BATCH_BYTES, rebatch
 from starloom.operators.frames import union_all
 
 # The questions are as large as the texts. They are sent in waves, each freed before the next.
 _WAVES = 2
 
 _QUESTIONS = "shard long, lane long, block long, entries binary"
-_ANSWERS = "block long, entries binary"
+_SUMMARIES = (
+    "block long, doc_ids array<long>, learned array<boolean>, lengths array<long>, "
+    "n_known array<long>, unigram_scores array<double>"
+)
 _SCORES = (
     "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, unigram_score double, score double"
 )
 
 
-def score_blocks(blocks: DataFrame, model: Model) -> DataFrame:
-    """One row of scores for each text in stored blocks of word ids."""
+def score_blocks(blocks: DataFrame, model: Model, early_answers: DataFrame | None = None) -> DataFrame:
+    """One row of scores for each text in stored blocks of word ids.
+
+    `early_answers` are those that `write_shards` gave when it was scoring these same blocks.
+    """
     shared = blocks.sparkSession.sparkContext.broadcast(model)
+    rest_only = early_answers is not None
 
     def answer(key: tuple[pa.Scalar, ...], questions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _answer(shared.value, key[0].as_py(), questions)
+        return answer_questions(shared.value.smoothing, shared.value.open_shard(key[0].as_py()), questions)
 
     def wave(number: int) -> DataFrame:
         asking = blocks.where(f"pmod(hash(block), {_WAVES}) = {number}")
-        questions = map_blocks(asking, lambda block: _ask(shared.value, block), _QUESTIONS)
-        return store(spread_groups(questions, "shard", "lane").applyInArrow(answer, _ANSWERS))
+        questions = map_blocks(asking, lambda block: _ask(shared.value, block, rest_only), _QUESTIONS)
+        return store(spread_groups(questions, "shard", "lane").applyInArrow(answer, ANSWERS))
 
-    answered = spread_groups(blocks, "block").cogroup(spread_groups(union_all(map(wave, range(_WAVES))), "block"))
-    return answered.applyInArrow(lambda block, answers: _total(shared.value, block, answers), _SCORES)
+    answers = union_all(map(wave, range(_WAVES)))
+    if rest_only:
+        answers = answers.union(early_answers)
+    summaries = map_blocks(blocks, lambda block: _summarise(shared.value, block), _SUMMARIES)
+    answered = spread_groups(summaries, "block").cogroup(spread_groups(answers, "block"))
+    return answered.applyInArrow(lambda summary, sums: _total(shared.value, summary, sums), _SCORES)
 
 
-def _ask(model: Model, block: pa.RecordBatch) -> pa.RecordBatch:
-    """For each shard, the block's trigrams, each with the step from the previous one's text to its own."""
+def _ask(model: Model, block: pa.RecordBatch, rest_only: bool) -> pa.RecordBatch:
+    """The block's questions for each shard; with `rest_only`, those that were not asked early."""
     tokens, text_bounds = tokens_of(block)
-    grams = model.smoothing.trigrams(tokens, text_bounds)
-    shards, (*grams, texts), bounds = model.by_shard([*grams, list_numbers(text_bounds)])
-    steps = np.diff(texts, prepend=0)
-    steps[bounds[:-1]] = texts[bounds[:-1]]
+    entries = [*model.smoothing.trigrams(tokens, text_bounds), list_numbers(text_bounds)]
+    if rest_only:
+        rest = ~model.asked_early(entries, learned_tokens(block))
+        entries = [column[rest] for column in entries]
+    shards, entries, bounds = model.by_shard(entries)
 
     # Questions for a shard that gets several times its share, because of one common pair, go to as many tasks.
     key = np.full(len(shards), block["block"][0].as_py())
-    lanes = scramble(key) % np.maximum(np.diff(bounds) * len(shards) // len(tokens), 1).view(np.uint64)
-    entries = pack_columns([*grams, steps], bounds)
-    return pa.record_batch({"shard": shards, "lane": lanes.view(np.int64), "block": key, "entries": entries})
+    shares = np.diff(bounds) * min(model.shards, len(tokens)) // len(tokens)
+    lanes = scramble(key) % np.maximum(shares, 1).view(np.uint64)
+    questions = to_questions(entries, bounds)
+    return pa.record_batch({"shard": shards, "lane": lanes.view(np.int64), "block": key, "entries": questions})
 
 
-def _answer(model: Model, shard: int, questions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each question, the step to each text and the text's sum, with its sign in the lowest bit."""
-    trie = model.open_shard(shard)
-    for batch in rebatch(questions, "entries", BATCH_BYTES // 2):
-        (*grams, steps), bounds = unpack_columns(batch["entries"], 4)
-        starts_text = steps > 0
-        starts_text[bounds[:-1]] = True
-        starts = np.flatnonzero(starts_text)
-        sums = np.add.reduceat(model.smoothing.score(trie, grams), starts)
-        entries = pack_columns([steps[starts], 2 * np.abs(sums) + (sums < 0)], np.searchsorted(starts, bounds))
-        yield pa.record_batch({"block": batch["block"], "entries": entries})
+def _summarise(model: Model, block: pa.RecordBatch) -> pa.RecordBatch:
+    """Replace a block's tokens by what they tell without a shard, so that they need not travel to the answers."""
+    tokens, bounds = tokens_of(block)
+    columns = {
+        **{name: block[name] for name in ("block", "doc_ids", "learned", "lengths")},
+        "n_known": [list_sums(tokens != UNKNOWN, bounds)],
+        "unigram_scores": [np.add.reduceat(np.log10(model.smoothing.unigram(tokens)), bounds[:-1])],
+    }
+    return pa.record_batch(columns)
 
 
-def _total(model: Model, block: pa.Table, answers: pa.Table) -> pa.Table:
-    tokens, bounds = tokens_of(block)
+def _total(model: Model, summary: pa.Table, answers: pa.Table) -> pa.Table:
     (steps, signed), answer_bounds = unpack_columns(answers["entries"], 2)
     walked = bounds_of(steps)
     texts = walked[1:] - np.repeat(walked[answer_bounds[:-1]], np.diff(answer_bounds))
     columns = {
-        "doc_id": block["doc_ids"][0].values,
-        "learned": block["learned"][0].values,
-        "n_tokens": np.diff(bounds),
-        "n_known": list_sums(tokens != UNKNOWN, bounds),
-        "train_tokens": np.full(len(bounds) - 1, model.smoothing.tokens),
-        "unigram_score": np.add.reduceat(np.log10(model.smoothing.unigram(tokens)), bounds[:-1]),
+        "doc_id": summary["doc_ids"][0].values,
+        "learned": summary["learned"][0].values,
+        "n_tokens": summary["lengths"][0].values,
+        "n_known": summary["n_known"][0].values,
+        "train_tokens": np.full(len(summary["lengths"][0]), model.smoothing.tokens),
+        "unigram_score": summary["unigram_scores"][0].values,
         "score": np.bincount(texts, np.where(signed & 1, -1, 1) * (signed >> 1)) * QUANTUM,
     }
     return pa.table(columns)

@@ -11,20 +11,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starloom.llm.ngram_model.corpus import map_blocks, tokens_of
+from starloom.llm.ngram_model.corpus import learned_tokens, map_blocks, tokens_of
+from starloom.llm.ngram_model.questions import ANSWERS, answer_questions, to_questions
 from starloom.llm.ngram_model.smoothing import Smoothing
 from starloom.llm.ngram_model.trie import Trie, prefix_levels
 from starloom.llm.support import files
-from starloom.llm.support.arrays import order_by_group, pack_columns, run_bounds, scramble, unpack_columns
+from starloom.llm.support.arrays import list_numbers, order_by_group, pack_columns, run_bounds, scramble, unpack_columns
 from starloom.llm.support.tables import spread_groups, store
 from starloom.llm.support.tasks import rebatch
-from starloom.storage.scratch import discard
 
 Columns = list[np.ndarray]
 
 # A shard's trigrams are added up whenever so many have arrived, besides the distinct ones it has.
 _PENDING_TRIGRAMS = 1_500_000
 
+# The entries are a block's questions or, where `block` is null, trigrams with their counts.
+_TRIGRAMS = "shard long, block long, entries binary"
+
 
 @dataclass(frozen=True)
 class Model:
@@ -44,44 +47,84 @@ class Model:
 
     def by_shard(self, entries: Columns) -> tuple[np.ndarray, Columns, np.ndarray]:
         """Group entries, in their order, by the shard of their first two columns: the shards, entries and bounds."""
-        shard = ((scramble((entries[0] << 32) + entries[1]) >> 32) * self.shards >> 32).view(np.int64)
+        shard = self._shard_of(entries)
         order = order_by_group(shard)
         bounds = run_bounds(shard[order])
         return shard[order[bounds[:-1]]], [column[order] for column in entries], bounds
 
+    def asked_early(self, grams: Columns, learned: np.ndarray) -> np.ndarray:
+        """Which of a block's trigrams can be counted and scored on one trip to their shard.
+
+        These are the learned ones, unless their shard gets over twice its share of them. So however common a word
+        pair is, no shard has more than two shards' worth of questions waiting while it is built.
+        """
+        shard = self._shard_of(grams)
+        sizes = np.bincount(shard[learned], minlength=self.shards)
+        return learned & (sizes * self.shards <= 2 * sizes.sum())[shard]
+
+    def _shard_of(self, entries: Columns) -> np.ndarray:
+        return ((scramble((entries[0] << 32) + entries[1]) >> 32) * self.shards >> 32).view(np.int64)
+
 
-def write_shards(blocks: DataFrame, model: Model) -> None:
-    """Write every shard's file from the learned texts in blocks of word ids."""
+def write_shards(blocks: DataFrame, model: Model, *, scoring: bool = False) -> DataFrame:
+    """Write every shard's file from the learned texts in blocks of word ids, and return a stored table of answers.
+
+    With `scoring`, it answers the trigrams that are `asked_early`. Otherwise it is empty.
+    """
     spark = blocks.sparkSession
     shared = spark.sparkContext.broadcast(model)
 
     def write(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _write_shard(shared.value, key[0].as_py(), batches)
-        yield pa.record_batch({"shard": [key[0]]})
+        shard = key[0].as_py()
+        if questions := _write_shard(shared.value, shard, batches):
+            yield from answer_questions(shared.value.smoothing, shared.value.open_shard(shard), questions)
+
+    counted = map_blocks(blocks, lambda block: _count_block(shared.value, block, scoring), _TRIGRAMS)
+    every_shard = spark.range(model.shards).selectExpr("id AS shard", "bigint(NULL) AS block", "X'' AS entries")
+    return store(spread_groups(counted.union(every_shard), "shard").applyInArrow(write, ANSWERS))
+
 
-    counted = map_blocks(blocks, lambda block: _count_block(shared.value, block), "shard long, entries binary")
-    every_shard = spark.range(model.shards).selectExpr("id AS shard", "X'' AS entries")
-    discard(store(spread_groups(counted.union(every_shard), "shard").applyInArrow(write, "shard long")))
+def _count_block(model: Model, block: pa.RecordBatch, scoring: bool) -> pa.RecordBatch:
+    def rows(shards: np.ndarray, key: int | None, entries: pa.Array) -> pa.RecordBatch:
+        return pa.record_batch([shards, pa.array([key] * len(shards), "int64"), entries], ["shard", "block", "entries"])
 
+    asked, others = _learned_trigrams(model, block, scoring)
+    shards, others, bounds = model.by_shard(_add_up(others))
+    counts = rows(shards, None, pack_columns(others, bounds))
+    shards, asked, bounds = model.by_shard(asked)
+    return pa.concat_batches([counts, rows(shards, block["block"][0].as_py(), to_questions(asked, bounds))])
 
-def _count_block(model: Model, block: pa.RecordBatch) -> pa.RecordBatch:
+
+def _learned_trigrams(model: Model, block: pa.RecordBatch, scoring: bool) -> tuple[Columns, Columns]:
+    """Those to send as questions, with their texts as a fourth column, and the others."""
     tokens, bounds = tokens_of(block)
-    learned = np.repeat(block["learned"][0].values.to_numpy(zero_copy_only=False), np.diff(bounds))
-    grams = [column[learned] for column in model.smoothing.trigrams(tokens, bounds)]
-    shards, entries, shard_bounds = model.by_shard(_add_up(grams))
-    return pa.record_batch({"shard": shards, "entries": pack_columns(entries, shard_bounds)})
+    grams, learned = model.smoothing.trigrams(tokens, bounds), learned_tokens(block)
+    asked = model.asked_early(grams, learned) if scoring else np.zeros_like(learned)
+    return [column[asked] for column in (*grams, list_numbers(bounds))], [column[learned & ~asked] for column in grams]
+
 
+def _write_shard(model: Model, shard: int, batches: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """Write a shard's file, and return the questions among its rows."""
+    entries, questions = _gather(batches)
+    with files.create_file(model.shard_file(shard)) as file:
+        file.write(model.smoothing.build_shard(entries[:3], entries[3]))
+    return questions
 
-def _write_shard(model: Model, shard: int, batches: Iterator[pa.RecordBatch]) -> None:
-    entries, distinct = [np.zeros(0, np.int64)] * 4, 0
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> tuple[Columns, list[pa.RecordBatch]]:
+    """A shard's trigrams with their counts, and its questions. Each trigram of a question counts once."""
+    entries, distinct, questions = [np.zeros(0, np.int64)] * 4, 0, []
     for batch in rebatch(batches, "entries"):
-        more, _ = unpack_columns(batch["entries"], 4)
+        more, bounds = unpack_columns(batch["entries"], 4)
+        is_question = batch["block"].is_valid().to_numpy(zero_copy_only=False)
+        if is_question.any():
+            more[3][np.repeat(is_question, np.diff(bounds))] = 1
+            questions.append(batch.filter(is_question))
         entries = [np.concatenate(parts) for parts in zip(entries, more, strict=True)]
         if len(entries[0]) > distinct + _PENDING_TRIGRAMS:
             entries = _add_up(entries[:3], entries[3])
             distinct = len(entries[0])
-    with files.create_file(model.shard_file(shard)) as file:
-        file.write(model.smoothing.build_shard(entries[:3], entries[3]))
+    return entries, questions
 
 
 def _add_up(grams: Columns, counts: np.ndarray | None = None) -> Columns:

@@ -5,14 +5,17 @@ from math import log10
 from random import Random
 from zlib import crc32
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm.ngram_model import model
-from starloom.llm.ngram_model.smoothing import QUANTUM, Priors
+from starloom.llm.ngram_model.shards import Model
+from starloom.llm.ngram_model.smoothing import QUANTUM, Priors, Smoothing
 from starloom.llm.queries import language_model_scores
 from tests.llm.texts import documents, lower_ascii, numbered, stored_texts, with_clashing_columns, words_of
-from tests.support.rows import assert_rows
+from tests.support.rows import assert_rows, rows_of
+from tests.support.work import work_done
 
 END = ""
 
@@ -97,6 +100,38 @@ def test_a_model_that_learned_from_nothing_scores_zero(spark, tmp_path):
     assert_rows(scored, [(0, False, 1, 0, 0, 0.0, 0.0), (1, False, 4, 0, 0, 0.0, 0.0)])
 
 
+def test_scoring_while_training_gives_the_shards_and_scores_of_separate_steps(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(model, "TOKENS_PER_SHARD", 300)
+    random, together, apart = Random(9), tmp_path / "together", tmp_path / "apart"
+    texts = [None, None, "", "", *(chain_text(random) + " ha" * 30 for _ in range(90))]
+    docs = numbered(spark, [*enumerate(texts), (4, texts[4]), (4, "other"), (None, texts[5]), (None, None)])
+    learn = F.expr("doc_id % 3 > 0")
+    scored = model.train_and_score(docs.repartition(3, "doc_id"), learn, str(together))
+    model.train(docs.where(learn), str(apart))
+    assert_rows(scored.drop("learned"), rows_of(model.score(docs, str(apart))))
+    shards = [{path.name: path.read_bytes() for path in folder.glob("*.trie")} for folder in (together, apart)]
+    assert len(shards[0]) > 10 and shards[0] == shards[1]
+
+
+def test_scoring_the_learned_texts_shuffles_little_more_than_learning_them(spark, tmp_path):
+    random, words = Random(10), [f"w{number}" for number in range(300)]
+    docs = documents(spark, [" ".join(random.choices(words, k=5000)) for _ in range(20)])
+    with work_done(spark) as training:
+        model.train(docs, str(tmp_path / "alone"))
+    with work_done(spark) as both:
+        model.train_and_score(docs, F.lit(True), str(tmp_path / "scored")).collect()
+    assert 0 < both["bytes_shuffled"] < 1.2 * training["bytes_shuffled"]
+
+
+def test_the_questions_about_a_common_pair_do_not_wait_in_its_shard():
+    tokens = np.append(np.random.default_rng(11).integers(2, 999, 20_000), np.ones(10_000, np.int64))
+    sharded = Model("unused", 20, Smoothing([], [], end_id=999, priors=Priors()))
+    grams = sharded.smoothing.trigrams(tokens, np.array([0, len(tokens)]))
+    early = sharded.asked_early(grams, np.arange(len(tokens)) >= 100)
+    assert not early[:100].any() and not early[20_001:].any()
+    assert early[100:20_000].mean() > 0.9
+
+
 def test_a_model_is_never_written_over(spark, trained):
     with pytest.raises(FileExistsError):
         model.train(documents(spark, ["other"]), str(trained[0]))
