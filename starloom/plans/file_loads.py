@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.errors import DeliveryError
@@ -17,13 +17,14 @@ from starloom.operators.frames import literal_rows, union_all
 from starloom.plans.daily_load import DailyLoad
 from starloom.plans.full_load import load_in_full
 from starloom.plans.matching import Matching
-from starloom.plans.staging import stage_full_report, stage_increments, staged_dates
+from starloom.plans.staging import extract_log, stage_full_report, stage_increments, staged_dates
 from starloom.plans.warehouse import Warehouse
-from starloom.schema import BY_EXTRACT, FEEDS, RESPONSE_COLUMNS, Feed, extract_labels
+from starloom.schema import BY_EXTRACT, FEEDS, FULL_EXTRACT, RESPONSE_COLUMNS, Feed, extract_labels
 from starloom.session import run_together
 from starloom.sources.csv_files import BAD_RECORD_COLUMNS, bad_records, parse_files, parse_large_file, staged_records
 from starloom.sources.extracts import StagedFeeds, in_extracts, report_dates_of
 from starloom.sources.manifests import complete_manifests, decisive_answers, files_to_load, locate_files
+from starloom.storage.layer import Snapshot
 from starloom.storage.location import Location
 from starloom.storage.scratch import materialize, materialize_all
 from starloom.storage.table import Table, as_ddl
@@ -53,6 +54,10 @@ RECORD_ACCOUNTS = Table(
 
 ParsedFeeds = Mapping[Feed, DataFrame]
 
+# What is counted of each feed's file while it is parsed.
+_TALLIES = {"records": "count(*)", "quarantined": "count(reason)", "keyed": "count_if(has_uniq_id)"}
+Tallies = Mapping[Feed, Mapping[str, int]]
+
 
 @dataclass(frozen=True, kw_only=True)
 class _FileLoad(DailyLoad):
@@ -124,7 +129,8 @@ def read_report(warehouse: Warehouse, manifest: str, report_date: date | None =
     The result is the input of `load_in_full` or, with a `report_date`, of a `DailyLoad`. An
     unsuccessful answer, a missing key or a missing file raises `DeliveryError`.
     """
-    return _sifted(warehouse.spark, _parse_report(warehouse, manifest, report_date))
+    parsed, _ = _parse_report(warehouse, manifest, report_date)
+    return _sifted(warehouse.spark, parsed)
 
 
 def stage_report(warehouse: Warehouse, manifest_path: str) -> DataFrame:
@@ -132,30 +138,35 @@ def stage_report(warehouse: Warehouse, manifest_path: str) -> DataFrame:
 
     Each record is staged, dropped for a repeated key, or quarantined; the stage's `record_accounts` counts them.
     """
-    parsed = _parse_report(warehouse, read_manifest(warehouse.spark, manifest_path), None)
+    parsed, tallies = _parse_report(warehouse, read_manifest(warehouse.spark, manifest_path), None)
     with warehouse.stage.draft() as stage:
         stage_full_report(stage, _sifted(warehouse.spark, parsed))
         stage.truncate(LOADED_FILES)
         written = union_all(stage.read(feed.stage_table).withColumn("table_name", F.lit(feed.name)) for feed in FEEDS)
-        stage.replace(RECORD_ACCOUNTS, _accounts(parsed, written))
+        stage.replace(RECORD_ACCOUNTS, _accounts(tallies, stage))
     return written
 
 
-def _accounts(parsed: ParsedFeeds, written: DataFrame) -> DataFrame:
-    read = (parsed[feed].selectExpr(f"'{feed.name}' AS table_name", "1 AS is_record", "reason") for feed in parsed)
-    counts = {"records": "count(is_record)", "staged": "count_if(is_record IS NULL)", "quarantined": "count(reason)"}
-    by_table = union_all([*read, written.select("table_name")]).groupBy("table_name")
-    totals = by_table.agg(*(F.expr(count).alias(name) for name, count in counts.items()))
+def _accounts(tallies: Tallies, stage: Snapshot) -> DataFrame:
+    """A row for each feed that had records. The stage's log has counted the written rows."""
+    counts = [
+        {"table_name": feed.name, "staged": extract_log(stage, feed)[FULL_EXTRACT]["rows"], **tally}
+        for feed, tally in tallies.items()
+        if tally["records"]
+    ]
+    totals = literal_rows(stage.spark, counts, as_ddl(RECORD_ACCOUNTS.columns))
     return totals.withColumn("repeated", F.expr("records - staged - quarantined"))
 
 
-def _parse_report(warehouse: Warehouse, manifest: str, report_date: date | None) -> ParsedFeeds:
+def _parse_report(warehouse: Warehouse, manifest: str, report_date: date | None) -> tuple[ParsedFeeds, Tallies]:
     spark = warehouse.spark
     response = literal_rows(spark, [{"body": manifest, "report_date": report_date}], as_ddl(RESPONSE_COLUMNS))
     answer = decisive_answers(response).first()
     if answer is None or answer.verdict != "success":
         raise DeliveryError(f"the report cannot be loaded: {answer.verdict if answer else 'not ready'}")
 
+    observations = {feed: Observation() for feed in FEEDS}
+
     def parse(feed: Feed) -> DataFrame:
         key = feed.increment_name if report_date else feed.name
         path = (answer.paths or {}).get(key)
@@ -163,11 +174,16 @@ def _parse_report(warehouse: Warehouse, manifest: str, report_date: date | None)
             raise DeliveryError(f"the manifest names no file for {key}")
         if not Location(spark, path).is_file():
             raise DeliveryError(f"the manifest names {path}, but that file does not exist")
-        return parse_large_file(spark, path, feed, report_date)
+        counts = (F.expr(count).alias(name) for name, count in _TALLIES.items())
+        return parse_large_file(spark, path, feed, report_date).observe(observations[feed], *counts)
 
     parsed = _parse_once(spark, parse)
-    _quarantine(warehouse, _bad_records(parsed), REJECTED_MANIFESTS.empty(spark), [report_date])
-    return parsed
+    tallies = {feed: observation.get for feed, observation in observations.items()}
+    # Given as constants, the tallies spare the scans that would find nothing. A file has keys in all records or none.
+    faulty = {feed: parsed[feed].where(F.lit(tallies[feed]["quarantined"] > 0)) for feed in FEEDS}
+    parsed = {feed: parsed[feed].withColumn("has_uniq_id", F.lit(tallies[feed]["keyed"] > 0)) for feed in FEEDS}
+    _quarantine(warehouse, _bad_records(faulty), REJECTED_MANIFESTS.empty(spark), [report_date])
+    return parsed, tallies
 
 
 def _parse_archived(files: DataFrame, chosen: DataFrame) -> ParsedFeeds:

@@ -18,6 +18,16 @@ from starloom.schema import FEEDS
 from starloom.sources.extracts import Deliveries
 from tests.support.rows import assert_rows
 from tests.support.sql import select
+from tests.support.work import work_done
+
+
+def write_report(folder, texts):
+    """Write a file for each feed and a manifest that names them, and return the manifest's path."""
+    paths = {feed.name: folder / f"{feed.name}.csv" for feed in FEEDS}
+    for path, text in zip(paths.values(), texts, strict=True):
+        path.write_text(text)
+    (folder / "manifest.json").write_text(json.dumps({"status": "SUCCESS", "data": {"s3_path": paths}}, default=str))
+    return str(folder / "manifest.json")
 
 
 @pytest.mark.parametrize(
@@ -56,13 +66,37 @@ def test_what_cannot_be_loaded_is_quarantined_once(spark, warehouse, odd_deliver
 
 def test_every_record_of_a_report_is_accounted_for(warehouse, tmp_path):
     texts = ['uniq_id,item_name\na,5" nail\nb,bolt\nb,nut\nc\n', "uniq_id\nNA\nnull\n", "geo_id\n1\n1\n"]
-    paths = {feed.name: tmp_path / f"{feed.name}.csv" for feed in FEEDS}
-    for path, text in zip(paths.values(), texts, strict=True):
-        path.write_text(text)
-    (tmp_path / "manifest.json").write_text(json.dumps({"status": "SUCCESS", "data": {"s3_path": paths}}, default=str))
-    written = stage_report(warehouse, str(tmp_path / "manifest.json"))
+    written = stage_report(warehouse, write_report(tmp_path, texts))
     assert_rows(written, [('5" nail', None), (None, 1), (None, 1)], "item_name", "geo_id")
     expected = [("user_order_log", 4, 1, 2, 1), ("user_activity_log", 2, 0, 2, 0), ("customer_research", 2, 2, 0, 0)]
     assert_rows(warehouse.stage.read(RECORD_ACCOUNTS), expected)
     quarantined = warehouse.quarantine.read(BAD_RECORDS)
-    assert_rows(quarantined, [(str(paths["user_order_log"]), 4)], "file_path", "record_number")
+    assert_rows(quarantined, [(str(tmp_path / "user_order_log.csv"), 4)], "file_path", "record_number")
+
+
+# The damaged records are made up for this test.
+@pytest.mark.parametrize(
+    ("texts", "expected"),
+    [
+        (["", "uniq_id\n", " \n"], []),
+        (
+            ["item_id\n1\n1\n", "uniq_id,quantity\na,x\nb\n", "uniq_id,geo_id\n,1\na,2\na,2\n"],
+            [("user_order_log", 2, 2, 0, 0), ("user_activity_log", 2, 0, 0, 2), ("customer_research", 3, 1, 2, 0)],
+        ),
+    ],
+    ids=["no_records", "keyless_bad_and_repeated"],
+)
+def test_the_accounts_of_odd_files(warehouse, tmp_path, texts, expected):
+    written = stage_report(warehouse, write_report(tmp_path, texts))
+    assert_rows(warehouse.stage.read(RECORD_ACCOUNTS), expected)
+    assert written.count() == sum(account[2] for account in expected)
+    assert warehouse.quarantine.read(BAD_RECORDS).count() == sum(account[4] for account in expected)
+
+
+def test_records_are_not_read_again_to_account_for_them(spark, warehouse, tmp_path):
+    manifest = write_report(tmp_path, ["item_id\n" + "1\n" * 5000, "", ""])
+    with work_done(spark) as work:
+        stage_report(warehouse, manifest)
+    assert_rows(warehouse.stage.read(RECORD_ACCOUNTS), [("user_order_log", 5000, 5000, 0, 0)])
+    # A record is numbered, parsed, staged and logged.
+    assert work["rows_read"] // 5000 == 4

@@ -21,6 +21,7 @@ from starloom.sources.csv_files import (
 from starloom.sources.csv_records import read_records, records_in
 from starloom.storage.scratch import CHECKPOINT_SETTING
 from tests.support.rows import assert_rows, frame, rows_of
+from tests.support.work import work_done
 
 
 @pytest.fixture(params=["among_many_files", "as_one_large_file"])
@@ -137,6 +138,15 @@ def test_a_large_file_is_not_copied_to_scratch_space(spark, tmp_path):
     assert stored < path.stat().st_size / 100
 
 
+@pytest.mark.parametrize(("last", "passes"), [('"one, line"', 2), ('"two\nlines"', 3)])
+def test_a_file_is_searched_for_records_of_several_lines_only_if_it_has_one(spark, tmp_path, last, passes):
+    texts = [*map(str, range(10_000)), last]
+    (tmp_path / "large.csv").write_text("\n".join(texts))
+    with work_done(spark) as work:
+        assert_rows(read_records(spark, str(tmp_path / "large.csv")), enumerate(texts), "record_number", "record")
+    assert work["rows_read"] // len(texts) == passes
+
+
 def test_a_record_too_long_to_put_together_is_kept_line_by_line(spark, tmp_path):
     (tmp_path / "long.csv").write_text('"short\none"\n"stray\nsound line\nstray"\nlast')
     fragments = [(1, line, True) for line in ('"stray', "sound line", 'stray"')]
